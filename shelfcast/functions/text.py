@@ -8,10 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 _NON_ZERO_BEYOND_SIX_PLACES = r"(?<=\.[0-9]{6})0*+[1-9][0-9]*"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -26,6 +29,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_none_of(text: Column, allowed: Iterable[str]) -> Column:
+    """Whether ``text`` is null or not exactly one of the allowed values."""
+    return F.coalesce(~text.isin(*allowed), F.lit(True))
+
+
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether any of the phrases, taken literally, occurs in ``text``."""
     return text.rlike("|".join(rf"\Q{phrase}\E" for phrase in phrases))
@@ -46,3 +54,9 @@ def parse_iso_date(column: str) -> Column:
     """A real calendar day written as exactly YYYY-MM-DD; null for anything else."""
     text = F.col(column)
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def joined_in_order(text: Column, order: Iterable[Column | str], separator: str) -> Column:
+    """Aggregate: the non-null texts of a short list, joined in ascending ``order``; else null."""
+    entries = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("_text"))))
+    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["_text"], separator))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.reshape import unfold
+from shelfcast.operators.reshape import stack, unfold
 
 PASS, FAIL, INFO = "PASS", "FAIL", "INFO"
 
@@ -80,6 +80,16 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     require_no_violations(affected_rows(repeated_keys(rows, key), "duplicate_keys"))
 
 
+def require_same_keys(rows: DataFrame, expected: DataFrame, key: Sequence[str]) -> None:
+    """Stop unless ``rows`` has each key exactly as often as ``expected``."""
+    entries = stack(
+        side.select(*key, F.lit(sign).alias("sign")) for side, sign in ((rows, 1), (expected, -1))
+    )
+    balances = entries.groupBy(*key).agg(F.sum("sign").alias("balance"))
+    rules = {"missing_keys": F.col("balance") < 0, "surplus_keys": F.col("balance") > 0}
+    require_no_violations(count_violations(balances, rules))
+
+
 def require_equal(what: str, expected: object, found: object) -> None:
     """Stop unless ``found`` is as ``expected``."""
     if found != expected:

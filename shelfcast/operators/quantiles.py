@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.reshape import stack, unfold
+from shelfcast.operators.reshape import literal_rows, stack, unfold
 from shelfcast.operators.running import running_sum, with_running
 
 _VALUE_TYPE = "decimal(18,4)"
@@ -28,8 +28,8 @@ def describe(rows: DataFrame, columns: Sequence[str], percentiles: Mapping[str,
         unfold({"column_name": name, "value": F.col(name).cast(_VALUE_TYPE)} for name in columns)
     )
     counts = values.dropna().groupBy("column_name", "value").agg(F.count("*").alias("weight"))
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        unfold({"column_name": name, "weight": 0} for name in columns)
+    every_column = literal_rows(
+        rows.sparkSession, ({"column_name": name, "weight": 0} for name in columns)
     )
     value, weight = F.col("value"), F.col("weight")
     histogram = with_running(

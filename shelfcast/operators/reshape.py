@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,11 @@ def unfold(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A handful of constant rows in one partition, built without a Python worker."""
+    return spark.range(1, numPartitions=1).select(unfold(records))
+
+
 def by_scope(
     totals: DataFrame, scopes: Mapping[str, Sequence[str]], measures: Sequence[Column]
 ) -> DataFrame:

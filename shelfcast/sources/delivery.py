@@ -17,6 +17,12 @@ def read_delivered(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(delivered_path(folder, table))
 
 
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """The path whose files change when the rows that ``read_table`` gives do."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse.location(table) if warehouse.has(table) else delivered_path(folder, table)
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table from ``folder``, be that a warehouse that has loaded it or a delivery."""
     return Warehouse(spark, folder).read_or(table, lambda: read_delivered(spark, folder, table))

@@ -53,8 +53,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A token that changes whenever a file under ``path`` does. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A token that changes whenever a file under the paths does. No content is read."""
+    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.agg(F.hex(F.zeroifnull(digest))).first()[0]

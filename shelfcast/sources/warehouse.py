@@ -39,13 +39,17 @@ class Warehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/shelfcast/{uuid4().hex}")
+    def scratch(cls, spark: SparkSession, name: str | None = None) -> Warehouse:
+        """A warehouse in the cluster's shared folder: a new, empty one unless it is named."""
+        return cls(spark, f"{shared_folder(spark)}/shelfcast/{name or uuid4().hex}")
 
     def has(self, table: str) -> bool:
         return self._current_version(table) is not None
 
+    def version(self, table: str) -> int:
+        """A number that grows with every publication of the table; 0 before the first."""
+        return int((self._current_version(table) or "v0")[1:])
+
     def location(self, table: str) -> str:
         """The folder that was published last under this name."""
         version = self._current_version(table)
