@@ -66,7 +66,8 @@ def resume_lines(lines: DataFrame, warehouse: Warehouse, table: str = PRIOR_LINE
 
 def _ingest_table(folder: str, warehouse: Warehouse, table: str) -> DataFrame:
     parents = {column: warehouse.read(name) for column, name in PARENTS.get(table, {}).items()}
-    records = read_csv(warehouse.spark, csv_path(folder, table), SCHEMAS[table])
+    path = csv_path(folder, table)
+    records = read_csv(warehouse.spark, path, SCHEMAS[table], keep_malformed=True)
     judged = materialize(_judge(records, table, parents))
     accepted = judged.where("reason IS NULL").select(*SCHEMAS[table].names)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,9 +35,13 @@ _USES = "-- uses:"
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query function by its name, package by package."""
     modules = (import_module(f"shelfcast.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself and doesn't mark as private, in their order."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

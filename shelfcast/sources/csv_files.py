@@ -26,18 +26,25 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, keep_malformed: bool = False
+) -> DataFrame:
     """Read a CSV file or folder whose header must match ``schema``.
 
-    A record that doesn't fit the types is kept as text in the extra column ``MALFORMED``. Only
-    text can hold line breaks, so a large file without text columns is still split among tasks.
+    A record that doesn't fit the types fails the read, or with ``keep_malformed`` is kept as text
+    in the extra column ``MALFORMED``. Only text can hold line breaks, so a large file without
+    text columns is still split among tasks.
     """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return (
-        spark.read.schema(StructType([*schema, StructField(MALFORMED, StringType())]))
-        .options(**_DIALECT, multiLine=has_text, enforceSchema=False)
-        .option("columnNameOfCorruptRecord", MALFORMED)
+    if keep_malformed:
+        schema = StructType([*schema, StructField(MALFORMED, StringType())])
+    return spark.read.options(**_DIALECT).csv(
+        path,
+        schema,
+        multiLine=has_text,
+        enforceSchema=False,
+        mode="PERMISSIVE" if keep_malformed else "FAILFAST",
+        columnNameOfCorruptRecord=MALFORMED,
         # Empty fields are always null; a marker that no text equals keeps "" from being null too.
-        .option("nullValue", uuid4().hex)
-        .csv(path)
+        nullValue=uuid4().hex,
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.delivery import stream_delivered
+from shelfcast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,18 @@ class Feed:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return stream_delivered(spark, self.source, table, self.files_per_batch)
 
-    def run(self, job: str, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
-        """Pass each batch of ``rows`` to ``handle``; one that didn't finish is passed again."""
+    def maintain(
+        self, warehouse: Warehouse, table: str, rows: DataFrame, handle: Callable[[DataFrame], None]
+    ) -> DataFrame:
+        """Let ``handle`` update ``table`` from each batch of ``rows``, then return the table.
+
+        A batch that didn't finish is handled again on the next start. If no file has arrived
+        yet, an empty batch creates the table.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
-            .option("checkpointLocation", f"{self.restart.rstrip('/')}/{job}")
+            .option("checkpointLocation", f"{self.restart.rstrip('/')}/{table}")
             .trigger(**trigger)
             .start()
         )
@@ -39,3 +46,6 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+        if not warehouse.has(table):
+            handle(warehouse.spark.createDataFrame([], rows.schema))
+        return warehouse.read(table)

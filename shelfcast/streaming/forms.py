@@ -24,31 +24,43 @@ HOURLY_FORMS = "inventory_forms_hourly"
 
 def take_in_forms(
     feed: Feed, catalog: Dimensions, warehouse: Warehouse, table: RecordTable = INVENTORY
-) -> None:
+) -> DataFrame:
     """Validate arriving forms, quarantine the rejected and merge the rest into ``table``."""
 
     def handle(forms: DataFrame) -> None:
         merge_judged(table, materialize(table.judge(forms, catalog)), warehouse)
 
-    feed.run(table.name, feed.read(warehouse.spark, table.forms), handle)
+    return feed.maintain(warehouse, table.name, feed.read(warehouse.spark, table.forms), handle)
 
 
-def keep_inventory_totals(feed: Feed, catalog: Dimensions, warehouse: Warehouse) -> None:
+def keep_inventory_totals(feed: Feed, catalog: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Take in inventory forms and publish the table's totals after each batch.
 
     A revision must replace its record's earlier contribution. So the days that a batch touched
-    are tallied again, and the totals are summed from the tallies, never from all records.
+    are tallied again, and the totals are summed from the tallies. All days are tallied only if
+    the records have changed since the ``records_version`` that the last totals describe.
     """
 
+    def tallies_are_current() -> bool:
+        if not warehouse.has(INVENTORY_TOTALS):
+            return False
+        tallied_version = warehouse.read(INVENTORY_TOTALS).first().records_version
+        return tallied_version == warehouse.version(INVENTORY.name)
+
     def handle(forms: DataFrame) -> None:
+        incremental = tallies_are_current()
         merge = merge_judged(INVENTORY, materialize(INVENTORY.judge(forms, catalog)), warehouse)
-        warehouse.replace_days(INVENTORY_SUBTOTALS, inventory.subtotals(merge.after), F.col("dt"))
-        warehouse.replace(INVENTORY_TOTALS, inventory.totals(warehouse.read(INVENTORY_SUBTOTALS)))
+        changed = merge.after if incremental else warehouse.read(INVENTORY.name)
+        warehouse.replace_days(INVENTORY_SUBTOTALS, inventory.subtotals(changed), F.col("dt"))
+        totals = inventory.totals(warehouse.read(INVENTORY_SUBTOTALS))
+        version = F.lit(warehouse.version(INVENTORY.name))
+        warehouse.replace(INVENTORY_TOTALS, totals.withColumn("records_version", version))
 
-    feed.run(INVENTORY_TOTALS, feed.read(warehouse.spark, INVENTORY.forms), handle)
+    arriving = feed.read(warehouse.spark, INVENTORY.forms)
+    return feed.maintain(warehouse, INVENTORY_TOTALS, arriving, handle)
 
 
-def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) -> None:
+def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Keep the valid inventory forms counted by hour and shelf state, however late they come.
 
     Copies of a form share its time of sending, so a slim ledger of just the touched days is
@@ -63,4 +75,5 @@ def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) ->
         hours = inventory.forms_per_hour(ledger.after)
         warehouse.replace_days(HOURLY_FORMS, hours, utc_date("window_start"))
 
-    feed.run(HOURLY_FORMS, feed.read(warehouse.spark, INVENTORY.forms), handle)
+    arriving = feed.read(warehouse.spark, INVENTORY.forms)
+    return feed.maintain(warehouse, HOURLY_FORMS, arriving, handle)

@@ -16,38 +16,33 @@ from shelfcast.streaming.feed import Feed
 def stream_inventory_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The inventory table after all forms have streamed through validation and merge."""
     feed, warehouse = _scratch_run(spark, folder)
-    forms.take_in_forms(feed, load_dimensions(spark, folder), warehouse)
-    return warehouse.read(INVENTORY.name).drop(INVENTORY.id_column, *BOOKKEEPING)
+    records = forms.take_in_forms(feed, load_dimensions(spark, folder), warehouse)
+    return records.drop(INVENTORY.id_column, *BOOKKEEPING)
 
 
 def stream_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The inventory table's running totals after all forms have streamed in."""
     feed, warehouse = _scratch_run(spark, folder)
-    forms.keep_inventory_totals(feed, load_dimensions(spark, folder), warehouse)
-    return warehouse.read(forms.INVENTORY_TOTALS)
+    totals = forms.keep_inventory_totals(feed, load_dimensions(spark, folder), warehouse)
+    return totals.drop("records_version")
 
 
 def stream_inventory_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed inventory forms counted by the hour they were sent and their shelf state."""
     feed, warehouse = _scratch_run(spark, folder)
-    forms.count_forms_hourly(feed, load_dimensions(spark, folder), warehouse)
-    return warehouse.read(forms.HOURLY_FORMS)
+    return forms.count_forms_hourly(feed, load_dimensions(spark, folder), warehouse)
 
 
 def stream_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The live fact table after the history and the evaluation week have streamed in."""
-    feed, warehouse = _scratch_run(spark, folder)
-    reports.merge_reports(feed, warehouse)
-    return warehouse.read(reports.LIVE_FACTS).select(
+    return reports.merge_reports(*_scratch_run(spark, folder)).select(
         *DAY_KEY, "record_id", "sale_amount", "discount", "total_stockout_hours", "stockout_flag"
     )
 
 
 def stream_stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's current stockout risk after the history has streamed in."""
-    feed, warehouse = _scratch_run(spark, folder)
-    reports.track_stockout_risk(feed, warehouse)
-    return warehouse.read(reports.CURRENT_RISK)
+    return reports.track_stockout_risk(*_scratch_run(spark, folder))
 
 
 def _scratch_run(spark: SparkSession, folder: str) -> tuple[Feed, Warehouse]:

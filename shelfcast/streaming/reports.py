@@ -26,7 +26,7 @@ RISK_WINDOW_ROWS = 7
 
 def merge_reports(
     feed: Feed, warehouse: Warehouse, tables: tuple[str, ...] = (RAW_HISTORY, RAW_EVALUATION)
-) -> None:
+) -> DataFrame:
     """Merge arriving reports into the live fact table, rewriting only the days they touch.
 
     A report from a later one of ``tables`` beats any from an earlier one; within a table the
@@ -54,10 +54,10 @@ def merge_reports(
         feed.read(warehouse.spark, table).withColumn("precedence", F.lit(precedence))
         for precedence, table in enumerate(tables)
     )
-    feed.run(LIVE_FACTS, stack(streams), handle)
+    return feed.maintain(warehouse, LIVE_FACTS, stack(streams), handle)
 
 
-def track_stockout_risk(feed: Feed, warehouse: Warehouse) -> None:
+def track_stockout_risk(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Keep every pair's risk current, and log each change of it with the risk it had before.
 
     A fact can be corrected but never withdrawn, so a day that has dropped out of a pair's latest
@@ -72,7 +72,7 @@ def track_stockout_risk(feed: Feed, warehouse: Warehouse) -> None:
         _log_changes(risks, warehouse)
         warehouse.replace(CURRENT_RISK, risks)
 
-    feed.run(CURRENT_RISK, feed.read(warehouse.spark, RAW_HISTORY), handle)
+    return feed.maintain(warehouse, CURRENT_RISK, feed.read(warehouse.spark, RAW_HISTORY), handle)
 
 
 def _latest_facts(candidates: DataFrame) -> DataFrame:
