@@ -22,7 +22,7 @@ def with_stockout_risk(rows: DataFrame) -> DataFrame:
 def explanation() -> Column:
     """A sentence with the figures behind a row's risk."""
     return F.concat(
-        F.initcap("stockout_risk"),
+        "stockout_risk",
         F.lit(" risk: out of stock on "),
         F.col("rolling_7_stockout_days").cast("string"),
         F.lit(" of up to seven recent days, with sales averaging "),

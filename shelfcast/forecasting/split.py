@@ -25,7 +25,7 @@ def held_out_rows(features: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
 def split_sizes(training: DataFrame, held_out: DataFrame) -> DataFrame:
     """Two rows: the size, dates and share of each set."""
     sets = {"train": training, "test": held_out}
-    extent = F.struct(F.count("*").alias("rows"), F.min("dt").alias("min"), F.max("dt").alias("max"))
+    extent = F.expr("struct(count(*) AS rows, min(dt) AS min, max(dt) AS max)")
     both = F.col("train.rows") + F.col("test.rows")
     return side_by_side(*(rows.agg(extent.alias(name)) for name, rows in sets.items())).select(
         unfold(

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.bands import relabel
 from shelfcast.functions.dates import utc_date
 from shelfcast.functions.text import is_none_of, null_if_empty, strip
 from shelfcast.operations.records import RecordTable, clean_note
@@ -128,13 +129,14 @@ def summary(decisions: DataFrame) -> DataFrame:
 def worklist(recommendations: DataFrame, decisions: DataFrame, day: date, today: date) -> DataFrame:
     """The recommendations of ``day``, each with what has been decided about its pair today."""
     decided = matching(decisions, decision_date=today)
+    label = relabel(F.col("decision_status"), {status: status.title() for status in STATUSES})
     return (
         matching(recommendations, dt=day)
         .join(decided, list(PAIR), "left")
         .select(
             *PAIR,
             *ADVICE,
-            F.coalesce(F.initcap("decision_status"), F.lit(UNDECIDED)).alias("decision_label"),
+            F.coalesce(label, F.lit(UNDECIDED)).alias("decision_label"),
             "approved_qty",
             F.col("updated_at").alias("decided_at"),
         )

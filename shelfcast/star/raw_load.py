@@ -66,6 +66,7 @@ def load_summary(stored: DataFrame, source_rows: int, period: Period) -> DataFra
     """One row: what a stored raw table covers and whether its hourly lists are well formed."""
     loaded_rows = F.count("*")
     first, last, dates = F.min("dt"), F.max("dt"), F.count_distinct("dt")
+    covers_period = (dates == period.days) & (first == period.first) & (last == period.last)
     full_sales = F.count_if(hourly.covers_day(hourly.SALES))
     full_status = F.count_if(hourly.covers_day(hourly.STATUS))
     invalid_status = F.count_if(hourly.has_unknown_status())
@@ -82,7 +83,7 @@ def load_summary(stored: DataFrame, source_rows: int, period: Period) -> DataFra
         full_sales.alias("valid_hours_sale"),
         full_status.alias("valid_stock_status"),
         invalid_status.alias("invalid_status_rows"),
-        ((dates == period.days) & (first == period.first) & (last == period.last)).alias("dates_ok"),
+        covers_period.alias("dates_ok"),
         verdict(well_formed).alias("status"),
     )
 

@@ -64,7 +64,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _reports(dice: Random, days: range, stores: int) -> list[dict]:
-    keys = [(s, p, june(d)) for s in range(stores) for p in range(9) for d in days if p < 8 or d < 9]
+    # Product 8 is discontinued early; product 0 never sells and product 1 sits on a threshold.
+    pairs = [(store, product) for store in range(stores) for product in range(9)]
+    keys = [(*pair, june(day)) for pair in pairs for day in days if pair[1] < 8 or day < 9]
+    sales = {0: (0,), 1: (1.5,), 5: (0,), 6: (1.5,)}
     hot_key = [(0, 0, june(days[-3]))] * (len(keys) // 2)
     chosen = dice.choices(keys, k=2 * len(keys)) + hot_key
     rows = []
@@ -78,9 +81,7 @@ def _reports(dice: Random, days: range, stores: int) -> list[dict]:
             city_id=dice.choice((0, store % 2, store % 2)),
             management_group_id=dice.choice((product, product, 7)) if product % 2 else product,
             third_category_id=product % 2,
-            sale_amount=dice.choice(((0,), (1.5,), (0, 0.0001, 0.5, 1, 1.5, 2.5, 3.005, -0.5))[
-                min(product % 5, 2)
-            ]),
+            sale_amount=dice.choice(sales.get(product, (0, 0.0001, 0.5, 1, 1.5, 2.5, 3.005, -0.5))),
             discount=dice.choice((1, 1, 0.8005, 0, -0.1, 1.1, 1.1001)),
             holiday_flag=dice.choice((0, 0, 1, 2)),
             activity_flag=dice.choice((0, 1, -1)),

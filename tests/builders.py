@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+from shelfcast.replenishment.recommendations import recommendation_table
+from shelfcast.session import materialize
 from shelfcast.sources.schemas import HIERARCHY, SCHEMAS
 from shelfcast.star.dimensions import Dimensions
 
@@ -87,6 +89,29 @@ def catalog_of(spark: SparkSession, size: int = 3) -> Dimensions:
     )
 
 
+def predictions_of(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """A prediction table from (store, product, day of June, actual, predicted, risk)."""
+    return table_of(
+        spark,
+        "store_id bigint, product_id bigint, dt date, actual_sales decimal(12,4), "
+        "predicted_sales decimal(12,4), stockout_risk string, risk_explanation string",
+        [(store, product, june(day), *rest, "Because.") for store, product, day, *rest in rows],
+    )
+
+
+def recommendations_of(spark: SparkSession) -> DataFrame:
+    """Five recommendations, with the quantities 21, 14, 35, 63 and 7. Store 2 has none."""
+    rows = [
+        (0, 0, 23, 1, 3, "HIGH"),
+        (0, 0, 24, 1, 2, "HIGH"),
+        (0, 1, 24, 1, 5, "MEDIUM"),
+        (1, 1, 24, 1, 9, "LOW"),
+        (1, 2, 24, 1, 1, "HIGH"),
+    ]
+    products = catalog_of(spark).products
+    return materialize(recommendation_table(predictions_of(spark, rows), products))
+
+
 def deliver(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Add one Parquet file to each of the delivered ``tables`` in ``folder``."""
     for table, rows in tables.items():

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.basket.ingest import csv_path
+from shelfcast.basket.layout import KEYS
 from shelfcast.session import build_session
+from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.delivery import read_delivered
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -22,7 +26,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
         },
@@ -78,3 +81,12 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def awkward_csv(spark, awkward, tmp_path_factory) -> str:
+    """The awkward delivery's six basket tables as CSV."""
+    folder = str(tmp_path_factory.mktemp("csv"))
+    for table in KEYS:
+        write_csv(read_delivered(spark, awkward, table), csv_path(folder, table))
+    return folder

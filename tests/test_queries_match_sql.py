@@ -1,5 +1,7 @@
 """Every query with a fixed result returns exactly what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast import catalog
@@ -23,16 +25,29 @@ OPEN_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, small, awkward, empty):
+    """Start all selected cases ahead, a few at a time: tiny jobs mostly wait for each other."""
+    folders = {"small": small, "awkward": awkward, "empty": empty}
+
+    def run(name: str, delivery: str):
+        result = QUERIES[name](spark, folders[delivery])
+        return result.toArrow(), physical_plan(result), folders[delivery]
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["delivery"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("delivery", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, delivery):
-    folder = request.getfixturevalue(delivery)
-    result = QUERIES[name](spark, folder)
-    rows = result.toArrow()
+def test_query_matches_its_sql(runs, name, delivery):
+    rows, plan, folder = runs[name, delivery].result()
     assert_matches_sql(rows, catalog.sql(name), folder)
     assert delivery != "awkward" or rows.num_rows > 0
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+        assert unscalable not in plan
 
 
 def test_every_other_query_is_known_to_have_an_open_result():
