@@ -44,7 +44,10 @@ def sales_by_factor(facts: DataFrame) -> DataFrame:
 
 def weather_correlations(facts: DataFrame) -> DataFrame:
     """One row: Pearson's r of daily sales with each weather column."""
-    return facts.agg(
+    numbers = facts.withColumns(
+        {name: F.col(name).cast("double") for name in ("sale_amount", *_WEATHER_NAMES)}
+    )
+    return numbers.agg(
         *(
             exact.correlation("sale_amount", column).alias(f"sales_{name}_corr")
             for column, name in _WEATHER_NAMES.items()

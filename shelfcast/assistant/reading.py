@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.assistant import phrases
 from shelfcast.functions.bands import first_match
 from shelfcast.functions.text import contains_any, null_if_empty
+from shelfcast.operators.reshape import with_columns_once
 
 OK, UNRELATED, UNSUPPORTED = "ok", "unrelated", "unsupported"
 NAME_LOOKUP = "product_basket_lookup"
@@ -21,22 +22,25 @@ _QUOTED = r"""["']([^\n]+?)["']"""
 
 def intents(questions: DataFrame) -> DataFrame:
     """Each question's intent, and the product, store and quoted name it mentions."""
-    text, quoted_name = _text(), _captured(F.col("question"), _QUOTED)
-    about_baskets = contains_any(text, phrases.ABOUT_BASKETS)
+    signs = {
+        "about_baskets": contains_any(_text(), phrases.ABOUT_BASKETS),
+        "about_stores": _text().contains("store"),
+        "about_risk": contains_any(_text(), phrases.ABOUT_RISK),
+    }
+    mentions = {
+        "asked_product": _asked_product(),
+        "asked_store": _asked_store(),
+        "quoted_name": _captured(F.col("question"), _QUOTED),
+    }
     kinds = {
-        NAME_LOOKUP: about_baskets & quoted_name.isNotNull(),
-        "basket_associations": about_baskets,
-        "high_priority_stores": text.contains("store"),
-        "product_detail": _asked_product().isNotNull(),
-        "high_risk_products": contains_any(text, phrases.ABOUT_RISK),
+        NAME_LOOKUP: F.col("about_baskets") & F.isnotnull("quoted_name"),
+        "basket_associations": F.col("about_baskets"),
+        "high_priority_stores": F.col("about_stores"),
+        "product_detail": F.isnotnull("asked_product"),
+        "high_risk_products": F.col("about_risk"),
     }
-    return _per_question(
-        questions,
-        intent=first_match(kinds, "overall_summary"),
-        asked_product=_asked_product(),
-        asked_store=_asked_store(),
-        quoted_name=quoted_name,
-    )
+    intent = first_match(kinds, "overall_summary").alias("intent")
+    return _per_question(questions, **signs, **mentions).select("question_id", intent, *mentions)
 
 
 def verdicts(questions: DataFrame) -> DataFrame:
@@ -55,16 +59,15 @@ def requests(questions: DataFrame) -> DataFrame:
         questions,
         verdict=_verdict(),
         topic=_topic(),
-        store_id=F.coalesce("store_id", _asked_store()),
-        product_id=F.coalesce("product_id", _asked_product()),
-    )
+        store=F.coalesce("store_id", _asked_store()),
+        product=F.coalesce("product_id", _asked_product()),
+    ).withColumnsRenamed({"store": "store_id", "product": "product_id"})
 
 
 def _per_question(questions: DataFrame, **findings: Column) -> DataFrame:
     """Repeats are dropped after reading, so the texts themselves are never shuffled."""
     lowered = questions.withColumn("_text", F.coalesce(F.lower("question"), F.lit("")))
-    columns = (finding.alias(name) for name, finding in findings.items())
-    return lowered.select("question_id", *columns).distinct()
+    return with_columns_once(lowered, findings).select("question_id", *findings).distinct()
 
 
 def _text() -> Column:

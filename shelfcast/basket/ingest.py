@@ -13,7 +13,7 @@ from shelfcast.operators import checks
 from shelfcast.operators.joins import flag_known, lookup
 from shelfcast.operators.reshape import side_by_side, stack_labelled
 from shelfcast.outcome import Outcome
-from shelfcast.session import in_parallel, materialize
+from shelfcast.session import in_parallel, spool
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import MALFORMED, read_csv
 from shelfcast.sources.schemas import (
@@ -68,7 +68,7 @@ def _ingest_table(folder: str, warehouse: Warehouse, table: str) -> DataFrame:
     parents = {column: warehouse.read(name) for column, name in PARENTS.get(table, {}).items()}
     path = csv_path(folder, table)
     records = read_csv(warehouse.spark, path, SCHEMAS[table], keep_malformed=True)
-    judged = materialize(_judge(records, table, parents))
+    judged = _judge(records, table, parents)
     accepted = judged.where("reason IS NULL").select(*SCHEMAS[table].names)
 
     def verify(stored: DataFrame) -> None:
@@ -102,19 +102,17 @@ def _ingest_table(folder: str, warehouse: Warehouse, table: str) -> DataFrame:
 
 def _judge(records: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The distinct records with their ``copies`` and the ``reason`` to reject them, if any."""
-    rows = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    flagged = rows = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
     required = [name for name in SCHEMAS[table].names if name != OPTIONAL_COLUMN]
     faults = {"malformed": F.isnotnull(MALFORMED), "missing_value": checks.any_null(required)}
-
-    usable_copies = F.when(F.isnull(first_match(faults)), F.col("copies"))
-    contested = (
-        rows.groupBy(*KEYS[table])
-        .agg((F.sum(usable_copies) > F.max(usable_copies)).alias("contested"))
-        .where("contested")
-    )
-    flagged = lookup(rows, contested, KEYS[table], "left")
-    faults["conflicting_key"] = F.col("contested")
     for column, parent in parents.items():
         flagged = flag_known(flagged, parent, column, f"known_{column}")
         faults[f"unknown_{column}"] = ~F.col(f"known_{column}")
-    return flagged.select(*rows.columns, first_match(faults).alias("reason"))
+    judged = spool(flagged.select(*rows.columns, first_match(faults).alias("reason")))
+
+    contested = checks.repeated_keys(judged.where("reason IS NULL"), KEYS[table])
+    if contested.isEmpty():
+        return judged
+    reason = F.coalesce("reason", F.when(F.isnotnull("row_count"), "conflicting_key"))
+    marked = lookup(judged, contested, KEYS[table], "left").withColumn("reason", reason)
+    return spool(marked.select(*judged.columns))

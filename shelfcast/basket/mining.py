@@ -16,7 +16,7 @@ from shelfcast.operators.checks import count_violations
 from shelfcast.operators.itemsets import frequent_sets
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.reshape import unfold
-from shelfcast.session import materialize
+from shelfcast.session import spool
 
 _PLACES = 6
 
@@ -97,7 +97,7 @@ def violations(mined: DataFrame) -> DataFrame:
 def _mine(
     baskets: BasketTables, min_support: float, min_count: int = 1, max_size: int | None = None
 ) -> tuple[DataFrame, int]:
-    stored = materialize(transactions(baskets))
+    stored = spool(transactions(baskets))
     transaction_count = stored.count()
     needed = max(min_count, ceil(Fraction(str(min_support)) * transaction_count))
     return frequent_sets(stored, needed, max_size), transaction_count

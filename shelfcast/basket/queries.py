@@ -66,6 +66,12 @@ def basket_core_transactions(
     return transactions.core_sample(baskets, products, top_products, top_shoppers)
 
 
+def best_seller_coverage(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:
+    """How many prior orders a stockout of one of the ten best sellers could touch."""
+    baskets, products = load_baskets(spark, folder), load_behaviour(spark, folder)
+    return transactions.best_seller_coverage(baskets, products, count)
+
+
 def frequent_itemsets(
     spark: SparkSession, folder: str, *, min_support: float = 0.005, min_count: int = 10
 ) -> DataFrame:

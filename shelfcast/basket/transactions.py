@@ -6,13 +6,12 @@ Several product ids may share a name. A name is represented by the greatest of t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.basket.layout import LINE_KEY, BasketTables
-from shelfcast.operators.joins import lookup
+from shelfcast.basket.layout import BasketTables
+from shelfcast.functions import exact
+from shelfcast.operators.joins import flag_known, lookup
 from shelfcast.sources.schemas import BASKET_PRODUCTS, ORDERS, PRIOR_LINES
 
 
@@ -55,16 +54,12 @@ def core_sample(
 
     This is a compact extract for exploring; rules and item sets are mined from all orders.
     """
-    best_sellers = products.orderBy(F.desc("purchase_count"), "product_id").limit(top_products)
-    core_products = baskets(BASKET_PRODUCTS).join(best_sellers, "product_name", "left_semi")
     orders = prior_orders(baskets)
     regulars = orders.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
     core_orders = orders.join(regulars.limit(top_shoppers), "user_id", "left_semi")
-    lines = baskets(PRIOR_LINES).join(core_products, "product_id")
+    lines = lookup(baskets(PRIOR_LINES).distinct(), core_orders, ["order_id"])
     return (
-        lookup(lines, core_orders, ["order_id"])
-        .select(*LINE_KEY, "user_id", "product_name")
-        .distinct()
+        lookup(lines, _best_seller_ids(baskets, products, top_products), ["product_id"])
         .groupBy("order_id", "user_id")
         .agg(
             F.count("*").alias("kept_lines"),
@@ -74,9 +69,17 @@ def core_sample(
     )
 
 
-def orders_with_any(baskets: BasketTables, names: Sequence[str]) -> DataFrame:
-    """One row: how many prior orders contain at least one of the product names."""
-    named = baskets(BASKET_PRODUCTS).where(F.col("product_name").isin(list(names)))
-    containing = baskets(PRIOR_LINES).join(named, "product_id", "left_semi").select("order_id")
-    orders = containing.distinct().join(prior_orders(baskets), "order_id")
-    return orders.agg(F.count("*").alias("orders"))
+def best_seller_coverage(baskets: BasketTables, products: DataFrame, count: int = 10) -> DataFrame:
+    """One row: how many prior orders contain the name of one of the most bought ``products``."""
+    lines = lookup(baskets(PRIOR_LINES), _best_seller_ids(baskets, products, count), ["product_id"])
+    return flag_known(prior_orders(baskets), lines, "order_id", "covered").agg(
+        F.count("*").alias("prior_orders"),
+        F.count_if("covered").alias("covered_orders"),
+        exact.share("covered").alias("covered_pct"),
+    )
+
+
+def _best_seller_ids(baskets: BasketTables, products: DataFrame, count: int) -> DataFrame:
+    """Every catalog product that has the name of one of the ``count`` most bought."""
+    best_sellers = products.orderBy(F.desc("purchase_count"), "product_id").limit(count)
+    return baskets(BASKET_PRODUCTS).join(best_sellers, "product_name", "left_semi")

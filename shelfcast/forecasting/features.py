@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions import bands
+from shelfcast.functions import bands, exact
 from shelfcast.functions.dates import iso_weekday
 from shelfcast.sources.schemas import PAIR
 
@@ -25,6 +25,7 @@ def feature_table(facts: DataFrame) -> DataFrame:
     history = Window.partitionBy(*PAIR).orderBy("dt")
     last_three, last_seven = history.rowsBetween(-2, 0), history.rowsBetween(-6, 0)
     sales = F.col("sale_amount")
+    units = exact.sales_units(sales)
     return facts.withColumns(
         {
             "day_of_week": iso_weekday("dt"),
@@ -32,9 +33,9 @@ def feature_table(facts: DataFrame) -> DataFrame:
             "month": F.month("dt"),
             "is_weekend": iso_weekday("dt") >= _SATURDAY,
             **{name: F.lag(sales, rows).over(history) for name, rows in SALES_LAGS.items()},
-            "rolling_3_mean": _mean(sales, last_three),
-            "rolling_7_mean": _mean(sales, last_seven),
-            "rolling_7_std": F.stddev_pop(sales).over(last_seven),
+            "rolling_3_mean": _mean(units, last_three),
+            "rolling_7_mean": _mean(units, last_seven),
+            "rolling_7_std": F.stddev_pop(units).over(last_seven) / exact.UNITS_PER_SALE,
             "lag_1_stockout": F.lag("stockout_flag").over(history),
             "rolling_7_stockout_hours": F.sum("total_stockout_hours").over(last_seven).cast("int"),
             "rolling_7_stockout_days": F.count_if("stockout_flag").over(last_seven).cast("int"),
@@ -65,6 +66,6 @@ def rows_per_weather_band(features: DataFrame) -> DataFrame:
     return labelled.groupBy("feature", "band").agg(F.count("*").alias("row_count"))
 
 
-def _mean(sales: Column, frame: WindowSpec) -> Column:
-    # Summing as decimals keeps a mean that lies on a risk threshold exactly on it.
-    return F.sum(sales).over(frame).cast("double") / F.count(sales).over(frame)
+def _mean(units: Column, frame: WindowSpec) -> Column:
+    # An exact sum and one division keep a mean that lies on a risk threshold exactly on it.
+    return F.sum(units).over(frame) / (F.count("*").over(frame) * exact.UNITS_PER_SALE)

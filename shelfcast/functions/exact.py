@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNITS_PER_SALE = 10_000
+
 
 def rounded(value: Column | str, places: int) -> Column:
     """``value`` rounded half away from zero, as a double."""
@@ -25,6 +27,11 @@ def whole(value: Column) -> Column:
     return value.cast("decimal(38,0)")
 
 
+def sales_units(sales: Column) -> Column:
+    """A sale of four places as an exact bigint, which adds up much faster than a wide decimal."""
+    return (sales * UNITS_PER_SALE).cast("bigint")
+
+
 def quotient(amount: Column, count: Column) -> Column:
     """``amount / count`` to 18 places, null for a count of 0.
 

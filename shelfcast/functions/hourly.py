@@ -45,10 +45,7 @@ def has_unusable_status() -> Column:
 
 def daytime_status_sum() -> Column:
     """The sum of the statuses from 06:00 to 22:00, which stores also report as a daily figure."""
-    daytime = F.slice(STATUS, DAYTIME_HOURS.start + 1, len(DAYTIME_HOURS))
-    zero = F.lit(0).cast("bigint")
-    summed = F.aggregate(daytime, zero, lambda so_far, status: so_far + F.coalesce(status, zero))
-    return F.coalesce(summed, zero)
+    return F.expr(" + ".join(f"coalesce(get({STATUS}, {hour}), 0L)" for hour in DAYTIME_HOURS))
 
 
 def finite_or_zero(amount: Column) -> Column:
@@ -57,6 +54,11 @@ def finite_or_zero(amount: Column) -> Column:
 
 
 def hourly_sales_sum() -> Column:
-    """The day's sales according to the hourly list, at the precision of ``sale_amount``."""
-    summed = F.aggregate(SALES, F.lit(0.0), lambda so_far, sale: so_far + finite_or_zero(sale))
-    return F.round(F.coalesce(summed, F.lit(0.0)), 4)
+    """The day's sales according to the hourly list, at the precision of ``sale_amount``.
+
+    A regular list is added up in generated code. Only the others take the interpreted lambda.
+    """
+    plain = F.expr(" + ".join(f"get({SALES}, {hour})" for hour in range(HOURS_PER_DAY)))
+    regular = covers_day(SALES) & (F.abs(plain) < float("inf"))
+    careful = F.aggregate(SALES, F.lit(0.0), lambda so_far, sale: so_far + finite_or_zero(sale))
+    return F.round(F.coalesce(F.when(regular, plain), careful, F.lit(0.0)), 4)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def is_none_of(text: Column, allowed: Iterable[str]) -> Column:
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether any of the phrases, taken literally, occurs in ``text``."""
-    return text.rlike("|".join(rf"\Q{phrase}\E" for phrase in phrases))
+    return reduce(or_, map(text.contains, phrases))
 
 
 def parse_number(column: str) -> Column:

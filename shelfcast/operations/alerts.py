@@ -27,13 +27,9 @@ SEVERITY_LENGTH = 15
 _PRIORITY_BY_NAME = {name.upper(): priority for priority, name in PRIORITY_NAMES.items()}
 
 
-def _status() -> Column:
-    return F.upper(strip("action_status"))
-
-
 def _faults() -> dict[str, Column]:
     return {
-        "status_invalid": is_none_of(_status(), STATUS_GROUPS),
+        "status_invalid": is_none_of(F.col("status"), STATUS_GROUPS),
         "severity_required": F.isnull("alert_severity"),
         "severity_too_long": F.length("alert_severity") > SEVERITY_LENGTH,
         "id_required": any_null(PAIR),
@@ -45,8 +41,9 @@ ALERT_ACTIONS = RecordTable(
     forms=ALERT_FORMS,
     id_column="action_id",
     key=PAIR,
+    parsed=lambda: {"status": F.upper(strip("action_status"))},
     faults=_faults,
-    cleaned=lambda: {"action_status": _status(), "resolution_notes": clean_note()},
+    cleaned=lambda: {"action_status": F.col("status"), "resolution_notes": clean_note()},
     revised=("alert_severity", "action_status", "resolution_notes"),
 )
 

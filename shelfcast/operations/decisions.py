@@ -26,15 +26,11 @@ _QUANTITIES = ("recommended_qty", "approved_qty")
 _QUANTITY_TYPE = "decimal(10,2)"
 
 
-def _status() -> Column:
-    return F.upper(strip("decision_status"))
-
-
 def _faults() -> dict[str, Column]:
     return {
         "id_required": any_null(PAIR),
         "quantity_required": any_null(_QUANTITIES),
-        "status_invalid": is_none_of(_status(), STATUSES),
+        "status_invalid": is_none_of(F.col("status"), STATUSES),
     }
 
 
@@ -42,7 +38,7 @@ def _cleaned() -> dict[str, Column]:
     return {
         "decision_date": F.coalesce("decision_date", utc_date("submitted_at")),
         **{name: F.greatest(name, F.lit(0).cast(_QUANTITY_TYPE)) for name in _QUANTITIES},
-        "decision_status": _status(),
+        "decision_status": F.col("status"),
         "decision_notes": clean_note(),
         "decided_by": F.coalesce(null_if_empty(strip("decided_by")), F.lit(DEFAULT_DECIDER)),
     }
@@ -53,6 +49,7 @@ DECISIONS = RecordTable(
     forms=DECISION_FORMS,
     id_column="decision_id",
     key=("decision_date", *PAIR),
+    parsed=lambda: {"status": F.upper(strip("decision_status"))},
     faults=_faults,
     cleaned=_cleaned,
     kept=("recommended_qty",),

@@ -29,9 +29,16 @@ SHELF_STATES = {
 _TICKED = ("1", "Yes")
 
 
+def _parsed() -> dict[str, Column]:
+    return {
+        "day": parse_iso_date("dt"),
+        "sales": parse_number("sale_amount"),
+        "percent_off": parse_number("discount"),
+    }
+
+
 def _faults() -> dict[str, Column]:
-    day = parse_iso_date("dt")
-    sales, discount = parse_number("sale_amount"), parse_number("discount")
+    day, sales, discount = F.col("day"), F.col("sales"), F.col("percent_off")
     return {
         "date_required": F.isnull("dt"),
         "date_invalid": day.isNull(),
@@ -52,9 +59,9 @@ def _unusable(number: Column) -> Column:
 def _cleaned() -> dict[str, Column]:
     flags = ("holiday_flag", "activity_flag")
     return {
-        "dt": parse_iso_date("dt"),
-        "sale_amount": F.bround(parse_number("sale_amount"), 2).try_cast("decimal(10,2)"),
-        "discount": F.bround(parse_number("discount"), 2).try_cast("decimal(5,2)"),
+        "dt": F.col("day"),
+        "sale_amount": F.bround("sales", 2).try_cast("decimal(10,2)"),
+        "discount": F.bround("percent_off", 2).try_cast("decimal(5,2)"),
         **{name: F.when(F.col(name).isin(*_TICKED), 1).otherwise(0) for name in flags},
         "notes": clean_note(),
     }
@@ -65,6 +72,7 @@ INVENTORY = RecordTable(
     forms=INVENTORY_FORMS,
     id_column="update_id",
     key=RECORD_KEY,
+    parsed=_parsed,
     faults=_faults,
     cleaned=_cleaned,
     revised=("sale_amount", "stock_status", "discount", "holiday_flag", "activity_flag", "notes"),

@@ -26,7 +26,7 @@ def quarantine_rejected(table: RecordTable, judged: DataFrame, warehouse: Wareho
     merge_into(
         warehouse,
         quarantine_of(table),
-        judged.where("reason IS NOT NULL"),
+        table.rejected(judged),
         lambda rejected: rejected.dropDuplicates(["submission_id"]),
         utc_date("submitted_at"),
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.bands import first_match
 from shelfcast.functions.text import null_if_empty, strip
+from shelfcast.operators.reshape import with_columns_once
+from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.star.dimensions import Dimensions
 
 FORM_ORDER = ("submitted_at", "submission_id")
@@ -27,16 +29,18 @@ def clean_note() -> Column:
 class RecordTable:
     """An operational table and the forms that feed it.
 
-    ``faults`` gives the reasons to reject a form, in the order they are checked. ``cleaned``
-    gives the columns that a record holds in another form than they were typed. ``kept`` columns
-    come from a record's earliest form and ``revised`` ones from its latest. ``day`` names the key
-    column, if any, by which the table is stored and merged.
+    ``parsed`` adds what the typed text means, for the next two to use. ``faults`` gives the
+    reasons to reject a form, in the order they are checked. ``cleaned`` gives the columns that a
+    record holds differently from how they were typed. ``kept`` columns come from a record's
+    earliest form and ``revised`` ones from its latest. ``day`` names the key column, if any, by
+    which the table is stored and merged.
     """
 
     name: str
     forms: str
     id_column: str
     key: tuple[str, ...]
+    parsed: Callable[[], Mapping[str, Column]]
     faults: Callable[[], Mapping[str, Column]]
     cleaned: Callable[[], dict[str, Column]]
     revised: tuple[str, ...]
@@ -44,9 +48,14 @@ class RecordTable:
     day: str | None = None
 
     def judge(self, forms: DataFrame, catalog: Dimensions) -> DataFrame:
-        """The forms unchanged, with the first ``reason`` to reject each, else null."""
+        """The forms with their parsed values and the first ``reason`` to reject each, else null."""
+        read = with_columns_once(forms, self.parsed())
         faults = {**self.faults(), "not_in_catalog": F.expr("NOT (known_store AND known_product)")}
-        return catalog.flag(forms).select(*forms.columns, first_match(faults).alias("reason"))
+        return catalog.flag(read).select(*read.columns, first_match(faults).alias("reason"))
+
+    def rejected(self, judged: DataFrame) -> DataFrame:
+        """The judged forms that failed, as they were sent, with their ``reason``."""
+        return judged.where("reason IS NOT NULL").select(*SCHEMAS[self.forms].names, "reason")
 
     def accepted(self, judged: DataFrame) -> DataFrame:
         """The judged forms that passed, cleaned. Repeats are still among them."""

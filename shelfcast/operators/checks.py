@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.reshape import stack, unfold
+from shelfcast.operators.reshape import unfold
 
 PASS, FAIL, INFO = "PASS", "FAIL", "INFO"
 
@@ -67,6 +67,12 @@ def scoreboard(report: DataFrame) -> DataFrame:
     )
 
 
+def digest(*columns: str) -> tuple[Column, Column]:
+    """Aggregates: a row count and a checksum that doesn't depend on row order."""
+    checksum = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+    return F.count("*").alias("rows"), checksum.cast("string").alias("checksum")
+
+
 def require_no_violations(violations: DataFrame) -> None:
     """Stop unless every rule in a row like that of ``count_violations`` is kept."""
     counts = violations.first().asDict()
@@ -81,13 +87,9 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def require_same_keys(rows: DataFrame, expected: DataFrame, key: Sequence[str]) -> None:
-    """Stop unless ``rows`` has each key exactly as often as ``expected``."""
-    entries = stack(
-        side.select(*key, F.lit(sign).alias("sign")) for side, sign in ((rows, 1), (expected, -1))
-    )
-    balances = entries.groupBy(*key).agg(F.sum("sign").alias("balance"))
-    rules = {"missing_keys": F.col("balance") < 0, "surplus_keys": F.col("balance") > 0}
-    require_no_violations(count_violations(balances, rules))
+    """Stop unless ``rows`` has each key as often as ``expected``, going by their checksums."""
+    found, wanted = (side.agg(*digest(*key)).first() for side in (rows, expected))
+    require_equal("Keys", wanted, found)
 
 
 def require_equal(what: str, expected: object, found: object) -> None:

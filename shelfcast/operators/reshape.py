@@ -35,6 +35,16 @@ def unfold(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After ``withColumns``, the optimizer copies an expression into every later filter that names
+    it. It doesn't look through a generator, even one that yields a single row.
+    """
+    values = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
+    return rows.withColumn("_values", values).select(*rows.columns, F.inline_outer("_values"))
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A handful of constant rows in one partition, built without a Python worker."""
     return spark.range(1, numPartitions=1).select(unfold(records))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
+from shelfcast.operators.reshape import with_columns_once
 from shelfcast.sources.schemas import DAY_KEY
 
+FINDINGS = ("bad_length", "bad_status", "count_mismatch", "sales_mismatch")
+
 
 def structure_audit(reports: DataFrame) -> DataFrame:
     """Agreement of lists and daily figures for each combination of the two lists' lengths."""
@@ -35,30 +38,38 @@ def structure_audit(reports: DataFrame) -> DataFrame:
 
 def mismatches(reports: DataFrame) -> DataFrame:
     """Each report with a malformed or contradictory list, once, with what is wrong with it."""
-    measured = reports.withColumns(
-        {"calculated_count": hourly.daytime_status_sum(), "hourly_sum": hourly.hourly_sales_sum()}
+    columns = ("record_id", *DAY_KEY, *FINDINGS, "calculated_count", "hourly_sum")
+    return faulty_reports(reports).select(*columns).distinct()
+
+
+def faulty_reports(reports: DataFrame) -> DataFrame:
+    """The reports with at least one of the ``FINDINGS``, with those and their lists' sums."""
+    measured = with_columns_once(
+        reports,
+        {
+            "bad_length": ~(hourly.covers_day(hourly.SALES) & hourly.covers_day(hourly.STATUS)),
+            "bad_status": hourly.has_unusable_status(),
+            "calculated_count": hourly.daytime_status_sum(),
+            "hourly_sum": hourly.hourly_sales_sum(),
+        },
     )
-    findings = {
-        "bad_length": ~(hourly.covers_day(hourly.SALES) & hourly.covers_day(hourly.STATUS)),
-        "bad_status": hourly.has_unusable_status(),
+    contradictions = {
         "count_mismatch": F.expr("(stock_hour6_22_cnt <> calculated_count) IS TRUE"),
         "sales_mismatch": F.expr("(sale_amount <> hourly_sum) IS TRUE"),
     }
-    return (
-        measured.withColumns(findings)
-        .where(" OR ".join(findings))
-        .select("record_id", *DAY_KEY, *findings, "calculated_count", "hourly_sum")
-        .distinct()
-    )
+    return measured.withColumns(contradictions).where(" OR ".join(FINDINGS))
 
 
 def hour_by_hour(reports: DataFrame) -> DataFrame:
-    """One row per report and list position, for looking at chosen reports closely."""
+    """One row per distinct report and list position; the shorter list is padded with nulls."""
+    lists = (F.coalesce(name, F.array()).alias(name) for name in (hourly.SALES, hourly.STATUS))
     hours = F.posexplode(F.arrays_zip(hourly.SALES, hourly.STATUS)).alias("hour_of_day", "entry")
-    return reports.select("record_id", *DAY_KEY, hours).select(
-        "record_id",
-        *DAY_KEY,
-        "hour_of_day",
-        F.col("entry")[hourly.SALES].alias("sales"),
-        F.col("entry")[hourly.STATUS].alias("stock_status"),
+    return (
+        reports.select("record_id", *DAY_KEY, *lists)
+        .dropDuplicates(["record_id"])
+        .select("record_id", *DAY_KEY, hours)
+        .withColumns(
+            {"sales": F.col("entry")[hourly.SALES], "stock_status": F.col("entry")[hourly.STATUS]}
+        )
+        .drop("entry")
     )

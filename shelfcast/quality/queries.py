@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.reshape import stack_labelled
 from shelfcast.quality import fact_audits, grain, hourly_lists, profile
-from shelfcast.session import in_parallel, materialize
+from shelfcast.session import in_parallel, spool
 from shelfcast.sources.delivery import read_table
 from shelfcast.sources.schemas import RAW_DATASETS, RAW_EVALUATION
 from shelfcast.sources.warehouse import Warehouse
@@ -45,6 +45,11 @@ def hourly_mismatch_rows(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_lists.mismatches(load_history(spark, folder))
 
 
+def hourly_mismatch_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The same reports hour by hour, to see where in the day each goes wrong."""
+    return hourly_lists.hour_by_hour(hourly_lists.faulty_reports(load_history(spark, folder)))
+
+
 def grain_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the raw history has unique days, one city per store and one path per product."""
     return grain.grain_report(load_history(spark, folder))
@@ -66,7 +71,7 @@ def fact_quality_baseline(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     facts, dimensions = in_parallel(
         spark,
-        lambda: warehouse.read_or(FACTS, lambda: materialize(load_facts(spark, folder))),
+        lambda: warehouse.read_or(FACTS, lambda: spool(load_facts(spark, folder))),
         lambda: load_dimensions(spark, folder),
     )
     return fact_audits.baseline(facts, dimensions)

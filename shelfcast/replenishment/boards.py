@@ -101,11 +101,12 @@ def search_products(
     return found.where(F.lower("department").contains(wanted) | in_id)
 
 
-def with_product_advice(board: DataFrame) -> DataFrame:
-    """Add ``advice`` to rows of the product board: the reason for the status and what to do."""
+def product_advice(board: DataFrame) -> DataFrame:
+    """For each row of the product board, the reason for its status and what to do about it."""
     advice = F.format_string(
-        "At high risk on %.0f%% of its store-days. %s",
-        "high_risk_pct",
+        "At high risk on %d%% of its store-days. %s",
+        F.round("high_risk_pct").cast("int"),
         relabel(F.col("status"), PRODUCT_ADVICE),
     )
-    return board.withColumn("advice", advice)
+    columns = ("attention_position", "product_id", "department", "status")
+    return board.select(*columns, F.size("store_ids").alias("stores"), advice.alias("advice"))

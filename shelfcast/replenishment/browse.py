@@ -120,11 +120,10 @@ def trends(recommendations: DataFrame) -> DataFrame:
     )
 
 
-def pair_days(recommendations: DataFrame, store_id: int, product_id: int) -> DataFrame:
-    """One pair's recommendations day by day, with how far each prediction was off."""
+def daily_differences(recommendations: DataFrame) -> DataFrame:
+    """Each recommendation with how far its prediction lay above the actual sales."""
     difference = F.col("predicted_sales") - F.col("actual_sales")
-    days = matching(recommendations, store_id=store_id, product_id=product_id)
-    return days.select("dt", "actual_sales", *ADVICE, difference.alias("difference")).orderBy("dt")
+    return recommendations.select(*DAY_KEY, "actual_sales", *ADVICE, difference.alias("difference"))
 
 
 def top_products_per_store(recommendations: DataFrame, count: int = 5) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.bands import first_match
-from shelfcast.functions.exact import whole
+from shelfcast.functions.exact import UNITS_PER_SALE, sales_units, whole
 from shelfcast.sources.schemas import PAIR
 
 # Relative figures divide by at least this much, so that pairs that hardly sell don't explode.
 SMALLEST_BASE = Decimal("0.1")
 TREND_FROM_PERCENT = 5
 STEADY_BELOW_PERCENT = 30
-_UNITS_PER_SALE = 10_000
 
 
 def demand_outlook(recommendations: DataFrame) -> DataFrame:
@@ -44,8 +43,8 @@ def _is_steady() -> Column:
 
     No root or division is taken, so sales that lie exactly on the threshold don't count as below.
     """
-    units = whole(F.col("actual_sales") * _UNITS_PER_SALE)
+    units = whole(sales_units(F.col("actual_sales")))
     days, total, squares = F.count("*"), F.sum(units), F.sum(units * units)
-    base = F.greatest(total, whole(days * int(SMALLEST_BASE * _UNITS_PER_SALE)))
+    base = F.greatest(total, whole(days * int(SMALLEST_BASE * UNITS_PER_SALE)))
     spread = (squares * days - total * total) * days
     return spread * 100**2 < base * base * (days - 1) * STEADY_BELOW_PERCENT**2

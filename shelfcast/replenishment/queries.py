@@ -95,17 +95,18 @@ def recommendation_search(
     risks: Sequence[str] = (HIGH, MEDIUM),
     priorities: Sequence[str] = (),
     day: date = CUTOFFS.test_end,
+    all_days: bool = False,
     orders: Sequence[str] = browse.SORT_ORDERS,
     limit: int = 500,
     page_size: int = 50,
 ) -> DataFrame:
-    """One day's recommendations, filtered, and listed page by page in each sort order."""
+    """The recommendations of one day or all, filtered and listed page by page in each order."""
     rows = load_recommendations(spark, folder, categories=True).drop("risk_explanation")
-    found = materialize(
-        browse.select_recommendations(rows, store_id, product_id, group_id, risks, priorities, day)
-    )
+    filters = (store_id, product_id, group_id, risks, priorities, None if all_days else day)
+    found = materialize(browse.select_recommendations(rows, *filters))
     lists = {order: browse.paged_list(found, order, limit, page_size) for order in orders}
-    return stack_labelled(lists, "sort_by").drop("dt")
+    listed = stack_labelled(lists, "sort_by")
+    return listed if all_days else listed.drop("dt")
 
 
 def latest_risk_counts(
@@ -121,6 +122,14 @@ def forecast_trends(spark: SparkSession, folder: str) -> DataFrame:
     return browse.trends(load_recommendations(spark, folder))
 
 
+def pair_forecast_days(
+    spark: SparkSession, folder: str, *, store_id: int | None = None, product_id: int | None = None
+) -> DataFrame:
+    """Each store-product pair's predictions day by day, and how far each was off."""
+    rows = load_recommendations(spark, folder)
+    return browse.daily_differences(browse.select_recommendations(rows, store_id, product_id))
+
+
 def store_top_products(spark: SparkSession, folder: str, *, count: int = 5) -> DataFrame:
     """Each store's five products with the largest suggested reorder."""
     return browse.top_products_per_store(load_recommendations(spark, folder), count)
@@ -150,6 +159,11 @@ def product_status_board(
     return boards.search_products(board, department, status, priority, keyword)
 
 
+def product_status_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's status in words: why it has it, and what to do."""
+    return boards.product_advice(product_status_board(spark, folder))
+
+
 def pair_demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Each store-product pair's expected demand, its direction and the steadiness of its sales."""
     return outlook.demand_outlook(load_recommendations(spark, folder))

@@ -6,10 +6,13 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these; they only make the jobs faster and tidier.
@@ -60,6 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which pays off for large tables read several times.
+
+    The new folder made here is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/shelfcast/spool-{uuid4().hex}"
+    rows.write.parquet(folder)
+    files.remove_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't leave cores idle."""
     inherit = inheritable_thread_target(spark)

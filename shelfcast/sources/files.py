@@ -53,6 +53,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this run has just created removed when the application ends."""
+    file_system, hadoop_path = _resolve(spark, own_folder)
+    file_system.deleteOnExit(hadoop_path)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A token that changes whenever a file under the paths does. No content is read."""
     listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)

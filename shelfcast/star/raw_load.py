@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
-from shelfcast.operators.checks import require_equal, verdict
+from shelfcast.operators.checks import digest, require_equal, verdict
 from shelfcast.operators.reshape import stack_labelled
 from shelfcast.outcome import Outcome
 from shelfcast.periods import EVALUATION_WEEK, HISTORY, Period
@@ -92,11 +92,6 @@ def _verified_copy(rows: DataFrame, warehouse: Warehouse, table: str) -> tuple[D
     read = Observation()
 
     def verify(stored: DataFrame) -> None:
-        require_equal(f"Copy of {table}", read.get, stored.agg(*_digest()).first().asDict())
+        require_equal(f"Copy of {table}", read.get, stored.agg(*digest("*")).first().asDict())
 
-    return warehouse.replace(table, rows.observe(read, *_digest()), verify), read.get["rows"]
-
-
-def _digest() -> tuple[Column, Column]:
-    checksum = F.sum(F.xxhash64("*").cast("decimal(20,0)"))
-    return F.count("*").alias("rows"), checksum.cast("string").alias("checksum")
+    return warehouse.replace(table, rows.observe(read, *digest("*")), verify), read.get["rows"]

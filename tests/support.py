@@ -80,5 +80,6 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-11, abs_tol=1e-9)
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-11, abs_tol=1e-9)
     return found == expected

@@ -134,8 +134,10 @@ def test_impossible_rules_are_counted(spark):
     assert tuples(mining.violations(rules)) == [(2, 1, 1, 1, 1)]
 
 
-def test_orders_with_any_of_some_names_count_once(baskets):
-    assert tuples(transactions.orders_with_any(baskets, ["a", "b", "unknown"])) == [(5,)]
+def test_an_order_with_several_best_sellers_is_covered_once(spark, baskets):
+    columns = "product_id long, product_name string, purchase_count long"
+    products = table_of(spark, columns, [(1, "a", 9), (2, "b", 8), (3, "c", 8)])
+    assert tuples(transactions.best_seller_coverage(baskets, products, 2)) == [(10, 5, 50.0)]
 
 
 def test_the_core_sample_and_the_leaderboards_take_their_sizes(spark, awkward):

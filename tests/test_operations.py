@@ -85,7 +85,7 @@ def test_overlapping_batches_in_any_order_give_the_same_table(
     expected = f"SELECT * EXCLUDE ({table.id_column}) FROM ({query_catalog.sql(statement)})"
     unlisted = ["created_at"] if table is ALERT_ACTIONS else []
     assert_matches_sql(stored.drop(table.id_column, *unlisted), expected, awkward)
-    rejected = table.judge(forms, known).where("reason IS NOT NULL")
+    rejected = table.judge(forms, known).select(*forms.columns, "reason").dropna(subset="reason")
     assert_same_rows(tuples(warehouse.read(jobs.quarantine_of(table))), set(tuples(rejected)))
 
 

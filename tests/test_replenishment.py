@@ -87,8 +87,8 @@ def test_paging(recommendations):
 
 
 def test_one_pair_day_by_day(recommendations):
-    days = browse.pair_days(recommendations, store_id=0, product_id=0)
-    assert tuples(days.select("dt", "difference")) == [(june(23), 2), (june(24), 1)]
+    pair = browse.select_recommendations(recommendations, store_id=0, product_id=0)
+    assert by_key(browse.daily_differences(pair), "dt", "difference") == {june(23): 2, june(24): 1}
 
 
 def test_product_search(recommendations):
@@ -101,7 +101,7 @@ def test_product_search(recommendations):
     assert found(keyword="2") == found(department="Fresh Fruits & Berries") == [2]
     assert found(status="Action Required", priority="HIGH", keyword=" ") == [0, 2]
     assert found(keyword="%") == []
-    assert "100%" in by_key(boards.with_product_advice(board), "product_id", "advice")[0]
+    assert "100%" in by_key(boards.product_advice(board), "product_id", "advice")[0]
 
 
 def test_outlook_labels_follow_exact_values_on_their_thresholds(spark):
