@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.analysis.measures import add_up, per_observation, published, tally
@@ -50,11 +50,13 @@ def by_severity(facts: DataFrame) -> DataFrame:
     hours = F.col("total_stockout_hours")
     severity = first_match({name: hours <= most for name, most in SEVERITY_BANDS.items()}, SEVERE)
     five_bands = facts.groupBy(severity.alias("stockout_severity")).agg(*tally())
-    all_facts = F.sum("observations").over(Window.partitionBy())
-    return five_bands.select(
+    together = five_bands.agg(
+        F.collect_list(F.struct("*")).alias("bands"), F.sum("observations").alias("all_facts")
+    )
+    return together.select(F.inline("bands"), "all_facts").select(
         "stockout_severity",
         "observations",
-        exact.percentage(F.col("observations"), all_facts).alias("percentage"),
+        exact.percentage(F.col("observations"), F.col("all_facts")).alias("percentage"),
         *published("avg_sales"),
     )
 

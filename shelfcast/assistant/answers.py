@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.assistant import reading
 from shelfcast.assistant.evidence import ANSWERED, NO_DATA, NOT_FOUND, with_pick
 from shelfcast.functions.bands import HIGH, first_match, relabel
-from shelfcast.functions.text import joined_in_order
+from shelfcast.functions.text import counted, joined_in_order
 from shelfcast.operators.filters import matching
 from shelfcast.operators.ranking import Order, top
 from shelfcast.operators.reshape import stack_labelled
@@ -66,25 +66,21 @@ def answer_questions(
 
 def _about_pick() -> Column:
     subject = F.format_string("product %d at store %d", "product_id", "store_id")
-    demand, quantity = F.col("predicted_sales").cast("double"), F.col("recommended_reorder_qty")
+    demand = F.format_string("%.1f units a day.", F.col("predicted_sales").cast("double"))
+    quantity = counted("recommended_reorder_qty", "unit")
     priority = relabel(F.col("replenishment_priority"), PRIORITY_NAMES)
-    why = F.col("risk_explanation")
-    state = F.format_string(
-        "This is how %s stands. %s Expected demand is %.1f units a day, so the suggested reorder "
-        "is %,d units, marked %s.",
-        *(subject, why, demand, quantity, priority),
-    )
-    sentences = {
-        "reason": F.format_string(
-            f"The reorder of %,d units for %s covers {DAYS_OF_COVER} days at an expected %.1f "
-            "units a day. %s",
-            *(quantity, subject, demand, why),
-        ),
-        "quantity": F.format_string(
-            "The suggested reorder for %s is %,d units, marked %s.", subject, quantity, priority
-        ),
+    advice = F.format_string("is %s, marked %s.", quantity, priority)
+
+    def sentence(*parts: Column | str) -> Column:
+        return F.concat_ws(" ", *map(F.lit, parts))
+
+    why, cover = F.col("risk_explanation"), f"covers {DAYS_OF_COVER} days at an expected"
+    by_topic = {
+        "quantity": sentence("The suggested reorder for", subject, advice),
+        "reason": sentence("The reorder of", quantity, "for", subject, cover, demand, why),
     }
-    return F.coalesce(relabel(F.col("topic"), sentences), state)
+    state = sentence("Expected demand for", subject, "is", demand, why, "The reorder", advice)
+    return F.coalesce(relabel(F.col("topic"), by_topic), state)
 
 
 def _recommendation_line() -> Column:
@@ -111,10 +107,10 @@ def _overviews(recommendations: DataFrame, behaviour: DataFrame) -> DataFrame:
         by_store(recommendations).where("high_risk_products > 0"),
         [F.desc("high_risk_products"), F.desc("urgent_reorders"), "store_id"],
         F.format_string(
-            "store %d: %,d high-risk product-days and %,d urgent reorders",
+            "store %d: %s and %s",
             "store_id",
-            "high_risk_products",
-            "urgent_reorders",
+            counted("high_risk_products", "high-risk product-day"),
+            counted("urgent_reorders", "urgent reorder"),
         ),
         "These stores need attention first: %s.",
     )
@@ -122,9 +118,9 @@ def _overviews(recommendations: DataFrame, behaviour: DataFrame) -> DataFrame:
         behaviour,
         [F.desc("purchase_count"), "product_id"],
         F.format_string(
-            "%s: %,d purchases, %.1f%% of them reorders",
+            "%s: %s, %.1f%% of them reorders",
             F.coalesce("product_name", F.format_string("unnamed product %d", "product_id")),
-            "purchase_count",
+            counted("purchase_count", "purchase"),
             "reorder_rate_pct",
         ),
         "Shoppers buy these most often: %s. The figures come from unrelated grocery orders, not "

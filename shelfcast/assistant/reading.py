@@ -12,6 +12,7 @@ from shelfcast.operators.reshape import with_columns_once
 
 OK, UNRELATED, UNSUPPORTED = "ok", "unrelated", "unsupported"
 NAME_LOOKUP = "product_basket_lookup"
+_TEXT = "lower_case_question"
 
 # How questions name things. The quantifiers are possessive, so long blanks take linear time.
 _PRODUCT_NUMBER = r"(?:sku|product|item)\s*+#?\s*+(\d+)"
@@ -23,14 +24,14 @@ _QUOTED = r"""["']([^\n]+?)["']"""
 def intents(questions: DataFrame) -> DataFrame:
     """Each question's intent, and the product, store and quoted name it mentions."""
     signs = {
-        "about_baskets": contains_any(_text(), phrases.ABOUT_BASKETS),
-        "about_stores": _text().contains("store"),
-        "about_risk": contains_any(_text(), phrases.ABOUT_RISK),
+        "about_baskets": contains_any(_TEXT, phrases.ABOUT_BASKETS),
+        "about_stores": F.col(_TEXT).contains("store"),
+        "about_risk": contains_any(_TEXT, phrases.ABOUT_RISK),
     }
     mentions = {
         "asked_product": _asked_product(),
         "asked_store": _asked_store(),
-        "quoted_name": _captured(F.col("question"), _QUOTED),
+        "quoted_name": _captured("question", _QUOTED),
     }
     kinds = {
         NAME_LOOKUP: F.col("about_baskets") & F.isnotnull("quoted_name"),
@@ -66,34 +67,29 @@ def requests(questions: DataFrame) -> DataFrame:
 
 def _per_question(questions: DataFrame, **findings: Column) -> DataFrame:
     """Repeats are dropped after reading, so the texts themselves are never shuffled."""
-    lowered = questions.withColumn("_text", F.coalesce(F.lower("question"), F.lit("")))
+    lowered = questions.withColumn(_TEXT, F.coalesce(F.lower("question"), F.lit("")))
     return with_columns_once(lowered, findings).select("question_id", *findings).distinct()
 
 
-def _text() -> Column:
-    return F.col("_text")
-
-
 def _verdict() -> Column:
-    text = _text()
-    off_topic = contains_any(text, phrases.OFF_TOPIC) & ~contains_any(text, phrases.TRADE_WORDS)
-    untracked = contains_any(text, phrases.NOT_TRACKED)
+    off_topic = contains_any(_TEXT, phrases.OFF_TOPIC) & ~contains_any(_TEXT, phrases.TRADE_WORDS)
+    untracked = contains_any(_TEXT, phrases.NOT_TRACKED)
     return first_match({UNRELATED: off_topic, UNSUPPORTED: untracked}, OK)
 
 
 def _topic() -> Column:
-    matches = {topic: contains_any(_text(), signs) for topic, signs in phrases.TOPICS.items()}
+    matches = {topic: contains_any(_TEXT, signs) for topic, signs in phrases.TOPICS.items()}
     return first_match(matches, phrases.DEFAULT_TOPIC)
 
 
 def _asked_product() -> Column:
-    digits = F.coalesce(_captured(_text(), _PRODUCT_NUMBER), _captured(_text(), _BARE_NUMBER))
+    digits = F.coalesce(_captured(_TEXT, _PRODUCT_NUMBER), _captured(_TEXT, _BARE_NUMBER))
     return digits.try_cast("bigint")
 
 
 def _asked_store() -> Column:
-    return _captured(_text(), _STORE_NUMBER).try_cast("bigint")
+    return _captured(_TEXT, _STORE_NUMBER).try_cast("bigint")
 
 
-def _captured(text: Column, pattern: str) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, 1))
+def _captured(column: str, pattern: str) -> Column:
+    return null_if_empty(F.regexp_extract(column, pattern, 1))

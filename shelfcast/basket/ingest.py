@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,18 @@ from shelfcast.sources.schemas import (
     PRIOR_LINES,
     SCHEMAS,
 )
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Draft, Warehouse
 
 # Parents load before their children; the tables of one wave load together.
 _WAVES = ((DEPARTMENTS, AISLES, ORDERS), (BASKET_PRODUCTS,), LINE_TABLES)
 
 
+class _Load(NamedTuple):
+    accepted: Draft
+    rejected: Draft
+    account: DataFrame
+
+
 def csv_path(folder: str, table: str) -> str:
     """Where a table's CSV file, or its folder of CSV files, is expected."""
     return f"{folder.rstrip('/')}/{table}.csv"
@@ -38,15 +45,19 @@ def csv_path(folder: str, table: str) -> str:
 def ingest_csv(folder: str, warehouse: Warehouse) -> Outcome:
     """Replace the six basket tables from the CSV files in ``folder`` and account for every row.
 
-    Nothing changes if a file is missing. Repeated rows are stored once. Rows that are malformed,
-    incomplete, share a key with a different row or lack a stored parent go to quarantine.
+    Nothing changes if a file is missing or any table fails. Repeated rows are stored once. Rows
+    that are malformed, incomplete, lack a stored parent or share a key with a different row go to
+    quarantine.
     """
     files.require_all(warehouse.spark, [csv_path(folder, table) for table in KEYS])
-    accounts = {}
+    loads: dict[str, _Load] = {}
     for wave in _WAVES:
-        loads = (partial(_ingest_table, folder, warehouse, table) for table in wave)
-        accounts.update(zip(wave, in_parallel(warehouse.spark, *loads)))
-    return Outcome(stack_labelled(accounts, "table_name"))
+        steps = (partial(_load_table, folder, warehouse, table, loads) for table in wave)
+        loads.update(zip(wave, in_parallel(warehouse.spark, *steps)))
+    for load in loads.values():
+        load.accepted.publish()
+        load.rejected.publish()
+    return Outcome(stack_labelled({name: loads[name].account for name in KEYS}, "table_name"))
 
 
 def resume_lines(lines: DataFrame, warehouse: Warehouse, table: str = PRIOR_LINES) -> Outcome:
@@ -64,8 +75,8 @@ def resume_lines(lines: DataFrame, warehouse: Warehouse, table: str = PRIOR_LINE
     return Outcome(now, reports={"order lines": counts})
 
 
-def _ingest_table(folder: str, warehouse: Warehouse, table: str) -> DataFrame:
-    parents = {column: warehouse.read(name) for column, name in PARENTS.get(table, {}).items()}
+def _load_table(folder: str, warehouse: Warehouse, table: str, earlier: dict[str, _Load]) -> _Load:
+    parents = {key: earlier[name].accepted.rows for key, name in PARENTS.get(table, {}).items()}
     path = csv_path(folder, table)
     records = read_csv(warehouse.spark, path, SCHEMAS[table], keep_malformed=True)
     judged = _judge(records, table, parents)
@@ -81,11 +92,16 @@ def _ingest_table(folder: str, warehouse: Warehouse, table: str) -> DataFrame:
         findings = side_by_side(*counts, *orphans).withColumn("lost", F.expr("accepted - stored"))
         checks.require_no_violations(findings.drop(*sizes))
 
-    stored, _ = in_parallel(
+    kept, rejected = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(table, accepted, verify),
-        lambda: warehouse.replace(f"quarantine/{table}", judged.where("reason IS NOT NULL")),
+        lambda: warehouse.draft(table, accepted, verify),
+        lambda: warehouse.draft(f"quarantine/{table}", judged.where("reason IS NOT NULL")),
     )
+    return _Load(kept, rejected, _account(judged, kept.rows))
+
+
+def _account(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row: where the file's records went, and how much text was stored."""
     lengths = (F.length(name) for name, kind in stored.dtypes if kind == "string")
     return side_by_side(
         judged.agg(

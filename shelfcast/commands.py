@@ -5,6 +5,7 @@ Each function is a sub-command of the command line, and its keyword arguments ar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
@@ -129,6 +130,18 @@ def answer(warehouse: Warehouse, *, source: str) -> Outcome:
     return Outcome(stored, reports={"outcomes": stored.groupBy("topic", "outcome").count()})
 
 
+def show(
+    warehouse: Warehouse, *, table: str, order_by: Sequence[str] = (), descending: bool = False
+) -> Outcome:
+    """Show a published table, optionally sorted, and the folders that it no longer needs."""
+    rows = warehouse.read(table)
+    if order_by:
+        rows = rows.orderBy(*order_by, ascending=not descending)
+    unused = [(folder,) for folder in warehouse.superseded(table)]
+    folders = warehouse.spark.createDataFrame(unused, "folder string")
+    return Outcome(rows, reports={"superseded folders": folders})
+
+
 def stream(
     warehouse: Warehouse,
     *,
@@ -137,8 +150,11 @@ def stream(
     restart: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    max_delay: str | None = None,
 ) -> Outcome:
     """Work off arriving files; with --every, keep doing so until stopped."""
+    if max_delay and job != "hourly":
+        raise ValueError("Only the hourly counts can leave late forms out.")
     feed = Feed(source, restart, files_per_batch, every)
     if job == "facts":
         return Outcome(reports.merge_reports(feed, warehouse))
@@ -147,6 +163,8 @@ def stream(
     catalog = load_dimensions(warehouse.spark, warehouse.root)
     if job == "totals":
         return Outcome(forms.keep_inventory_totals(feed, catalog, warehouse))
+    if max_delay:
+        return Outcome(forms.count_punctual_forms_hourly(feed, catalog, warehouse, max_delay))
     if job == "hourly":
         return Outcome(forms.count_forms_hourly(feed, catalog, warehouse))
     return Outcome(forms.take_in_forms(feed, catalog, warehouse, _RECORD_TABLES[job]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting import features, model, predictions, risk, split, tables
 from shelfcast.forecasting.model import ForestSettings
-from shelfcast.operators.checks import require_same_keys
+from shelfcast.operators.checks import Checksum
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
 from shelfcast.session import in_parallel
@@ -27,10 +27,9 @@ def publish_features(facts: DataFrame, warehouse: Warehouse) -> Outcome:
     The table is its own export: snappy Parquet files ordered by store, product and date. Ranges
     of pairs serve both the windows and that order, so there is one shuffle for the two.
     """
-    table = features.feature_table(facts.repartitionByRange(*PAIR)).sortWithinPartitions(*DAY_KEY)
-    stored = warehouse.replace(
-        tables.FEATURES, table, lambda rows: require_same_keys(rows, facts, DAY_KEY)
-    )
+    keys = Checksum(facts.repartitionByRange(*PAIR), DAY_KEY)
+    table = features.feature_table(keys.rows).sortWithinPartitions(*DAY_KEY)
+    stored = warehouse.replace(tables.FEATURES, table, keys.verify)
     return Outcome(
         stored,
         reports={

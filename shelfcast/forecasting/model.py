@@ -29,7 +29,7 @@ MODEL_FEATURES = (
 # Every task builds a histogram for every open node, so a task must have enough rows to be worth
 # its histograms, and few enough to keep them cached.
 _FEWEST_ROWS_PER_TASK = 4_000
-_MOST_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,9 +34,15 @@ def is_none_of(text: Column, allowed: Iterable[str]) -> Column:
     return F.coalesce(~text.isin(*allowed), F.lit(True))
 
 
-def contains_any(text: Column, phrases: Iterable[str]) -> Column:
-    """Whether any of the phrases, taken literally, occurs in ``text``."""
-    return reduce(or_, map(text.contains, phrases))
+def contains_any(column: str, phrases: Iterable[str]) -> Column:
+    """Whether any of the phrases, taken literally, occurs in the text."""
+    escaped = (phrase.replace("\\", "\\\\").replace("'", "\\'") for phrase in phrases)
+    return F.expr(" OR ".join(f"contains(`{column}`, '{phrase}')" for phrase in escaped))
+
+
+def counted(column: str, noun: str) -> Column:
+    """A count in words, such as "1 unit" or "1,200 units"."""
+    return F.format_string(f"%,d {noun}%s", column, F.when(F.col(column) == 1, "").otherwise("s"))
 
 
 def parse_number(column: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.operators.reshape import unfold
@@ -67,12 +67,6 @@ def scoreboard(report: DataFrame) -> DataFrame:
     )
 
 
-def digest(*columns: str) -> tuple[Column, Column]:
-    """Aggregates: a row count and a checksum that doesn't depend on row order."""
-    checksum = F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
-    return F.count("*").alias("rows"), checksum.cast("string").alias("checksum")
-
-
 def require_no_violations(violations: DataFrame) -> None:
     """Stop unless every rule in a row like that of ``count_violations`` is kept."""
     counts = violations.first().asDict()
@@ -86,13 +80,27 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     require_no_violations(affected_rows(repeated_keys(rows, key), "duplicate_keys"))
 
 
-def require_same_keys(rows: DataFrame, expected: DataFrame, key: Sequence[str]) -> None:
-    """Stop unless ``rows`` has each key as often as ``expected``, going by their checksums."""
-    found, wanted = (side.agg(*digest(*key)).first() for side in (rows, expected))
-    require_equal("Keys", wanted, found)
+class Checksum:
+    """The count and an order-free checksum of some columns, taken as ``rows`` are written.
+
+    Write ``Checksum.rows``, or a frame made from them without another shuffle. The source then
+    needn't be read a second time to prove that the stored table has exactly its rows.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        checksum = F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
+        self._figures = (F.count("*").alias("rows"), checksum.alias("checksum"))
+        self._source, self._observed = rows, Observation()
+        self.rows = rows.observe(self._observed, *self._figures)
 
+    def verify(self, stored: DataFrame) -> int:
+        """Stop unless ``stored`` has the source's count and checksum; return that count."""
+        found = self._measure(stored)
+        # Spark drops the observation from a plan that turns out empty.
+        expected = self._observed.get if found["rows"] else self._measure(self._source)
+        if found != expected:
+            raise VerificationError(f"Stored {found} instead of {expected}")
+        return expected["rows"]
 
-def require_equal(what: str, expected: object, found: object) -> None:
-    """Stop unless ``found`` is as ``expected``."""
-    if found != expected:
-        raise VerificationError(f"{what}: expected {expected}, found {found}")
+    def _measure(self, rows: DataFrame) -> dict:
+        return rows.agg(*self._figures).first().asDict()

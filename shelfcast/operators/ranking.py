@@ -19,10 +19,11 @@ _SALTS = 256
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, with their ``position`` from 1 as the first column.
 
-    Every task passes on only its own best ``count`` rows, and the window sees just the winners.
+    Every task passes on only its own best ``count`` rows; just the winners meet to be numbered.
     """
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    winners = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return winners.select(position.alias("position"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -6,7 +6,6 @@ import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, which pays off for large tables read several times.
-
-    The new folder made here is removed when the application ends.
-    """
+    """Like ``materialize``, but as Parquet, which pays off for large tables read several times."""
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/shelfcast/spool-{uuid4().hex}"
+    folder = files.temporary_folder(spark, f"{shared_folder(spark)}/shelfcast") + "/rows"
     rows.write.parquet(folder)
-    files.remove_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this run has just created removed when the application ends."""
-    file_system, hadoop_path = _resolve(spark, own_folder)
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    return folder
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,16 @@ from shelfcast.sources.csv_files import write_csv
 _PUBLISHED = "_published.json"
 _PART = "part"
 
+# Looks at rows as they were stored and raises if they must not be published.
+Verify = Callable[[DataFrame], object]
+
+
+class Draft(NamedTuple):
+    """Stored rows that readers can't see yet, so that related tables can be published together."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
 
 def day_label(day: Column) -> Column:
     """The name of the part that holds a day's rows."""
@@ -71,21 +82,21 @@ class Warehouse:
         """The stored table if there is one, else what ``derive`` gives."""
         return self.read(table) if self.has(table) else derive()
 
-    def replace(
-        self, table: str, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as stored.
-
-        ``verify`` sees the written rows before anyone else; if it raises, the old content stays.
-        """
+    def draft(self, table: str, rows: DataFrame, verify: Verify | None = None) -> Draft:
+        """Write ``rows`` as the table's next whole content and verify them, without publishing."""
         version = self._next_version(table)
         folder = self._path(table, version)
         rows.write.parquet(folder, compression="snappy")
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         if verify:
             verify(stored)
-        self._publish(table, version, {version: version}, rows.schema)
-        return stored
+        return Draft(stored, lambda: self._publish(table, version, {version: version}, rows.schema))
+
+    def replace(self, table: str, rows: DataFrame, verify: Verify | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, unless ``verify`` raises, and return them."""
+        draft = self.draft(table, rows, verify)
+        draft.publish()
+        return draft.rows
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Naming a ``part`` again replaces that part."""

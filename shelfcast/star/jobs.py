@@ -12,7 +12,7 @@ from shelfcast.operators.reshape import side_by_side, stack_labelled, unfold
 from shelfcast.outcome import Outcome
 from shelfcast.session import in_parallel
 from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Draft, Warehouse
 from shelfcast.star.dimensions import Dimensions, both_dimensions
 from shelfcast.star.facts import daily_facts, earliest_rows, rejected_reports
 from shelfcast.star.tables import FACTS, PRODUCTS, REJECTED_REPORTS, STORES, load_history
@@ -20,45 +20,41 @@ from shelfcast.star.tables import FACTS, PRODUCTS, REJECTED_REPORTS, STORES, loa
 STAR_TABLES = (RAW_HISTORY, STORES, PRODUCTS, FACTS)
 
 
-def publish_stores(stores: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the store dimension, provided that each store has one city."""
-    return warehouse.replace(STORES, stores, lambda rows: checks.require_unique(rows, ["store_id"]))
-
-
-def publish_products(products: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the product dimension, provided that each product has one row."""
-    return warehouse.replace(
-        PRODUCTS, products, lambda rows: checks.require_unique(rows, ["product_id"])
-    )
+def publish_dimension(table: str, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace one dimension, provided that it has one row per store or product."""
+    return warehouse.replace(table, rows, _require_unique_id)
 
 
 def build_star(source: str, warehouse: Warehouse, trial_rows: int | None = None) -> Outcome:
-    """Replace both dimensions and the facts from the raw history in ``source``.
+    """Replace the facts, both dimensions and the quarantine from the raw history in ``source``.
 
-    Incomplete reports go to quarantine. ``trial_rows`` stores only that many of the earliest
-    facts, to try a delivery out before loading all of it.
+    None of them is published until the facts are verified against the dimensions. ``trial_rows``
+    stores only that many of the earliest facts, to try a delivery out before loading all of it.
     """
-    reports = load_history(warehouse.spark, source)
-    stores, products = both_dimensions(reports)
-    rejected, *stored_dimensions = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace(REJECTED_REPORTS, rejected_reports(reports)),
-        lambda: publish_stores(stores, warehouse),
-        lambda: publish_products(products, warehouse),
-    )
+    spark = warehouse.spark
+    reports = load_history(spark, source)
+    rows = daily_facts(reports)
+    if trial_rows is not None:
+        rows = earliest_rows(rows, trial_rows)
 
-    def verify(stored: DataFrame) -> None:
-        checks.require_no_violations(key_violations(stored, Dimensions(*stored_dimensions)))
+    def draft_dimensions() -> list[Draft]:
+        named = zip((STORES, PRODUCTS), both_dimensions(reports))
+        return [warehouse.draft(table, dimension, _require_unique_id) for table, dimension in named]
 
-    facts = daily_facts(reports)
-    if trial_rows is not None:
-        facts = earliest_rows(facts, trial_rows)
-    stored = warehouse.replace(FACTS, facts.sortWithinPartitions(*DAY_KEY), verify)
+    (stores, products), facts, rejected = in_parallel(
+        spark,
+        draft_dimensions,
+        lambda: warehouse.draft(FACTS, rows.sortWithinPartitions(*DAY_KEY)),
+        lambda: warehouse.draft(REJECTED_REPORTS, rejected_reports(reports)),
+    )
+    checks.require_no_violations(key_violations(facts.rows, Dimensions(stores.rows, products.rows)))
+    for draft in (stores, products, facts, rejected):
+        draft.publish()
     return Outcome(
-        stored,
+        facts.rows,
         reports={
-            "rejected reports by reason": rejected.groupBy("reason").count(),
-            "earliest facts": earliest_rows(stored, 20),
+            "rejected reports by reason": rejected.rows.groupBy("reason").count(),
+            "earliest facts": earliest_rows(facts.rows, 20),
         },
     )
 
@@ -86,3 +82,7 @@ def catalog_report(warehouse: Warehouse, tables: Iterable[str] = STAR_TABLES) ->
         )
 
     return stack_labelled({name: describe(warehouse.read(name)) for name in tables}, "table_name")
+
+
+def _require_unique_id(dimension: DataFrame) -> None:
+    checks.require_unique(dimension, dimension.columns[:1])

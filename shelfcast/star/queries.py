@@ -9,7 +9,7 @@ from shelfcast.session import in_parallel
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star import dimensions, jobs
 from shelfcast.star.raw_load import load_raw
-from shelfcast.star.tables import load_history
+from shelfcast.star.tables import PRODUCTS, STORES, load_history
 
 
 def raw_retail_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,13 +20,14 @@ def raw_retail_load(spark: SparkSession, folder: str) -> DataFrame:
 def dim_store_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store dimension and list each store with its city and that city's store count."""
     stores = dimensions.store_dimension(load_history(spark, folder))
-    return dimensions.with_city_size(jobs.publish_stores(stores, Warehouse.scratch(spark)))
+    stored = jobs.publish_dimension(STORES, stores, Warehouse.scratch(spark))
+    return dimensions.with_city_size(stored)
 
 
 def dim_product_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the product dimension: each product under the category path it last reported."""
     products = dimensions.product_dimension(load_history(spark, folder))
-    return jobs.publish_products(products, Warehouse.scratch(spark))
+    return jobs.publish_dimension(PRODUCTS, products, Warehouse.scratch(spark))
 
 
 def fact_daily_build(spark: SparkSession, folder: str) -> DataFrame:

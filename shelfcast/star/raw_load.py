@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
-from shelfcast.operators.checks import digest, require_equal, verdict
+from shelfcast.operators.checks import Checksum, verdict
 from shelfcast.operators.reshape import stack_labelled
 from shelfcast.outcome import Outcome
 from shelfcast.periods import EVALUATION_WEEK, HISTORY, Period
@@ -17,7 +17,7 @@ from shelfcast.session import in_parallel
 from shelfcast.sources import files
 from shelfcast.sources.delivery import delivered_path, read_delivered
 from shelfcast.sources.schemas import RAW_DATASETS
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Draft, Warehouse
 from shelfcast.star.facts import earliest_rows
 
 EXPECTED_PERIODS = {"train": HISTORY, "eval": EVALUATION_WEEK}
@@ -32,25 +32,29 @@ def load_raw(
     """Replace the raw tables with the files in ``source`` and describe what was stored.
 
     ``periods`` names the data sets to load and the days each should cover. Nothing is written if
-    a file is missing, and a copy is published only once its checksum equals the source's.
+    a file is missing, and nothing is published until every copy's checksum equals its source's.
     """
     spark = warehouse.spark
     paths = {dataset: delivered_path(source, RAW_DATASETS[dataset]) for dataset in periods}
     files.require_all(spark, list(paths.values()))
 
-    def load(dataset: str) -> DataFrame:
+    def copy(dataset: str) -> tuple[Draft, int]:
         reports = read_delivered(spark, source, RAW_DATASETS[dataset])
         if trial_rows is not None:
             reports = earliest_rows(reports, trial_rows)
-        stored, source_rows = _verified_copy(reports, warehouse, RAW_DATASETS[dataset])
-        return load_summary(stored, source_rows, periods[dataset])
+        read = Checksum(reports, reports.columns)
+        draft = warehouse.draft(RAW_DATASETS[dataset], read.rows)
+        return draft, read.verify(draft.rows)
 
-    one_sided, *summaries = in_parallel(
-        spark, partial(one_sided_columns, spark, paths), *(partial(load, name) for name in periods)
+    one_sided, *copies = in_parallel(
+        spark, partial(one_sided_columns, spark, paths), *(partial(copy, name) for name in periods)
     )
+    summaries = {}
+    for dataset, (draft, source_rows) in zip(periods, copies):
+        draft.publish()
+        summaries[dataset] = load_summary(draft.rows, source_rows, periods[dataset])
     return Outcome(
-        stack_labelled(dict(zip(periods, summaries)), "dataset"),
-        reports={"columns that only one file has": one_sided},
+        stack_labelled(summaries, "dataset"), reports={"columns that only one file has": one_sided}
     )
 
 
@@ -86,12 +90,3 @@ def load_summary(stored: DataFrame, source_rows: int, period: Period) -> DataFra
         covers_period.alias("dates_ok"),
         verdict(well_formed).alias("status"),
     )
-
-
-def _verified_copy(rows: DataFrame, warehouse: Warehouse, table: str) -> tuple[DataFrame, int]:
-    read = Observation()
-
-    def verify(stored: DataFrame) -> None:
-        require_equal(f"Copy of {table}", read.get, stored.agg(*digest("*")).first().asDict())
-
-    return warehouse.replace(table, rows.observe(read, *digest("*")), verify), read.get["rows"]

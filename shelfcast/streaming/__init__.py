@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
-No row may be dropped for lateness, so a watermark can't bound executor state. The state lives
-in warehouse tables instead, and every batch is merged by an idempotent rule: batch boundaries,
-arrival order, repeats and the replay of a batch after a stop all give the same tables.
+Rows may be late without limit, so in general no watermark can bound executor state. The state
+lives in warehouse tables instead, and every batch is merged by an idempotent rule: batch
+boundaries, arrival order, repeats and the replay of a batch after a stop all give the same tables.
 """

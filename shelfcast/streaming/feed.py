@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
 from shelfcast.sources.delivery import stream_delivered
 from shelfcast.sources.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ class Feed:
     every: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        files.require_all(spark, [self.source])
         return stream_delivered(spark, self.source, table, self.files_per_batch)
 
     def maintain(
@@ -38,6 +40,7 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+            .outputMode("update")
             .option("checkpointLocation", f"{self.restart.rstrip('/')}/{table}")
             .trigger(**trigger)
             .start()

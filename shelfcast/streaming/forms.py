@@ -10,6 +10,7 @@ from shelfcast.operations import inventory
 from shelfcast.operations.inventory import INVENTORY
 from shelfcast.operations.jobs import merge_judged
 from shelfcast.operations.records import FORM_ORDER, RecordTable
+from shelfcast.operators.latest import latest_per_key
 from shelfcast.session import materialize
 from shelfcast.sources.merge import merge_into
 from shelfcast.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ INVENTORY_SUBTOTALS = "inventory_subtotals"
 INVENTORY_TOTALS = "inventory_totals"
 COUNTED_FORMS = "inventory_forms_counted"
 HOURLY_FORMS = "inventory_forms_hourly"
+HOURLY_PUNCTUAL_FORMS = "inventory_forms_hourly_punctual"
 
 
 def take_in_forms(
@@ -77,3 +79,30 @@ def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) ->
 
     arriving = feed.read(warehouse.spark, INVENTORY.forms)
     return feed.maintain(warehouse, HOURLY_FORMS, arriving, handle)
+
+
+def count_punctual_forms_hourly(
+    feed: Feed, catalog: Dimensions, warehouse: Warehouse, max_delay: str
+) -> DataFrame:
+    """The same counts for feeds whose forms are at most ``max_delay`` late, such as "3 days".
+
+    That promise lets a watermark bound Spark's own state, so no ledger is rewritten and frequent
+    small batches are cheap. Forms that break the promise may go uncounted.
+    """
+    arriving = INVENTORY.judge(feed.read(warehouse.spark, INVENTORY.forms), catalog)
+    each_once = (
+        INVENTORY.accepted(arriving)
+        .select(*FORM_ORDER, "stock_status", "sale_amount")
+        .withWatermark("submitted_at", max_delay)
+        .dropDuplicatesWithinWatermark(["submission_id"])
+    )
+
+    def fullest(counts: DataFrame) -> DataFrame:
+        return latest_per_key(counts, ["window_start", "window_end", "stock_status"], "forms")
+
+    def handle(changed_hours: DataFrame) -> None:
+        hours, day = materialize(changed_hours), utc_date("window_start")
+        merge_into(warehouse, HOURLY_PUNCTUAL_FORMS, hours, fullest, day)
+
+    counts = inventory.forms_per_hour(each_once)
+    return feed.maintain(warehouse, HOURLY_PUNCTUAL_FORMS, counts, handle)

@@ -17,7 +17,7 @@ CASES = [
     ("Show stores like store 44", "not_found", "isn't in the catalog"),
     ("How is store 2 doing?", "no_data", "no figures"),
     (None, "no_data", "no figures"),
-    ("Why is SKU #1 at risk?", "answered", "product 1 at store 0 stands. Because."),
+    ("Why is SKU #1 at risk?", "answered", "product 1 at store 0 is 5.0 units a day. Because."),
     ("How much to order of item 1?", "answered", "product 1 at store 1 is 63 units"),
     ("Why recommended: sku 0, store 0", "answered", "14 units for product 0 at store 0"),
     ("Suggested reorder for store 1?", "answered", "store 0 is 21 units, marked Urgent"),

@@ -118,6 +118,8 @@ def test_loads_on_the_command_line(shell, warehouse, awkward, awkward_csv):
     assert "loaded_rows" in shell(f"load --source {awkward} {target}")
     shell(f"star --source {warehouse.root} --trial-rows 10 {target}")
     assert warehouse.read(FACTS).count() == 10
+    shown = shell(f"show --table dim_store --order-by store_id --descending --rows 1 {target}")
+    assert "|       3|" in shown
     assert "stored_now" in shell(f"resume-lines --source {awkward_csv} {target}")
 
 

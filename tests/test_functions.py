@@ -75,8 +75,14 @@ def test_strip_removes_exactly_the_unicode_white_space(spark):
 
 
 def test_phrases_are_taken_literally(spark):
-    found = text.contains_any(F.col("x"), ["a.b", "c|d"])
-    assert evaluate(spark, "string", ["-a.b-", "axb", "c", "c|d"], found) == [1, 0, 0, 1]
+    found = text.contains_any("x", ["a.b", "it's", "c\\"])
+    texts = ["-a.b-", "axb", "it's", "its", "c\\", "c"]
+    assert evaluate(spark, "string", texts, found) == [True, False] * 3
+
+
+def test_counts_in_words(spark):
+    words = evaluate(spark, "long", [1, 1200], text.counted("x", "unit"))
+    assert words == ["1 unit", "1,200 units"]
 
 
 def test_hourly_figures_skip_what_is_not_there(spark):

@@ -173,8 +173,14 @@ def test_one_row_summaries_keep_their_row_for_empty_input(spark):
 def test_guards_stop_on_what_they_guard_against(spark):
     once, twice = spark.range(3), spark.range(3).union(spark.range(1))
     checks.require_unique(once, ["id"])
-    checks.require_same_keys(once, once, ["id"])
     with pytest.raises(checks.VerificationError, match="'duplicate_keys': 2"):
         checks.require_unique(twice, ["id"])
-    with pytest.raises(checks.VerificationError):
-        checks.require_same_keys(twice, spark.range(4), ["id"])
+
+
+def test_a_checksum_notices_a_swapped_row_but_not_the_order(spark, warehouse):
+    source = checks.Checksum(spark.range(4), ["id"])
+    stored = warehouse.replace("t", source.rows, source.verify)
+    assert source.verify(stored.orderBy(F.desc("id"))) == 4
+    for damaged in (spark.range(3).union(spark.range(1)), spark.range(0)):
+        with pytest.raises(checks.VerificationError):
+            source.verify(damaged)

@@ -1,5 +1,6 @@
 """Every query with a fixed result returns exactly what its SQL statement says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if catalog.has_sql(name)]
+WINDOW_IN_ONE_TASK = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
 # Estimates, model output, free text and stored types; other test modules cover each of them.
 OPEN_RESULTS = {
     "approx_entity_counts",
@@ -48,6 +50,7 @@ def test_query_matches_its_sql(runs, name, delivery):
     assert delivery != "awkward" or rows.num_rows > 0
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
+    assert not WINDOW_IN_ONE_TASK.search(plan)
 
 
 def test_every_other_query_is_known_to_have_an_open_result():

@@ -81,7 +81,7 @@ def test_facts_with_a_repeated_key_are_not_published(source, warehouse, monkeypa
     monkeypatch.setattr(jobs, "daily_facts", fact_candidates)
     with pytest.raises(VerificationError, match="duplicate_keys"):
         jobs.build_star(source, warehouse)
-    assert not warehouse.has(FACTS)
+    assert not any(map(warehouse.has, (FACTS, STORES, PRODUCTS)))
 
 
 def test_baseline_finds_every_kind_of_damage(spark):

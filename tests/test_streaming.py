@@ -120,6 +120,24 @@ def test_hourly_counts(rough_ride, feed, known, warehouse, awkward):
     assert_matches_sql(hours, catalog.sql("stream_inventory_hourly"), awkward)
 
 
+def test_watermarked_counts_are_the_same_if_no_form_is_too_late(
+    rough_ride, feed, known, warehouse, awkward, settings
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    hours = rough_ride(
+        lambda: forms.count_punctual_forms_hourly(feed, known, warehouse, "3 days"),
+        [INVENTORY_FORMS],
+        forms.HOURLY_PUNCTUAL_FORMS,
+        True,
+    )
+    assert_matches_sql(hours, catalog.sql("stream_inventory_hourly"), awkward)
+
+
+def test_a_misspelt_source_is_an_error(feed, warehouse):
+    with pytest.raises(FileNotFoundError):
+        reports.merge_reports(feed, warehouse)
+
+
 def test_fact_merge(rough_ride, feed, warehouse, awkward):
     facts = rough_ride(
         lambda: reports.merge_reports(feed, warehouse),
