@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.basket import audit, behaviour, jobs, mining, rule_lists, summaries, transactions
 from shelfcast.basket.tables import load_baskets, load_behaviour, load_rules
 from shelfcast.operators.checks import as_report, scoreboard
+from shelfcast.outcome import Outcome
 from shelfcast.sources.warehouse import Warehouse
 
 
-def basket_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def basket_quality_report(
+    spark: SparkSession, folder: str, *, expected_rows: Mapping[str, int] | None = None
+) -> DataFrame:
     """Counts, repeated keys, nulls, orphans and out-of-range values of the basket tables."""
-    return audit.quality_report(load_baskets(spark, folder))
+    findings = audit.quality_report(load_baskets(spark, folder), expected_rows)
+    return Outcome(findings, reports={"basket checks": scoreboard(findings)}).reported()
 
 
 def basket_quality_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the basket checks passed and failed."""
-    return scoreboard(basket_quality_report(spark, folder))
+    return scoreboard(audit.quality_report(load_baskets(spark, folder)))
 
 
 def product_reorder_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each product's purchases, reorder rate, shoppers, cart position, rank and signal."""
-    return jobs.publish_behaviour(load_baskets(spark, folder), Warehouse.scratch(spark)).result
+    return jobs.publish_behaviour(load_baskets(spark, folder), Warehouse.scratch(spark)).reported()
 
 
 def reorder_signal_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +39,7 @@ def reorder_signal_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def department_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each department's reorder signal, from the behaviour of its products."""
     products = load_behaviour(spark, folder, ranked=True)
-    return jobs.publish_department_signals(products, Warehouse.scratch(spark)).result
+    return jobs.publish_department_signals(products, Warehouse.scratch(spark)).reported()
 
 
 def aisle_department_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +85,18 @@ def frequent_itemsets(
     return mining.itemsets(load_baskets(spark, folder), min_support, min_count)
 
 
-def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+def market_basket_rules(
+    spark: SparkSession,
+    folder: str,
+    *,
+    min_support: float = mining.Thresholds.min_support,
+    min_confidence: float = mining.Thresholds.min_confidence,
+    min_lift: float = mining.Thresholds.min_lift,
+) -> DataFrame:
     """Mine and publish "bought together" rules from all prior orders."""
-    return jobs.publish_rules(load_baskets(spark, folder), Warehouse.scratch(spark)).result
+    thresholds = mining.Thresholds(min_support, min_confidence, min_lift)
+    baskets = load_baskets(spark, folder)
+    return jobs.publish_rules(baskets, Warehouse.scratch(spark), thresholds).reported()
 
 
 def basket_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +107,7 @@ def basket_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
 def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the 2,000 most frequent rules with a product id for each name."""
     rules, baskets = load_rules(spark, folder), load_baskets(spark, folder)
-    return jobs.publish_affinity(rules, baskets, Warehouse.scratch(spark)).result
+    return jobs.publish_affinity(rules, baskets, Warehouse.scratch(spark)).reported()
 
 
 def strong_basket_rules(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -96,6 +96,17 @@ def _parsing(hint: Any) -> dict[str, Any]:
     if get_origin(hint) is Sequence:
         return {"nargs": "*"}
     kind = (get_args(hint) or (hint,))[0]
+    if get_origin(kind) is Mapping:
+        return {"nargs": "+", "metavar": "NAME=NUMBER", "action": _NumbersByName}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": date.fromisoformat if kind is date else kind}
+
+
+class _NumbersByName(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            numbers = {name: int(number) for name, number in (pair.split("=") for pair in values)}
+        except ValueError:
+            parser.error(f"{option_string} takes {self.metavar} pairs")
+        setattr(namespace, self.dest, numbers)

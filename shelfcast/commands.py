@@ -5,7 +5,7 @@ Each function is a sub-command of the command line, and its keyword arguments ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Literal
 
@@ -87,9 +87,11 @@ def baskets(
     min_support: float = Thresholds.min_support,
     min_confidence: float = Thresholds.min_confidence,
     min_lift: float = Thresholds.min_lift,
+    expected_rows: Mapping[str, int] | None = None,
 ) -> Outcome:
     """Run or resume the chain from the six basket CSV files to behaviour, signals and rules."""
-    return run_baskets(source, warehouse, Thresholds(min_support, min_confidence, min_lift))
+    thresholds = Thresholds(min_support, min_confidence, min_lift)
+    return run_baskets(source, warehouse, thresholds, expected_rows)
 
 
 def resume_lines(warehouse: Warehouse, *, source: str) -> Outcome:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import features, jobs, model, predictions, risk, split
 from shelfcast.forecasting.tables import MODEL, TRAINING_SET, load_features, load_test_set
+from shelfcast.periods import CUTOFFS, Cutoffs
 from shelfcast.sources import files
 from shelfcast.sources.delivery import table_path
 from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
@@ -16,7 +19,7 @@ from shelfcast.star.tables import load_facts
 
 def feature_table_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feature table: calendar, lags, rolling figures, weather bands and the target."""
-    return jobs.publish_features(load_facts(spark, folder), Warehouse.scratch(spark)).result
+    return jobs.publish_features(load_facts(spark, folder), Warehouse.scratch(spark)).reported()
 
 
 def feature_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +32,22 @@ def feature_weather_bands(spark: SparkSession, folder: str) -> DataFrame:
     return features.rows_per_weather_band(load_features(spark, folder))
 
 
-def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+def train_test_split(
+    spark: SparkSession,
+    folder: str,
+    *,
+    train_end: date = CUTOFFS.train_end,
+    test_end: date = CUTOFFS.test_end,
+) -> DataFrame:
     """Write the training and the test set, split by date, and give their sizes."""
-    return jobs.publish_split(load_features(spark, folder), Warehouse.scratch(spark)).result
+    table, cutoffs = load_features(spark, folder), Cutoffs(train_end, test_end)
+    return jobs.publish_split(table, Warehouse.scratch(spark), cutoffs).reported()
 
 
 def stockout_risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Write the test set and give each row's stockout risk with the figures behind it."""
-    stored = jobs.publish_test_set(load_features(spark, folder), Warehouse.scratch(spark)).result
-    return stored.select(*DAY_KEY, *risk.RISK_COLUMNS)
+    outcome = jobs.publish_test_set(load_features(spark, folder), Warehouse.scratch(spark))
+    return outcome.reported().select(*DAY_KEY, *risk.RISK_COLUMNS)
 
 
 def stockout_risk_top10(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +59,13 @@ def demand_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the demand model and rank its features by importance."""
     warehouse = _model_warehouse(spark, folder)
     training = warehouse.replace(TRAINING_SET, split.training_rows(load_features(spark, folder)))
-    return jobs.train_model(training, warehouse).result
+    return jobs.train_model(training, warehouse).reported()
 
 
 def demand_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's errors on the test days, beside those of two naive forecasts."""
     forest, held_out = _saved_model(spark, folder), load_test_set(spark, folder)
-    return jobs.evaluate_model(forest, held_out, Warehouse.scratch(spark)).result
+    return jobs.evaluate_model(forest, held_out, Warehouse.scratch(spark)).reported()
 
 
 def demand_model_errors_by_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +77,14 @@ def demand_model_errors_by_risk(spark: SparkSession, folder: str) -> DataFrame:
 def demand_model_score(spark: SparkSession, folder: str) -> DataFrame:
     """Write the saved model's predictions for the test days, with actual sales and the risk."""
     forest, held_out = _saved_model(spark, folder), load_test_set(spark, folder)
-    stored = jobs.publish_predictions(forest, held_out, Warehouse.scratch(spark)).result
+    stored = jobs.publish_predictions(forest, held_out, Warehouse.scratch(spark)).reported()
     return stored.drop("risk_explanation")
 
 
 def eval_week_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Write the saved model's predictions for the evaluation week, new pairs included."""
     forest = _saved_model(spark, folder)
-    return jobs.score_evaluation_week(forest, folder, Warehouse.scratch(spark)).result
+    return jobs.score_evaluation_week(forest, folder, Warehouse.scratch(spark)).reported()
 
 
 def _model_warehouse(spark: SparkSession, folder: str) -> Warehouse:

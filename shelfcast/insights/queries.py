@@ -13,7 +13,7 @@ from shelfcast.sources.warehouse import Warehouse
 def unified_product_intelligence(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one recommendation per product from its risk and the produce reorder signal."""
     products, signals = load_product_summary(spark, folder), load_department_signals(spark, folder)
-    return jobs.publish_intelligence(products, signals, Warehouse.scratch(spark)).result
+    return jobs.publish_intelligence(products, signals, Warehouse.scratch(spark)).reported()
 
 
 def unified_product_search(
@@ -26,4 +26,4 @@ def unified_product_search(
 
 def bi_report_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the reporting tool's four extracts and give their headline measures."""
-    return jobs.refresh_extracts(folder, Warehouse.scratch(spark)).result
+    return jobs.refresh_extracts(folder, Warehouse.scratch(spark)).reported()

@@ -72,7 +72,7 @@ def decision_history_export(
     listed = decisions.history(
         records, catalog, today, days, store_id, product_id, status, newest_first
     )
-    return jobs.export_decision_history(listed, Warehouse.scratch(spark)).result
+    return jobs.export_decision_history(listed, Warehouse.scratch(spark)).reported()
 
 
 def decision_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,4 +117,4 @@ def alerts_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, folder: str, table: RecordTable) -> DataFrame:
     forms, catalog = read_table(spark, folder, table.forms), load_dimensions(spark, folder)
-    return jobs.upsert_forms(table, forms, catalog, Warehouse.scratch(spark)).result
+    return jobs.upsert_forms(table, forms, catalog, Warehouse.scratch(spark)).reported()

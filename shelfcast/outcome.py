@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
+_LOGGED_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Outcome:
     """A job's main result, its reports by title and the folders it exported by name.
 
-    Reports are lazy views of what the job stored: they cost nothing until someone shows them,
-    as the command line does after every job.
+    Reports are lazy views of what the job stored: they cost nothing until someone looks at them.
     """
 
     result: DataFrame
     reports: dict[str, DataFrame] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
+
+    def reported(self) -> DataFrame:
+        """The result alone. The reports and exports go to the log, if that takes INFO messages."""
+        if log.isEnabledFor(logging.INFO):
+            for title, report in self.reports.items():
+                first_rows = report.limit(_LOGGED_ROWS).toPandas()
+                log.info("%s\n%s", title.capitalize(), first_rows.to_string(index=False))
+            for name, folder in self.exports.items():
+                log.info("Exported %s to %s", name, folder)
+        return self.result

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.periods import CUTOFFS, Cutoffs
 from shelfcast.plans.replenishment import run_replenishment
 from shelfcast.sources.warehouse import Warehouse
 
 
-def replenishment_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+def replenishment_end_to_end(
+    spark: SparkSession,
+    folder: str,
+    *,
+    train_end: date = CUTOFFS.train_end,
+    test_end: date = CUTOFFS.test_end,
+) -> DataFrame:
     """Run everything from the raw history to the trained model's published recommendations."""
-    return run_replenishment(folder, Warehouse.scratch(spark)).result.drop("risk_explanation")
+    outcome = run_replenishment(folder, Warehouse.scratch(spark), Cutoffs(train_end, test_end))
+    return outcome.reported().drop("risk_explanation")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.reshape import stack_labelled
+from shelfcast.outcome import Outcome
 from shelfcast.quality import fact_audits, grain, hourly_lists, profile
 from shelfcast.session import in_parallel, spool
 from shelfcast.sources.delivery import read_table
@@ -79,12 +80,13 @@ def fact_quality_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The days, span and longest gap of every store-product series."""
-    return fact_audits.coverage(load_facts(spark, folder))
+    pairs = fact_audits.coverage(load_facts(spark, folder))
+    return Outcome(pairs, reports={"all pairs": fact_audits.coverage_summary(pairs)}).reported()
 
 
 def pair_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many series are incomplete, and their least, greatest and mean length."""
-    return fact_audits.coverage_summary(pair_coverage(spark, folder))
+    return fact_audits.coverage_summary(fact_audits.coverage(load_facts(spark, folder)))
 
 
 def sales_outlier_thresholds(spark: SparkSession, folder: str) -> DataFrame:

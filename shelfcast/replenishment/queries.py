@@ -31,7 +31,7 @@ from shelfcast.star.tables import load_products, load_stores
 def forecast_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a reorder quantity, priority and explanation per store, product and test day."""
     predictions, products = load_predictions(spark, folder), load_products(spark, folder)
-    return jobs.publish_recommendations(predictions, products, Warehouse.scratch(spark)).result
+    return jobs.publish_recommendations(predictions, products, Warehouse.scratch(spark)).reported()
 
 
 def recommendation_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,37 +47,37 @@ def priority_summary(spark: SparkSession, folder: str) -> DataFrame:
 def business_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the one-row executive summary of the recommendations."""
     rows = load_recommendations(spark, folder)
-    return jobs.publish_overall_summary(rows, Warehouse.scratch(spark)).result
+    return jobs.publish_overall_summary(rows, Warehouse.scratch(spark)).reported()
 
 
 def store_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, risk and urgent reorders per store."""
     rows = load_recommendations(spark, folder)
-    return jobs.publish_store_summary(rows, Warehouse.scratch(spark)).result
+    return jobs.publish_store_summary(rows, Warehouse.scratch(spark)).reported()
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand, risk and urgent reorders per product."""
     rows = load_recommendations(spark, folder, categories=True)
-    return jobs.publish_product_summary(rows, Warehouse.scratch(spark)).result
+    return jobs.publish_product_summary(rows, Warehouse.scratch(spark)).reported()
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the product summary rolled up to category paths."""
     products = load_product_summary(spark, folder)
-    return jobs.publish_category_summary(products, Warehouse.scratch(spark)).result
+    return jobs.publish_category_summary(products, Warehouse.scratch(spark)).reported()
 
 
 def dashboard_top20(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the twenty urgent recommendations with the largest predicted demand."""
     rows = load_recommendations(spark, folder, categories=True)
-    return jobs.publish_largest_urgent(rows, Warehouse.scratch(spark)).result
+    return jobs.publish_largest_urgent(rows, Warehouse.scratch(spark)).reported()
 
 
 def daily_alert(spark: SparkSession, folder: str, *, run_date: date = HISTORY.last) -> DataFrame:
     """Publish the day's alert message and list the ten products it names."""
     rows = load_recommendations(spark, folder)
-    return publish_alert(rows, Warehouse.scratch(spark), run_date).result
+    return publish_alert(rows, Warehouse.scratch(spark), run_date).reported()
 
 
 def urgent_actions(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+def _apache(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.{class_name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _apache(spark, "hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -28,9 +32,13 @@ def require_all(spark: SparkSession, paths: list[str]) -> None:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    if len(entries) == 0:
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+    # Fetched as one text, "{path,path}": asking the JVM entry by entry is slow for long listings.
+    paths = _apache(spark, "hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _apache(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -14,7 +14,7 @@ from shelfcast.star.tables import PRODUCTS, STORES, load_history
 
 def raw_retail_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store the history and the evaluation week unchanged and describe the verified copies."""
-    return load_raw(folder, Warehouse.scratch(spark)).result
+    return load_raw(folder, Warehouse.scratch(spark)).reported()
 
 
 def dim_store_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,9 +30,11 @@ def dim_product_build(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_dimension(PRODUCTS, products, Warehouse.scratch(spark))
 
 
-def fact_daily_build(spark: SparkSession, folder: str) -> DataFrame:
+def fact_daily_build(
+    spark: SparkSession, folder: str, *, trial_rows: int | None = None
+) -> DataFrame:
     """Write the fact table: one row per store, product and day, with its stockout hours."""
-    return jobs.build_star(folder, Warehouse.scratch(spark)).result
+    return jobs.build_star(folder, Warehouse.scratch(spark), trial_rows).reported()
 
 
 def warehouse_catalog_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Whole chains: they resume after a stop, and the command line drives all of them."""
 
+import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -63,7 +65,8 @@ def shell(spark, monkeypatch, capsys):
         cli.main(line.split())
         return capsys.readouterr().out
 
-    return run
+    yield run
+    logging.getLogger("shelfcast").setLevel(logging.NOTSET)
 
 
 def test_a_resumed_chain_publishes_each_key_once_without_redoing_stages(built, awkward):
@@ -133,6 +136,12 @@ def test_queries_take_options_and_write_their_rows(spark, shell, built, tmp_path
     assert "total_observations" in shell(f"query kpi_overall --data {built.root}")
 
 
+def test_a_query_logs_the_reports_of_its_job(shell, awkward, caplog):
+    shown = shell(f"query basket_quality_report --data {awkward} --expected-rows basket_aisles=5")
+    assert re.search(r"row_count\| +basket_aisles\| +4\| +FAIL", shown)
+    assert re.search(r"Basket checks\s+passed +failed +total_checks\s+\d+ +\d+ +19", caplog.text)
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

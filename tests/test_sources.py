@@ -108,6 +108,16 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, b int")).collect()
 
 
+def test_listing_keeps_odd_names_apart(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["part=1", "x,y", "{z}"]
+    assert files.children(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.children(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir()
+    assert files.children(spark, f"{folder}/") == names
+
+
 def test_fingerprint_follows_the_files(spark, tmp_path):
     (tmp_path / "a").write_text("1")
     first = files.fingerprint(spark, str(tmp_path))
