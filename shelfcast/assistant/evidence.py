@@ -14,6 +14,7 @@ from shelfcast.basket.rule_lists import SIDES, strongest_first
 from shelfcast.functions.bands import HIGH, first_match, level_order
 from shelfcast.operators.joins import lookup, substring_matches
 from shelfcast.operators.ranking import first_per_group, top_per_group
+from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY, PAIR
 from shelfcast.star.dimensions import Dimensions
 
@@ -76,9 +77,8 @@ def with_pick(requests: DataFrame, recommendations: DataFrame, catalog: Dimensio
 
 def matching_rules(intents: DataFrame, rules: DataFrame, count: int = 10) -> DataFrame:
     """For questions that quote part of a name, the strongest rules that start from such a name."""
-    asked = intents.where(F.col("intent") == NAME_LOOKUP).select(
-        "question_id", F.lower("quoted_name").alias("fragment")
-    )
+    lookups = intents.where(F.col("intent") == NAME_LOOKUP)
+    asked = materialize(lookups.select("question_id", F.lower("quoted_name").alias("fragment")))
     named = rules.withColumn("name", F.lower("antecedent_product"))
     # No fragment's list can need more than a name's own best rules.
     best_per_name = top_per_group(named, ["name"], strongest_first(), count).drop("position")

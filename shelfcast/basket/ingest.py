@@ -79,8 +79,8 @@ def _load_table(folder: str, warehouse: Warehouse, table: str, earlier: dict[str
     parents = {key: earlier[name].accepted.rows for key, name in PARENTS.get(table, {}).items()}
     path = csv_path(folder, table)
     records = read_csv(warehouse.spark, path, SCHEMAS[table], keep_malformed=True)
-    judged = _judge(records, table, parents)
-    accepted = judged.where("reason IS NULL").select(*SCHEMAS[table].names)
+    checked = _check(records, table, parents)
+    accepted = checked.where("reason IS NULL").select(*SCHEMAS[table].names)
 
     def verify(stored: DataFrame) -> None:
         orphans = (
@@ -95,16 +95,16 @@ def _load_table(folder: str, warehouse: Warehouse, table: str, earlier: dict[str
     kept, rejected = in_parallel(
         warehouse.spark,
         lambda: warehouse.draft(table, accepted, verify),
-        lambda: warehouse.draft(f"quarantine/{table}", judged.where("reason IS NOT NULL")),
+        lambda: warehouse.draft(f"quarantine/{table}", checked.where("reason IS NOT NULL")),
     )
-    return _Load(kept, rejected, _account(judged, kept.rows))
+    return _Load(kept, rejected, _account(checked, kept.rows))
 
 
-def _account(judged: DataFrame, stored: DataFrame) -> DataFrame:
+def _account(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """One row: where the file's records went, and how much text was stored."""
     lengths = (F.length(name) for name, kind in stored.dtypes if kind == "string")
     return side_by_side(
-        judged.agg(
+        checked.agg(
             F.zeroifnull(F.sum("copies")).alias("source_rows"),
             F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicate_rows"),
             F.count("reason").alias("rejected_rows"),
@@ -116,7 +116,7 @@ def _account(judged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+def _check(records: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The distinct records with their ``copies`` and the ``reason`` to reject them, if any."""
     flagged = rows = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
     required = [name for name in SCHEMAS[table].names if name != OPTIONAL_COLUMN]
@@ -124,11 +124,11 @@ def _judge(records: DataFrame, table: str, parents: dict[str, DataFrame]) -> Dat
     for column, parent in parents.items():
         flagged = flag_known(flagged, parent, column, f"known_{column}")
         faults[f"unknown_{column}"] = ~F.col(f"known_{column}")
-    judged = spool(flagged.select(*rows.columns, first_match(faults).alias("reason")))
+    checked = spool(flagged.select(*rows.columns, first_match(faults).alias("reason")))
 
-    contested = checks.repeated_keys(judged.where("reason IS NULL"), KEYS[table])
+    contested = checks.repeated_keys(checked.where("reason IS NULL"), KEYS[table])
     if contested.isEmpty():
-        return judged
+        return checked
     reason = F.coalesce("reason", F.when(F.isnotnull("row_count"), "conflicting_key"))
-    marked = lookup(judged, contested, KEYS[table], "left").withColumn("reason", reason)
-    return spool(marked.select(*judged.columns))
+    marked = lookup(checked, contested, KEYS[table], "left").withColumn("reason", reason)
+    return spool(marked.select(*checked.columns))

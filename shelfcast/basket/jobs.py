@@ -26,12 +26,14 @@ def audit_baskets(
 
 
 def publish_behaviour(baskets: BasketTables, warehouse: Warehouse) -> Outcome:
+    """Store every product's ranked reorder behaviour and report the products per signal."""
     products = behaviour.with_popularity_rank(behaviour.product_figures(baskets))
     stored = warehouse.replace(tables.BEHAVIOUR, products)
     return Outcome(stored, reports={"products per signal": summaries.by_signal(stored)})
 
 
 def publish_department_signals(products: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store each department's signal, from its products' ranked behaviour."""
     stored = warehouse.replace(tables.DEPARTMENT_SIGNALS, summaries.department_signals(products))
     return Outcome(stored, reports={"leading departments": summaries.leading_departments(stored)})
 
@@ -51,5 +53,6 @@ def publish_rules(
 
 
 def publish_affinity(rules: DataFrame, baskets: BasketTables, warehouse: Warehouse) -> Outcome:
+    """Store the most frequent rules with product ids, for systems that look products up by id."""
     affinity = rule_lists.affinity(rules, item_names(baskets))
     return Outcome(warehouse.replace(tables.AFFINITY, affinity))

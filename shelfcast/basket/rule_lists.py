@@ -12,6 +12,7 @@ MEASURES = ("support", "confidence", "lift")
 
 
 def strongest_first() -> Order:
+    """By lift; the two names settle ties."""
     return [F.desc("lift"), *SIDES]
 
 

@@ -34,12 +34,14 @@ def load_behaviour(spark: SparkSession, folder: str, ranked: bool = False) -> Da
 
 
 def load_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The "bought together" rules; derived ones use the default thresholds."""
     return Warehouse(spark, folder).read_or(
         RULES, lambda: mining.rules(load_baskets(spark, folder))
     )
 
 
 def load_department_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department's reorder signal."""
     return Warehouse(spark, folder).read_or(
         DEPARTMENT_SIGNALS,
         lambda: summaries.department_signals(load_behaviour(spark, folder, ranked=True)),

@@ -32,6 +32,7 @@ def explanation() -> Column:
 
 
 def rows_per_risk(labelled: DataFrame) -> DataFrame:
+    """How many rows have each stockout risk."""
     return labelled.groupBy("stockout_risk").agg(F.count("*").alias("row_count"))
 
 

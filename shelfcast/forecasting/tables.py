@@ -20,12 +20,14 @@ UNSEEN_PREDICTIONS = "evaluation_week_predictions"
 
 
 def load_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact with its features and target."""
     return Warehouse(spark, folder).read_or(
         FEATURES, lambda: feature_table(load_facts(spark, folder))
     )
 
 
 def load_test_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature rows of the test days, with their stockout risk."""
     return Warehouse(spark, folder).read_or(
         TEST_SET, lambda: split.held_out_rows(load_features(spark, folder))
     )

@@ -80,9 +80,10 @@ INVENTORY = RecordTable(
 )
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
+def verdicts(checked: DataFrame) -> DataFrame:
     """One row per form: whether it is accepted, and if not, why."""
-    return judged.select("submission_id", F.isnull("reason").alias("accepted"), "reason").distinct()
+    accepted = F.isnull("reason").alias("accepted")
+    return checked.select("submission_id", accepted, "reason").distinct()
 
 
 def guard_duplicates(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:

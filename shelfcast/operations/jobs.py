@@ -21,18 +21,18 @@ def quarantine_of(table: RecordTable) -> str:
     return f"quarantine/{table.forms}"
 
 
-def quarantine_rejected(table: RecordTable, judged: DataFrame, warehouse: Warehouse) -> None:
+def quarantine_rejected(table: RecordTable, checked: DataFrame, warehouse: Warehouse) -> None:
     """Add the rejected forms to the quarantine, each once however often it arrives."""
     merge_into(
         warehouse,
         quarantine_of(table),
-        table.rejected(judged),
+        table.rejected(checked),
         lambda rejected: rejected.dropDuplicates(["submission_id"]),
         utc_date("submitted_at"),
     )
 
 
-def merge_judged(table: RecordTable, judged: DataFrame, warehouse: Warehouse) -> Merge:
+def merge_checked(table: RecordTable, checked: DataFrame, warehouse: Warehouse) -> Merge:
     """Merge the accepted forms into their table and the rejected ones into its quarantine.
 
     Both merges are idempotent, so after a failure of either the batch can simply run again.
@@ -40,8 +40,8 @@ def merge_judged(table: RecordTable, judged: DataFrame, warehouse: Warehouse) ->
     day = F.col(table.day) if table.day else None
     merge, _ = in_parallel(
         warehouse.spark,
-        lambda: merge_into(warehouse, table.name, table.drafts(judged), table.fold, day),
-        lambda: quarantine_rejected(table, judged, warehouse),
+        lambda: merge_into(warehouse, table.name, table.as_records(checked), table.fold, day),
+        lambda: quarantine_rejected(table, checked, warehouse),
     )
     return merge
 
@@ -50,15 +50,15 @@ def upsert_forms(
     table: RecordTable, forms: DataFrame, catalog: Dimensions, warehouse: Warehouse
 ) -> Outcome:
     """Validate a batch of forms, merge it, and return the whole table as it is now."""
-    judged = materialize(table.judge(forms, catalog))
-    before, after = merge_judged(table, judged, warehouse)
+    checked = materialize(table.check(forms, catalog))
+    before, after = merge_checked(table, checked, warehouse)
     key = list(table.key)
     touched = (
-        after.join(table.accepted(judged).select(*key).distinct(), key)
+        after.join(table.accepted(checked).select(*key).distinct(), key)
         .join(before.select(*key, F.lit(False).alias("is_new")), key, "left")
         .select(table.id_column, *key, F.coalesce("is_new", F.lit(True)).alias("is_new"))
     )
-    reasons = judged.groupBy("reason").agg(F.count_distinct("submission_id").alias("forms"))
+    reasons = checked.groupBy("reason").agg(F.count_distinct("submission_id").alias("forms"))
     return Outcome(
         warehouse.read(table.name).drop(*BOOKKEEPING),
         reports={

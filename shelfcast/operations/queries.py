@@ -11,7 +11,7 @@ from shelfcast.operations.alerts import ALERT_ACTIONS
 from shelfcast.operations.decisions import DECISIONS
 from shelfcast.operations.inventory import INVENTORY
 from shelfcast.operations.records import RecordTable
-from shelfcast.operations.tables import load_judged_forms, load_records
+from shelfcast.operations.tables import load_checked_forms, load_records
 from shelfcast.periods import CUTOFFS, EVALUATION_WEEK, HISTORY
 from shelfcast.replenishment.tables import load_recommendations
 from shelfcast.session import materialize
@@ -22,9 +22,9 @@ from shelfcast.star.tables import load_dimensions
 
 def inventory_update_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject every inventory form, and quarantine the rejected with their first fault."""
-    judged = materialize(load_judged_forms(spark, folder, INVENTORY))
-    jobs.quarantine_rejected(INVENTORY, judged, Warehouse.scratch(spark))
-    return inventory.verdicts(judged)
+    checked = materialize(load_checked_forms(spark, folder, INVENTORY))
+    jobs.quarantine_rejected(INVENTORY, checked, Warehouse.scratch(spark))
+    return inventory.verdicts(checked)
 
 
 def inventory_update_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def inventory_update_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_duplicate_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each valid form inserts, updates, or is blocked as an unwanted duplicate."""
-    accepted = INVENTORY.accepted(load_judged_forms(spark, folder, INVENTORY))
+    accepted = INVENTORY.accepted(load_checked_forms(spark, folder, INVENTORY))
     return inventory.guard_duplicates(accepted)
 
 

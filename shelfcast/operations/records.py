@@ -47,23 +47,23 @@ class RecordTable:
     kept: tuple[str, ...] = ()
     day: str | None = None
 
-    def judge(self, forms: DataFrame, catalog: Dimensions) -> DataFrame:
+    def check(self, forms: DataFrame, catalog: Dimensions) -> DataFrame:
         """The forms with their parsed values and the first ``reason`` to reject each, else null."""
         read = with_columns_once(forms, self.parsed())
         faults = {**self.faults(), "not_in_catalog": F.expr("NOT (known_store AND known_product)")}
         return catalog.flag(read).select(*read.columns, first_match(faults).alias("reason"))
 
-    def rejected(self, judged: DataFrame) -> DataFrame:
-        """The judged forms that failed, as they were sent, with their ``reason``."""
-        return judged.where("reason IS NOT NULL").select(*SCHEMAS[self.forms].names, "reason")
+    def rejected(self, checked: DataFrame) -> DataFrame:
+        """The checked forms that failed, as they were sent, with their ``reason``."""
+        return checked.where("reason IS NOT NULL").select(*SCHEMAS[self.forms].names, "reason")
 
-    def accepted(self, judged: DataFrame) -> DataFrame:
-        """The judged forms that passed, cleaned. Repeats are still among them."""
-        return judged.where("reason IS NULL").withColumns(self.cleaned()).drop("reason")
+    def accepted(self, checked: DataFrame) -> DataFrame:
+        """The checked forms that passed, cleaned. Repeats are still among them."""
+        return checked.where("reason IS NULL").withColumns(self.cleaned()).drop("reason")
 
-    def drafts(self, judged: DataFrame) -> DataFrame:
+    def as_records(self, checked: DataFrame) -> DataFrame:
         """Each accepted form as a record of its own that has no id yet."""
-        return self.accepted(judged).select(
+        return self.accepted(checked).select(
             F.lit(None).cast("bigint").alias(self.id_column),
             *self.key,
             *self.kept,
@@ -73,7 +73,7 @@ class RecordTable:
         )
 
     def fold(self, versions: DataFrame) -> DataFrame:
-        """One record per key from any mix of stored records and drafts.
+        """One record per key from any mix of stored records and those of ``as_records``.
 
         Only minima and maxima are taken, so order, batching and repeats can't matter, and a hot
         record is combined before the shuffle. A new record takes its first form's number as id,

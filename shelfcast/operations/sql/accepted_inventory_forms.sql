@@ -1,4 +1,4 @@
--- uses: judged_inventory_forms
+-- uses: checked_inventory_forms
 -- The valid inventory forms, cleaned. Half a cent above an even cent rounds down.
 SELECT submission_id, submitted_at, day AS dt, store_id, product_id,
        round(sales - if(sales % 0.02 = 0.005, 0.005, 0), 2)::DECIMAL(10, 2) AS sale_amount,
@@ -9,5 +9,5 @@ SELECT submission_id, submitted_at, day AS dt, store_id, product_id,
        nullif(left(regexp_replace(notes, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), 500), '')
            AS notes,
        update_existing
-FROM judged_inventory_forms
+FROM checked_inventory_forms
 WHERE reason IS NULL

@@ -1,2 +1,2 @@
--- uses: judged_inventory_forms
-SELECT submission_id, reason IS NULL AS accepted, reason FROM judged_inventory_forms
+-- uses: checked_inventory_forms
+SELECT submission_id, reason IS NULL AS accepted, reason FROM checked_inventory_forms

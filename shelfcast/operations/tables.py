@@ -11,18 +11,19 @@ from shelfcast.star.dimensions import Dimensions
 from shelfcast.star.tables import load_dimensions
 
 
-def load_judged_forms(
+def load_checked_forms(
     spark: SparkSession, folder: str, table: RecordTable, catalog: Dimensions | None = None
 ) -> DataFrame:
     """The table's forms with their ``reason``. Pass the ``catalog`` if it is loaded already."""
     forms = read_table(spark, folder, table.forms)
-    return table.judge(forms, catalog or load_dimensions(spark, folder))
+    return table.check(forms, catalog or load_dimensions(spark, folder))
 
 
 def load_records(
     spark: SparkSession, folder: str, table: RecordTable, catalog: Dimensions | None = None
 ) -> DataFrame:
+    """The current records; derived ones are those that all forms give from an empty table."""
     return Warehouse(spark, folder).read_or(
         table.name,
-        lambda: table.fold(table.drafts(load_judged_forms(spark, folder, table, catalog))),
+        lambda: table.fold(table.as_records(load_checked_forms(spark, folder, table, catalog))),
     )

@@ -17,6 +17,7 @@ class VerificationError(RuntimeError):
 
 
 def verdict(passed: Column) -> Column:
+    """PASS or FAIL; an unknown result fails."""
     return F.when(passed, PASS).otherwise(FAIL)
 
 

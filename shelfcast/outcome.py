@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,10 @@ class Outcome:
     reports: dict[str, DataFrame] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
 
+    def titled(self, title: str) -> Outcome:
+        """This outcome with its result as a report too, which a chain of jobs then passes on."""
+        return replace(self, reports={title: self.result, **self.reports})
+
     def reported(self) -> DataFrame:
         """The result alone. The reports and exports go to the log, if that takes INFO messages."""
         if log.isEnabledFor(logging.INFO):

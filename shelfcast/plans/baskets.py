@@ -26,7 +26,7 @@ def run_baskets(
     paths = [csv_path(csv_folder, table) for table in KEYS]
     files.require_all(spark, paths)
     stages = {
-        "ingest": lambda: ingest_csv(csv_folder, warehouse),
+        "ingest": lambda: ingest_csv(csv_folder, warehouse).titled("loaded files"),
         "audit": lambda: jobs.audit_baskets(read, warehouse, expected_rows),
         "behaviour": lambda: jobs.publish_behaviour(read, warehouse),
         "signals": lambda: jobs.publish_department_signals(read(BEHAVIOUR), warehouse),

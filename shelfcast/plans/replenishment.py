@@ -32,21 +32,35 @@ def run_replenishment(
     history = delivered_path(source, RAW_HISTORY)
     files.require_all(warehouse.spark, [history])
     read, saved_model = warehouse.read, cache(partial(forecasting.load_model, warehouse))
+
+    def split() -> Outcome:
+        return forecasting.publish_split(read(FEATURES), warehouse, cutoffs).titled("split")
+
+    def train() -> Outcome:
+        trained = forecasting.train_model(read(TRAINING_SET), warehouse, settings)
+        return trained.titled("feature importances")
+
+    def evaluate() -> Outcome:
+        measured = forecasting.evaluate_model(saved_model(), read(TEST_SET), warehouse)
+        return measured.titled("model errors")
+
+    def predict() -> Outcome:
+        return forecasting.publish_predictions(saved_model(), read(TEST_SET), warehouse)
+
+    def recommend() -> Outcome:
+        return publish_recommendations(read(PREDICTIONS), read(PRODUCTS), warehouse)
+
     stages = {
-        "raw": lambda: load_raw(source, warehouse, {"train": HISTORY}),
+        "raw": lambda: load_raw(source, warehouse, {"train": HISTORY}).titled("raw history"),
         "star": lambda: build_star(warehouse.root, warehouse),
         "trend": lambda: publish_daily_trend(warehouse.root, warehouse),
         "features": lambda: forecasting.publish_features(read(FACTS), warehouse),
-        "split": lambda: forecasting.publish_split(read(FEATURES), warehouse, cutoffs),
-        "model": lambda: forecasting.train_model(read(TRAINING_SET), warehouse, settings),
-        "metrics": lambda: forecasting.evaluate_model(saved_model(), read(TEST_SET), warehouse),
-        "predictions": lambda: forecasting.publish_predictions(
-            saved_model(), read(TEST_SET), warehouse
-        ),
-        "recommendations": lambda: publish_recommendations(
-            read(PREDICTIONS), read(PRODUCTS), warehouse
-        ),
-        "summaries": lambda: publish_summaries(read(RECOMMENDATIONS), warehouse),
+        "split": split,
+        "model": train,
+        "metrics": evaluate,
+        "predictions": predict,
+        "recommendations": recommend,
+        "summaries": lambda: publish_summaries(read(RECOMMENDATIONS), warehouse).titled("overall"),
     }
     inputs = f"{files.fingerprint(warehouse.spark, history)} {cutoffs} {settings}"
     return run_stages(warehouse, "replenishment", inputs, stages, RECOMMENDATIONS)

@@ -37,25 +37,30 @@ def publish_recommendations(
 
 
 def publish_overall_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store the one-row executive summary."""
     return Outcome(warehouse.replace(tables.OVERALL_SUMMARY, summaries.overall(recommendations)))
 
 
 def publish_store_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store the summary per store and report the ten stores with most risk."""
     stored = warehouse.replace(tables.STORE_SUMMARY, summaries.by_store(recommendations))
     return Outcome(stored, reports={"leading stores": summaries.leading_stores(stored)})
 
 
 def publish_product_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store the summary per product and report the ten with most urgent reorders."""
     stored = warehouse.replace(tables.PRODUCT_SUMMARY, summaries.by_product(recommendations))
     return Outcome(stored, reports={"leading products": summaries.leading_products(stored)})
 
 
 def publish_category_summary(product_summary: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store the summary per category path and report the ten with most urgent reorders."""
     stored = warehouse.replace(tables.CATEGORY_SUMMARY, summaries.by_category(product_summary))
     return Outcome(stored, reports={"leading categories": summaries.leading_categories(stored)})
 
 
 def publish_largest_urgent(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Store the twenty urgent recommendations with the largest predicted demand."""
     largest = summaries.largest_urgent(recommendations)
     return Outcome(warehouse.replace(tables.LARGEST_URGENT, largest))
 

@@ -31,12 +31,14 @@ def load_recommendations(spark: SparkSession, folder: str, categories: bool = Fa
 
 
 def load_store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommendations summed up per store."""
     return Warehouse(spark, folder).read_or(
         STORE_SUMMARY, lambda: summaries.by_store(load_recommendations(spark, folder))
     )
 
 
 def load_product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommendations summed up per product."""
     return Warehouse(spark, folder).read_or(
         PRODUCT_SUMMARY,
         lambda: summaries.by_product(load_recommendations(spark, folder, categories=True)),

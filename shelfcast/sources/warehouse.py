@@ -55,6 +55,7 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/shelfcast/{name or uuid4().hex}")
 
     def has(self, table: str) -> bool:
+        """Whether anything has been published under this name."""
         return self._current_version(table) is not None
 
     def version(self, table: str) -> int:

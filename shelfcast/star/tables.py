@@ -17,26 +17,31 @@ REJECTED_REPORTS = "quarantine/daily_reports"
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily reports of the history, as delivered."""
     return read_table(spark, folder, RAW_HISTORY)
 
 
 def load_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per store, product and day."""
     return Warehouse(spark, folder).read_or(FACTS, lambda: daily_facts(load_history(spark, folder)))
 
 
 def load_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store with its city."""
     return Warehouse(spark, folder).read_or(
         STORES, lambda: dimensions.store_dimension(load_history(spark, folder))
     )
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product with its category path."""
     return Warehouse(spark, folder).read_or(
         PRODUCTS, lambda: dimensions.product_dimension(load_history(spark, folder))
     )
 
 
 def load_dimensions(spark: SparkSession, folder: str) -> dimensions.Dimensions:
+    """Stores and products together; deriving both takes only one scan."""
     warehouse = Warehouse(spark, folder)
     if warehouse.has(STORES) and warehouse.has(PRODUCTS):
         return dimensions.Dimensions(warehouse.read(STORES), warehouse.read(PRODUCTS))

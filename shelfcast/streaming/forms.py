@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import utc_date
 from shelfcast.operations import inventory
 from shelfcast.operations.inventory import INVENTORY
-from shelfcast.operations.jobs import merge_judged
+from shelfcast.operations.jobs import merge_checked
 from shelfcast.operations.records import FORM_ORDER, RecordTable
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.session import materialize
@@ -30,7 +30,7 @@ def take_in_forms(
     """Validate arriving forms, quarantine the rejected and merge the rest into ``table``."""
 
     def handle(forms: DataFrame) -> None:
-        merge_judged(table, materialize(table.judge(forms, catalog)), warehouse)
+        merge_checked(table, materialize(table.check(forms, catalog)), warehouse)
 
     return feed.maintain(warehouse, table.name, feed.read(warehouse.spark, table.forms), handle)
 
@@ -51,7 +51,7 @@ def keep_inventory_totals(feed: Feed, catalog: Dimensions, warehouse: Warehouse)
 
     def handle(forms: DataFrame) -> None:
         incremental = tallies_are_current()
-        merge = merge_judged(INVENTORY, materialize(INVENTORY.judge(forms, catalog)), warehouse)
+        merge = merge_checked(INVENTORY, materialize(INVENTORY.check(forms, catalog)), warehouse)
         changed = merge.after if incremental else warehouse.read(INVENTORY.name)
         warehouse.replace_days(INVENTORY_SUBTOTALS, inventory.subtotals(changed), F.col("dt"))
         totals = inventory.totals(warehouse.read(INVENTORY_SUBTOTALS))
@@ -70,7 +70,7 @@ def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) ->
     """
 
     def handle(forms: DataFrame) -> None:
-        accepted = INVENTORY.accepted(INVENTORY.judge(forms, catalog))
+        accepted = INVENTORY.accepted(INVENTORY.check(forms, catalog))
         entries = materialize(accepted.select(*FORM_ORDER, "stock_status", "sale_amount"))
         sent_on = utc_date("submitted_at")
         ledger = merge_into(warehouse, COUNTED_FORMS, entries, DataFrame.distinct, sent_on)
@@ -89,7 +89,7 @@ def count_punctual_forms_hourly(
     That promise lets a watermark bound Spark's own state, so no ledger is rewritten and frequent
     small batches are cheap. Forms that break the promise may go uncounted.
     """
-    arriving = INVENTORY.judge(feed.read(warehouse.spark, INVENTORY.forms), catalog)
+    arriving = INVENTORY.check(feed.read(warehouse.spark, INVENTORY.forms), catalog)
     each_once = (
         INVENTORY.accepted(arriving)
         .select(*FORM_ORDER, "stock_status", "sale_amount")

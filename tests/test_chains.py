@@ -52,7 +52,8 @@ def built(spark, awkward, tmp_path_factory):
         patch.setattr(forecasting, "publish_predictions", lambda *_: 1 / 0)
         run_replenishment(awkward, warehouse, settings=settings)
     assert not warehouse.has(tables.RECOMMENDATIONS)
-    run_replenishment(awkward, warehouse, settings=settings)
+    resumed = run_replenishment(awkward, warehouse, settings=settings)
+    assert "overall" in resumed.reports and "model errors" not in resumed.reports
     return warehouse
 
 

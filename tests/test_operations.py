@@ -32,12 +32,12 @@ def catalog(spark):
     return catalog_of(spark)
 
 
-def judged(spark, table, forms):
-    return table.judge(frame(spark, table.forms, forms), catalog_of(spark))
+def checked(spark, table, forms):
+    return table.check(frame(spark, table.forms, forms), catalog_of(spark))
 
 
 def records(spark, table, forms):
-    return materialize(table.fold(table.drafts(judged(spark, table, forms))))
+    return materialize(table.fold(table.as_records(checked(spark, table, forms))))
 
 
 def test_a_form_is_rejected_for_its_first_fault(spark):
@@ -59,7 +59,7 @@ def test_a_form_is_rejected_for_its_first_fault(spark):
     for number, fault in enumerate(reversed(faults.values())):
         damage |= fault
         forms.append(inventory_form(number, **damage))
-    reasons = by_key(judged(spark, INVENTORY, forms), "submission_id", "reason")
+    reasons = by_key(checked(spark, INVENTORY, forms), "submission_id", "reason")
     assert reasons == dict(enumerate(reversed(faults)))
 
 
@@ -85,7 +85,7 @@ def test_overlapping_batches_in_any_order_give_the_same_table(
     expected = f"SELECT * EXCLUDE ({table.id_column}) FROM ({query_catalog.sql(statement)})"
     unlisted = ["created_at"] if table is ALERT_ACTIONS else []
     assert_matches_sql(stored.drop(table.id_column, *unlisted), expected, awkward)
-    rejected = table.judge(forms, known).select(*forms.columns, "reason").dropna(subset="reason")
+    rejected = table.check(forms, known).select(*forms.columns, "reason").dropna(subset="reason")
     assert_same_rows(tuples(warehouse.read(jobs.quarantine_of(table))), set(tuples(rejected)))
 
 
@@ -116,7 +116,7 @@ def test_a_failed_merge_leaves_the_table_intact(spark, catalog, warehouse):
 def test_the_guard_blocks_unwanted_duplicates_also_of_stored_records(spark):
     consents = {2: None, 3: False, 4: True, 5: False}
     forms = [inventory_form(number, update_existing=flag) for number, flag in consents.items()]
-    accepted = INVENTORY.accepted(judged(spark, INVENTORY, forms))
+    accepted = INVENTORY.accepted(checked(spark, INVENTORY, forms))
 
     def outcomes(stored):
         guarded = inventory.guard_duplicates(accepted, stored).orderBy("submission_id")
