@@ -118,9 +118,10 @@ def _account(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _check(records: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The distinct records with their ``copies`` and the ``reason`` to reject them, if any."""
-    flagged = rows = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    rows = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
     required = [name for name in SCHEMAS[table].names if name != OPTIONAL_COLUMN]
     faults = {"malformed": F.isnotnull(MALFORMED), "missing_value": checks.any_null(required)}
+    flagged = rows
     for column, parent in parents.items():
         flagged = flag_known(flagged, parent, column, f"known_{column}")
         faults[f"unknown_{column}"] = ~F.col(f"known_{column}")

@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the file boundaries, repeats, crashes and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -133,6 +136,28 @@ def test_watermarked_counts_are_the_same_if_no_form_is_too_late(
     assert_matches_sql(hours, catalog.sql("stream_inventory_hourly"), awkward)
 
 
+def test_a_continuous_stream_picks_up_files_until_it_is_stopped(spark, feed, warehouse):
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while warehouse.version(reports.CURRENT_RISK) < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(Path(feed.source), {RAW_HISTORY: [report(1, sale_amount=0)]})
+    with ThreadPoolExecutor(1) as pool:
+        continuous = replace(feed, every="1 second")
+        running = pool.submit(reports.track_stockout_risk, continuous, warehouse)
+        try:
+            wait_for(1)
+            correction = frame(spark, RAW_HISTORY, [report(2, sale_amount=5)]).coalesce(1)
+            correction.write.parquet(f"{feed.source}/{RAW_HISTORY}.parquet", mode="append")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert column(running.result(), "stockout_risk") == ["MEDIUM"]
+
+
 def test_a_misspelt_source_is_an_error(feed, warehouse):
     with pytest.raises(FileNotFoundError):
         reports.merge_reports(feed, warehouse)
