@@ -62,10 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that all executors share and that is removed when the application ends."""
+    return files.temporary_folder(spark, f"{shared_folder(spark)}/shelfcast")
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, which pays off for large tables read several times."""
     spark = rows.sparkSession
-    folder = files.temporary_folder(spark, f"{shared_folder(spark)}/shelfcast") + "/rows"
+    folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same outside Spark."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def require_all(spark: SparkSession, paths: list[str]) -> None:
     """Raise ``FileNotFoundError`` naming every path that doesn't exist."""
     missing = [path for path in paths if not exists(spark, path)]
