@@ -11,6 +11,8 @@ _STAIRCASES = 20
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and offset. Longest first, each goes into the fullest bin that has room."""
+    if not ((lengths >= 1) & (lengths <= capacity)).all():
+        raise ValueError(f"Lengths must be from 1 to {capacity}.")
     bins, offsets, sizes = [0] * len(lengths), [0] * len(lengths), lengths.tolist()
     # Bit n of ``rooms`` says that ``bins_with_room[n]`` isn't empty.
     bins_with_room, rooms, opened = defaultdict(list), 0, 0

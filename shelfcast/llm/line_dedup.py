@@ -174,8 +174,8 @@ def _repeated_lines(documents: DataFrame, min_chars: int, batches: int) -> DataF
     spark, lines = documents.sparkSession, spool(_line_hashes(documents, min_chars))
     buckets = 1 + lines.count() // _LINES_PER_BUCKET
     index = LineIndex(Warehouse(spark, scratch_folder(spark)), buckets)
-    shares = [part / batches for part in range(1, batches)]
-    cuts = sorted({min(int(cut), _LAST_ID) for cut in lines.approxQuantile("owner", shares, 0.01)})
+    quantiles = lines.approxQuantile("owner", [part / batches for part in range(batches)], 0.01)
+    cuts = sorted({min(int(cut), _LAST_ID) for cut in quantiles[1:]})
     repeats, waiting = [], lines
     for batch, cut in enumerate([*cuts, _LAST_ID]):
         repeats.append(index.admit(waiting.where(F.col("owner") <= cut), batch))

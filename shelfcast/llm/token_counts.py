@@ -25,21 +25,24 @@ MAX_TRIE_NODES = 800_000
 
 _BYTE_PENALTY = 10.0
 _CHARACTER_BITS = 21
+# The earliest merges mostly end up inside later ones, so as tokens they are not that frequent.
+_RANK_OFFSET = 1000
 
 
 def read_vocabulary(model_file: str) -> dict[str, float]:
     """The pieces of a SentencePiece model with their log probabilities.
 
     A unigram model holds those itself. A BPE model holds only merge ranks, as whole numbers; its
-    pieces are given the probabilities that Zipf's law assigns to their order.
+    pieces are given the probabilities that the Zipf-Mandelbrot law assigns to their order.
     """
     model = SentencePieceProcessor(model_file=model_file)
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ids = [piece for piece in range(len(model)) if not any(kind(piece) for kind in reserved)]
     scores = [model.get_score(piece) for piece in ids]
     if all(score.is_integer() for score in scores):
-        total = sum(1 / rank for rank in range(1, len(ids) + 1))
-        scores = [-math.log(rank * total) for rank in range(1, len(ids) + 1)]
+        ranks = range(_RANK_OFFSET, _RANK_OFFSET + len(ids))
+        total = sum(1 / rank for rank in ranks)
+        scores = [-math.log(rank * total) for rank in ranks]
     return dict(zip(model.id_to_piece(ids), scores))
 
 

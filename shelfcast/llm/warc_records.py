@@ -92,21 +92,23 @@ def entity(response: Message) -> bytes:
 
 
 def content(response: Message) -> bytes:
-    """The entity without its compression. Raises ``ValueError`` if that can't be undone."""
+    """The entity without its compression, as far as it was fetched; else a ``ValueError``."""
     coding, data = (response.get("Content-Encoding") or "identity").lower(), entity(response)
-    if coding == "identity":
+    if coding == "identity" or not data:
         return data
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported Content-Encoding {coding}")
     # First with a gzip or zlib header, then as the bare stream that some servers send.
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(window)
         try:
-            inflated = zlib.decompressobj(window).decompress(data, MAX_INFLATED_BYTES + 1)
+            inflated = inflater.decompress(data, MAX_INFLATED_BYTES + 1)
         except zlib.error:
             continue
         if len(inflated) > MAX_INFLATED_BYTES:
             raise ValueError(f"the content inflates to over {MAX_INFLATED_BYTES} bytes")
-        return inflated
+        if inflated or inflater.eof:
+            return inflated
     raise ValueError(f"the content is not valid {coding}")
 
 
