@@ -11,7 +11,6 @@ bounded size, in such a way that any two within the distance share one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice, repeat
 
 import numpy as np

@@ -1,30 +1,33 @@
 """Token counts under a unigram tokenizer, by dynamic programming over a trie of pre-tokens.
 
-A pre-token is a word, parted by white space, behind the word-start mark. Its tokens are its most
+A word, parted by white space and put behind the word-start mark, has as many tokens as its most
 probable split into vocabulary pieces (Kudo, 2018). The best score of a prefix doesn't depend on
-what follows it, so each task keeps the distinct pre-tokens in a trie and computes that forward
-score once per node. Nothing is shuffled.
+what follows it. So the distinct pre-tokens of each block of texts go into a trie, that forward
+score is computed once per node, and the counts at the terminals are summed per text. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm.documents import text_blocks, utf8_texts
+from shelfcast.llm.arrays import offsets_of
+from shelfcast.llm.documents import map_blocks, text
 
 WORD_START = "▁"
-MAX_TRIE_NODES = 800_000
 
 _BYTE_PENALTY = 10.0
 _CHARACTER_BITS = 21
+_UTF8_LIMITS = [0, 0x80, 0x800, 0x10000]
 # The earliest merges mostly end up inside later ones, so as tokens they are not that frequent.
 _RANK_OFFSET = 1000
 
@@ -46,59 +49,86 @@ def read_vocabulary(model_file: str) -> dict[str, float]:
     return dict(zip(model.id_to_piece(ids), scores))
 
 
-class PreTokenTrie(dict):
-    """Token counts by word. Asking for a new word inserts it and stores its terminal count.
+def trie_levels(
+    characters: np.ndarray, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Insert the non-empty pre-tokens between ``bounds`` into a trie, all at once, level by level.
 
-    Of equally probable splits, the one with fewer tokens wins. A character that is no piece
-    counts as its UTF-8 bytes, each less probable than any piece. A trie that has reached
-    ``max_nodes`` starts afresh, which bounds its memory and changes no count.
+    Each level gives its nodes' parents and characters, and the pre-tokens that end there with
+    their terminal nodes.
     """
+    unfinished, depth = np.arange(len(bounds) - 1), 0
+    nodes = np.zeros(len(unfinished), np.int64)
+    while len(unfinished):
+        taken = nodes << _CHARACTER_BITS | characters[bounds[unfinished] + depth]
+        edges, nodes = np.unique(taken, return_inverse=True)
+        depth += 1
+        ends = bounds[unfinished] + depth == bounds[unfinished + 1]
+        yield *np.divmod(edges, 1 << _CHARACTER_BITS), unfinished[ends], nodes[ends]
+        unfinished, nodes = unfinished[~ends], nodes[~ends]
 
-    def __init__(self, vocabulary: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES) -> None:
-        # With the endings of all pieces known, a search backwards can stop at its first miss.
-        endings = (piece[skip:] for piece in vocabulary for skip in range(1, len(piece)))
-        self._pieces = dict.fromkeys(endings, -math.inf) | dict(vocabulary)
+
+class UnigramCounter:
+    """Counts the tokens of words. Of equally probable splits, the one with fewer tokens wins.
+
+    A character that is no piece counts as its UTF-8 bytes, each less probable than any piece.
+    """
+
+    def __init__(self, vocabulary: Mapping[str, float]) -> None:
+        # A state is the beginning of some piece; state 0 is the empty one and -1 is a dead end.
+        beginnings = sorted({piece[:end] for piece in vocabulary for end in range(len(piece) + 1)})
+        states = {beginning: state for state, beginning in enumerate(beginnings)}
+        steps = [states[each[:-1]] << _CHARACTER_BITS | ord(each[-1]) for each in beginnings[1:]]
+        pairs = {ord(each[-2]) << _CHARACTER_BITS | ord(each[-1]) for each in states if each[1:]}
+        self._steps, self._targets = np.sort([-1, *steps]), np.argsort([-1, *steps])
+        self._pairs = pa.array(sorted(pairs), pa.int64())
+        self._scores = np.array([vocabulary.get(each, -np.inf) for each in [*beginnings, None]])
         self._byte_score = min(vocabulary.values(), default=0.0) - _BYTE_PENALTY
-        self._max_nodes = max_nodes
-        self.clear()
-
-    @property
-    def nodes(self) -> int:
-        return len(self._scores)
-
-    def clear(self) -> None:
-        dict.clear(self)
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def __missing__(self, word: str) -> int:
-        if self.nodes >= self._max_nodes:
-            self.clear()
-        pre_token, children, path, node = WORD_START + word, self._children, [0], 0
-        for character in map(ord, pre_token):
-            edge = node << _CHARACTER_BITS | character
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        count = self[word] = self._counts[node]
-        return count
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix one character beyond ``path`` from the scores of its ancestors."""
-        scores, counts, piece_score, end = self._scores, self._counts, self._pieces.get, len(path)
-        size = len(pre_token[end - 1].encode())
-        best, fewest = scores[path[-1]] + size * self._byte_score, counts[path[-1]] + size
-        for start in range(end - 1, -1, -1):
-            score = piece_score(pre_token[start:end])
-            if score is None:
-                break
-            score += scores[path[start]]
-            if score > best or score == best and counts[path[start]] < fewest:
-                best, fewest = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(fewest)
-        return len(scores) - 1
+
+    def count(self, words: list[str]) -> np.ndarray:
+        """The tokens of each word.
+
+        No token spans two characters that no piece has side by side. Words are cut into pre-tokens
+        there, which changes no count and keeps the trie shallow.
+        """
+        marked = WORD_START.join(["", *words]).encode("utf-32-le")
+        characters = np.frombuffer(marked, "<u4").astype(np.int64)
+        word_bounds = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        neighbours = pa.array(characters[:-1] << _CHARACTER_BITS | characters[1:])
+        is_bound = np.ones(len(characters) + 1, bool)
+        is_bound[1:-1] = ~pc.is_in(neighbours, self._pairs).to_numpy(zero_copy_only=False)
+        is_bound[word_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        running = offsets_of(self._terminal_counts(characters, bounds))
+        return np.diff(running[np.searchsorted(bounds, word_bounds)])
+
+    def _terminal_counts(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Row k of the arrays is about the piece that began k characters above a level's node:
+        its state, and the forward score and token count of the node where it began.
+        """
+        terminal_counts = np.zeros(len(bounds) - 1, np.int64)
+        states, scores, counts = (np.zeros((1, 1), kind) for kind in (np.int64, float, np.int32))
+        for parents, symbols, ending, terminals in trie_levels(characters, bounds):
+            states = self._advance(states[:, parents], symbols)
+            open_pieces = np.flatnonzero((states >= 0).any(axis=1)).max(initial=0) + 1
+            states = states[:open_pieces]
+            scores, counts = scores[:open_pieces, parents], counts[:open_pieces, parents]
+
+            size = np.searchsorted(_UTF8_LIMITS, symbols, "right").astype(np.int32)
+            options = np.vstack([scores + self._scores[states], scores[0] + size * self._byte_score])
+            tokens, best = np.vstack([counts + 1, counts[0] + size]), options.max(axis=0)
+            fewest = np.where(options == best, tokens, tokens.max()).min(axis=0)
+            terminal_counts[ending] = fewest[terminals]
+            states = np.vstack([np.zeros_like(parents), states])
+            scores, counts = np.vstack([best, scores]), np.vstack([fewest, counts])
+        return terminal_counts
+
+    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        alive = np.nonzero(states >= 0)
+        steps = states[alive] << _CHARACTER_BITS | symbols[alive[1]]
+        place = np.searchsorted(self._steps, steps, "right") - 1
+        states[alive] = np.where(self._steps[place] == steps, self._targets[place], -1)
+        return states
 
 
 def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
@@ -108,20 +138,27 @@ def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) -> DataF
     and a null ratio; long texts and words count whole. Rows don't affect each other, a null
     ``doc_id`` is passed on, and an empty table gives no rows.
     """
-    schema = "doc_id bigint, n_bytes bigint, n_words bigint, n_tokens bigint"
-    counted = utf8_texts(documents).mapInArrow(partial(_count_partition, dict(vocabulary)), schema)
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"),
+        F.octet_length(text()).cast("bigint").alias("n_bytes"),
+        F.make_valid_utf8(text()).alias("text"),
+    )
+    counted = map_blocks(
+        texts,
+        partial(_count_block, UnigramCounter(vocabulary)),
+        "doc_id bigint, n_bytes bigint, n_words bigint, n_tokens bigint",
+    )
     return counted.withColumn("tokens_per_word", F.try_divide("n_tokens", "n_words"))
 
 
-def _count_partition(
-    vocabulary: dict[str, float], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    trie = PreTokenTrie(vocabulary)
-    for block in text_blocks(batches):
-        figures = {"n_bytes": [], "n_words": [], "n_tokens": []}
-        for content in block["text"].to_pylist():
-            words = content.decode(errors="replace").split()
-            figures["n_bytes"].append(len(content))
-            figures["n_words"].append(len(words))
-            figures["n_tokens"].append(sum(map(trie.__getitem__, words)))
-        yield pa.record_batch({"doc_id": block["doc"].field("doc_id"), **figures})
+def _count_block(counter: UnigramCounter, block: pa.RecordBatch) -> dict:
+    words = pc.utf8_split_whitespace(block["text"])
+    distinct, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+    # White space at either end of a text leaves an empty word.
+    is_word = pc.binary_length(distinct.dictionary).to_numpy() > 0
+    tokens = counter.count(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()) * is_word
+    sums = {
+        name: np.diff(offsets_of(per_word[distinct.indices.to_numpy()])[bounds])
+        for name, per_word in {"n_words": is_word, "n_tokens": tokens}.items()
+    }
+    return {"doc_id": block["doc_id"], "n_bytes": block["n_bytes"], **sums}

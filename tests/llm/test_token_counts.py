@@ -4,11 +4,18 @@ import math
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm.token_counts import WORD_START, PreTokenTrie, count_tokens, read_vocabulary
+from shelfcast.llm.token_counts import (
+    WORD_START,
+    UnigramCounter,
+    count_tokens,
+    read_vocabulary,
+    trie_levels,
+)
 from tests.llm.corpus import documents, odd_rows, tokenizer_file
 from tests.support import tuples
 
@@ -31,18 +38,17 @@ def every_split(word, vocabulary):
 @given(
     st.dictionaries(PIECES, st.integers(-6, -1).map(float), max_size=25),
     st.lists(st.text("abé😀", min_size=1, max_size=7), max_size=15),
-    st.sampled_from([5, 10_000]),
 )
-def test_counts_are_those_of_the_best_split(vocabulary, words, max_nodes):
-    trie = PreTokenTrie(vocabulary, max_nodes)
-    for word in words * 2:
-        assert trie[word] == -max(every_split(WORD_START + word, vocabulary))[1]
+def test_counts_are_those_of_the_best_split(vocabulary, words):
+    expected = [-max(every_split(WORD_START + word, vocabulary))[1] for word in words]
+    assert UnigramCounter(vocabulary).count(words * 2).tolist() == expected * 2
 
 
-def test_shared_prefixes_are_scored_once():
-    trie = PreTokenTrie({"a": -1.0})
-    assert [trie[word] for word in ("aaab", "aaac", "aa", "aaab")] == [7, 7, 5, 7]
-    assert trie.nodes == len(["root", WORD_START, *"aaabc"])
+def test_shared_prefixes_are_one_node():
+    characters = np.array(list(b"aaab" + b"aaac" + b"aa" + b"aaab"))
+    levels = list(trie_levels(characters, np.array([0, 4, 8, 10, 14])))
+    assert [bytes(symbols.tolist()) for _, symbols, _, _ in levels] == [b"a", b"a", b"a", b"bc"]
+    assert [dict(zip(*level[2:])) for level in levels] == [{}, {2: 0}, {}, {0: 0, 1: 1, 3: 0}]
 
 
 def test_a_real_vocabulary_over_odd_rows(spark):
