@@ -2,8 +2,8 @@
 
 Each word enters as an embedding of the word, the mean embedding of its characters' bytes, and the
 evidence for both. A bidirectional GRU with attention gives every window a logit. A text's odds are
-the sum of its windows' odds, so one toxic passage is enough however long the rest is, and labels
-of whole texts suffice for training.
+a power of the sum of its windows' odds. So one toxic passage is enough however long the rest is,
+doubtful ones add up quickly, and labels of whole texts suffice for training.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ EMBEDDING = 4
 WORD_BUCKETS = 1 << 14
 STEPS = 240
 
+_POWER = 3
+_MISLABELLED = 0.01
 _FOLDS = 8
 _TEXTS_PER_STEP = {0: 15, 1: 5}
 _RATE = 0.03
@@ -78,12 +80,12 @@ def fit(texts: Sequence[str], labels: Sequence[int], steps: int = STEPS, seed: i
     """
     random = np.random.default_rng(seed)
     weights = initial_weights(2 * EMBEDDING + EVIDENCE_CHANNELS, HIDDEN, random)
-    weights["offset"] = np.float32([-4])
+    weights["offset"] = np.float32([-3.5 * _POWER])
     optimiser = Adam(weights)
     weights["word"] = np.zeros((WORD_BUCKETS, EMBEDDING), np.float32)
     weights["byte"] = random.normal(0, 0.1, (256, EMBEDDING)).astype(np.float32)
     if len(set(labels)) < 2:
-        weights["offset"][:] = -40
+        weights["offset"][:] = -100
         return ToxicityModel(weights, np.zeros(0, np.int32), np.zeros(0, np.float32))
 
     read = (read_words(pa.array([text], pa.string())) for text in texts)
@@ -123,7 +125,7 @@ def _pooled(weights: Weights, logits: np.ndarray, counts: np.ndarray) -> tuple[n
     highest = np.maximum.reduceat(logits, starts)
     odds = np.exp(logits - np.repeat(highest, counts))
     total = np.add.reduceat(odds, starts)
-    return highest + np.log(total) + weights["offset"], odds / np.repeat(total, counts)
+    return _POWER * (highest + np.log(total)) + weights["offset"], odds / np.repeat(total, counts)
 
 
 def _train_step(
@@ -133,7 +135,10 @@ def _train_step(
     labels: np.ndarray,
     pace: float,
 ) -> None:
-    """One step down the cross-entropy. A long text trains on its windows with most evidence."""
+    """One step down the cross-entropy, allowing that a few toxic labels have no cause in the text.
+
+    A long text trains on its windows with most evidence.
+    """
     chosen, inputs = [], []
     for words, evidence in batch:
         vectors, indexes = _word_vectors(weights, words, evidence), windows(words, WINDOW_WORDS)[0]
@@ -143,8 +148,10 @@ def _train_step(
     counts = np.array([indexes.shape[1] for indexes in chosen])
     logits, trace = forward(weights, np.concatenate(inputs, axis=2), training=True)
     text_logits, shares = _pooled(weights, logits, counts)
-    errors = ((sigmoid(text_logits) - labels) / len(labels)).astype(np.float32)
-    gradients, by_inputs = backward(weights, trace, np.repeat(errors, counts) * shares)
+    scores = sigmoid(text_logits)
+    trust = np.where(labels, scores / (scores + _MISLABELLED), 1)
+    errors = (trust * (scores - labels) / len(labels)).astype(np.float32)
+    gradients, by_inputs = backward(weights, trace, _POWER * np.repeat(errors, counts) * shares)
     optimiser.step(gradients | {"offset": errors.sum(keepdims=True)}, pace * _RATE)
 
     # Embeddings take plain gradient steps, so a word moves only as far as the data push it.

@@ -20,7 +20,6 @@ from shelfcast.llm.arrays import (
     gram_hashes,
     offsets_of,
     ranges,
-    run_starts,
     span_hashes,
     word_spans,
 )
@@ -32,6 +31,8 @@ EVIDENCE_CHANNELS = 3
 _SPACE = ord(" ")
 _WORD_BYTES = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 _LEAST_ODDS = 0.25
+_MOST_PER_TEXT = 4
+_PRESUMED_CLEAN = 3
 
 
 class Words(NamedTuple):
@@ -92,10 +93,10 @@ def evidence_tables(
     clean = {fold: np.zeros(1 << FEATURE_BITS, np.uint8) for fold in np.unique(folds).tolist()}
     for text, label, fold in zip(texts, labels, folds):
         if not label:
-            features = _features(text)
-            clean[fold][features] += clean[fold][features] < 255
+            slots, counts = _features(text)
+            clean[fold][slots] += np.minimum(counts, 255 - clean[fold][slots])
     for left_out in [*clean, None]:
-        in_clean = np.ones(1 << FEATURE_BITS, np.float32)
+        in_clean = np.full(1 << FEATURE_BITS, _PRESUMED_CLEAN, np.float32)
         for fold, counts in clean.items():
             in_clean += counts * (fold != left_out)
         yield left_out, _log_odds([each for fold, each in toxic if fold != left_out], in_clean)
@@ -132,25 +133,26 @@ def _gram_slots(words: Words) -> Iterator[np.ndarray]:
             yield _slots(hashes) * (room >= size)
 
 
-def _features(text: Words) -> np.ndarray:
-    slots = np.sort(np.concatenate([_slots(text.hashes), *_gram_slots(text)]).astype(np.int32))
-    slots = slots[run_starts(slots)]
-    return slots[slots > 0]
+def _features(text: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of a text's words and n-grams, and how many different words have each, up to a few."""
+    slots = np.concatenate([_slots(text.hashes), *_gram_slots(text)]).astype(np.int32)
+    slots, counts = np.unique(slots[slots > 0], return_counts=True)
+    return slots, np.minimum(counts, _MOST_PER_TEXT).astype(np.uint8)
 
 
-def _log_odds(toxic: list[np.ndarray], in_clean: np.ndarray) -> np.ndarray:
+def _log_odds(toxic: list[tuple[np.ndarray, np.ndarray]], in_clean: np.ndarray) -> np.ndarray:
     """Count the features of toxic texts twice over, the second time giving credit where it is due.
 
     A text then counts for a feature only as far as that rivals the text's most telling one. Rare
     words that merely stood near an insult lose the odds that they had by chance.
     """
     odds = np.zeros_like(in_clean)
-    for features in toxic:
-        odds[features] += 1
+    for slots, counts in toxic:
+        odds[slots] += counts
     odds /= in_clean
     credit = np.zeros_like(in_clean)
-    for features in filter(len, toxic):
-        credit[features] += np.minimum(1, 2 * odds[features] / odds[features].max()) ** 2
+    for slots, counts in toxic:
+        credit[slots] += counts * np.minimum(1, 2 * odds[slots] / odds[slots].max(initial=1)) ** 2
     credit /= in_clean
     credit[credit < _LEAST_ODDS] = 0
     return np.log1p(credit, out=credit)
