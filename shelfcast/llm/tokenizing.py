@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import binary_array, offsets_of, ranges
+from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from shelfcast.llm.documents import text_blocks, utf8_texts
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
-_WORDS_PER_CALL = 128
-_TOKENIZED_BYTES = 1 << 18
-_SEPARATOR = b"\xc2\xa6"
+_CACHE_BYTES = 64 << 20
+_WORDS_PER_CALL = 512
+_SEPARATOR = b"^"
 _SPACING_PROBE = b" Two  words,\tit's\r\n3 4\x0b.\x0cend "
 
 
 class Encoder:
-    """Turns UTF-8 texts into their ids as little-endian 32-bit numbers, without special tokens.
+    """Turns UTF-8 texts into their token ids, without special tokens.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
     word is then tokenized only once, which is several times faster. Others get whole texts.
@@ -36,39 +36,55 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._whole(_SEPARATOR)
+        self._words = self._ids = pa.array([], pa.binary())
+        self._separator = np.frombuffer(self._whole(_SEPARATOR), ID_TYPE)
         in_words = b"".join(map(self._whole, _SPACING_PROBE.split()))
-        self._by_word = in_words == self._whole(_SPACING_PROBE)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return [self._whole(text) for text in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._each(some)))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        self._by_word = len(self._separator) == 1 and in_words == self._whole(_SPACING_PROBE)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets that part them."""
+        if self._by_word:
+            words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+            distinct = words.flatten().view(pa.binary()).dictionary_encode()
+            data, offsets = flat_bytes(self._cached(distinct.dictionary).take(distinct.indices))
+            offsets = offsets[words.offsets.to_numpy()]
+        else:
+            encoded = [self._whole(text) for text in texts.to_pylist()]
+            data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
+        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+    def _cached(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, tokenizing only those that aren't remembered."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        unseen, ids = new.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(unseen), _WORDS_PER_CALL):
+            ids += self._each(unseen[start : start + _WORDS_PER_CALL])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        return self._ids.take(entries)
+
+    def _each(self, words: list[bytes]) -> list[bytes]:
+        """Many words in one call, told apart by a rare token; in halves if they hold that too."""
+        joined = self._whole((b" " + _SEPARATOR + b" ").join(words))
+        if len(words) == 1:
+            return [joined]
+        marks = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == self._separator) * ID_TYPE.itemsize
+        if len(marks) != len(words) - 1:
+            return self._each(words[: len(words) // 2]) + self._each(words[len(words) // 2 :])
+        starts = [0, *(marks + ID_TYPE.itemsize).tolist()]
+        return [joined[start:stop] for start, stop in zip(starts, [*marks.tolist(), None])]
 
     def _whole(self, text: bytes) -> bytes:
         strings = [text.decode(errors="replace")]
         (encoding,) = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _each(self, words: list[bytes]) -> list[bytes]:
-        """Many words in one call, told apart by a rare word, unless its ids turn up in them too."""
-        if len(self._separator) == ID_TYPE.itemsize:
-            joined = self._whole((b" " + _SEPARATOR + b" ").join(words))
-            is_mark = np.frombuffer(joined, ID_TYPE) == np.frombuffer(self._separator, ID_TYPE)
-            marks = (np.flatnonzero(is_mark) * ID_TYPE.itemsize).tolist()
-            if len(marks) == len(words) - 1:
-                starts = [0, *(mark + ID_TYPE.itemsize for mark in marks)]
-                return [joined[start:stop] for start, stop in zip(starts, [*marks, None])]
-        return [self._whole(word) for word in words]
-
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
@@ -81,23 +97,26 @@ def cut_into_pieces(
     ``doc_id`` is passed on, and an empty table gives no rows. Only the driver reads the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     return utf8_texts(documents).mapInArrow(
-        partial(_cut_partition, definition, capacity, end_id),
+        partial(_cut_partition, per_worker, capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
 
 def _cut_partition(
-    definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    per_worker: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(definition), np.array(end_id, ID_TYPE).tobytes()
-    for block in text_blocks(batches, _TOKENIZED_BYTES):
-        encoded = encoder.encode(block["text"].to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize + 1
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
+    if "encoder" not in per_worker.value:
+        per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+    encoder = per_worker.value["encoder"]
+    for block in text_blocks(batches):
+        ids, offsets = encoder.encode(block["text"])
+        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
         length = np.minimum(capacity, sizes[row] - piece * capacity)
-        ids = np.frombuffer(end.join([*encoded, b""]), np.uint8)
         yield pa.record_batch(
             {
                 "doc_id": block["doc"].field("doc_id").take(row),

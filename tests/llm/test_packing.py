@@ -39,9 +39,9 @@ def loads_of(places, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 25).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=8))))
-def test_the_bound_holds_and_each_item_takes_the_fullest_bin(case):
-    capacity, lengths = case
+@given(st.integers(1, 25), st.data())
+def test_the_bound_holds_and_each_item_takes_the_fullest_bin(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), max_size=8))
     expected = []
     for length in sorted(lengths, reverse=True):
         fullest = max((load for load in expected if load + length <= capacity), default=0)
@@ -60,8 +60,10 @@ def test_the_bound_sees_what_volume_alone_misses():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_ids_of_the_documents(spark, name):
     random = Random(9)
-    texts = ["It's <|endoftext|> ΟΔΟΣ é ́ a\x1cb ¦ 12", "a " * 63, "a " * 64]
-    rows = [*enumerate(texts + [prose(random, random.randint(1, 30)) for _ in range(50)]), *odd_rows()]
+    texts = ["It's <|endoftext|> ΟΔΟΣ é ́ a\x1cb ^ x^ 12", "a " * 63, "a " * 64]
+    rows = [
+        *enumerate(texts + [prose(random, random.randint(1, 30)) for _ in range(50)]), *odd_rows()
+    ]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 0)
@@ -69,7 +71,9 @@ def test_sequences_hold_exactly_the_ids_of_the_documents(spark, name):
 
     packed = pack(cut_into_pieces(documents(spark, rows), tokenizer_file(name), 64), 64, 700)
     pieces = tuples(packed.select("doc_id", "piece", "start", "ids"))
-    assert Counter((*row[:3], tuple(np.frombuffer(row[3], "<u4"))) for row in pieces) == Counter(expected)
+    assert Counter(
+        (*row[:3], tuple(np.frombuffer(row[3], "<u4"))) for row in pieces
+    ) == Counter(expected)
     unpacked = []
     for _, length, doc_ids, offsets, ids in tuples(sequences(packed)):
         assert len(ids) == 4 * length <= 4 * 64
@@ -80,7 +84,9 @@ def test_sequences_hold_exactly_the_ids_of_the_documents(spark, name):
 def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     random = Random(10)
     rows = [(doc_id, 0, random.randint(18, 45), "kept", "replaced") for doc_id in range(1500)]
-    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length int, row string, offset string")
+    pieces = spark.createDataFrame(
+        rows, "doc_id bigint, piece int, length int, row string, offset string"
+    )
 
     def places(frame, exchanges):
         packed = pack(frame, 100, partition_pieces=40, exchanges=exchanges)
