@@ -15,7 +15,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uin
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null values end to end, and the offsets that part them. No text is copied."""
+    """The bytes of non-null values end to end, uncopied, and the offsets that part them."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)

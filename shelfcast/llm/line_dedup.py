@@ -50,7 +50,9 @@ class LineIndex:
         if self.buckets < 1 or self.fanout < 2:
             raise ValueError("An index needs at least one bucket and a fanout of two.")
 
-    def deduplicate(self, documents: DataFrame, batch: int, min_chars: int = MIN_CHARS) -> DataFrame:
+    def deduplicate(
+        self, documents: DataFrame, batch: int, min_chars: int = MIN_CHARS
+    ) -> DataFrame:
         """Like ``without_repeated_lines``, but lines of earlier batches go whatever their ids."""
         repeats = self.admit(spool(_line_hashes(documents, min_chars)), batch)
         return _with_new_text(_cut_lines(documents, repeats))

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import ranges, run_starts
@@ -74,9 +75,9 @@ def nearest_neighbours(
     crowded = spool(indexed.groupBy("bucket").agg(parts.alias("parts")).where("parts > 1"))
     probing = _with_buckets(queries, tables, probes).withColumn("bucket", F.explode("buckets"))
 
-    def by_part(rows: DataFrame, part: F.Column):
+    def by_part(rows: DataFrame, part: Column) -> GroupedData:
         rows = rows.drop("buckets").join(crowded, "bucket", "left").fillna({"parts": 1})
-        return rows.select("vec_id", "embedding", "bucket", part.alias("part")).groupBy("bucket", "part")
+        return rows.withColumn("part", part).groupBy("bucket", "part")
 
     def rerank(candidates: pa.Table, asking: pa.Table) -> pa.Table:
         return _nearest(candidates, asking, k).drop_columns("row")
@@ -87,14 +88,19 @@ def nearest_neighbours(
 
 
 def measure_recall(
-    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, sample: int = 1000
+    found: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = NEIGHBOURS,
+    sample: int = 1000,
 ) -> float:
     """The share of true neighbours in ``found``, by brute force for at most ``sample`` queries."""
     vectors, queries, _, _ = _comparable(vectors, queries)
     drawn = queries.orderBy(F.hash("vec_id"), "vec_id").limit(sample).toArrow()
     truth = _brute_force(vectors, drawn, k).select("query_id", "vec_id")
     checked = truth.join(found, ["query_id", "vec_id"], "left")
-    return checked.agg(F.coalesce(F.avg(F.col("rank").isNotNull().cast("int")), F.lit(1.0))).first()[0]
+    hits, wanted = checked.agg(F.count("rank"), F.count("*")).first()
+    return hits / wanted if wanted else 1.0
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, Data
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    values = pa.compute.list_flatten(rows["embedding"]).to_numpy()
+    values = pc.list_flatten(rows["embedding"]).to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)
 
 
@@ -202,8 +208,8 @@ def _probes_needed(
         while probes < tables.buckets:
             reached = np.zeros(len(truth), bool)
             for query_id, query in zip(sample["vec_id"].to_numpy(), _matrix(sample)):
-                visited = tables.probes(query[None], probes)
-                reached[owners == query_id] |= np.isin(homes[owners == query_id], visited).any(axis=1)
+                visited, own = tables.probes(query[None], probes), owners == query_id
+                reached[own] |= np.isin(homes[own], visited).any(axis=1)
             if reached.mean() >= settings.target_recall:
                 break
             probes += -(-probes // 2)

@@ -108,7 +108,7 @@ def _count_words(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _store_vocabulary(layout: Layout, shard: int, parcels: list[bytes]) -> pa.RecordBatch:
-    """Store each word's number, from 1, and count. Frequent words get small numbers to pack well."""
+    """Store each word's number, from 1, and count. Frequent words get the small numbers."""
     hashes, counts = _opened(parcels, 2)
     hashes, _, (counts,) = _summed(hashes, [], [counts])
     ranks = np.empty(len(hashes), np.int64)

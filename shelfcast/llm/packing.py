@@ -52,7 +52,9 @@ def pack(
         )
     )
     # To begin with, every piece is a sequence of its own.
-    loose = numbered.drop("piece").withColumns({"sequence_id": -1 - F.col("row"), "offset": F.lit(0)})
+    loose = numbered.drop("piece").withColumns(
+        {"sequence_id": -1 - F.col("row"), "offset": F.lit(0)}
+    )
     settled, count, partitions_used, lot = [], numbered.count(), 0, F.col("tie_break")
     for attempt in range(exchanges + 1):
         partitions = 1 + count // partition_pieces
@@ -63,7 +65,8 @@ def pack(
         count, first, last = loose.agg(F.count("*"), F.min("partition"), F.max("partition")).first()
         if first == last:
             break
-        partitions_used, lot = partitions_used + partitions, F.xxhash64("sequence_id", F.lit(attempt))
+        partitions_used += partitions
+        lot = F.xxhash64("sequence_id", F.lit(attempt))
     places = stack([*settled, loose]).select("row", "sequence_id", "offset", "certified")
     return numbered.join(places, "row").select("piece.*", "sequence_id", "offset", "certified")
 
@@ -75,7 +78,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     sequence has no more pieces than tokens, so every group is small.
     """
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), members.alias("all"))
+    grouped = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), members.alias("all")
+    )
     return grouped.select(
         "sequence_id",
         "length",

@@ -125,7 +125,8 @@ class PassageIndex:
         reach = self._tolerance.passage_chars + self._cell
         for portion in portions(counts, _HITS_AT_ONCE):
             some = slice(portion.start, np.searchsorted(places, places[portion.stop - 1] + reach))
-            place, posting = np.repeat(places[some], counts[some]), ranges(first[some], counts[some])
+            place = np.repeat(places[some], counts[some])
+            posting = ranges(first[some], counts[some])
             same = np.flatnonzero(hashes[place] == self._hashes[posting])
             if len(same):
                 yield place[same], posting[same]
@@ -139,8 +140,8 @@ class PassageIndex:
         keys = keys[order]
         starts = run_starts(keys)
         last_needed = starts + self._needed[item[order[starts]]] - 1
-        enough = (last_needed < len(keys)) & (keys.take(last_needed, mode="clip") <= keys[starts] + 1)
-        starts = starts[enough]
+        in_band = keys.take(last_needed, mode="clip") <= keys[starts] + 1
+        starts = starts[in_band & (last_needed < len(keys))]
         sizes = np.searchsorted(keys, keys[starts] + 1, "right") - starts
 
         # A diagonal runs on from one text into the next; from here on each text has its own band.

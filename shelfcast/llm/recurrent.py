@@ -39,7 +39,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * values) + 0.5
 
 
-def forward(weights: Weights, inputs: np.ndarray, training: bool = False) -> tuple[np.ndarray, Trace]:
+def forward(
+    weights: Weights, inputs: np.ndarray, training: bool = False
+) -> tuple[np.ndarray, Trace]:
     """Each window's logit. The trace holds the gates only when ``training``."""
     length, _, windows = inputs.shape
     hidden = weights["recurrent"].shape[2]
@@ -75,7 +77,8 @@ def backward(weights: Weights, trace: Trace, by_logit: np.ndarray) -> tuple[Weig
     gradients["attention"] = np.einsum("shw,sw->h", trace.states, by_salience)
 
     by_inputs, by_state = np.zeros_like(trace.inputs), 0
-    for step, (previous, update, reset, candidate, recalled) in reversed(list(enumerate(trace.steps))):
+    for step in reversed(range(len(trace.steps))):
+        previous, update, reset, candidate, recalled = trace.steps[step]
         by_state = by_state + np.stack([by_states[step, :hidden], by_states[-1 - step, hidden:]])
         by_candidate = by_state * update * (1 - candidate * candidate)
         by_update = by_state * (candidate - previous) * update * (1 - update)

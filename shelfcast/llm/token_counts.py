@@ -115,7 +115,9 @@ class UnigramCounter:
             scores, counts = scores[:open_pieces, parents], counts[:open_pieces, parents]
 
             size = np.searchsorted(_UTF8_LIMITS, symbols, "right").astype(np.int32)
-            options = np.vstack([scores + self._scores[states], scores[0] + size * self._byte_score])
+            options = np.vstack(
+                [scores + self._scores[states], scores[0] + size * self._byte_score]
+            )
             tokens, best = np.vstack([counts + 1, counts[0] + size]), options.max(axis=0)
             fewest = np.where(options == best, tokens, tokens.max()).min(axis=0)
             terminal_counts[ending] = fewest[terminals]

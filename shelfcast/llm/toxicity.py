@@ -75,7 +75,9 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scores(documents, model).select("doc.doc_id", "score", "worst_word")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
     rejected = _scores(documents, model).where(F.col("score") >= threshold)
     return without(documents, spool(rejected.select("doc")))
@@ -84,7 +86,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 def save(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
     """Write a model to the new ``folder`` as Parquet, one row per array."""
     arrays = model.weights | {"evidence_slots": model.evidence_slots, "evidence": model.evidence}
-    rows = [(name, each.shape, each.ravel().astype(float).tolist()) for name, each in arrays.items()]
+    rows = [
+        (name, each.shape, each.ravel().astype(float).tolist()) for name, each in arrays.items()
+    ]
     schema = "name string, shape array<int>, values array<double>"
     spark.createDataFrame(rows, schema).write.parquet(folder)
 
@@ -103,7 +107,9 @@ def _valid_text() -> Column:
 
 def _scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = f"doc {KEY_TYPE}, score double, worst_word bigint"
-    return documents.select(key(), _valid_text()).mapInArrow(partial(_score_partition, model), schema)
+    return documents.select(key(), _valid_text()).mapInArrow(
+        partial(_score_partition, model), schema
+    )
 
 
 def _score_partition(

@@ -73,7 +73,9 @@ class ToxicityModel:
         return score
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], steps: int = STEPS, seed: int = 42) -> ToxicityModel:
+def fit(
+    texts: Sequence[str], labels: Sequence[int], steps: int = STEPS, seed: int = 42
+) -> ToxicityModel:
     """Train on labelled texts, counting near copies once.
 
     Without both labels there is nothing to learn, and the model calls no text toxic.
@@ -99,7 +101,9 @@ def fit(texts: Sequence[str], labels: Sequence[int], steps: int = STEPS, seed: i
 
     pools = {label: np.flatnonzero(labels == label) for label in _TEXTS_PER_STEP}
     for step in range(steps):
-        drawn = np.concatenate([random.choice(pools[label], n) for label, n in _TEXTS_PER_STEP.items()])
+        drawn = np.concatenate(
+            [random.choice(pools[label], n) for label, n in _TEXTS_PER_STEP.items()]
+        )
         batch = [(examples[index], evidence[index]) for index in drawn]
         _train_step(weights, optimiser, batch, labels[drawn], min(1, 2 * (1 - step / steps)))
     slots = np.flatnonzero(table).astype(np.int32)
@@ -119,7 +123,9 @@ def _inputs(vectors: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     return vectors.take(indexes, axis=0).transpose(0, 2, 1)
 
 
-def _pooled(weights: Weights, logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pooled(
+    weights: Weights, logits: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's logit, and each window's share of its text's odds."""
     starts = offsets_of(counts)[:-1]
     highest = np.maximum.reduceat(logits, starts)

@@ -55,7 +55,7 @@ _DERIVATIVE = pa.schema(
 
 
 def build_derivatives(records: DataFrame) -> DataFrame:
-    """For every response, a ``metadata`` record and, if it is HTML or text, a ``conversion`` record.
+    """For every response a ``metadata`` record and, for HTML or text, a ``conversion`` record.
 
     The metadata is JSON with all WARC and HTTP headers of the source, its digests, and the page's
     title, links and meta fields. The conversion is the whole plain text, empty for an empty page.
@@ -185,7 +185,12 @@ def _page(response: Message) -> Page | None:
 
 
 def _record(
-    kind: str, media_type: str, text: str, shared: dict, date: str | None, sibling: str | None = None
+    kind: str,
+    media_type: str,
+    text: str,
+    shared: dict,
+    date: str | None,
+    sibling: str | None = None,
 ) -> dict:
     name = f"{kind} {shared['refers_to']} {shared['target_uri']} {shared['source_payload_digest']}"
     block = text.encode(errors="replace")

@@ -29,7 +29,7 @@ class Message(NamedTuple):
 
 
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an uncompressed archive, one at a time, each byte for byte as it was stored."""
+    """The records of an uncompressed archive, one at a time, each exactly as it was stored."""
     while line := stream.readline(_MAX_LINE_BYTES):
         if not line.strip():
             continue

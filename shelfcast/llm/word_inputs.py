@@ -113,7 +113,8 @@ def _in_word(data: np.ndarray) -> np.ndarray:
     # U+0080 to U+00BF and U+2000 to U+203F hold the usual non-ASCII spaces, quotes and dashes.
     two_bytes = np.flatnonzero(data == 0xC2)
     three_bytes = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-    in_word[two_bytes[:, None] + np.arange(2)] = in_word[three_bytes[:, None] + np.arange(3)] = False
+    in_word[two_bytes[:, None] + np.arange(2)] = False
+    in_word[three_bytes[:, None] + np.arange(3)] = False
     return in_word
 
 
@@ -134,7 +135,7 @@ def _gram_slots(words: Words) -> Iterator[np.ndarray]:
 
 
 def _features(text: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of a text's words and n-grams, and how many different words have each, up to a few."""
+    """The slots of a text's words and n-grams, each counted for up to a few distinct words."""
     slots = np.concatenate([_slots(text.hashes), *_gram_slots(text)]).astype(np.int32)
     slots, counts = np.unique(slots[slots > 0], return_counts=True)
     return slots, np.minimum(counts, _MOST_PER_TEXT).astype(np.uint8)

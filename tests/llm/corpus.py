@@ -15,7 +15,9 @@ CLASHING = ("doc", "row", "line", "score", "count", "fingerprint", "start", "len
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:

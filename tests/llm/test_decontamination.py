@@ -55,7 +55,9 @@ def test_the_filter_loses_nothing_and_admits_nothing(monkeypatch, tolerance, hit
     items = ["", "ab" * 30, *map(letters, (5, 12, 33, 50, 80, 81, 130))]
     texts = ["", "ab" * 70, items[-1][:40], items[-1][40:80]]
     for item in random.choices(items[1:], k=60):
-        part = edited(random, item[random.randrange(len(item) // 3) :] + "a" * 12, random.randint(0, 12))
+        part = edited(
+            random, item[random.randrange(len(item) // 3) :] + "a" * 12, random.randint(0, 12)
+        )
         texts.append(letters(random.choice([0, 30])) + part[:-12] + letters(random.choice([0, 30])))
 
     folding, found = folding_table(), {}
@@ -71,10 +73,13 @@ def test_the_filter_loses_nothing_and_admits_nothing(monkeypatch, tolerance, hit
 def planted():
     random = Random(6)
     items = [prose(random, 40) for _ in range(4)]
-    leaks = [items[0], items[1].title().replace(" ", ",\n "), edited(random, items[2], 12), items[3][50:150]]
-    rows = [(number, f"{prose(random, 30)} {leak} {prose(random, 30)}") for number, leak in enumerate(leaks)]
+    restyled = items[1].title().replace(" ", ",\n ")
+    leaks = [items[0], restyled, edited(random, items[2], 12), items[3][50:150]]
+    rows = list(enumerate(f"{prose(random, 30)} {leak} {prose(random, 30)}" for leak in leaks))
     rows += [(4, f"{prose(random, 120_000)} {items[0]}"), (5, items[0][:60]), rows[0], *odd_rows()]
-    return rows, [*enumerate(items), (0, items[0]), (7, None), (8, ""), (9, "ba"), (None, "?!" * 30)]
+    return rows, [
+        *enumerate(items), (0, items[0]), (7, None), (8, ""), (9, "ba"), (None, "?!" * 30)
+    ]
 
 
 @pytest.mark.parametrize("block_chars", [600, 10**6])
@@ -91,12 +96,16 @@ def test_planted_passages_are_found_and_located(spark, planted, block_chars):
 
 def test_dropping_keeps_clean_rows_and_all_columns(spark, planted):
     given = documents(spark, planted[0])
-    kept = drop_contaminated(given, spark.createDataFrame(planted[1], "item_id bigint, text string"))
+    kept = drop_contaminated(
+        given, spark.createDataFrame(planted[1], "item_id bigint, text string")
+    )
     assert kept.dtypes == given.dtypes
     assert kept.count() == len(planted[0]) - 6
 
 
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
-    assert tuples(contamination(documents(spark, [(1, "text " * 50)]), benchmark)) == [(1, False, [])]
+    assert tuples(
+        contamination(documents(spark, [(1, "text " * 50)]), benchmark)
+    ) == [(1, False, [])]
     assert contamination(documents(spark, []), benchmark).count() == 0

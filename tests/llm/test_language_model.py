@@ -52,14 +52,20 @@ class PlainModel:
         counts = [self.words[ngram[-1]] for ngram in ngrams.elements()]
         base = math.fsum(math.log10((count + 0.5) / total) for count in counts)
         score = math.fsum(n * math.log10(self.probability(ngram)) for ngram, n in ngrams.items())
-        return doc_id, len(counts), sum(map(bool, counts)), base, score, 10 ** (-score / len(counts))
+        return doc_id, len(counts), sum(map(bool, counts)), base, score, 10 ** (
+            -score / len(counts)
+        )
 
 
 def phrased_texts(count):
     random = Random(7)
-    phrases = [prose(random, random.randint(1, 4)) for _ in range(150)] + ["Longer-Than-Sixteen-Bytes"]
+    phrases = [
+        prose(random, random.randint(1, 4)) for _ in range(150)
+    ] + ["Longer-Than-Sixteen-Bytes"]
     weights = [1 / rank for rank in range(1, len(phrases) + 1)]
-    return ["\n".join(random.choices(phrases, weights, k=random.randint(0, 14))) for _ in range(count)]
+    return [
+        "\n".join(random.choices(phrases, weights, k=random.randint(0, 14))) for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize(("order", "shard_text_bytes"), [(2, 10**6), (3, 900), (4, 6000)])

@@ -22,14 +22,18 @@ def brute_force(rows):
             owners.setdefault(line_key(line), doc_id)
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if len(line_key(line)) < 10 or owners[line_key(line)] == doc_id]
+        kept = [
+            line for line in lines if len(line_key(line)) < 10 or owners[line_key(line)] == doc_id
+        ]
         yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
 
 
 def corpus(size):
     random = Random(5)
     lines = [prose(random, 4) for _ in range(40)]
-    lines += ["", "ten chars.", " TEN CHARS.\r", "nine char", "ééééééééé", "éééééééééé", "ÉÉÉÉÉÉÉÉÉÉ"]
+    lines += [
+        "", "ten chars.", " TEN CHARS.\r", "nine char", "ééééééééé", "éééééééééé", "ÉÉÉÉÉÉÉÉÉÉ"
+    ]
     return [(doc_id, "\n".join(random.choices(lines, k=8))) for doc_id in range(-3, size - 3)]
 
 

@@ -49,7 +49,9 @@ def test_recall_and_exact_scores_whatever_the_norms(spark, spread):
         own = [row for row in found if row[0] == query]
         assert [rank for _, rank, _, _ in own] == list(range(1, 11))
         assert own == sorted(own, key=lambda row: (row[3], row[2]))
-        assert [row[3] for row in own] == pytest.approx([distances[row[2]] for row in own], rel=1e-14)
+        assert [row[3] for row in own] == pytest.approx(
+            [distances[row[2]] for row in own], rel=1e-14
+        )
         hits += len({row[2] for row in own} & set(np.argsort(distances, kind="stable")[:10]))
     assert hits / len(found) >= 0.9
     assert measure_recall(result, vectors, queries) == pytest.approx(hits / len(found))
@@ -58,7 +60,9 @@ def test_recall_and_exact_scores_whatever_the_norms(spark, spread):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_listed(spark):
     rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 3.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]
+    ]
     vectors = table(spark, [*rows, *enumerate(unusable, 3), (None, [1.0, 0.0])])
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)"))
     assert sorted(tuples(found)) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]

@@ -25,7 +25,9 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    winning = (bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
+    winning = (
+        bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes)
+    )
     return signed(sum(1 << bit for bit in winning))
 
 
@@ -43,7 +45,9 @@ def plain_links(prints, distance):
 
 
 def plain_roots(nodes, links):
-    return {node: min(group) for node, group in plain_groups(nodes, links).items() if node != min(group)}
+    return {
+        node: min(group) for node, group in plain_groups(nodes, links).items() if node != min(group)
+    }
 
 
 @pytest.fixture(scope="module")

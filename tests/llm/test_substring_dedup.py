@@ -18,7 +18,9 @@ from tests.support import tuples
 
 def brute_force(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     for (doc_id, _), text in zip(rows, texts):
         removed = np.zeros(len(text), bool)
         for at in range(len(text) - length + 1):
@@ -35,7 +37,9 @@ def assert_exact(spark, rows, length, **options):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"\0" * 40])) | st.lists(st.binary()))
+@given(
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"\0" * 40])) | st.lists(st.binary())
+)
 def test_suffix_array_and_common_prefixes(parts):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)

@@ -28,7 +28,9 @@ def every_split(word, vocabulary):
         yield 0.0, 0
         return
     size, byte_score = len(word[0].encode()), min(vocabulary.values(), default=0) - 10
-    heads = [(len(piece), score, 1) for piece, score in vocabulary.items() if word.startswith(piece)]
+    heads = [
+        (len(piece), score, 1) for piece, score in vocabulary.items() if word.startswith(piece)
+    ]
     for length, score, tokens in [*heads, (1, size * byte_score, size)]:
         for rest_score, rest_tokens in every_split(word[length:], vocabulary):
             yield score + rest_score, rest_tokens - tokens
@@ -64,7 +66,9 @@ def test_a_real_vocabulary_over_odd_rows(spark):
             options = [(best[-1][0] + size * byte_score, best[-1][1] - size)]
             for start in range(max(0, end - 20), end):
                 if word[start:end] in vocabulary:
-                    options.append((best[start][0] + vocabulary[word[start:end]], best[start][1] - 1))
+                    options.append(
+                        (best[start][0] + vocabulary[word[start:end]], best[start][1] - 1)
+                    )
             best.append(max(options))
         return -best[-1][1]
 

@@ -36,10 +36,14 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(14)
-    weights = {name: random.normal(size=each.shape) for name, each in initial_weights(3, 2, random).items()}
+    weights = {
+        name: random.normal(size=each.shape) for name, each in initial_weights(3, 2, random).items()
+    }
     inputs, by_logit = random.normal(size=(5, 3, 4)), random.normal(size=4)
     gradients, by_inputs = backward(weights, forward(weights, inputs, training=True)[1], by_logit)
-    for values, gradient in [(inputs, by_inputs), *((weights[name], gradients[name]) for name in weights)]:
+    for values, gradient in [
+        (inputs, by_inputs), *((weights[name], gradients[name]) for name in weights)
+    ]:
         for index in np.ndindex(values.shape):
             losses = []
             for nudge in (1e-6, -2e-6, 1e-6):
@@ -50,14 +54,18 @@ def test_gradients_match_finite_differences():
 
 def test_unseen_texts_are_told_apart(spark, model):
     rows = list(labelled_texts(500))[300:]
-    scores = by_key(toxicity.score(documents(spark, [row[:2] for row in rows]), model), "doc_id", "score")
+    scores = by_key(
+        toxicity.score(documents(spark, [row[:2] for row in rows]), model), "doc_id", "score"
+    )
     assert np.mean([(scores[doc_id] >= 0.5) == toxic for doc_id, _, toxic in rows]) >= 0.97
 
 
 def test_a_new_spelling_at_the_end_of_a_long_text_is_found(spark, model):
     text = prose(Random(15), 20_000)
     rows = [(1, text), (2, f"{text} “{STEM.upper()}ISH” ba {STEM}ful, flarg!")]
-    (_, clean, _), (_, toxic, worst_word) = sorted(tuples(toxicity.score(documents(spark, rows), model)))
+    (_, clean, _), (_, toxic, worst_word) = sorted(
+        tuples(toxicity.score(documents(spark, rows), model))
+    )
     assert clean < 0.5 <= toxic
     assert 19_968 <= worst_word <= 20_000
 
@@ -83,4 +91,6 @@ def test_saving_changes_no_score(spark, model, tmp_path):
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train(documents(spark, []), spark.createDataFrame([], LABELS))
     assert toxicity.score(documents(spark, []), model).count() == 0
-    assert toxicity.drop_toxic(documents(spark, [(1, "flarg " * 500), (2, None)]), model).count() == 2
+    assert toxicity.drop_toxic(
+        documents(spark, [(1, "flarg " * 500), (2, None)]), model
+    ).count() == 2

@@ -15,7 +15,8 @@ from tests.support import column, physical_plan
 PAGE = (
     "<!DOCTYPE html><html><head><title>Caf&eacute;  list</title><meta name=robots content='all'>"
     '<style>p{}</style><script src="/a.js">var t="</p>";</script></head><body><!-- <p>no</p> -->'
-    '<P title="1 > 0">Crème <b>brû</b>lée &amp; 1 < 2<br>next\n line<li><a href="/x?a&amp;b">link</a>'
+    '<P title="1 > 0">Crème <b>brû</b>lée &amp; 1 < 2<br>next\n line'
+    '<li><a href="/x?a&amp;b">link</a>'
 )
 TEXT = "Café list\nCrème brûlée & 1 < 2\nnext line\nlink"
 
@@ -65,7 +66,9 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
         assert fields["WARC-Date"] == "2024-01-02T03:04:05Z"
         assert fields["WARC-Source-Payload-Digest"] == sha1(PAGE.encode())
     assert text == conversion.content == TEXT
-    assert (conversion.source, conversion.text, conversion.source_verified) == ("kept", "kept too", True)
+    assert (
+        conversion.source, conversion.text, conversion.source_verified
+    ) == ("kept", "kept too", True)
     description = json.loads(described)
     assert len(description["warc"]["headers"]) == 7
     assert description["http"]["headers"][1:] == [
@@ -86,7 +89,9 @@ def test_encodings_and_odd_records(spark):
     in_transit = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"
     records = {
         "chunked": record("a", chunked, in_transit, digest=sha1(zipped)),
-        "latin": record("b", PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1\r\n"),
+        "latin": record(
+            "b", PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1\r\n"
+        ),
         "plain": record("c", b"a <b>\r\n\r\nc", "Content-Type: text/plain; charset=nonsense\r\n"),
         "empty": record("d", b""),
         "long": record("e", b"<p>word" * 100_000),
@@ -108,7 +113,9 @@ def test_encodings_and_odd_records(spark):
         "long": "\n".join(["word"] * 100_000),
         "altered": "now",
     }
-    assert {row.name for row in rows if row.record_type == "metadata"} == {*texts, "image", "unreadable"}
+    assert {
+        row.name for row in rows if row.record_type == "metadata"
+    } == {*texts, "image", "unreadable"}
     assert {row.name for row in rows if row.problem} == {"unreadable", "cut", "junk", "null"}
     assert {row.name for row in rows if row.source_verified is False} == {"altered"}
 
