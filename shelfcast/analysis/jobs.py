@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfcast.analysis import performance
 from shelfcast.outcome import Outcome
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_facts
+from shelfcast.star.tables import FACTS, load_facts
 
 DAILY_TREND = "daily_sales_trend"
 
@@ -15,11 +15,11 @@ DAILY_TREND = "daily_sales_trend"
 def publish_daily_trend(source: str, warehouse: Warehouse) -> Outcome:
     """Replace the stored trend with that of the facts in ``source``."""
     trend = performance.by_day(load_facts(warehouse.spark, source))
-    return Outcome(warehouse.replace(DAILY_TREND, trend))
+    return Outcome(warehouse.replace(DAILY_TREND, trend, sources=[FACTS]))
 
 
 def serve_daily_trend(source: str, warehouse: Warehouse) -> DataFrame:
-    """The stored trend if there is one, else the same rows computed from ``source``."""
+    """The stored trend if it is current, else the same rows computed from ``source``."""
     return warehouse.read_or(
         DAILY_TREND, lambda: performance.by_day(load_facts(warehouse.spark, source))
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.analysis.measures import add_up, published, tally
 from shelfcast.functions import hourly
+from shelfcast.operators.checks import repeated_keys
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.operators.reshape import unfold
+from shelfcast.session import spool
 from shelfcast.sources.schemas import DAY_KEY, HIERARCHY, PAIR
 from shelfcast.star.facts import complete_reports
 
@@ -94,11 +96,14 @@ def by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
 def by_store_hour(reports: DataFrame) -> DataFrame:
     """At which hours each store sells and runs out, over standing reports with full lists.
 
-    The hours are summed side by side and unfolded afterwards, once per store, not once per fact.
+    The key columns alone show which days were reported more than once, and only those reports'
+    lists are compared. The hours are summed side by side and unfolded once per store.
     """
     hours = range(hourly.HOURS_PER_DAY)
     lists = complete_reports(reports).select(*DAY_KEY, "record_id", hourly.SALES, hourly.STATUS)
-    standing = latest_per_key(lists, DAY_KEY, "record_id").where(
+    repeated = spool(repeated_keys(lists, DAY_KEY))
+    single, contested = (lists.join(repeated, list(DAY_KEY), how) for how in ("anti", "semi"))
+    standing = single.unionByName(latest_per_key(contested, DAY_KEY, "record_id")).where(
         hourly.covers_day(hourly.SALES) & hourly.covers_day(hourly.STATUS)
     )
     sales, status = F.col(hourly.SALES), F.col(hourly.STATUS)

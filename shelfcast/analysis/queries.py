@@ -14,11 +14,11 @@ def kpi_overall(spark: SparkSession, folder: str) -> DataFrame:
     return performance.network(load_facts(spark, folder))
 
 
-def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales and stockouts per day, from the folder's stored trend or a newly stored one."""
+def daily_sales_trend(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Sales and stockouts per day, from the folder's trend if it is current, else stored anew."""
     warehouse = Warehouse(spark, folder)
-    if not warehouse.has(jobs.DAILY_TREND):
-        warehouse = Warehouse.scratch(spark)
+    if not warehouse.is_current(jobs.DAILY_TREND):
+        warehouse = Warehouse.at(spark, output)
         jobs.publish_daily_trend(folder, warehouse)
     return jobs.serve_daily_trend(folder, warehouse)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,16 @@ REFUSALS = {
     NOT_FOUND: "That product or store isn't in the catalog.",
     NO_DATA: "I have no figures for that. Try naming a product or a store that has a forecast.",
 }
+FORECAST_CAVEAT = "These are forecasts from past sales. Stock on hand and open orders are unknown."
+BASKET_CAVEAT = "These are other shops' orders, and their product ids are not this network's."
 
 
 def answer_questions(
     questions: DataFrame, recommendations: DataFrame, behaviour: DataFrame, catalog: Dimensions
 ) -> DataFrame:
-    """One row per question: its topic, outcome, ``answer`` and the ``evidence`` behind it.
+    """One row per question: its topic, outcome, ``answer``, ``evidence`` and ``limitation``.
 
+    The evidence is a list of rows, each with its ids, where it has any, and its ``figures``.
     Store, product and date identify the recommendation if a single one answers the question.
     ``recommendations`` is read three times and should be stored.
     """
@@ -54,16 +59,32 @@ def answer_questions(
     )
     answered = F.col("outcome") == ANSWERED
     refusal = relabel(F.col("outcome"), REFUSALS)
+    picked_row = F.array(_evidence_row(F.lit(1), DAY_KEY, _recommendation_line()))
+    limitation = F.when(F.col("topic") == "customers", BASKET_CAVEAT).otherwise(FORECAST_CAVEAT)
     return joined.withColumn("outcome", outcome).select(
         "question_id",
         "topic",
         "outcome",
         F.coalesce(refusal, "overview", _about_pick()).alias("answer"),
-        F.when(answered, F.coalesce("listed", _recommendation_line())).alias("evidence"),
+        F.when(answered, F.coalesce("listed", picked_row)).alias("evidence"),
+        F.when(answered, limitation).alias("limitation"),
         *DAY_KEY,
     )
 
 
+def evidence_rows(answers: DataFrame) -> DataFrame:
+    """One row per piece of evidence of every answered question."""
+    return answers.select("question_id", "topic", F.inline("evidence"), "limitation")
+
+
+def _evidence_row(position: Column, known: Collection[str], figures: Column) -> Column:
+    ids = (F.col(name) if name in known else F.lit(None).alias(name) for name in DAY_KEY)
+    row = F.struct(position, *ids, figures)
+    return row.cast(
+        "struct<position: int, store_id: long, product_id: long, dt: date, figures: string>"
+    )
+
+
 def _about_pick() -> Column:
     subject = F.format_string("product %d at store %d", "product_id", "store_id")
     demand = F.format_string("%.1f units a day.", F.col("predicted_sales").cast("double"))
@@ -131,7 +152,8 @@ def _overviews(recommendations: DataFrame, behaviour: DataFrame) -> DataFrame:
 
 def _overview(rows: DataFrame, order: Order, line: Column, sentence: str) -> DataFrame:
     listed = joined_in_order(line, ["position"], "; ")
+    row = _evidence_row(F.col("position"), rows.columns, line)
     return top(rows, order, LIST_LENGTH).agg(
         F.when(listed.isNotNull(), F.format_string(sentence, listed)).alias("overview"),
-        listed.alias("listed"),
+        F.when(listed.isNotNull(), F.sort_array(F.collect_list(row))).alias("listed"),
     )

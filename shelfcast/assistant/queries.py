@@ -51,3 +51,8 @@ def assistant_answer_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
     questions, behaviour = read_table(spark, folder, QUESTIONS), load_behaviour(spark, folder)
     return answers.answer_questions(questions, recommendations, behaviour, catalog)
+
+
+def assistant_evidence_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind every answer, one by one, with what they can't tell."""
+    return answers.evidence_rows(assistant_answer_texts(spark, folder))

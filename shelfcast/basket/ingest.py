@@ -8,7 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.basket.layout import KEYS, LINE_KEY, LINE_TABLES, OPTIONAL_COLUMN, PARENTS
+from shelfcast.basket.layout import (
+    KEYS,
+    LINE_KEY,
+    LINE_TABLES,
+    OPTIONAL_COLUMN,
+    PARENTS,
+    BasketTables,
+)
 from shelfcast.functions.bands import first_match
 from shelfcast.operators import checks
 from shelfcast.operators.joins import flag_known, lookup
@@ -17,6 +24,7 @@ from shelfcast.outcome import Outcome
 from shelfcast.session import in_parallel, spool
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import MALFORMED, read_csv
+from shelfcast.sources.delivery import delivered_path, read_delivered
 from shelfcast.sources.schemas import (
     AISLES,
     BASKET_PRODUCTS,
@@ -49,15 +57,26 @@ def ingest_csv(folder: str, warehouse: Warehouse) -> Outcome:
     that are malformed, incomplete, lack a stored parent or share a key with a different row go to
     quarantine.
     """
-    files.require_all(warehouse.spark, [csv_path(folder, table) for table in KEYS])
-    loads: dict[str, _Load] = {}
-    for wave in _WAVES:
-        steps = (partial(_load_table, folder, warehouse, table, loads) for table in wave)
-        loads.update(zip(wave, in_parallel(warehouse.spark, *steps)))
-    for load in loads.values():
-        load.accepted.publish()
-        load.rejected.publish()
-    return Outcome(stack_labelled({name: loads[name].account for name in KEYS}, "table_name"))
+    spark = warehouse.spark
+    files.require_all(spark, [csv_path(folder, table) for table in KEYS])
+
+    def records(table: str) -> DataFrame:
+        return read_csv(spark, csv_path(folder, table), SCHEMAS[table], keep_malformed=True)
+
+    return _ingest(records, warehouse)
+
+
+def ingest_parquet(folder: str, warehouse: Warehouse) -> Outcome:
+    """Like ``ingest_csv``, for the six tables delivered as Parquet."""
+    spark = warehouse.spark
+    files.require_all(spark, [delivered_path(folder, table) for table in KEYS])
+
+    def records(table: str) -> DataFrame:
+        return read_delivered(spark, folder, table).withColumn(
+            MALFORMED, F.lit(None).cast("string")
+        )
+
+    return _ingest(records, warehouse)
 
 
 def resume_lines(lines: DataFrame, warehouse: Warehouse, table: str = PRIOR_LINES) -> Outcome:
@@ -72,14 +91,25 @@ def resume_lines(lines: DataFrame, warehouse: Warehouse, table: str = PRIOR_LINE
     now = warehouse.read(table)
     sizes = {"stored_before": stored, "added": added, "stored_now": now}
     counts = side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in sizes.items()))
-    return Outcome(now, reports={"order lines": counts})
+    return Outcome(now, reports={"order lines": counts}).filed_in(warehouse)
+
+
+def _ingest(records: BasketTables, warehouse: Warehouse) -> Outcome:
+    loads: dict[str, _Load] = {}
+    for wave in _WAVES:
+        steps = (partial(_load_table, records, warehouse, table, loads) for table in wave)
+        loads.update(zip(wave, in_parallel(warehouse.spark, *steps)))
+    for load in loads.values():
+        load.accepted.publish()
+        load.rejected.publish()
+    return Outcome(stack_labelled({name: loads[name].account for name in KEYS}, "table_name"))
 
 
-def _load_table(folder: str, warehouse: Warehouse, table: str, earlier: dict[str, _Load]) -> _Load:
+def _load_table(
+    records: BasketTables, warehouse: Warehouse, table: str, earlier: dict[str, _Load]
+) -> _Load:
     parents = {key: earlier[name].accepted.rows for key, name in PARENTS.get(table, {}).items()}
-    path = csv_path(folder, table)
-    records = read_csv(warehouse.spark, path, SCHEMAS[table], keep_malformed=True)
-    checked = _check(records, table, parents)
+    checked = _check(records(table), table, parents)
     accepted = checked.where("reason IS NULL").select(*SCHEMAS[table].names)
 
     def verify(stored: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.basket import audit, behaviour, mining, rule_lists, summaries, tables
-from shelfcast.basket.layout import BasketTables
+from shelfcast.basket.layout import KEYS, BasketTables
 from shelfcast.basket.mining import Thresholds
 from shelfcast.basket.transactions import item_names
 from shelfcast.operators.checks import require_no_violations, scoreboard
@@ -22,20 +22,23 @@ def audit_baskets(
 ) -> Outcome:
     """Check the basket tables, against ``expected_rows`` where given, and keep the findings."""
     stored = warehouse.replace(tables.QUALITY, audit.quality_report(baskets, expected_rows))
-    return Outcome(stored, reports={"basket checks": scoreboard(stored)})
+    return Outcome(stored, reports={"basket checks": scoreboard(stored)}).filed_in(warehouse)
 
 
 def publish_behaviour(baskets: BasketTables, warehouse: Warehouse) -> Outcome:
     """Store every product's ranked reorder behaviour and report the products per signal."""
     products = behaviour.with_popularity_rank(behaviour.product_figures(baskets))
-    stored = warehouse.replace(tables.BEHAVIOUR, products)
-    return Outcome(stored, reports={"products per signal": summaries.by_signal(stored)})
+    stored = warehouse.replace(tables.BEHAVIOUR, products, sources=[*KEYS])
+    reports = {"products per signal": summaries.by_signal(stored)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def publish_department_signals(products: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store each department's signal, from its products' ranked behaviour."""
-    stored = warehouse.replace(tables.DEPARTMENT_SIGNALS, summaries.department_signals(products))
-    return Outcome(stored, reports={"leading departments": summaries.leading_departments(stored)})
+    signals, sources = summaries.department_signals(products), [*KEYS, tables.BEHAVIOUR]
+    stored = warehouse.replace(tables.DEPARTMENT_SIGNALS, signals, sources=sources)
+    reports = {"leading departments": summaries.leading_departments(stored)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def publish_rules(
@@ -47,12 +50,13 @@ def publish_rules(
         tables.RULES,
         mining.rules(baskets, thresholds).withColumns(used),
         lambda rows: require_no_violations(mining.violations(rows)),
+        sources=[*KEYS],
     )
     strongest = rule_lists.strongest(stored, count=15, min_lift=0)
-    return Outcome(stored.drop(*used), reports={"strongest rules": strongest})
+    return Outcome(stored.drop(*used), reports={"strongest rules": strongest}).filed_in(warehouse)
 
 
 def publish_affinity(rules: DataFrame, baskets: BasketTables, warehouse: Warehouse) -> Outcome:
     """Store the most frequent rules with product ids, for systems that look products up by id."""
     affinity = rule_lists.affinity(rules, item_names(baskets))
-    return Outcome(warehouse.replace(tables.AFFINITY, affinity))
+    return Outcome(warehouse.replace(tables.AFFINITY, affinity, sources=[*KEYS, tables.RULES]))

@@ -1,4 +1,4 @@
-"""Basket analyses as queries. Those that publish a table write to a new scratch warehouse."""
+"""Basket analyses as queries. Those that publish a table write to ``output``, if named."""
 
 from __future__ import annotations
 
@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.basket import audit, behaviour, jobs, mining, rule_lists, summaries, transactions
 from shelfcast.basket.tables import load_baskets, load_behaviour, load_rules
 from shelfcast.operators.checks import as_report, scoreboard
-from shelfcast.outcome import Outcome
 from shelfcast.sources.warehouse import Warehouse
 
 
 def basket_quality_report(
-    spark: SparkSession, folder: str, *, expected_rows: Mapping[str, int] | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    expected_rows: Mapping[str, int] | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Counts, repeated keys, nulls, orphans and out-of-range values of the basket tables."""
-    findings = audit.quality_report(load_baskets(spark, folder), expected_rows)
-    return Outcome(findings, reports={"basket checks": scoreboard(findings)}).reported()
+    baskets = load_baskets(spark, folder)
+    return jobs.audit_baskets(baskets, Warehouse.at(spark, output), expected_rows).reported()
 
 
 def basket_quality_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +29,13 @@ def basket_quality_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     return scoreboard(audit.quality_report(load_baskets(spark, folder)))
 
 
-def product_reorder_behavior(spark: SparkSession, folder: str) -> DataFrame:
+def product_reorder_behavior(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Publish each product's purchases, reorder rate, shoppers, cart position, rank and signal."""
-    return jobs.publish_behaviour(load_baskets(spark, folder), Warehouse.scratch(spark)).reported()
+    return jobs.publish_behaviour(
+        load_baskets(spark, folder), Warehouse.at(spark, output)
+    ).reported()
 
 
 def reorder_signal_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +43,10 @@ def reorder_signal_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.by_signal(load_behaviour(spark, folder))
 
 
-def department_signals(spark: SparkSession, folder: str) -> DataFrame:
+def department_signals(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Publish each department's reorder signal, from the behaviour of its products."""
     products = load_behaviour(spark, folder, ranked=True)
-    return jobs.publish_department_signals(products, Warehouse.scratch(spark)).reported()
+    return jobs.publish_department_signals(products, Warehouse.at(spark, output)).reported()
 
 
 def aisle_department_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +99,12 @@ def market_basket_rules(
     min_support: float = mining.Thresholds.min_support,
     min_confidence: float = mining.Thresholds.min_confidence,
     min_lift: float = mining.Thresholds.min_lift,
+    output: str | None = None,
 ) -> DataFrame:
     """Mine and publish "bought together" rules from all prior orders."""
     thresholds = mining.Thresholds(min_support, min_confidence, min_lift)
     baskets = load_baskets(spark, folder)
-    return jobs.publish_rules(baskets, Warehouse.scratch(spark), thresholds).reported()
+    return jobs.publish_rules(baskets, Warehouse.at(spark, output), thresholds).reported()
 
 
 def basket_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +112,10 @@ def basket_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
     return as_report(mining.violations(load_rules(spark, folder)))
 
 
-def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def product_affinity(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Publish the 2,000 most frequent rules with a product id for each name."""
     rules, baskets = load_rules(spark, folder), load_baskets(spark, folder)
-    return jobs.publish_affinity(rules, baskets, Warehouse.scratch(spark)).reported()
+    return jobs.publish_affinity(rules, baskets, Warehouse.at(spark, output)).reported()
 
 
 def strong_basket_rules(

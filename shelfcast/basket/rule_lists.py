@@ -24,13 +24,25 @@ def strongest(rules: DataFrame, count: int = 50, min_lift: float = 1.5) -> DataF
 
 def affinity(rules: DataFrame, names: DataFrame, count: int = 2_000) -> DataFrame:
     """The most frequent rules, with one product id for each name from ``item_names``."""
-    frequent = rules.orderBy(F.desc("support"), *SIDES).limit(count)
-    for side in SIDES:
-        ids = names.select(F.col("product_name").alias(side), F.col("item").alias(f"{side}_id"))
-        frequent = frequent.join(ids, side)
+    frequent = _with_ids(rules.orderBy(F.desc("support"), *SIDES).limit(count), names)
     return frequent.select(*(name for side in SIDES for name in (f"{side}_id", side)), *MEASURES)
 
 
+def in_context(
+    rules: DataFrame, names: DataFrame, behaviour: DataFrame, signals: DataFrame
+) -> DataFrame:
+    """All rules with product ids and, if the consequent was bought, how readily it is reordered."""
+    consequents = behaviour.join(signals, "department").select(
+        F.col("product_id").alias("consequent_product_id"),
+        F.col("department").alias("consequent_department"),
+        F.col("reorder_rate_pct").alias("consequent_reorder_rate_pct"),
+        "dept_reorder_signal",
+    )
+    described = _with_ids(rules, names).join(consequents, "consequent_product_id", "left")
+    ids = (f"{side}_id" for side in SIDES)
+    return described.select(*SIDES, *ids, *MEASURES, "n_transactions", *consequents.columns[1:])
+
+
 def associations(rules: DataFrame, name: str | None = None, count: int = 10) -> DataFrame:
     """The products most strongly bought with each name, or with just ``name``, in any case."""
     keyed = rules.withColumn("lookup_name", F.lower("antecedent_product"))
@@ -45,3 +57,10 @@ def associations(rules: DataFrame, name: str | None = None, count: int = 10) ->
         "lift",
         "support",
     )
+
+
+def _with_ids(rules: DataFrame, names: DataFrame) -> DataFrame:
+    for side in SIDES:
+        ids = names.select(F.col("product_name").alias(side), F.col("item").alias(f"{side}_id"))
+        rules = rules.join(ids, side)
+    return rules

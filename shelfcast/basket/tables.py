@@ -1,4 +1,4 @@
-"""Basket tables: read from ``folder`` if it has published them, else derived from it."""
+"""Basket tables: read from ``folder`` if it holds current ones, else derived from it."""
 
 from __future__ import annotations
 

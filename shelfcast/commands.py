@@ -12,32 +12,36 @@ from typing import Literal
 from shelfcast.assistant.answers import answer_questions
 from shelfcast.basket import ingest
 from shelfcast.basket.mining import Thresholds
-from shelfcast.basket.tables import BEHAVIOUR, DEPARTMENT_SIGNALS
-from shelfcast.forecasting.jobs import load_model, score_evaluation_week
+from shelfcast.basket.tables import load_behaviour, load_department_signals
+from shelfcast.forecasting import jobs as forecasting
 from shelfcast.forecasting.model import ForestSettings
+from shelfcast.forecasting.tables import TRAINING_SET, load_features, load_model, load_test_set
 from shelfcast.insights.jobs import publish_intelligence, refresh_extracts
 from shelfcast.operations.alerts import ALERT_ACTIONS
 from shelfcast.operations.decisions import DECISIONS
 from shelfcast.operations.inventory import INVENTORY
-from shelfcast.operations.jobs import upsert_forms
+from shelfcast.operations.jobs import merge_guarded, save_with_receipts, upsert_forms
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
-from shelfcast.plans.baskets import run_baskets
+from shelfcast.plans.baskets import FileFormat, run_baskets
+from shelfcast.plans.refresh import take_in_delivery
 from shelfcast.plans.replenishment import run_replenishment
 from shelfcast.quality.jobs import audit_star
 from shelfcast.replenishment.daily_alert import publish_alert
-from shelfcast.replenishment.tables import PRODUCT_SUMMARY, RECOMMENDATIONS
+from shelfcast.replenishment.next_day import publish_next_day
+from shelfcast.replenishment.tables import load_product_summary, load_recommendations
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.delivery import read_delivered
-from shelfcast.sources.schemas import PRIOR_LINES, QUESTIONS, SCHEMAS
+from shelfcast.sources.delivery import delivered_path, read_delivered
+from shelfcast.sources.schemas import PRIOR_LINES, QUESTIONS, RAW_EVALUATION, RAW_HISTORY, SCHEMAS
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.jobs import build_star
 from shelfcast.star.raw_load import load_raw
-from shelfcast.star.tables import load_dimensions
+from shelfcast.star.tables import FACTS, load_dimensions
 from shelfcast.streaming import forms, reports
 from shelfcast.streaming.feed import Feed
 
 ANSWERS = "assistant_answers"
+SUPERSEDED = "superseded_folders"
 _RECORD_TABLES = {"inventory": INVENTORY, "decisions": DECISIONS, "alerts": ALERT_ACTIONS}
 
 
@@ -56,6 +60,16 @@ def audit(warehouse: Warehouse, *, expected_days: int = HISTORY.days) -> Outcome
     return audit_star(warehouse, expected_days)
 
 
+def refresh(
+    warehouse: Warehouse, *, source: str, table: str = RAW_EVALUATION, delivery: int = 1
+) -> Outcome:
+    """Merge a delivered table of daily reports into the facts, dimensions, trend and features."""
+    arrived = warehouse.spark.read.schema(SCHEMAS[RAW_HISTORY]).parquet(
+        delivered_path(source, table)
+    )
+    return take_in_delivery(arrived, warehouse, delivery)
+
+
 def replenish(
     warehouse: Warehouse,
     *,
@@ -63,21 +77,53 @@ def replenish(
     train_end: date = CUTOFFS.train_end,
     test_end: date = CUTOFFS.test_end,
     trees: int = ForestSettings.trees,
-    min_leaf_share: float = ForestSettings.min_leaf_share,
+    min_gain: float = ForestSettings.min_gain,
 ) -> Outcome:
     """Run or resume the chain from the raw history to the model's recommendations."""
-    settings = ForestSettings(trees=trees, min_leaf_share=min_leaf_share)
+    settings = ForestSettings(trees=trees, min_gain=min_gain)
     return run_replenishment(source, warehouse, Cutoffs(train_end, test_end), settings)
 
 
+def train(
+    warehouse: Warehouse,
+    *,
+    train_end: date = CUTOFFS.train_end,
+    test_end: date = CUTOFFS.test_end,
+    trees: int = ForestSettings.trees,
+    min_gain: float = ForestSettings.min_gain,
+) -> Outcome:
+    """Split the stored facts by date, then train and save the demand model."""
+    features = load_features(warehouse.spark, warehouse.root, stored=True)
+    forecasting.publish_split(features, warehouse, Cutoffs(train_end, test_end))
+    settings = ForestSettings(trees=trees, min_gain=min_gain)
+    return forecasting.train_model(warehouse.read(TRAINING_SET), warehouse, settings)
+
+
+def evaluate(warehouse: Warehouse) -> Outcome:
+    """Measure the saved model on the test days."""
+    held_out = load_test_set(warehouse.spark, warehouse.root)
+    return forecasting.evaluate_model(load_model(warehouse), held_out, warehouse)
+
+
+def score(warehouse: Warehouse) -> Outcome:
+    """Publish the saved model's predictions for the test days."""
+    held_out = load_test_set(warehouse.spark, warehouse.root)
+    return forecasting.publish_predictions(load_model(warehouse), held_out, warehouse)
+
+
+def next_day(warehouse: Warehouse, *, closing_day: date) -> Outcome:
+    """Publish the reorders for the day after a trading day, from the stored facts and model."""
+    return publish_next_day(load_model(warehouse), warehouse.read(FACTS), warehouse, closing_day)
+
+
 def score_week(warehouse: Warehouse, *, source: str, history_end: date = HISTORY.last) -> Outcome:
     """Apply the saved model to the delivered evaluation week."""
-    return score_evaluation_week(load_model(warehouse), source, warehouse, history_end)
+    return forecasting.score_evaluation_week(load_model(warehouse), source, warehouse, history_end)
 
 
 def alert(warehouse: Warehouse, *, run_date: date) -> Outcome:
     """Prepare a day's alert message from the stored recommendations."""
-    return publish_alert(warehouse.read(RECOMMENDATIONS), warehouse, run_date)
+    return publish_alert(load_recommendations(warehouse.spark, warehouse.root), warehouse, run_date)
 
 
 def baskets(
@@ -88,10 +134,11 @@ def baskets(
     min_confidence: float = Thresholds.min_confidence,
     min_lift: float = Thresholds.min_lift,
     expected_rows: Mapping[str, int] | None = None,
+    file_format: FileFormat = "csv",
 ) -> Outcome:
-    """Run or resume the chain from the six basket CSV files to behaviour, signals and rules."""
+    """Run or resume the chain from the six basket files to behaviour, signals and rules."""
     thresholds = Thresholds(min_support, min_confidence, min_lift)
-    return run_baskets(source, warehouse, thresholds, expected_rows)
+    return run_baskets(source, warehouse, thresholds, expected_rows, file_format)
 
 
 def resume_lines(warehouse: Warehouse, *, source: str) -> Outcome:
@@ -102,7 +149,8 @@ def resume_lines(warehouse: Warehouse, *, source: str) -> Outcome:
 
 def insights(warehouse: Warehouse) -> Outcome:
     """Publish the joint product advice from the stored results of both chains."""
-    products, signals = warehouse.read(PRODUCT_SUMMARY), warehouse.read(DEPARTMENT_SIGNALS)
+    products = load_product_summary(warehouse.spark, warehouse.root)
+    signals = load_department_signals(warehouse.spark, warehouse.root)
     return publish_intelligence(products, signals, warehouse)
 
 
@@ -112,20 +160,30 @@ def extracts(warehouse: Warehouse) -> Outcome:
 
 
 def merge_forms(
-    warehouse: Warehouse, *, source: str, kind: Literal["inventory", "decisions", "alerts"]
+    warehouse: Warehouse,
+    *,
+    source: str,
+    kind: Literal["inventory", "decisions", "alerts"],
+    receipts: bool = False,
 ) -> Outcome:
-    """Validate a delivered batch of forms and merge it into its operational table."""
+    """Validate a delivered batch of forms and merge it; with --receipts, keep one for each form."""
     table, catalog = _RECORD_TABLES[kind], load_dimensions(warehouse.spark, warehouse.root)
     batch = read_delivered(warehouse.spark, source, table.forms)
-    return upsert_forms(table, batch, catalog, warehouse)
+    return (save_with_receipts if receipts else upsert_forms)(table, batch, catalog, warehouse)
+
+
+def guard_forms(warehouse: Warehouse, *, source: str) -> Outcome:
+    """Merge a delivered batch of inventory forms, updating records only with consent."""
+    batch = read_delivered(warehouse.spark, source, INVENTORY.forms)
+    return merge_guarded(batch, load_dimensions(warehouse.spark, warehouse.root), warehouse)
 
 
 def answer(warehouse: Warehouse, *, source: str) -> Outcome:
     """Answer a delivered table of questions from the stored results and store the answers."""
     answers = answer_questions(
         read_delivered(warehouse.spark, source, QUESTIONS),
-        warehouse.read(RECOMMENDATIONS),
-        warehouse.read(BEHAVIOUR),
+        load_recommendations(warehouse.spark, warehouse.root),
+        load_behaviour(warehouse.spark, warehouse.root),
         load_dimensions(warehouse.spark, warehouse.root),
     )
     stored = warehouse.replace(ANSWERS, answers)
@@ -135,13 +193,18 @@ def answer(warehouse: Warehouse, *, source: str) -> Outcome:
 def show(
     warehouse: Warehouse, *, table: str, order_by: Sequence[str] = (), descending: bool = False
 ) -> Outcome:
-    """Show a published table, optionally sorted, and the folders that it no longer needs."""
+    """Show a published table or report, optionally sorted."""
     rows = warehouse.read(table)
-    if order_by:
-        rows = rows.orderBy(*order_by, ascending=not descending)
-    unused = [(folder,) for folder in warehouse.superseded(table)]
-    folders = warehouse.spark.createDataFrame(unused, "folder string")
-    return Outcome(rows, reports={"superseded folders": folders})
+    return Outcome(rows.orderBy(*order_by, ascending=not descending) if order_by else rows)
+
+
+def retention(warehouse: Warehouse) -> Outcome:
+    """Export the list of all folders that no table needs any more, for a clean-up job to remove."""
+    unused = [
+        (name, folder) for name in warehouse.tables() for folder in warehouse.superseded(name)
+    ]
+    folders = warehouse.spark.createDataFrame(unused, "table_name string, folder string")
+    return Outcome(folders, exports={SUPERSEDED: warehouse.export_csv(SUPERSEDED, folders)})
 
 
 def stream(

@@ -14,11 +14,9 @@ from shelfcast.operators.checks import Checksum
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
 from shelfcast.session import in_parallel
-from shelfcast.sources.delivery import read_table
-from shelfcast.sources.schemas import DAY_KEY, PAIR, RAW_EVALUATION
+from shelfcast.sources.schemas import DAY_KEY, PAIR
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.facts import daily_facts
-from shelfcast.star.tables import load_facts
+from shelfcast.star.tables import FACTS, load_facts, load_later_facts
 
 
 def publish_features(facts: DataFrame, warehouse: Warehouse) -> Outcome:
@@ -29,7 +27,7 @@ def publish_features(facts: DataFrame, warehouse: Warehouse) -> Outcome:
     """
     keys = Checksum(facts.repartitionByRange(*PAIR), DAY_KEY)
     table = features.feature_table(keys.rows).sortWithinPartitions(*DAY_KEY)
-    stored = warehouse.replace(tables.FEATURES, table, keys.verify)
+    stored = warehouse.replace(tables.FEATURES, table, keys.verify, sources=[FACTS])
     return Outcome(
         stored,
         reports={
@@ -37,26 +35,28 @@ def publish_features(facts: DataFrame, warehouse: Warehouse) -> Outcome:
             "rows per weather band": features.rows_per_weather_band(stored),
         },
         exports={tables.FEATURES: warehouse.location(tables.FEATURES)},
-    )
+    ).filed_in(warehouse)
 
 
 def publish_test_set(table: DataFrame, warehouse: Warehouse, cutoffs: Cutoffs = CUTOFFS) -> Outcome:
     """Replace the test set with the test days of a feature table and their stockout risk."""
-    stored = warehouse.replace(tables.TEST_SET, split.held_out_rows(table, cutoffs))
+    rows = split.held_out_rows(table, cutoffs)
+    stored = warehouse.replace(tables.TEST_SET, rows, sources=[FACTS])
     return Outcome(
         stored,
         reports={
             "rows per risk": risk.rows_per_risk(stored),
             "most exposed rows": risk.most_exposed(stored),
         },
-    )
+    ).filed_in(warehouse)
 
 
 def publish_split(table: DataFrame, warehouse: Warehouse, cutoffs: Cutoffs = CUTOFFS) -> Outcome:
-    """Replace the training and the test set from a feature table and return their sizes."""
+    """Replace the training and the test set from stored features and return their sizes."""
+    rows = split.training_rows(table, cutoffs)
     training, test = in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(tables.TRAINING_SET, split.training_rows(table, cutoffs)),
+        lambda: warehouse.replace(tables.TRAINING_SET, rows, sources=[FACTS]),
         lambda: publish_test_set(table, warehouse, cutoffs),
     )
     return Outcome(split.split_sizes(training, test.result), test.reports)
@@ -77,12 +77,6 @@ def train_model(
     )
 
 
-def load_model(warehouse: Warehouse) -> RandomForestRegressionModel:
-    """The model that was saved last in the warehouse."""
-    reader = RandomForestRegressionModel.read().session(warehouse.spark)
-    return reader.load(warehouse.location(tables.MODEL))
-
-
 def evaluate_model(
     forest: RandomForestRegressionModel, held_out: DataFrame, warehouse: Warehouse
 ) -> Outcome:
@@ -94,14 +88,15 @@ def evaluate_model(
         figures,
         reports={"errors per risk": predictions.accuracy(scored, "stockout_risk")},
         exports={tables.METRICS: warehouse.export_csv(tables.METRICS, metrics)},
-    )
+    ).filed_in(warehouse)
 
 
 def publish_predictions(
     forest: RandomForestRegressionModel, held_out: DataFrame, warehouse: Warehouse
 ) -> Outcome:
     """Replace the predictions with a model's for the test set and export them."""
-    stored = warehouse.replace(tables.PREDICTIONS, predictions.from_model(forest, held_out))
+    rows = predictions.from_model(forest, held_out)
+    stored = warehouse.replace(tables.PREDICTIONS, rows, sources=tables.PREDICTION_SOURCES)
     return Outcome(
         stored, exports={tables.PREDICTIONS: warehouse.export_csv(tables.PREDICTIONS, stored)}
     )
@@ -114,9 +109,8 @@ def score_evaluation_week(
     history_end: date = HISTORY.last,
 ) -> Outcome:
     """Store a model's predictions for the days after the history, which it has never seen."""
-    spark = warehouse.spark
-    later = daily_facts(read_table(spark, source, RAW_EVALUATION))
-    continued = predictions.continued_features(load_facts(spark, source), later, history_end)
+    history, later = (load(warehouse.spark, source) for load in (load_facts, load_later_facts))
+    continued = predictions.continued_features(history, later, history_end)
     stored = warehouse.replace(
         tables.UNSEEN_PREDICTIONS, predictions.for_unseen_days(forest, continued)
     )
@@ -125,4 +119,4 @@ def score_evaluation_week(
         F.expr("avg(abs(actual_sales - predicted_sales))").alias("mae"),
         F.expr("avg(abs(actual_sales - naive_sales))").alias("naive_mae"),
     )
-    return Outcome(stored, reports={"errors of known and new pairs": errors})
+    return Outcome(stored, reports={"errors of known and new pairs": errors}).filed_in(warehouse)

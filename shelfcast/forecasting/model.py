@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.features import ROLLING_SALES, SALES_LAGS, TARGET
+from shelfcast.functions import exact
 from shelfcast.operators.reshape import literal_rows
 from shelfcast.sources.schemas import CONTEXT, DAY_KEY
 
+SALES_FEATURES = ("sale_amount", *SALES_LAGS, *ROLLING_SALES)
 MODEL_FEATURES = (
-    "sale_amount",
-    *SALES_LAGS,
-    *ROLLING_SALES,
+    *SALES_FEATURES,
     "stock_hour6_22_cnt",
     "total_stockout_hours",
     *CONTEXT,
@@ -26,60 +26,66 @@ MODEL_FEATURES = (
     "month",
 )
 
-# Every task builds a histogram for every open node, so a task must have enough rows to be worth
-# its histograms, and few enough to keep them cached.
-_FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 1_000_000
+# Sales enter on a scale that is even below about half a unit and rises in steps of 10% above.
+_EVEN_SALES = 0.5
+_SALES_STEP = 0.1
+# Finer differences than these would only offer more ways to split on noise.
+_CONTEXT_STEPS = {
+    "discount": 0.05,
+    "precpt": 1,
+    "avg_temperature": 2,
+    "avg_humidity": 5,
+    "avg_wind_level": 0.5,
+}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest's shape.
 
-    Each leaf holds at least ``min_leaf_share`` of the rows. That bounds a tree at
-    ``1 / min_leaf_share`` leaves for any amount of data, which matters because the finished
-    forest is held in one process and sent to every executor. Smaller shares and more ``bins``
-    fit the long tail of sales better and train more slowly.
+    A node is split only if that lowers its variance by ``min_gain`` times the variance of all
+    targets. Trees therefore stop early among the many slow sellers, where a split would only fit
+    noise, and go deep among the few fast ones. Noise gains less the more rows a node has, so more
+    data doesn't make the forest outgrow the one process that must hold it.
     """
 
     trees: int = 100
     max_depth: int = 20
     seed: int = 42
-    min_leaf_share: float = 0.005
-    min_leaf_rows: int = 20
-    bins: int = 64
+    min_gain: float = 0.0025
+    min_leaf_rows: int = 100
+    bins: int = 96
 
 
 def train(
     training: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> RandomForestRegressionModel:
-    """Fit the forest to all rows of a stored training set.
+    """Fit the forest to all rows of a stored training set, the same way on any cluster.
 
-    Bootstrap samples are drawn by position within partitions. Hashing by key and sorting fixes
-    the positions, so a rerun or a retried task draws the same samples. Sorting by sales level
-    also sends neighbouring rows down the same branches, which is much faster.
+    Bootstrap samples are drawn by position within partitions. Their number follows from the rows
+    alone, and hashing by key and sorting fixes the positions. Targets are whole units, so the
+    order in which tasks add them up can't decide between two equally good splits.
     """
-    row_count = training.count()
+    units = training.withColumn(TARGET, exact.sales_units(F.col(TARGET)).cast("double"))
+    row_count, variance = units.agg(F.count("*"), F.var_pop(TARGET).cast("float")).first()
     if row_count == 0:
         raise ValueError("The training set is empty.")
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, ceil(row_count / _FEWEST_ROWS_PER_TASK)), ceil(row_count / _MOST_ROWS_PER_TASK)
-    )
-    arranged = training.repartition(tasks, *DAY_KEY).sortWithinPartitions(
-        "rolling_7_mean", *DAY_KEY
-    )
+    # Every task builds a histogram for every open node, so small sets get few tasks.
+    tasks = ceil(max(row_count**0.5 / 64, row_count / _MOST_ROWS_PER_TASK))
+    # Sorting by sales level sends neighbouring rows down the same branches, which is much faster.
+    arranged = units.repartition(tasks, *DAY_KEY).sortWithinPartitions("rolling_7_mean", *DAY_KEY)
     forest = RandomForestRegressor(
         labelCol=TARGET,
-        predictionCol="predicted_sales",
+        predictionCol="predicted_units",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minInfoGain=settings.min_gain * variance,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.bins,
-        maxMemoryInMB=32,
+        maxMemoryInMB=64,
         cacheNodeIds=True,
     )
     return forest.fit(_with_vector(arranged).select("features", TARGET))
@@ -87,7 +93,9 @@ def train(
 
 def predict(model: RandomForestRegressionModel, features: DataFrame) -> DataFrame:
     """Add ``predicted_sales`` to feature rows."""
-    return model.transform(_with_vector(features)).drop("features")
+    sales = F.col("predicted_units") / exact.UNITS_PER_SALE
+    scored = model.transform(_with_vector(features)).withColumn("predicted_sales", sales)
+    return scored.drop("features", "predicted_units")
 
 
 def importances(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
@@ -104,6 +112,15 @@ def importances(spark: SparkSession, model: RandomForestRegressionModel) -> Data
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
+    """Add the model's input vector, with nulls as 0.
+
+    Spark's bins hold equally many rows, which would put all best sellers into one. But it keeps
+    every value of a feature that has few, so the features are rounded to steps first.
+    """
     inputs = {f"_{name}": F.zeroifnull(F.col(name).cast("double")) for name in MODEL_FEATURES}
+    for name in SALES_FEATURES:
+        inputs[f"_{name}"] = F.rint(F.asinh(inputs[f"_{name}"] / _EVEN_SALES) / _SALES_STEP)
+    for name, step in _CONTEXT_STEPS.items():
+        inputs[f"_{name}"] = F.rint(inputs[f"_{name}"] / step)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return assembler.transform(features.withColumns(inputs)).drop(*inputs)

@@ -53,6 +53,14 @@ def accuracy(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def continued_facts(
+    history: DataFrame, later: DataFrame, history_end: date = HISTORY.last
+) -> DataFrame:
+    """The history's facts up to its last day, and the later ones after it."""
+    day = F.col("dt")
+    return history.where(day <= history_end).unionByName(later.where(day > history_end))
+
+
 def continued_features(
     history: DataFrame, later: DataFrame, history_end: date = HISTORY.last
 ) -> DataFrame:
@@ -61,10 +69,9 @@ def continued_features(
     ``new_pair`` marks the pairs that the history doesn't know.
     """
     day = F.col("dt")
-    facts = history.where(day <= history_end).unionByName(later.where(day > history_end))
     first_day = F.first(day).over(Window.partitionBy(*PAIR).orderBy(day))
     return (
-        feature_table(facts)
+        feature_table(continued_facts(history, later, history_end))
         .withColumn("new_pair", first_day > history_end)
         .where((day >= history_end) & F.isnotnull(TARGET))
     )

@@ -1,25 +1,26 @@
-"""Feature and model jobs as queries. They write to a new scratch warehouse."""
+"""Feature and model jobs as queries. ``model`` names the warehouse that holds the model."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.forecasting import features, jobs, model, predictions, risk, split
-from shelfcast.forecasting.tables import MODEL, TRAINING_SET, load_features, load_test_set
+from shelfcast.forecasting import features, jobs, predictions, risk
+from shelfcast.forecasting.model import predict
+from shelfcast.forecasting.saved import saved_model, train_and_save
+from shelfcast.forecasting.tables import load_features, load_test_set
 from shelfcast.periods import CUTOFFS, Cutoffs
-from shelfcast.sources import files
-from shelfcast.sources.delivery import table_path
-from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
+from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.tables import load_facts
 
 
-def feature_table_build(spark: SparkSession, folder: str) -> DataFrame:
+def feature_table_build(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Write the feature table: calendar, lags, rolling figures, weather bands and the target."""
-    return jobs.publish_features(load_facts(spark, folder), Warehouse.scratch(spark)).reported()
+    return jobs.publish_features(load_facts(spark, folder), Warehouse.at(spark, output)).reported()
 
 
 def feature_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,66 +39,64 @@ def train_test_split(
     *,
     train_end: date = CUTOFFS.train_end,
     test_end: date = CUTOFFS.test_end,
+    output: str | None = None,
 ) -> DataFrame:
     """Write the training and the test set, split by date, and give their sizes."""
-    table, cutoffs = load_features(spark, folder), Cutoffs(train_end, test_end)
-    return jobs.publish_split(table, Warehouse.scratch(spark), cutoffs).reported()
+    table, cutoffs = load_features(spark, folder, stored=True), Cutoffs(train_end, test_end)
+    return jobs.publish_split(table, Warehouse.at(spark, output), cutoffs).reported()
 
 
-def stockout_risk_labels(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_risk_labels(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Write the test set and give each row's stockout risk with the figures behind it."""
-    outcome = jobs.publish_test_set(load_features(spark, folder), Warehouse.scratch(spark))
+    outcome = jobs.publish_test_set(load_features(spark, folder), Warehouse.at(spark, output))
     return outcome.reported().select(*DAY_KEY, *risk.RISK_COLUMNS)
 
 
+def stockout_risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many test rows are at each stockout risk."""
+    return risk.rows_per_risk(load_test_set(spark, folder))
+
+
 def stockout_risk_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten test rows with most recent stockout days, then the highest recent sales."""
     return risk.most_exposed(load_test_set(spark, folder))
 
 
-def demand_model_train(spark: SparkSession, folder: str) -> DataFrame:
+def demand_model_train(spark: SparkSession, folder: str, *, model: str | None = None) -> DataFrame:
     """Train and save the demand model and rank its features by importance."""
-    warehouse = _model_warehouse(spark, folder)
-    training = warehouse.replace(TRAINING_SET, split.training_rows(load_features(spark, folder)))
-    return jobs.train_model(training, warehouse).reported()
+    return train_and_save(spark, folder, model).reported()
 
 
-def demand_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+def demand_model_evaluate(
+    spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
+) -> DataFrame:
     """The saved model's errors on the test days, beside those of two naive forecasts."""
-    forest, held_out = _saved_model(spark, folder), load_test_set(spark, folder)
-    return jobs.evaluate_model(forest, held_out, Warehouse.scratch(spark)).reported()
+    forest, held_out = saved_model(spark, folder, model), load_test_set(spark, folder)
+    return jobs.evaluate_model(forest, held_out, Warehouse.at(spark, output)).reported()
 
 
-def demand_model_errors_by_risk(spark: SparkSession, folder: str) -> DataFrame:
+def demand_model_errors_by_risk(
+    spark: SparkSession, folder: str, *, model: str | None = None
+) -> DataFrame:
     """The saved model's errors per stockout risk: is it right where a miss costs most?"""
-    scored = model.predict(_saved_model(spark, folder), load_test_set(spark, folder))
+    scored = predict(saved_model(spark, folder, model), load_test_set(spark, folder))
     return predictions.accuracy(scored, "stockout_risk")
 
 
-def demand_model_score(spark: SparkSession, folder: str) -> DataFrame:
+def demand_model_score(
+    spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write the saved model's predictions for the test days, with actual sales and the risk."""
-    forest, held_out = _saved_model(spark, folder), load_test_set(spark, folder)
-    stored = jobs.publish_predictions(forest, held_out, Warehouse.scratch(spark)).reported()
+    forest, held_out = saved_model(spark, folder, model), load_test_set(spark, folder)
+    stored = jobs.publish_predictions(forest, held_out, Warehouse.at(spark, output)).reported()
     return stored.drop("risk_explanation")
 
 
-def eval_week_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def eval_week_scoring(
+    spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write the saved model's predictions for the evaluation week, new pairs included."""
-    forest = _saved_model(spark, folder)
-    return jobs.score_evaluation_week(forest, folder, Warehouse.scratch(spark)).reported()
-
-
-def _model_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """Where this application keeps the model of the folder's history, as those files are now."""
-    history = files.fingerprint(spark, table_path(spark, folder, RAW_HISTORY))
-    return Warehouse.scratch(spark, f"{spark.sparkContext.applicationId}-{history}")
-
-
-def _saved_model(spark: SparkSession, folder: str) -> RandomForestRegressionModel:
-    """The folder's own model, else that of ``demand_model_train``, which runs now if it hasn't."""
-    warehouse = Warehouse(spark, folder)
-    if not warehouse.has(MODEL):
-        warehouse = _model_warehouse(spark, folder)
-    if not warehouse.has(MODEL):
-        demand_model_train(spark, folder)
-    return jobs.load_model(warehouse)
+    forest = saved_model(spark, folder, model)
+    return jobs.score_evaluation_week(forest, folder, Warehouse.at(spark, output)).reported()

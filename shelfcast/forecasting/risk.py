@@ -32,8 +32,11 @@ def explanation() -> Column:
 
 
 def rows_per_risk(labelled: DataFrame) -> DataFrame:
-    """How many rows have each stockout risk."""
-    return labelled.groupBy("stockout_risk").agg(F.count("*").alias("row_count"))
+    """How many rows have each stockout risk that occurs, and how many there are in all."""
+    counts = labelled.groupBy("stockout_risk").agg(F.count("*").alias("row_count"))
+    levels = F.collect_list(F.struct(*counts.columns)).alias("levels")
+    overall = counts.agg(levels, F.sum("row_count").alias("total_rows"))
+    return overall.select(F.inline("levels"), "total_rows")
 
 
 def most_exposed(labelled: DataFrame, count: int = 10) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Forecasting tables: read from ``folder`` if it has published them, else derived from it."""
+"""Forecasting tables: read from ``folder`` if it holds current ones, else derived from it."""
 
 from __future__ import annotations
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.forecasting import predictions, split
 from shelfcast.forecasting.features import feature_table
+from shelfcast.periods import CUTOFFS, Cutoffs
+from shelfcast.session import spool
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_facts
+from shelfcast.star.tables import FACTS, load_facts
 
 FEATURES = "features_daily"
 TRAINING_SET = "train_dataset"
@@ -17,24 +21,47 @@ METRICS = "model_metrics"
 IMPORTANCES = "feature_importance"
 PREDICTIONS = "demand_predictions"
 UNSEEN_PREDICTIONS = "evaluation_week_predictions"
+PREDICTION_SOURCES = (FACTS, TEST_SET, MODEL)
 
 
-def load_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fact with its features and target."""
-    return Warehouse(spark, folder).read_or(
-        FEATURES, lambda: feature_table(load_facts(spark, folder))
-    )
+def load_features(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    """Each fact with its features and target. Ask for ``stored`` rows if you read them twice."""
+
+    def derive() -> DataFrame:
+        table = feature_table(load_facts(spark, folder))
+        return spool(table) if stored else table
+
+    return Warehouse(spark, folder).read_or(FEATURES, derive)
 
 
 def load_test_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature rows of the test days, with their stockout risk."""
-    return Warehouse(spark, folder).read_or(
-        TEST_SET, lambda: split.held_out_rows(load_features(spark, folder))
-    )
+    """The feature rows of the test days, with their stockout risk. A stale set keeps its days."""
+    warehouse = Warehouse(spark, folder)
+
+    def derive() -> DataFrame:
+        cutoffs = CUTOFFS
+        if warehouse.has(TEST_SET):
+            days = warehouse.read(TEST_SET).agg(F.date_sub(F.min("dt"), 1), F.max("dt")).first()
+            cutoffs = Cutoffs(*days) if all(days) else CUTOFFS
+        return split.held_out_rows(load_features(spark, folder), cutoffs)
+
+    return warehouse.read_or(TEST_SET, derive)
+
+
+def load_model(warehouse: Warehouse) -> RandomForestRegressionModel:
+    """The model that was saved last in the warehouse."""
+    reader = RandomForestRegressionModel.read().session(warehouse.spark)
+    return reader.load(warehouse.location(MODEL))
 
 
 def load_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's published predictions; without any, those of the moving average."""
-    return Warehouse(spark, folder).read_or(
-        PREDICTIONS, lambda: predictions.from_moving_average(load_test_set(spark, folder))
-    )
+    """The predictions of the folder's model or, if it has none, those of the moving average."""
+    warehouse = Warehouse(spark, folder)
+
+    def derive() -> DataFrame:
+        held_out = load_test_set(spark, folder)
+        if warehouse.has(MODEL):
+            return predictions.from_model(load_model(warehouse), held_out)
+        return predictions.from_moving_average(held_out)
+
+    return warehouse.read_or(PREDICTIONS, derive)

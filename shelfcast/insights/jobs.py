@@ -24,7 +24,8 @@ def publish_intelligence(
     """Store the joint advice, and register it under the same name as a view for Spark SQL."""
     stored = warehouse.replace(INTELLIGENCE, unified.product_intelligence(product_summary, signals))
     stored.createOrReplaceTempView(INTELLIGENCE)
-    return Outcome(stored, reports={"riskiest products": unified.riskiest(stored, HIGH, 15)})
+    reports = {"riskiest products": unified.riskiest(stored, HIGH, 15)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def refresh_extracts(source: str, warehouse: Warehouse) -> Outcome:

@@ -1,4 +1,4 @@
-"""Joint results as queries. Those that publish tables write to a new scratch warehouse."""
+"""Joint results as queries. Those that publish tables write to ``output``, if named."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from shelfcast.replenishment.tables import load_product_summary
 from shelfcast.sources.warehouse import Warehouse
 
 
-def unified_product_intelligence(spark: SparkSession, folder: str) -> DataFrame:
+def unified_product_intelligence(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Publish one recommendation per product from its risk and the produce reorder signal."""
     products, signals = load_product_summary(spark, folder), load_department_signals(spark, folder)
-    return jobs.publish_intelligence(products, signals, Warehouse.scratch(spark)).reported()
+    return jobs.publish_intelligence(products, signals, Warehouse.at(spark, output)).reported()
 
 
 def unified_product_search(
@@ -24,6 +26,6 @@ def unified_product_search(
     return unified.riskiest(unified.product_intelligence(products, signals), risk_level, count)
 
 
-def bi_report_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def bi_report_extracts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Write the reporting tool's four extracts and give their headline measures."""
-    return jobs.refresh_extracts(folder, Warehouse.scratch(spark)).reported()
+    return jobs.refresh_extracts(folder, Warehouse.at(spark, output)).reported()

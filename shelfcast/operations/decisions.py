@@ -28,8 +28,7 @@ _QUANTITY_TYPE = "decimal(10,2)"
 
 def _faults() -> dict[str, Column]:
     return {
-        "id_required": any_null(PAIR),
-        "quantity_required": any_null(_QUANTITIES),
+        "value_required": any_null((*PAIR, *_QUANTITIES)),
         "status_invalid": is_none_of(F.col("status"), STATUSES),
     }
 
@@ -123,18 +122,14 @@ def summary(decisions: DataFrame) -> DataFrame:
     return scopes.select("scope", F.coalesce(*PAIR).alias("entity_id"), *figures)
 
 
-def worklist(recommendations: DataFrame, decisions: DataFrame, day: date, today: date) -> DataFrame:
-    """The recommendations of ``day``, each with what has been decided about its pair today."""
+def worklist(recommendations: DataFrame, decisions: DataFrame, today: date) -> DataFrame:
+    """One day's recommendations, each with what has been decided about its pair today."""
     decided = matching(decisions, decision_date=today)
     label = relabel(F.col("decision_status"), {status: status.title() for status in STATUSES})
-    return (
-        matching(recommendations, dt=day)
-        .join(decided, list(PAIR), "left")
-        .select(
-            *PAIR,
-            *ADVICE,
-            F.coalesce(label, F.lit(UNDECIDED)).alias("decision_label"),
-            "approved_qty",
-            F.col("updated_at").alias("decided_at"),
-        )
+    return recommendations.join(decided, list(PAIR), "left").select(
+        *PAIR,
+        *ADVICE,
+        F.coalesce(label, F.lit(UNDECIDED)).alias("decision_label"),
+        "approved_qty",
+        F.col("updated_at").alias("decided_at"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.bands import first_match
 from shelfcast.functions.dates import utc_date
 from shelfcast.functions.text import is_none_of, parse_iso_date, parse_number
-from shelfcast.operations.records import FORM_ORDER, RecordTable, clean_note
+from shelfcast.operations.records import BOOKKEEPING, FORM_ORDER, RecordTable, clean_note
 from shelfcast.operators.checks import any_null
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ranking import top
@@ -91,7 +91,8 @@ def guard_duplicates(accepted: DataFrame, stored: DataFrame | None = None) -> Da
 
     Forms apply in the order they were sent, after the ``stored`` records if there are any. The
     ``outcome`` is inserted, updated or blocked; ``standing_submission_id`` is the form whose
-    values the record holds afterwards. One record's forms may span any number of tasks.
+    values the record holds afterwards. A replayed form that created its record is again inserted.
+    One record's forms may span any number of tasks.
     """
     consent = F.coalesce("update_existing", F.lit(False))
     forms = accepted.select(*RECORD_KEY, *FORM_ORDER, consent.alias("consent")).distinct()
@@ -104,12 +105,14 @@ def guard_duplicates(accepted: DataFrame, stored: DataFrame | None = None) -> Da
         consenting=running_max(F.when(F.col("consent"), form)),
     )
     holders = ["consenting_before.submission_id", "first_before.submission_id"]
+    replayed = F.lit(False)
     if stored is not None:
-        stored_forms = stored.select(*RECORD_KEY, "last_submission_id")
-        history = lookup(history, stored_forms, RECORD_KEY, "left")
+        history = lookup(history, stored.select(*RECORD_KEY, *BOOKKEEPING), RECORD_KEY, "left")
         holders.insert(1, "last_submission_id")
+        replayed = F.col("submission_id") == F.col("first_submission_id")
     held_by = F.coalesce(*holders)
-    outcome = first_match({"inserted": held_by.isNull(), "updated": F.col("consent")}, "blocked")
+    outcomes = {"inserted": held_by.isNull() | replayed, "updated": F.col("consent")}
+    outcome = first_match(outcomes, "blocked")
     standing = F.when(outcome == "blocked", held_by).otherwise(F.col("submission_id"))
     return history.select(
         "submission_id",
@@ -119,6 +122,21 @@ def guard_duplicates(accepted: DataFrame, stored: DataFrame | None = None) -> Da
     )
 
 
+def keeping_creation(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """New versions of records that can't move the creation of the ``stored`` ones."""
+    creation = ("created_at", "first_submission_id")
+    known = stored.select(*RECORD_KEY, F.struct(*creation).alias("stored"))
+    kept = {name: F.coalesce(f"stored.{name}", name) for name in creation}
+    return lookup(records, known, RECORD_KEY, "left").withColumns(kept).drop("stored")
+
+
+def with_standing_form(records: DataFrame) -> DataFrame:
+    """Stored records with the number of the form whose values each holds."""
+    standing = F.col("last_submission_id").alias("standing_submission_id")
+    values = (*RECORD_KEY, *INVENTORY.revised)
+    return records.select(INVENTORY.id_column, *values, standing, "created_at", "updated_at")
+
+
 def recently_changed(records: DataFrame, catalog: Dimensions, count: int = 10) -> DataFrame:
     """The records changed last, with their city and product group."""
     latest = top(records, [F.desc("updated_at"), F.desc("created_at"), *RECORD_KEY], count)

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_date
+from shelfcast.operations import inventory
+from shelfcast.operations.inventory import INVENTORY
 from shelfcast.operations.records import BOOKKEEPING, RecordTable
+from shelfcast.operators.ranking import first_per_group
 from shelfcast.outcome import Outcome
 from shelfcast.session import in_parallel, materialize
-from shelfcast.sources.merge import Merge, merge_into
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.merge import merge_days, merge_keys
+from shelfcast.sources.warehouse import Warehouse, days_of
 from shelfcast.star.dimensions import Dimensions
 
 DECISION_HISTORY = "decision_history"
+BLOCKED_FORMS = f"blocked/{INVENTORY.forms}"
 
 
 def quarantine_of(table: RecordTable) -> str:
@@ -21,55 +25,100 @@ def quarantine_of(table: RecordTable) -> str:
     return f"quarantine/{table.forms}"
 
 
+def receipts_of(table: RecordTable) -> str:
+    """The table that holds one receipt for every form that ``save_with_receipts`` has seen."""
+    return f"receipts/{table.forms}"
+
+
 def quarantine_rejected(table: RecordTable, checked: DataFrame, warehouse: Warehouse) -> None:
     """Add the rejected forms to the quarantine, each once however often it arrives."""
-    merge_into(
-        warehouse,
-        quarantine_of(table),
-        table.rejected(checked),
-        lambda rejected: rejected.dropDuplicates(["submission_id"]),
-        utc_date("submitted_at"),
-    )
+    _keep_forms(warehouse, quarantine_of(table), table.rejected(checked))
 
 
-def merge_checked(table: RecordTable, checked: DataFrame, warehouse: Warehouse) -> Merge:
+def merge_checked(table: RecordTable, checked: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the accepted forms into their table and the rejected ones into its quarantine.
 
-    Both merges are idempotent, so after a failure of either the batch can simply run again.
+    Returns the records that were written, which for a table stored by day are whole days. Both
+    merges are idempotent, so after a failure of either the batch can simply run again.
     """
-    day = F.col(table.day) if table.day else None
-    merge, _ = in_parallel(
+    written, _ = in_parallel(
         warehouse.spark,
-        lambda: merge_into(warehouse, table.name, table.as_records(checked), table.fold, day),
+        lambda: _merge_records(table, table.as_records(checked), warehouse),
         lambda: quarantine_rejected(table, checked, warehouse),
     )
-    return merge
+    return written
 
 
 def upsert_forms(
     table: RecordTable, forms: DataFrame, catalog: Dimensions, warehouse: Warehouse
 ) -> Outcome:
-    """Validate a batch of forms, merge it, and return the whole table as it is now."""
+    """Validate a batch of forms, merge it, and return the whole table as it is now.
+
+    A report lists each record of the batch and whether the batch created it.
+    """
     checked = materialize(table.check(forms, catalog))
-    before, after = merge_checked(table, checked, warehouse)
-    key = list(table.key)
-    touched = (
-        after.join(table.accepted(checked).select(*key).distinct(), key)
-        .join(before.select(*key, F.lit(False).alias("is_new")), key, "left")
-        .select(table.id_column, *key, F.coalesce("is_new", F.lit(True)).alias("is_new"))
-    )
-    reasons = checked.groupBy("reason").agg(F.count_distinct("submission_id").alias("forms"))
-    return Outcome(
-        warehouse.read(table.name).drop(*BOOKKEEPING),
-        reports={
-            "records in the batch": touched,
-            "new and updated records": touched.groupBy("is_new").count(),
-            "forms by reason": reasons,
-        },
+    receipts = table.receipts(checked, merge_checked(table, checked, warehouse))
+    records = receipts.where("saved").groupBy(table.id_column, *table.key)
+    reports = {f"{table.name} new and updated": records.agg(F.max("is_new").alias("is_new"))}
+    return Outcome(warehouse.read(table.name).drop(*BOOKKEEPING), reports).filed_in(warehouse)
+
+
+def save_with_receipts(
+    table: RecordTable, forms: DataFrame, catalog: Dimensions, warehouse: Warehouse
+) -> Outcome:
+    """Merge a batch of forms, add a receipt for each, and return the receipts of all batches.
+
+    Receipts are written after the merge, so none says saved unless its record is stored.
+    """
+    checked = materialize(table.check(forms, catalog))
+    receipts = materialize(table.receipts(checked, merge_checked(table, checked, warehouse)))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, ["submission_id"], [F.desc("saved")])
+
+    merge_days(warehouse, receipts_of(table), receipts, once, utc_date("submitted_at"))
+    return Outcome(warehouse.read(receipts_of(table)))
+
+
+def merge_guarded(forms: DataFrame, catalog: Dimensions, warehouse: Warehouse) -> Outcome:
+    """Merge inventory forms so that a record changes only with its sender's consent.
+
+    The batch is judged against the stored records of its days; earlier forms aren't needed.
+    Blocked forms are kept as they were sent. Returns the whole table as it is now.
+    """
+    checked = materialize(INVENTORY.check(forms, catalog))
+    accepted, stored = INVENTORY.accepted(checked), INVENTORY.as_records(checked).limit(0)
+    if warehouse.has(INVENTORY.name):
+        stored = warehouse.read(INVENTORY.name, days_of(accepted, F.col(INVENTORY.day)))
+    outcomes = materialize(inventory.guard_duplicates(accepted, stored))
+    refused = outcomes.where("outcome = 'blocked'")
+    blocked, allowed = (checked.join(refused, "submission_id", how) for how in ("semi", "anti"))
+    duplicates = INVENTORY.rejected(blocked.withColumn("reason", F.lit("duplicate")))
+    records = inventory.keeping_creation(INVENTORY.as_records(allowed), stored)
+    in_parallel(
+        warehouse.spark,
+        lambda: _merge_records(INVENTORY, records, warehouse),
+        lambda: _keep_forms(warehouse, BLOCKED_FORMS, duplicates),
+        lambda: quarantine_rejected(INVENTORY, checked, warehouse),
     )
+    table = inventory.with_standing_form(warehouse.read(INVENTORY.name))
+    return Outcome(table, {"guarded forms": outcomes}).filed_in(warehouse)
 
 
 def export_decision_history(history: DataFrame, warehouse: Warehouse) -> Outcome:
     """Export the rows of ``decisions.history`` as CSV files that continue each other in order."""
     folder = warehouse.export_csv(DECISION_HISTORY, history)
     return Outcome(history, exports={DECISION_HISTORY: folder})
+
+
+def _merge_records(table: RecordTable, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    if table.day:
+        return merge_days(warehouse, table.name, records, table.fold, F.col(table.day))
+    return merge_keys(warehouse, table.name, records, table.fold, table.key)
+
+
+def _keep_forms(warehouse: Warehouse, table: str, forms: DataFrame) -> None:
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["submission_id"])
+
+    merge_days(warehouse, table, forms, once, utc_date("submitted_at"))

@@ -1,10 +1,11 @@
-"""Forms, records and alerts as queries. Those that store rows use a new scratch warehouse."""
+"""Forms, records and alerts as queries. Those that store rows use ``output``, if named."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operations import alerts, decisions, inventory, jobs
 from shelfcast.operations.alerts import ALERT_ACTIONS
@@ -12,24 +13,33 @@ from shelfcast.operations.decisions import DECISIONS
 from shelfcast.operations.inventory import INVENTORY
 from shelfcast.operations.records import RecordTable
 from shelfcast.operations.tables import load_checked_forms, load_records
+from shelfcast.operators.reshape import stack_labelled
 from shelfcast.periods import CUTOFFS, EVALUATION_WEEK, HISTORY
+from shelfcast.replenishment.browse import select_recommendations
 from shelfcast.replenishment.tables import load_recommendations
-from shelfcast.session import materialize
+from shelfcast.session import in_parallel, materialize
 from shelfcast.sources.delivery import read_table
+from shelfcast.sources.schemas import PAIR
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.tables import load_dimensions
 
+SECOND_RUN_FROM = datetime(2024, 6, 25, 12, tzinfo=timezone.utc)
 
-def inventory_update_validation(spark: SparkSession, folder: str) -> DataFrame:
+
+def inventory_update_validation(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Accept or reject every inventory form, and quarantine the rejected with their first fault."""
     checked = materialize(load_checked_forms(spark, folder, INVENTORY))
-    jobs.quarantine_rejected(INVENTORY, checked, Warehouse.scratch(spark))
+    jobs.quarantine_rejected(INVENTORY, checked, Warehouse.at(spark, output))
     return inventory.verdicts(checked)
 
 
-def inventory_update_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_update_upsert(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Merge the valid inventory forms into one record per day, store and product."""
-    return _upsert(spark, folder, INVENTORY)
+    return _upsert(folder, INVENTORY, Warehouse.at(spark, output))
 
 
 def inventory_duplicate_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +48,16 @@ def inventory_duplicate_guard(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.guard_duplicates(accepted)
 
 
+def inventory_guarded_merge(
+    spark: SparkSession, folder: str, *, cut: datetime = SECOND_RUN_FROM, output: str | None = None
+) -> DataFrame:
+    """Merge the forms sent before ``cut`` and then the rest, updating records only with consent."""
+    forms, catalog = read_table(spark, folder, INVENTORY.forms), load_dimensions(spark, folder)
+    warehouse, early = Warehouse.at(spark, output), F.col("submitted_at") < cut
+    jobs.merge_guarded(forms.where(early), catalog, warehouse)
+    return jobs.merge_guarded(forms.where(~early), catalog, warehouse).reported()
+
+
 def recent_inventory_updates(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:
     """The inventory records changed last, with their city and product group."""
     catalog = load_dimensions(spark, folder)
@@ -50,9 +70,9 @@ def inventory_update_summary(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.totals(inventory.subtotals(load_records(spark, folder, INVENTORY)))
 
 
-def decision_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def decision_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the valid decision forms into one record per day and pair, as first recommended."""
-    return _upsert(spark, folder, DECISIONS)
+    return _upsert(folder, DECISIONS, Warehouse.at(spark, output))
 
 
 def decision_history_export(
@@ -65,6 +85,7 @@ def decision_history_export(
     product_id: int | None = None,
     status: str | None = None,
     newest_first: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """List and export recent decisions with catalog details and the quantity finally ordered."""
     catalog = load_dimensions(spark, folder)
@@ -72,7 +93,7 @@ def decision_history_export(
     listed = decisions.history(
         records, catalog, today, days, store_id, product_id, status, newest_first
     )
-    return jobs.export_decision_history(listed, Warehouse.scratch(spark)).reported()
+    return jobs.export_decision_history(listed, Warehouse.at(spark, output)).reported()
 
 
 def decision_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,17 +101,40 @@ def decision_summary(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.summary(load_records(spark, folder, DECISIONS))
 
 
+def form_save_receipts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Save inventory and decision forms and say of each what it created, found or got wrong."""
+    catalog, warehouse = load_dimensions(spark, folder), Warehouse.at(spark, output)
+
+    def save(table: RecordTable) -> DataFrame:
+        forms = read_table(spark, folder, table.forms)
+        receipts = jobs.save_with_receipts(table, forms, catalog, warehouse).reported()
+        record = (F.col(table.day).alias("record_date"), *PAIR)
+        stored_id = F.col(table.id_column).alias("stored_id")
+        return receipts.select("submission_id", "saved", "is_new", "reason", *record, stored_id)
+
+    saved = in_parallel(spark, lambda: save(INVENTORY), lambda: save(DECISIONS))
+    return stack_labelled(dict(zip(("inventory", "decision"), saved)), "form_type")
+
+
 def replenishment_worklist(
-    spark: SparkSession, folder: str, *, day: date = CUTOFFS.test_end, today: date = HISTORY.last
+    spark: SparkSession,
+    folder: str,
+    *,
+    day: date = CUTOFFS.test_end,
+    latest_only: bool = False,
+    today: date = HISTORY.last,
 ) -> DataFrame:
-    """The latest recommendations, each with today's decision or marked as pending."""
-    recommendations = load_recommendations(spark, folder)
-    return decisions.worklist(recommendations, load_records(spark, folder, DECISIONS), day, today)
+    """One day's or the latest recommendations, each with today's decision or marked as pending."""
+    rows = load_recommendations(spark, folder)
+    due = select_recommendations(rows, day=day, latest_only=latest_only)
+    return decisions.worklist(due, load_records(spark, folder, DECISIONS), today)
 
 
-def alert_action_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def alert_action_upsert(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Merge the valid alert forms into the current status of each store and product."""
-    return _upsert(spark, folder, ALERT_ACTIONS).drop("created_at")
+    return _upsert(folder, ALERT_ACTIONS, Warehouse.at(spark, output)).drop("created_at")
 
 
 def actionable_alerts(
@@ -115,6 +159,7 @@ def alerts_summary(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.summary(load_recommendations(spark, folder), actions)
 
 
-def _upsert(spark: SparkSession, folder: str, table: RecordTable) -> DataFrame:
+def _upsert(folder: str, table: RecordTable, warehouse: Warehouse) -> DataFrame:
+    spark = warehouse.spark
     forms, catalog = read_table(spark, folder, table.forms), load_dimensions(spark, folder)
-    return jobs.upsert_forms(table, forms, catalog, Warehouse.scratch(spark)).reported()
+    return jobs.upsert_forms(table, forms, catalog, warehouse).reported()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.bands import first_match
 from shelfcast.functions.text import null_if_empty, strip
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.reshape import with_columns_once
-from shelfcast.sources.schemas import SCHEMAS
+from shelfcast.sources.schemas import PAIR, SCHEMAS
 from shelfcast.star.dimensions import Dimensions
 
 FORM_ORDER = ("submitted_at", "submission_id")
@@ -86,3 +87,17 @@ class RecordTable:
             F.max(F.struct("updated_at", last_id, *self.revised)).alias("last"),
         )
         return folded.select("*", "first.*", "last.*").select(*versions.columns)
+
+    def receipts(self, checked: DataFrame, records: DataFrame) -> DataFrame:
+        """What became of each checked form, given the ``records`` that its merge wrote.
+
+        A record's id is the number of the form that created it, so ``is_new`` comes out the same
+        when a batch is replayed.
+        """
+        form = (*FORM_ORDER, *PAIR)
+        saved = self.accepted(checked).select(*dict.fromkeys((*form, *self.key)))
+        saved = lookup(saved, records.select(*self.key, self.id_column), self.key)
+        refused = self.rejected(checked).select(*form, "reason")
+        is_new = F.col("submission_id").eqNullSafe(F.col(self.id_column))
+        both = saved.unionByName(refused, allowMissingColumns=True)
+        return both.withColumns({"saved": F.isnull("reason"), "is_new": is_new})

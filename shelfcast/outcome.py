@@ -4,35 +4,51 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfcast.session import in_parallel
+from shelfcast.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
 _LOGGED_ROWS = 20
 
 
+def report_table(title: str) -> str:
+    """The table that holds the latest report with this title."""
+    return f"reports/{title.replace(' ', '_')}"
+
+
 @dataclass(frozen=True)
 class Outcome:
-    """A job's main result, its reports by title and the folders it exported by name.
-
-    Reports are lazy views of what the job stored: they cost nothing until someone looks at them.
-    """
+    """A job's main result, its reports by title and the folders it exported by name."""
 
     result: DataFrame
     reports: dict[str, DataFrame] = field(default_factory=dict)
     exports: dict[str, str] = field(default_factory=dict)
 
+    def filed_in(self, warehouse: Warehouse) -> Outcome:
+        """This outcome once each report is published whole as its ``report_table``."""
+        writes = (
+            partial(warehouse.replace, report_table(title), report)
+            for title, report in self.reports.items()
+        )
+        return replace(self, reports=dict(zip(self.reports, in_parallel(warehouse.spark, *writes))))
+
     def titled(self, title: str) -> Outcome:
         """This outcome with its result as a report too, which a chain of jobs then passes on."""
         return replace(self, reports={title: self.result, **self.reports})
 
     def reported(self) -> DataFrame:
-        """The result alone. The reports and exports go to the log, if that takes INFO messages."""
+        """The result alone. A log that takes INFO messages gets a preview of the rest."""
         if log.isEnabledFor(logging.INFO):
             for title, report in self.reports.items():
-                first_rows = report.limit(_LOGGED_ROWS).toPandas()
-                log.info("%s\n%s", title.capitalize(), first_rows.to_string(index=False))
+                preview = report.limit(_LOGGED_ROWS).toPandas()
+                log.info("%s\n%s", title.capitalize(), preview.to_string(index=False))
+                if len(preview) == _LOGGED_ROWS:
+                    log.info("All %d rows are in %s", report.count(), report_table(title))
             for name, folder in self.exports.items():
                 log.info("Exported %s to %s", name, folder)
         return self.result

@@ -1,37 +1,48 @@
-"""From the basket CSV files to reorder behaviour, department signals and rules."""
+"""From the delivered basket tables to reorder behaviour, department signals and rules."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Literal
 
 from shelfcast.basket import jobs
-from shelfcast.basket.ingest import csv_path, ingest_csv
+from shelfcast.basket.ingest import csv_path, ingest_csv, ingest_parquet
 from shelfcast.basket.layout import KEYS
 from shelfcast.basket.mining import Thresholds
 from shelfcast.basket.tables import BEHAVIOUR, RULES
 from shelfcast.outcome import Outcome
-from shelfcast.plans.stages import run_stages
+from shelfcast.plans.stages import Stage, run_stages
 from shelfcast.sources import files
+from shelfcast.sources.delivery import delivered_path
 from shelfcast.sources.warehouse import Warehouse
 
+FileFormat = Literal["csv", "parquet"]
+_LOADERS = {"csv": (csv_path, ingest_csv), "parquet": (delivered_path, ingest_parquet)}
+
 
 def run_baskets(
-    csv_folder: str,
+    source: str,
     warehouse: Warehouse,
     thresholds: Thresholds = Thresholds(),
     expected_rows: Mapping[str, int] | None = None,
+    file_format: FileFormat = "csv",
 ) -> Outcome:
     """Run or resume the whole chain and return the published rules."""
-    spark, read = warehouse.spark, warehouse.read
-    paths = [csv_path(csv_folder, table) for table in KEYS]
+    spark, read, loaded = warehouse.spark, warehouse.read, list(KEYS)
+    path_of, ingest = _LOADERS[file_format]
+    paths = [path_of(source, table) for table in loaded]
     files.require_all(spark, paths)
+
+    def signals() -> Outcome:
+        return jobs.publish_department_signals(read(BEHAVIOUR), warehouse)
+
     stages = {
-        "ingest": lambda: ingest_csv(csv_folder, warehouse).titled("loaded files"),
-        "audit": lambda: jobs.audit_baskets(read, warehouse, expected_rows),
-        "behaviour": lambda: jobs.publish_behaviour(read, warehouse),
-        "signals": lambda: jobs.publish_department_signals(read(BEHAVIOUR), warehouse),
-        "rules": lambda: jobs.publish_rules(read, warehouse, thresholds),
-        "affinity": lambda: jobs.publish_affinity(read(RULES), read, warehouse),
+        "ingest": Stage(lambda: ingest(source, warehouse).titled("loaded files")),
+        "audit": Stage(lambda: jobs.audit_baskets(read, warehouse, expected_rows), loaded),
+        "behaviour": Stage(lambda: jobs.publish_behaviour(read, warehouse), loaded),
+        "signals": Stage(signals, [BEHAVIOUR]),
+        "rules": Stage(lambda: jobs.publish_rules(read, warehouse, thresholds), loaded),
+        "affinity": Stage(lambda: jobs.publish_affinity(read(RULES), read, warehouse), [RULES]),
     }
     inputs = f"{files.fingerprint(spark, *paths)} {thresholds} {expected_rows}"
     return run_stages(warehouse, "baskets", inputs, stages, RULES)

@@ -1,4 +1,4 @@
-"""The replenishment chain as a query. It writes to a new scratch warehouse."""
+"""The chains as queries. Given the same ``output`` again, they resume where they stopped."""
 
 from __future__ import annotations
 
@@ -6,8 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.basket import rule_lists
+from shelfcast.basket.mining import Thresholds
+from shelfcast.basket.tables import BEHAVIOUR, DEPARTMENT_SIGNALS
+from shelfcast.basket.transactions import item_names
 from shelfcast.periods import CUTOFFS, Cutoffs
+from shelfcast.plans import refresh
+from shelfcast.plans.baskets import run_baskets
 from shelfcast.plans.replenishment import run_replenishment
+from shelfcast.sources.delivery import read_table
+from shelfcast.sources.schemas import RAW_EVALUATION
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -17,7 +25,31 @@ def replenishment_end_to_end(
     *,
     train_end: date = CUTOFFS.train_end,
     test_end: date = CUTOFFS.test_end,
+    output: str | None = None,
 ) -> DataFrame:
     """Run everything from the raw history to the trained model's published recommendations."""
-    outcome = run_replenishment(folder, Warehouse.scratch(spark), Cutoffs(train_end, test_end))
+    outcome = run_replenishment(folder, Warehouse.at(spark, output), Cutoffs(train_end, test_end))
     return outcome.reported().drop("risk_explanation")
+
+
+def basket_end_to_end(
+    spark: SparkSession,
+    folder: str,
+    *,
+    min_support: float = Thresholds.min_support,
+    min_confidence: float = Thresholds.min_confidence,
+    min_lift: float = Thresholds.min_lift,
+    output: str | None = None,
+) -> DataFrame:
+    """Run everything from the delivered basket tables to rules with their reorder signals."""
+    warehouse = Warehouse.at(spark, output)
+    thresholds, read = Thresholds(min_support, min_confidence, min_lift), warehouse.read
+    rules = run_baskets(folder, warehouse, thresholds, file_format="parquet").reported()
+    return rule_lists.in_context(rules, item_names(read), read(BEHAVIOUR), read(DEPARTMENT_SIGNALS))
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Take the evaluation week into a warehouse of the history and count the changes per table."""
+    warehouse = Warehouse.at(spark, output)
+    refresh.load_warehouse(folder, warehouse)
+    return refresh.take_in_delivery(read_table(spark, folder, RAW_EVALUATION), warehouse).reported()

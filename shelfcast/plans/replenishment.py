@@ -7,10 +7,17 @@ from functools import cache, partial
 from shelfcast.analysis.jobs import publish_daily_trend
 from shelfcast.forecasting import jobs as forecasting
 from shelfcast.forecasting.model import ForestSettings
-from shelfcast.forecasting.tables import FEATURES, PREDICTIONS, TEST_SET, TRAINING_SET
+from shelfcast.forecasting.tables import (
+    FEATURES,
+    MODEL,
+    PREDICTIONS,
+    TEST_SET,
+    TRAINING_SET,
+    load_model,
+)
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
-from shelfcast.plans.stages import run_stages
+from shelfcast.plans.stages import Stage, run_stages
 from shelfcast.replenishment.jobs import publish_recommendations, publish_summaries
 from shelfcast.replenishment.tables import RECOMMENDATIONS
 from shelfcast.sources import files
@@ -31,7 +38,7 @@ def run_replenishment(
     """Run or resume the whole chain and return the published recommendations."""
     history = delivered_path(source, RAW_HISTORY)
     files.require_all(warehouse.spark, [history])
-    read, saved_model = warehouse.read, cache(partial(forecasting.load_model, warehouse))
+    read, saved_model = warehouse.read, cache(partial(load_model, warehouse))
 
     def split() -> Outcome:
         return forecasting.publish_split(read(FEATURES), warehouse, cutoffs).titled("split")
@@ -50,17 +57,20 @@ def run_replenishment(
     def recommend() -> Outcome:
         return publish_recommendations(read(PREDICTIONS), read(PRODUCTS), warehouse)
 
+    def summarise() -> Outcome:
+        return publish_summaries(read(RECOMMENDATIONS), warehouse).titled("overall")
+
     stages = {
-        "raw": lambda: load_raw(source, warehouse, {"train": HISTORY}).titled("raw history"),
-        "star": lambda: build_star(warehouse.root, warehouse),
-        "trend": lambda: publish_daily_trend(warehouse.root, warehouse),
-        "features": lambda: forecasting.publish_features(read(FACTS), warehouse),
-        "split": split,
-        "model": train,
-        "metrics": evaluate,
-        "predictions": predict,
-        "recommendations": recommend,
-        "summaries": lambda: publish_summaries(read(RECOMMENDATIONS), warehouse).titled("overall"),
+        "raw": Stage(lambda: load_raw(source, warehouse, {"train": HISTORY}).titled("raw history")),
+        "star": Stage(lambda: build_star(warehouse.root, warehouse), [RAW_HISTORY]),
+        "trend": Stage(lambda: publish_daily_trend(warehouse.root, warehouse), [FACTS]),
+        "features": Stage(lambda: forecasting.publish_features(read(FACTS), warehouse), [FACTS]),
+        "split": Stage(split, [FEATURES]),
+        "model": Stage(train, [TRAINING_SET]),
+        "metrics": Stage(evaluate, [MODEL, TEST_SET]),
+        "predictions": Stage(predict, [MODEL, TEST_SET]),
+        "recommendations": Stage(recommend, [PREDICTIONS, PRODUCTS]),
+        "summaries": Stage(summarise, [RECOMMENDATIONS]),
     }
     inputs = f"{files.fingerprint(warehouse.spark, history)} {cutoffs} {settings}"
     return run_stages(warehouse, "replenishment", inputs, stages, RECOMMENDATIONS)

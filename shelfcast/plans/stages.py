@@ -2,46 +2,59 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from shelfcast.operators.reshape import literal_rows
 from shelfcast.outcome import Outcome
+from shelfcast.sources import files
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_NOTE = "progress.json"
+
+
+class Stage(NamedTuple):
+    """A job of a chain and the warehouse tables that it reads."""
+
+    run: Callable[[], Outcome]
+    reads: Sequence[str] = ()
+
 
 def run_stages(
-    warehouse: Warehouse,
-    chain: str,
-    inputs: str,
-    stages: Mapping[str, Callable[[], Outcome]],
-    result_table: str,
+    warehouse: Warehouse, chain: str, inputs: str, stages: Mapping[str, Stage], result_table: str
 ) -> Outcome:
     """Run the stages that haven't finished for these ``inputs``; return ``result_table``.
 
     ``inputs`` is any text that changes when the input files or parameters do; the chain then
-    starts over. Stages talk to each other only through the warehouse and replace their tables
-    whole, so the one that a stop interrupted can simply run again.
+    starts over. A stage also runs again if a table that it reads has changed since, whoever
+    changed it. Stages replace their tables whole, so an interrupted one can simply run again.
     """
-    progress, names = f"progress/{chain}", list(stages)
-    last = warehouse.read(progress).first() if warehouse.has(progress) else None
-    resumable = last is not None and last.inputs == inputs and last.finished in names
-    pending = names[names.index(last.finished) + 1 :] if resumable else names
-
-    def record(finished: str) -> None:
-        note = {"inputs": inputs, "finished": finished}
-        warehouse.replace(progress, literal_rows(warehouse.spark, [note]))
-
-    if last is not None and not resumable:
-        # The earlier run's tables are about to be replaced, so it can't be resumed any more.
-        record("")
+    spark, progress = warehouse.spark, f"progress/{chain}"
+    finished: dict[str, dict[str, int]] = {}
+
+    def record() -> None:
+        note = json.dumps({"inputs": inputs, "finished": finished})
+        warehouse.save(progress, lambda folder: files.create_text(spark, f"{folder}/{_NOTE}", note))
+
+    if warehouse.has(progress):
+        path = f"{warehouse.location(progress)}/{_NOTE}"
+        last = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+        if last.get("inputs") == inputs:
+            finished = last["finished"]
+        else:
+            # The earlier run's tables are about to be replaced, so it can't be resumed any more.
+            record()
     reports, exports = {}, {}
-    for name in pending:
-        log.info("%s: running stage %s", chain, name)
-        outcome = stages[name]()
-        reports |= outcome.reports
-        exports |= outcome.exports
-        record(name)
+    for name, stage in stages.items():
+        versions = {table: warehouse.version(table) for table in stage.reads}
+        if finished.get(name) != versions:
+            log.info("%s: running stage %s", chain, name)
+            outcome = stage.run()
+            reports |= outcome.reports
+            exports |= outcome.exports
+            finished[name] = versions
+            record()
     return Outcome(warehouse.read(result_table), reports, exports)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
+from shelfcast.functions.bands import first_match
 from shelfcast.operators.reshape import with_columns_once
 from shelfcast.sources.schemas import DAY_KEY
 
@@ -61,15 +62,31 @@ def faulty_reports(reports: DataFrame) -> DataFrame:
 
 
 def hour_by_hour(reports: DataFrame) -> DataFrame:
-    """One row per distinct report and list position; the shorter list is padded with nulls."""
-    lists = (F.coalesce(name, F.array()).alias(name) for name in (hourly.SALES, hourly.STATUS))
-    hours = F.posexplode(F.arrays_zip(hourly.SALES, hourly.STATUS)).alias("hour_of_day", "entry")
+    """Every distinct report over the hours of the day and any surplus entries of its lists.
+
+    ``finding`` says what is wrong at an hour. If the daytime count is contradicted, it marks the
+    daytime hours of which there are more than the count allows. Sales that merely fail to add up
+    can't be pinned on an hour.
+    """
+    lists = (hourly.SALES, hourly.STATUS)
+    length = F.greatest(*map(hourly.list_length, lists), F.lit(hourly.HOURS_PER_DAY))
+    uncounted = hourly.daytime_status_sum() - F.col("stock_hour6_22_cnt")
+    hour, sales, status = F.col("hour_of_day"), F.col("sales"), F.col("stock_status")
+    daytime = hour.between(hourly.DAYTIME_HOURS[0], hourly.DAYTIME_HOURS[-1])
+    findings = {
+        "surplus_entry": hour >= hourly.HOURS_PER_DAY,
+        "missing_status": status.isNull(),
+        "unknown_status": ~status.isin(hourly.IN_STOCK, hourly.OUT_OF_STOCK),
+        "missing_sales": sales.isNull() | ~(F.abs(sales) < float("inf")),
+        "uncounted_stockout": daytime & (F.col("uncounted") > 0) & (status == hourly.OUT_OF_STOCK),
+        "unlisted_stockout": daytime & (F.col("uncounted") < 0) & (status == hourly.IN_STOCK),
+    }
     return (
-        reports.select("record_id", *DAY_KEY, *lists)
+        reports.select("record_id", *DAY_KEY, *lists, uncounted.alias("uncounted"))
         .dropDuplicates(["record_id"])
-        .select("record_id", *DAY_KEY, hours)
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumns(
-            {"sales": F.col("entry")[hourly.SALES], "stock_status": F.col("entry")[hourly.STATUS]}
+            {"sales": F.get(hourly.SALES, hour), "stock_status": F.get(hourly.STATUS, hour)}
         )
-        .drop("entry")
+        .select("record_id", *DAY_KEY, hour, sales, status, first_match(findings).alias("finding"))
     )

@@ -26,4 +26,4 @@ def audit_star(warehouse: Warehouse, expected_days: int = HISTORY.days) -> Outco
             "discounts": fact_audits.discounts(facts),
             "weather": fact_audits.weather_ranges(facts),
         },
-    )
+    ).filed_in(warehouse)

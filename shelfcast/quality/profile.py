@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
@@ -18,41 +18,53 @@ QUARTILES = {"p25": "0.25", "p50": "0.5", "p75": "0.75"}
 
 def dataset_profile(reports: DataFrame) -> DataFrame:
     """One row: size, repeats, null cells, date continuity, signs of sales and status values."""
-    copies, sales = F.col("copies"), F.col("sale_amount")
+    sales = F.col("sale_amount")
     null_cells = F.expr(" + ".join(f"int({name} IS NULL)" for name in CONTENT))
-    counts = {
-        "total_rows": copies,
-        "duplicate_rows": copies - 1,
-        "missing_values": copies * null_cells,
-        "missing_dates": F.when(F.isnull("dt"), copies),
-    }
-    signs = {
-        "negative_sales": F.when(sales < 0, copies),
-        "zero_sales": F.when(sales == 0, copies),
-        "positive_sales": F.when(sales > 0, copies),
-    }
-    # The calendar bounds the set of dates, however many rows there are.
-    dates = F.array_sort(F.collect_set("dt"))
-    gaps = F.zip_with(F.slice(dates, 2, F.size(dates)), dates, F.datediff)
-    sizes = (
-        reports.groupBy(*CONTENT)
-        .agg(F.count("*").alias("copies"))
-        .agg(
-            *(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()),
-            F.min("dt").alias("min_dt"),
-            F.max("dt").alias("max_dt"),
-            F.size(dates).cast("bigint").alias("unique_dates"),
-            F.array_max(gaps).alias("largest_gap_days"),
-            *(F.zeroifnull(F.sum(count)).alias(name) for name, count in signs.items()),
-        )
-        .withColumn("zero_sales_pct", F.try_divide(100.0 * F.col("zero_sales"), "total_rows"))
+    signs = {"negative_sales": sales < 0, "zero_sales": sales == 0, "positive_sales": sales > 0}
+    copies = reports.groupBy(
+        *DAY_KEY, sales, null_cells.alias("null_cells"), _content_hash().alias("content")
+    ).count()
+    days = copies.groupBy("dt").agg(
+        F.sum("count").alias("total_rows"),
+        F.sum(F.col("count") - 1).alias("duplicate_rows"),
+        F.sum(F.col("count") * F.col("null_cells")).alias("missing_values"),
+        *(F.sum(F.when(sign, F.col("count"))).alias(name) for name, sign in signs.items()),
     )
+
+    def total(*names: str) -> list[Column]:
+        return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+
+    # The calendar bounds the list of dates, however many rows there are.
+    dates = F.array_sort(F.collect_list("dt"))
+    gaps = F.zip_with(F.slice(dates, 2, F.size(dates)), dates, F.datediff)
+    sizes = days.agg(
+        *total("total_rows", "duplicate_rows", "missing_values"),
+        F.zeroifnull(F.sum(F.when(F.isnull("dt"), F.col("total_rows")))).alias("missing_dates"),
+        F.min("dt").alias("min_dt"),
+        F.max("dt").alias("max_dt"),
+        F.count("dt").alias("unique_dates"),
+        F.array_max(gaps).alias("largest_gap_days"),
+        *total(*signs),
+    ).withColumn("zero_sales_pct", F.try_divide(100.0 * F.col("zero_sales"), "total_rows"))
     statuses = reports.select(F.explode(F.array_distinct(hourly.STATUS)).alias("status")).distinct()
     return side_by_side(
         sizes, statuses.agg(F.array_sort(F.collect_list("status")).alias("status_values"))
     )
 
 
+def _content_hash() -> Column:
+    """A 64-bit hash that stands in for a report's columns, so that its lists aren't shuffled.
+
+    It only has to tell apart reports of one store, product, day and amount. Spark's hash skips
+    nulls, so their places are hashed too.
+    """
+    shapes = []
+    for name in (hourly.SALES, hourly.STATUS):
+        lacks_entry = F.get(F.sort_array(name), 0).isNull()
+        shapes += [hourly.list_length(name), F.when(lacks_entry, F.col(name).cast("string"))]
+    return F.xxhash64(*CONTENT, *map(F.isnull, CONTENT), *shapes)
+
+
 def column_profile(reports: DataFrame) -> DataFrame:
     """One row per column: its nulls and, for ids and the date, its exact distinct values."""
     keys = {**{name: F.col(name) for name in ENTITY_IDS}, "dt": F.unix_date("dt").cast("bigint")}

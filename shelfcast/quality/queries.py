@@ -78,10 +78,11 @@ def fact_quality_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return fact_audits.baseline(facts, dimensions)
 
 
-def pair_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def pair_coverage(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """The days, span and longest gap of every store-product series."""
     pairs = fact_audits.coverage(load_facts(spark, folder))
-    return Outcome(pairs, reports={"all pairs": fact_audits.coverage_summary(pairs)}).reported()
+    outcome = Outcome(pairs, {"pair coverage": fact_audits.coverage_summary(pairs)})
+    return outcome.filed_in(Warehouse.at(spark, output)).reported()
 
 
 def pair_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,25 +64,7 @@ def product_board(recommendations: DataFrame) -> DataFrame:
 
     ``store_ids`` has one entry per store, whatever the number of days or repeats.
     """
-    group = F.col("management_group_id")
-    products = recommendations.groupBy("product_id", group).agg(
-        *product_figures(), F.sort_array(F.collect_set("store_id")).alias("store_ids")
-    )
-    unnamed_department = F.concat(F.lit("Category "), group.cast("string"))
-    board = products.select(
-        "product_id",
-        F.coalesce(relabel(group, DEPARTMENT_NAMES), unnamed_department).alias("department"),
-        "high_risk_pct",
-        "predicted_sales",
-        relabel(product_risk_level(), STATUSES).alias("status"),
-        product_risk_level().alias("priority"),
-        "store_ids",
-    )
-    order = [F.desc("high_risk_pct"), F.desc("predicted_sales"), "product_id"]
-    ranked = with_position(board, order, "attention_position")
-    return with_group_size(ranked, "status", "products_in_status").select(
-        *board.drop("store_ids").columns, "products_in_status", "attention_position", "store_ids"
-    )
+    return _ranked_products(recommendations, "store_ids", F.sort_array(F.collect_set("store_id")))
 
 
 def search_products(
@@ -101,12 +83,35 @@ def search_products(
     return found.where(F.lower("department").contains(wanted) | in_id)
 
 
-def product_advice(board: DataFrame) -> DataFrame:
-    """For each row of the product board, the reason for its status and what to do about it."""
+def product_advice(recommendations: DataFrame) -> DataFrame:
+    """For each product, the reason for its status and what to do about it."""
+    board = _ranked_products(recommendations, "stores", F.count_distinct("store_id").cast("int"))
     advice = F.format_string(
         "At high risk on %d%% of its store-days. %s",
         F.round("high_risk_pct").cast("int"),
         relabel(F.col("status"), PRODUCT_ADVICE),
     )
     columns = ("attention_position", "product_id", "department", "status")
-    return board.select(*columns, F.size("store_ids").alias("stores"), advice.alias("advice"))
+    return board.select(*columns, "stores", advice.alias("advice"))
+
+
+def _ranked_products(recommendations: DataFrame, name: str, of_stores: Column) -> DataFrame:
+    group = F.col("management_group_id")
+    products = recommendations.groupBy("product_id", group).agg(
+        *product_figures(), of_stores.alias(name)
+    )
+    unnamed_department = F.concat(F.lit("Category "), group.cast("string"))
+    board = products.select(
+        "product_id",
+        F.coalesce(relabel(group, DEPARTMENT_NAMES), unnamed_department).alias("department"),
+        "high_risk_pct",
+        "predicted_sales",
+        relabel(product_risk_level(), STATUSES).alias("status"),
+        product_risk_level().alias("priority"),
+        name,
+    )
+    order = [F.desc("high_risk_pct"), F.desc("predicted_sales"), "product_id"]
+    ranked = with_position(board, order, "attention_position")
+    return with_group_size(ranked, "status", "products_in_status").select(
+        *board.drop(name).columns, "products_in_status", "attention_position", name
+    )

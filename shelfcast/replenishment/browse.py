@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions import exact
 from shelfcast.functions.bands import HIGH, LEVELS, level_order
 from shelfcast.operators.filters import matching
+from shelfcast.operators.joins import with_group_size
 from shelfcast.operators.ranking import Order, first_per_group, top, top_per_group
 from shelfcast.operators.reshape import by_scope, unfold
+from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY, PAIR
 
 SORT_ORDERS = ("recommended_reorder_qty", "predicted_sales", "stockout_risk")
@@ -39,7 +41,10 @@ def select_recommendations(
     day: date | None = None,
     latest_only: bool = False,
 ) -> DataFrame:
-    """The recommendations that pass every given filter; an empty list of levels allows all."""
+    """The recommendations that pass every given filter; an empty list of levels allows all.
+
+    ``latest_only`` takes the last day that has any recommendations in place of ``day``.
+    """
     chosen = matching(
         recommendations,
         store_id=store_id,
@@ -47,7 +52,7 @@ def select_recommendations(
         management_group_id=group_id,
         stockout_risk=risks or None,
         replenishment_priority=priorities or None,
-        dt=day,
+        dt=None if latest_only else day,
     )
     if latest_only:
         return chosen.where(F.col("dt") == recommendations.agg(F.max("dt")).scalar())
@@ -126,6 +131,14 @@ def daily_differences(recommendations: DataFrame) -> DataFrame:
     return recommendations.select(*DAY_KEY, "actual_sales", *ADVICE, difference.alias("difference"))
 
 
+def stores_of_products(recommendations: DataFrame) -> DataFrame:
+    """Each store that carries a product, with the product's latest recommendation there."""
+    latest = first_per_group(recommendations.select(*DAY_KEY, *ADVICE), PAIR, [F.desc("dt")])
+    return with_group_size(materialize(latest), "product_id", "stores_carrying").select(
+        "product_id", "store_id", "stores_carrying", F.col("dt").alias("latest_dt"), *ADVICE
+    )
+
+
 def top_products_per_store(recommendations: DataFrame, count: int = 5) -> DataFrame:
     """Each store's products with the largest reorders, each shown by its largest day."""
     pairs = first_per_group(recommendations.select(*DAY_KEY, *ADVICE), PAIR, largest_first())

@@ -64,4 +64,4 @@ def publish_alert(recommendations: DataFrame, warehouse: Warehouse, run_date: da
     day = run_date.isoformat()
     stored = warehouse.append(ALERT_MESSAGES, draft.where(has_products), day)
     run = warehouse.append(ALERT_RUNS, draft.select("run_date", status, "product_count"), day)
-    return Outcome(products, reports={"message": stored, "run": run})
+    return Outcome(products, reports={"message": stored, "run": run}).filed_in(warehouse)

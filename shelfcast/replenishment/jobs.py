@@ -25,6 +25,7 @@ def publish_recommendations(
         name,
         recommendation_table(predictions, products),
         lambda rows: require_no_violations(violations(rows)),
+        tables.RECOMMENDATION_SOURCES,
     )
     return Outcome(
         stored,
@@ -33,36 +34,39 @@ def publish_recommendations(
             "largest urgent predictions": summaries.largest_urgent(stored, 10),
         },
         exports={name: warehouse.export_csv(name, stored)},
-    )
+    ).filed_in(warehouse)
 
 
 def publish_overall_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store the one-row executive summary."""
-    return Outcome(warehouse.replace(tables.OVERALL_SUMMARY, summaries.overall(recommendations)))
+    return Outcome(_publish(warehouse, tables.OVERALL_SUMMARY, summaries.overall(recommendations)))
 
 
 def publish_store_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store the summary per store and report the ten stores with most risk."""
-    stored = warehouse.replace(tables.STORE_SUMMARY, summaries.by_store(recommendations))
-    return Outcome(stored, reports={"leading stores": summaries.leading_stores(stored)})
+    stored = _publish(warehouse, tables.STORE_SUMMARY, summaries.by_store(recommendations))
+    reports = {"leading stores": summaries.leading_stores(stored)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def publish_product_summary(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store the summary per product and report the ten with most urgent reorders."""
-    stored = warehouse.replace(tables.PRODUCT_SUMMARY, summaries.by_product(recommendations))
-    return Outcome(stored, reports={"leading products": summaries.leading_products(stored)})
+    stored = _publish(warehouse, tables.PRODUCT_SUMMARY, summaries.by_product(recommendations))
+    reports = {"leading products": summaries.leading_products(stored)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def publish_category_summary(product_summary: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store the summary per category path and report the ten with most urgent reorders."""
-    stored = warehouse.replace(tables.CATEGORY_SUMMARY, summaries.by_category(product_summary))
-    return Outcome(stored, reports={"leading categories": summaries.leading_categories(stored)})
+    stored = _publish(warehouse, tables.CATEGORY_SUMMARY, summaries.by_category(product_summary))
+    reports = {"leading categories": summaries.leading_categories(stored)}
+    return Outcome(stored, reports).filed_in(warehouse)
 
 
 def publish_largest_urgent(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
     """Store the twenty urgent recommendations with the largest predicted demand."""
     largest = summaries.largest_urgent(recommendations)
-    return Outcome(warehouse.replace(tables.LARGEST_URGENT, largest))
+    return Outcome(_publish(warehouse, tables.LARGEST_URGENT, largest))
 
 
 def publish_summaries(recommendations: DataFrame, warehouse: Warehouse) -> Outcome:
@@ -76,3 +80,7 @@ def publish_summaries(recommendations: DataFrame, warehouse: Warehouse) -> Outco
     )
     categories = publish_category_summary(products.result, warehouse)
     return Outcome(overall.result, stores.reports | products.reports | categories.reports)
+
+
+def _publish(warehouse: Warehouse, table: str, summary: DataFrame) -> DataFrame:
+    return warehouse.replace(table, summary, sources=tables.SUMMARY_SOURCES)

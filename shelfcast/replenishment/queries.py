@@ -1,7 +1,7 @@
 """Recommendations, their summaries and dashboard lists as queries over a data folder.
 
 They follow the folder's published predictions, or else the three-report moving average. Those
-that publish a table write it to a new scratch warehouse.
+that publish a table write it to ``output``, if named.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.forecasting.predictions import continued_facts
+from shelfcast.forecasting.saved import saved_model
 from shelfcast.forecasting.tables import load_predictions
 from shelfcast.functions.bands import HIGH, MEDIUM
 from shelfcast.operators.checks import as_report
+from shelfcast.operators.filters import matching
 from shelfcast.operators.reshape import stack_labelled
-from shelfcast.periods import CUTOFFS, HISTORY
+from shelfcast.periods import CUTOFFS, EVALUATION_WEEK, HISTORY
 from shelfcast.replenishment import boards, browse, jobs, outlook, recommendations
 from shelfcast.replenishment.daily_alert import publish_alert
+from shelfcast.replenishment.next_day import publish_next_day
 from shelfcast.replenishment.tables import (
     load_product_summary,
     load_recommendations,
@@ -25,13 +29,31 @@ from shelfcast.replenishment.tables import (
 )
 from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_products, load_stores
+from shelfcast.star.tables import load_facts, load_later_facts, load_products, load_stores
 
 
-def forecast_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_recommendations(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Publish a reorder quantity, priority and explanation per store, product and test day."""
     predictions, products = load_predictions(spark, folder), load_products(spark, folder)
-    return jobs.publish_recommendations(predictions, products, Warehouse.scratch(spark)).reported()
+    return jobs.publish_recommendations(
+        predictions, products, Warehouse.at(spark, output)
+    ).reported()
+
+
+def next_day_replenishment(
+    spark: SparkSession,
+    folder: str,
+    *,
+    closing_day: date = EVALUATION_WEEK.last,
+    model: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the saved model's reorders for the day after the closing day."""
+    facts = continued_facts(load_facts(spark, folder), load_later_facts(spark, folder))
+    forest = saved_model(spark, folder, model)
+    return publish_next_day(forest, facts, Warehouse.at(spark, output), closing_day).reported()
 
 
 def recommendation_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,40 +66,46 @@ def priority_summary(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.rows_per_priority(load_recommendations(spark, folder))
 
 
-def business_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def business_kpis(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Publish the one-row executive summary of the recommendations."""
     rows = load_recommendations(spark, folder)
-    return jobs.publish_overall_summary(rows, Warehouse.scratch(spark)).reported()
+    return jobs.publish_overall_summary(rows, Warehouse.at(spark, output)).reported()
 
 
-def store_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def store_recommendations(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Publish demand, risk and urgent reorders per store."""
     rows = load_recommendations(spark, folder)
-    return jobs.publish_store_summary(rows, Warehouse.scratch(spark)).reported()
+    return jobs.publish_store_summary(rows, Warehouse.at(spark, output)).reported()
 
 
-def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Publish demand, risk and urgent reorders per product."""
     rows = load_recommendations(spark, folder, categories=True)
-    return jobs.publish_product_summary(rows, Warehouse.scratch(spark)).reported()
+    return jobs.publish_product_summary(rows, Warehouse.at(spark, output)).reported()
 
 
-def category_summary(spark: SparkSession, folder: str) -> DataFrame:
+def category_summary(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Publish the product summary rolled up to category paths."""
     products = load_product_summary(spark, folder)
-    return jobs.publish_category_summary(products, Warehouse.scratch(spark)).reported()
+    return jobs.publish_category_summary(products, Warehouse.at(spark, output)).reported()
 
 
-def dashboard_top20(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_top20(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Publish the twenty urgent recommendations with the largest predicted demand."""
     rows = load_recommendations(spark, folder, categories=True)
-    return jobs.publish_largest_urgent(rows, Warehouse.scratch(spark)).reported()
+    return jobs.publish_largest_urgent(rows, Warehouse.at(spark, output)).reported()
 
 
-def daily_alert(spark: SparkSession, folder: str, *, run_date: date = HISTORY.last) -> DataFrame:
+def daily_alert(
+    spark: SparkSession, folder: str, *, run_date: date = HISTORY.last, output: str | None = None
+) -> DataFrame:
     """Publish the day's alert message and list the ten products it names."""
     rows = load_recommendations(spark, folder)
-    return publish_alert(rows, Warehouse.scratch(spark), run_date).reported()
+    return publish_alert(rows, Warehouse.at(spark, output), run_date).reported()
 
 
 def urgent_actions(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:
@@ -95,6 +123,7 @@ def recommendation_search(
     risks: Sequence[str] = (HIGH, MEDIUM),
     priorities: Sequence[str] = (),
     day: date = CUTOFFS.test_end,
+    latest_only: bool = False,
     all_days: bool = False,
     orders: Sequence[str] = browse.SORT_ORDERS,
     limit: int = 500,
@@ -103,23 +132,45 @@ def recommendation_search(
     """The recommendations of one day or all, filtered and listed page by page in each order."""
     rows = load_recommendations(spark, folder, categories=True).drop("risk_explanation")
     filters = (store_id, product_id, group_id, risks, priorities, None if all_days else day)
-    found = materialize(browse.select_recommendations(rows, *filters))
+    found = materialize(browse.select_recommendations(rows, *filters, latest_only))
     lists = {order: browse.paged_list(found, order, limit, page_size) for order in orders}
     listed = stack_labelled(lists, "sort_by")
     return listed if all_days else listed.drop("dt")
 
 
 def latest_risk_counts(
-    spark: SparkSession, folder: str, *, day: date = CUTOFFS.test_end
+    spark: SparkSession,
+    folder: str,
+    *,
+    store_id: int | None = None,
+    group_id: int | None = None,
+    day: date = CUTOFFS.test_end,
+    latest_only: bool = False,
 ) -> DataFrame:
     """One day's recommendations by risk, for the network and each store, group and both."""
     rows = load_recommendations(spark, folder, categories=True)
-    return browse.risk_counts(browse.select_recommendations(rows, day=day))
+    chosen = {"store_id": store_id, "group_id": group_id}
+    found = browse.select_recommendations(rows, **chosen, day=day, latest_only=latest_only)
+    return matching(browse.risk_counts(found), store_id=store_id, management_group_id=group_id)
 
 
-def forecast_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Actual against predicted sales day by day, for every product and every store."""
-    return browse.trends(load_recommendations(spark, folder))
+def forecast_trends(
+    spark: SparkSession, folder: str, *, store_id: int | None = None, product_id: int | None = None
+) -> DataFrame:
+    """Actual against predicted sales day by day, for every product and store or the named ones."""
+    rows = browse.select_recommendations(load_recommendations(spark, folder), store_id, product_id)
+    named = {"store": store_id, "product": product_id}
+    scopes = [scope for scope, entity in named.items() if entity is not None]
+    return matching(browse.trends(rows), scope=scopes or None)
+
+
+def product_store_list(
+    spark: SparkSession, folder: str, *, product_id: int | None = None
+) -> DataFrame:
+    """The stores that carry each product, or one product, with its latest recommendation there."""
+    rows = matching(load_recommendations(spark, folder), product_id=product_id)
+    stores = browse.stores_of_products(rows)
+    return stores if product_id is None else stores.orderBy("store_id")
 
 
 def pair_forecast_days(
@@ -161,7 +212,7 @@ def product_status_board(
 
 def product_status_advice(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's status in words: why it has it, and what to do."""
-    return boards.product_advice(product_status_board(spark, folder))
+    return boards.product_advice(load_recommendations(spark, folder, categories=True))
 
 
 def pair_demand_outlook(spark: SparkSession, folder: str) -> DataFrame:

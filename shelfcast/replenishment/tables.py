@@ -1,14 +1,14 @@
-"""Recommendation tables: read from ``folder`` if it has published them, else derived from it."""
+"""Recommendation tables: read from ``folder`` if it holds current ones, else derived from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.forecasting.tables import load_predictions
+from shelfcast.forecasting.tables import PREDICTION_SOURCES, PREDICTIONS, load_predictions
 from shelfcast.replenishment import summaries
 from shelfcast.replenishment.recommendations import recommend, recommendation_table
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_products
+from shelfcast.star.tables import PRODUCTS, load_products
 
 RECOMMENDATIONS = "forecast_recommendations"
 OVERALL_SUMMARY = "business_kpis"
@@ -16,6 +16,8 @@ STORE_SUMMARY = "store_recommendations"
 PRODUCT_SUMMARY = "product_recommendations"
 CATEGORY_SUMMARY = "category_summary"
 LARGEST_URGENT = "dashboard_top20"
+RECOMMENDATION_SOURCES = (*PREDICTION_SOURCES, PREDICTIONS, PRODUCTS)
+SUMMARY_SOURCES = (*RECOMMENDATION_SOURCES, RECOMMENDATIONS)
 
 
 def load_recommendations(spark: SparkSession, folder: str, categories: bool = False) -> DataFrame:

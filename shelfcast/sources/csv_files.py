@@ -8,6 +8,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 MALFORMED = "malformed_record"
@@ -19,6 +20,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -32,8 +35,8 @@ def read_csv(
     """Read a CSV file or folder whose header must match ``schema``.
 
     A record that doesn't fit the types fails the read, or with ``keep_malformed`` is kept as text
-    in the extra column ``MALFORMED``. Only text can hold line breaks, so a large file without
-    text columns is still split among tasks.
+    in the extra column ``MALFORMED``. A file can be split among tasks only if each of its lines is
+    a whole record, so with text columns a first, splittable pass looks for a line that isn't.
     """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     if keep_malformed:
@@ -41,10 +44,15 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(
         path,
         schema,
-        multiLine=has_text,
+        multiLine=has_text and _has_broken_line(spark, path),
         enforceSchema=False,
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
         columnNameOfCorruptRecord=MALFORMED,
         # Empty fields are always null; a marker that no text equals keeps "" from being null too.
         nullValue=uuid4().hex,
     )
+
+
+def _has_broken_line(spark: SparkSession, path: str) -> bool:
+    is_broken = F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)
+    return not spark.read.text(path).where(is_broken).isEmpty()

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system named, so that it means the same outside Spark."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,43 +1,35 @@
-"""Upserts into warehouse tables that rewrite only the days a batch touches."""
+"""Merges into warehouse tables that write only the days or the keys that a batch touches.
+
+A batch has its table's columns, and the table is created on first use. ``combine`` reduces stored
+and new rows together to the rows to keep. If it gives the same for repeated rows, replaying a batch
+is harmless. A failure leaves the table as it was.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from shelfcast.sources.warehouse import Warehouse, day_label
-
-
-class Merge(NamedTuple):
-    """The rewritten portion of a table as it was and as it is now."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def merge_into(
-    warehouse: Warehouse,
-    table: str,
-    batch: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    day: Column | None = None,
-) -> Merge:
-    """Merge ``batch``, which has the table's columns, creating the table on first use.
-
-    ``combine`` reduces stored and new rows together to the rows to keep. If it gives the same
-    for repeated rows, replaying a batch is harmless. ``day`` must be the same for all versions
-    of a row; without it the whole table is rewritten. A failure leaves the table as it was.
-    """
-    if not warehouse.has(table):
-        before = batch.limit(0)
-    elif day is None:
-        before = warehouse.read(table)
-    else:
-        touched_days = {row[0] for row in batch.select(day_label(day)).distinct().collect()}
-        before = warehouse.read(table, touched_days)
-    merged = combine(before.unionByName(batch))
-    if day is None:
-        return Merge(before, warehouse.replace(table, merged))
-    return Merge(before, warehouse.replace_days(table, merged, day))
+from shelfcast.sources.warehouse import Warehouse, days_of
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def merge_days(
+    warehouse: Warehouse, table: str, batch: DataFrame, combine: Combine, day: Column
+) -> DataFrame:
+    """Rewrite and return the days in ``batch``. All versions of a row must have the same day."""
+    if warehouse.has(table):
+        batch = warehouse.read(table, days_of(batch, day)).unionByName(batch)
+    return warehouse.replace_days(table, combine(batch), day)
+
+
+def merge_keys(
+    warehouse: Warehouse, table: str, batch: DataFrame, combine: Combine, key: Sequence[str]
+) -> DataFrame:
+    """Write and return the new rows of each ``key`` in ``batch``; no stored file is rewritten."""
+    if warehouse.has(table):
+        touched = batch.select(*key).distinct()
+        batch = batch.unionByName(warehouse.read(table).join(touched, list(key), "left_semi"))
+    return warehouse.upsert(table, combine(batch), key)

@@ -3,28 +3,33 @@
 Plain Parquet can't be replaced safely in place: a job that stops halfway destroys the old rows,
 and a merge would overwrite the files it is reading. So every write goes to a new folder,
 ``<table>/v<number>``, and ends by adding a small file that lists the folders now making up the
-table. Readers follow the newest such file. Nothing is ever deleted here; ``superseded`` tells a
-retention policy what may go. A table must have one writer at a time.
+table and the versions of the tables it was made from. Readers follow the newest such file.
+Nothing is ever deleted here; ``superseded`` tells a retention policy what may go. A table must
+have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.session import shared_folder
+from shelfcast.operators.reshape import stack_labelled
+from shelfcast.session import scratch_folder
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import write_csv
 
+MAX_CHANGE_FOLDERS = 8
+
 _PUBLISHED = "_published.json"
 _PART = "part"
+# Changes are folded into the stored rows once they are this share of what would be rewritten.
+_WORTH_REWRITING = 0.1
 
 # Looks at rows as they were stored and raises if they must not be published.
 Verify = Callable[[DataFrame], object]
@@ -37,11 +42,32 @@ class Draft(NamedTuple):
     publish: Callable[[], None]
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A publication. Rows in ``changes`` replace all earlier rows that have their ``key``."""
+
+    schema: dict
+    parts: dict[str, str]
+    sources: dict[str, int] = field(default_factory=dict)
+    changes: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+
 def day_label(day: Column) -> Column:
     """The name of the part that holds a day's rows."""
     return F.coalesce(day.cast("string"), F.lit("undated"))
 
 
+def days_of(rows: DataFrame, day: Column) -> set[str]:
+    """The parts that ``rows`` belong to. The calendar bounds their number."""
+    return {label for (label,) in rows.select(day_label(day)).distinct().collect()}
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """The rows without their bookkeeping: the columns whose names begin with an underscore."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``, which may be any path that Spark can write to."""
@@ -50,14 +76,31 @@ class Warehouse:
     root: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str | None = None) -> Warehouse:
-        """A warehouse in the cluster's shared folder: a new, empty one unless it is named."""
-        return cls(spark, f"{shared_folder(spark)}/shelfcast/{name or uuid4().hex}")
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse at ``root`` or, without one, a new scratch warehouse."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new warehouse in the cluster's shared folder that goes when the application ends."""
+        return cls(spark, scratch_folder(spark))
+
+    def for_trials(self) -> Warehouse:
+        """A warehouse within this one whose tables no other job reads."""
+        return Warehouse(self.spark, self._path("trial"))
 
     def has(self, table: str) -> bool:
         """Whether anything has been published under this name."""
         return self._current_version(table) is not None
 
+    def is_current(self, table: str) -> bool:
+        """Whether the table is published and none of those it was made from has changed since."""
+        if not self.has(table):
+            return False
+        return all(
+            self.version(name) == used for name, used in self._listing(table).sources.items()
+        )
+
     def version(self, table: str) -> int:
         """A number that grows with every publication of the table; 0 before the first."""
         return int((self._current_version(table) or "v0")[1:])
@@ -69,82 +112,177 @@ class Warehouse:
             raise FileNotFoundError(f"Nothing is published as {table} in {self.root}")
         return self._path(table, version)
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the named parts. Later writes don't change the frame."""
+    def read(
+        self, table: str, parts: Collection[str] | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
+        """The table as it is now. Later writes don't change the frame.
+
+        With ``parts``, only those are read, and all rows that ``upsert`` hasn't yet moved into one.
+        """
         listing = self._listing(table)
-        folders = [
-            self._path(table, folder)
-            for label, folder in listing["parts"].items()
-            if parts is None or label in parts
-        ]
-        return self.spark.read.schema(StructType.fromJson(listing["schema"])).parquet(*folders)
+        rows = self._read_parts(table, listing, parts)
+        if listing.changes:
+            changed = self._read_changes(table, listing)
+            rows = changed.unionByName(rows.join(changed, list(listing.key), "left_anti"))
+        return rows if bookkeeping else visible(rows)
 
     def read_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if there is one, else what ``derive`` gives."""
-        return self.read(table) if self.has(table) else derive()
-
-    def draft(self, table: str, rows: DataFrame, verify: Verify | None = None) -> Draft:
-        """Write ``rows`` as the table's next whole content and verify them, without publishing."""
-        version = self._next_version(table)
-        folder = self._path(table, version)
-        rows.write.parquet(folder, compression="snappy")
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        """The stored table if it is current, else what ``derive`` gives."""
+        return self.read(table) if self.is_current(table) else derive()
+
+    def draft(
+        self,
+        table: str,
+        rows: DataFrame,
+        verify: Verify | None = None,
+        sources: Sequence[str] = (),
+        day: Column | None = None,
+    ) -> Draft:
+        """Write ``rows`` as the table's next whole content and verify them, without publishing.
+
+        ``sources`` names the tables whose change makes this one stale. With ``day``, each day is a
+        part of its own.
+        """
+        used = self._versions_of(sources)
+        version, parts, stored = self._write(table, rows, day)
         if verify:
             verify(stored)
-        return Draft(stored, lambda: self._publish(table, version, {version: version}, rows.schema))
+        listing = _Listing(rows.schema.jsonValue(), parts, used)
+        return Draft(stored, lambda: self._publish(table, version, listing))
 
-    def replace(self, table: str, rows: DataFrame, verify: Verify | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, verify: Verify | None = None, sources: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the table's whole content, unless ``verify`` raises, and return them."""
-        draft = self.draft(table, rows, verify)
+        draft = self.draft(table, rows, verify, sources)
         draft.publish()
         return draft.rows
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Naming a ``part`` again replaces that part."""
-        version = self._next_version(table)
-        rows.write.parquet(self._path(table, version))
-        self._publish(table, version, self._parts(table) | {part or version: version}, rows.schema)
-        return self.read(table, [part or version])
+        version, _, stored = self._write(table, rows)
+        parts = self._parts(table) | {part or version: version}
+        self._publish(table, version, _Listing(rows.schema.jsonValue(), parts))
+        return stored
 
     def replace_days(self, table: str, rows: DataFrame, day: Column) -> DataFrame:
         """Replace the days that occur in ``rows``, keep all others, and return the new days."""
-        version = self._next_version(table)
-        folder = self._path(table, version)
-        # Rebalancing gives a small day one file and still spreads a large day over many tasks.
-        labelled = rows.withColumn(_PART, day_label(day)).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(folder)
-        written = {
-            name.removeprefix(f"{_PART}="): f"{version}/{name}"
-            for name in files.children(self.spark, folder)
-            if name.startswith(f"{_PART}=")
-        }
-        self._publish(table, version, self._parts(table) | written, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(folder).drop(_PART)
+        version, parts, stored = self._write(table, rows, day)
+        self._publish(table, version, _Listing(rows.schema.jsonValue(), self._parts(table) | parts))
+        return stored
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        sources: Sequence[str] = (),
+        day: Column | None = None,
+    ) -> DataFrame:
+        """Let ``rows`` replace the stored rows of their non-null ``key``, and return them.
+
+        They are only appended, and readers apply them. After every few batches the changes are
+        compacted. ``day`` must be given if the table is stored by day.
+        """
+        if not self.has(table):
+            draft = self.draft(table, rows, sources=sources, day=day)
+            draft.publish()
+            return draft.rows
+        listing = replace(self._listing(table), sources=self._versions_of(sources), key=key)
+        version, _, stored = self._write(table, rows)
+        listing = replace(listing, changes=[*listing.changes, version])
+        if len(listing.changes) >= MAX_CHANGE_FOLDERS:
+            version, listing = self._compact(table, listing, day)
+        self._publish(table, version, listing)
+        return stored
 
     def save(self, name: str, write: Callable[[str], None]) -> str:
         """Publish whatever ``write`` puts into the new folder it is given; return that folder."""
         version = self._next_version(name)
         write(self._path(name, version))
-        self._publish(name, version, {version: version}, StructType())
+        self._publish(name, version, _Listing(StructType().jsonValue(), {version: version}))
         return self._path(name, version)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Publish ``rows`` as CSV files with a header under ``exports``; return their folder."""
         return self.save(f"exports/{name}", lambda folder: write_csv(rows, folder))
 
+    def tables(self, within: str = "") -> Iterator[str]:
+        """The names of all published tables, reports and exports."""
+        for child in files.children(self.spark, self._path(within)):
+            if _is_version(child):
+                yield from [within] * self.has(within)
+                return
+            if files.is_folder(self.spark, self._path(within, child)):
+                yield from self.tables(f"{within}/{child}".lstrip("/"))
+
     def superseded(self, table: str) -> list[str]:
         """The older folders of a table that hold none of its current rows."""
-        current = self._current_version(table) or ""
-        in_use = {folder.split("/")[0] for folder in self._parts(table).values()}
+        current = self._current_version(table)
+        if current is None:
+            return []
+        listing = self._listing(table)
+        in_use = {folder.split("/")[0] for folder in (*listing.parts.values(), *listing.changes)}
         older = (version for version in self._versions(table) if version < current)
         return [self._path(table, version) for version in older if version not in in_use]
 
+    def _write(
+        self, table: str, rows: DataFrame, day: Column | None = None
+    ) -> tuple[str, dict[str, str], DataFrame]:
+        """Fill a new folder; return its version, the parts in it and the rows as stored."""
+        version = self._next_version(table)
+        folder, parts = self._path(table, version), {version: version}
+        if day is None:
+            rows.write.parquet(folder, compression="snappy")
+        else:
+            # Rebalancing gives a small day one file and still spreads a large day over many tasks.
+            labelled = rows.withColumn(_PART, day_label(day)).hint("rebalance", _PART)
+            labelled.write.parquet(folder, partitionBy=_PART, compression="snappy")
+            parts = {
+                name.removeprefix(f"{_PART}="): f"{version}/{name}"
+                for name in files.children(self.spark, folder)
+                if name.startswith(f"{_PART}=")
+            }
+        stored = self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+        return version, parts, visible(stored)
+
+    def _read_parts(
+        self, table: str, listing: _Listing, parts: Collection[str] | None
+    ) -> DataFrame:
+        labels = listing.parts if parts is None else sorted(listing.parts.keys() & parts)
+        reader = self.spark.read.schema(StructType.fromJson(listing.schema))
+        return reader.parquet(*(self._path(table, listing.parts[label]) for label in labels))
+
+    def _read_changes(self, table: str, listing: _Listing) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(listing.schema))
+        batches = {name: reader.parquet(self._path(table, name)) for name in listing.changes}
+        if len(batches) == 1:
+            return batches.popitem()[1]
+        age = F.rank().over(Window.partitionBy(*listing.key).orderBy(F.desc("_batch")))
+        ranked = stack_labelled(batches, "_batch").withColumn("_batch", age)
+        return ranked.where(F.col("_batch") == 1).drop("_batch")
+
+    def _compact(self, table: str, listing: _Listing, day: Column | None) -> tuple[str, _Listing]:
+        """Gather the changes in one folder, or fold them into their parts if they are many."""
+        changed = self._read_changes(table, listing)
+        touched = set(listing.parts) if day is None else days_of(changed, day)
+        settled = self._read_parts(table, listing, touched)
+        if changed.count() < _WORTH_REWRITING * settled.count():
+            version, _, _ = self._write(table, changed)
+            return version, replace(listing, changes=[version])
+        merged = changed.unionByName(settled.join(changed, list(listing.key), "left_anti"))
+        version, written, _ = self._write(table, merged, day)
+        kept = {label: folder for label, folder in listing.parts.items() if label not in touched}
+        return version, replace(listing, parts=kept | written, changes=())
+
+    def _versions_of(self, sources: Sequence[str]) -> dict[str, int]:
+        return {name: self.version(name) for name in sources}
+
     def _path(self, *names: str) -> str:
-        return "/".join([self.root.rstrip("/"), *names])
+        return "/".join([self.root.rstrip("/"), *filter(None, names)])
 
     def _versions(self, table: str) -> list[str]:
-        names = files.children(self.spark, self._path(table))
-        return [name for name in names if name.startswith("v") and name[1:].isdigit()]
+        return list(filter(_is_version, files.children(self.spark, self._path(table))))
 
     def _next_version(self, table: str) -> str:
         last = max((int(version[1:]) for version in self._versions(table)), default=0)
@@ -156,12 +294,17 @@ class Warehouse:
                 return version
         return None
 
-    def _listing(self, table: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.location(table)}/{_PUBLISHED}"))
+    def _listing(self, table: str) -> _Listing:
+        text = files.read_text(self.spark, f"{self.location(table)}/{_PUBLISHED}")
+        return _Listing(**json.loads(text))
 
     def _parts(self, table: str) -> dict[str, str]:
-        return self._listing(table)["parts"] if self.has(table) else {}
+        return self._listing(table).parts if self.has(table) else {}
+
+    def _publish(self, table: str, version: str, listing: _Listing) -> None:
+        path = self._path(table, version, _PUBLISHED)
+        files.create_text(self.spark, path, json.dumps(asdict(listing)))
+
 
-    def _publish(self, table: str, version: str, parts: dict[str, str], schema: StructType) -> None:
-        listing = json.dumps({"parts": parts, "schema": schema.jsonValue()})
-        files.create_text(self.spark, self._path(table, version, _PUBLISHED), listing)
+def _is_version(name: str) -> bool:
+    return name.startswith("v") and name[1:].isdigit()

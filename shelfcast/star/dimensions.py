@@ -15,7 +15,7 @@ from shelfcast.operators.joins import flag_known, lookup, with_group_size
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import HIERARCHY, PAIR
-from shelfcast.star.facts import complete_reports
+from shelfcast.star.facts import complete_reports, with_origin
 
 STORE_COLUMNS = ("store_id", "city_id")
 PRODUCT_COLUMNS = ("product_id", *HIERARCHY)
@@ -39,24 +39,25 @@ class Dimensions(NamedTuple):
 
 
 def store_dimension(reports: DataFrame) -> DataFrame:
-    """One city per store."""
+    """One city per store, with the origin of the report that says so."""
     return _dimension(reports, *STORE_COLUMNS)
 
 
 def product_dimension(reports: DataFrame) -> DataFrame:
-    """One category path per product, never a mix of several."""
+    """One category path per product, never a mix of several, with its origin."""
     return _dimension(reports, *PRODUCT_COLUMNS)
 
 
 def both_dimensions(reports: DataFrame) -> Dimensions:
-    """The store and the product dimension from a single scan of the reports."""
-    attributes = (F.max_by(name, "record_id").alias(name) for name in ("city_id", *HIERARCHY))
+    """The store and the product dimension, with origins, from a single scan of the reports."""
+    described = ("city_id", *HIERARCHY, "record_id")
+    attributes = (F.max_by(name, "record_id").alias(name) for name in described)
     entities = materialize(
         complete_reports(reports).groupingSets([[name] for name in PAIR], *PAIR).agg(*attributes)
     )
     return Dimensions(
-        entities.where("store_id IS NOT NULL").select(*STORE_COLUMNS),
-        entities.where("product_id IS NOT NULL").select(*PRODUCT_COLUMNS),
+        with_origin(entities.where("store_id IS NOT NULL").select(*STORE_COLUMNS, "record_id")),
+        with_origin(entities.where("product_id IS NOT NULL").select(*PRODUCT_COLUMNS, "record_id")),
     )
 
 
@@ -67,4 +68,4 @@ def with_city_size(stores: DataFrame) -> DataFrame:
 
 def _dimension(reports: DataFrame, key: str, *attributes: str) -> DataFrame:
     described = complete_reports(reports).select(key, *attributes, "record_id")
-    return latest_per_key(described, [key], "record_id").drop("record_id")
+    return with_origin(latest_per_key(described, [key], "record_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import hourly
@@ -19,6 +19,9 @@ FACT_COLUMNS = (
     "stockout_flag",
     *CONTEXT,
 )
+# Stored with every fact, store and product: the report that it came from.
+ORIGIN = ("_delivery", "_record_id")
+HISTORY_DELIVERY = 0
 
 
 def complete_reports(reports: DataFrame) -> DataFrame:
@@ -45,13 +48,22 @@ def fact_candidates(reports: DataFrame, *keep: str) -> DataFrame:
     return complete_reports(reports).withColumns(derived).select(*FACT_COLUMNS, *keep)
 
 
-def daily_facts(reports: DataFrame) -> DataFrame:
-    """One row per store, product and day, from its last complete report.
+def standing_reports(reports: DataFrame) -> DataFrame:
+    """One fact row per store, product and day, from its last complete report, with ``record_id``.
 
     Incomplete reports go first, so a broken correction leaves the earlier report standing.
     """
-    candidates = fact_candidates(reports, "record_id")
-    return latest_per_key(candidates, DAY_KEY, "record_id").drop("record_id")
+    return latest_per_key(fact_candidates(reports, "record_id"), DAY_KEY, "record_id")
+
+
+def daily_facts(reports: DataFrame) -> DataFrame:
+    """The facts of some reports: one row per store, product and day."""
+    return standing_reports(reports).drop("record_id")
+
+
+def with_origin(rows: DataFrame, delivery: Column | int = HISTORY_DELIVERY) -> DataFrame:
+    """Rows that have a ``record_id`` as they are stored, so that later reports can be merged in."""
+    return rows.withColumns(dict(zip(ORIGIN, (F.lit(delivery), rows.record_id)))).drop("record_id")
 
 
 def earliest_rows(rows: DataFrame, count: int) -> DataFrame:

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import checks
-from shelfcast.operators.reshape import side_by_side, stack_labelled, unfold
+from shelfcast.operators.reshape import stack_labelled, unfold
 from shelfcast.outcome import Outcome
 from shelfcast.session import in_parallel
-from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
+from shelfcast.sources.schemas import DAY_KEY, PAIR, RAW_HISTORY
 from shelfcast.sources.warehouse import Draft, Warehouse
 from shelfcast.star.dimensions import Dimensions, both_dimensions
-from shelfcast.star.facts import daily_facts, earliest_rows, rejected_reports
+from shelfcast.star.facts import (
+    HISTORY_DELIVERY,
+    earliest_rows,
+    rejected_reports,
+    standing_reports,
+    with_origin,
+)
 from shelfcast.star.tables import FACTS, PRODUCTS, REJECTED_REPORTS, STORES, load_history
 
 STAR_TABLES = (RAW_HISTORY, STORES, PRODUCTS, FACTS)
@@ -29,13 +35,15 @@ def build_star(source: str, warehouse: Warehouse, trial_rows: int | None = None)
     """Replace the facts, both dimensions and the quarantine from the raw history in ``source``.
 
     None of them is published until the facts are verified against the dimensions. ``trial_rows``
-    stores only that many of the earliest facts, to try a delivery out before loading all of it.
+    tries a delivery out: that many of the earliest facts go to the warehouse's trial tables, and
+    the real ones stay as they are.
     """
     spark = warehouse.spark
     reports = load_history(spark, source)
-    rows = daily_facts(reports)
+    rows = with_origin(standing_reports(reports))
+    incomplete = rejected_reports(reports).withColumn("delivery", F.lit(HISTORY_DELIVERY))
     if trial_rows is not None:
-        rows = earliest_rows(rows, trial_rows)
+        rows, warehouse = earliest_rows(rows, trial_rows), warehouse.for_trials()
 
     def draft_dimensions() -> list[Draft]:
         named = zip((STORES, PRODUCTS), both_dimensions(reports))
@@ -44,29 +52,30 @@ def build_star(source: str, warehouse: Warehouse, trial_rows: int | None = None)
     (stores, products), facts, rejected = in_parallel(
         spark,
         draft_dimensions,
-        lambda: warehouse.draft(FACTS, rows.sortWithinPartitions(*DAY_KEY)),
-        lambda: warehouse.draft(REJECTED_REPORTS, rejected_reports(reports)),
+        lambda: warehouse.draft(FACTS, rows, day=F.col("dt")),
+        lambda: warehouse.draft(REJECTED_REPORTS, incomplete),
     )
     checks.require_no_violations(key_violations(facts.rows, Dimensions(stores.rows, products.rows)))
-    for draft in (stores, products, facts, rejected):
+    for draft in (stores, products, rejected, facts):
         draft.publish()
-    return Outcome(
-        facts.rows,
-        reports={
-            "rejected reports by reason": rejected.rows.groupBy("reason").count(),
-            "earliest facts": earliest_rows(facts.rows, 20),
-        },
-    )
+    by_reason = rejected.rows.groupBy("reason").count()
+    return Outcome(facts.rows, {"rejected reports by reason": by_reason}).filed_in(warehouse)
 
 
 def key_violations(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row: the facts whose key repeats, and those whose store or product is unknown."""
+    """One row from one scan: the facts whose key repeats or whose store or product is unknown."""
+    rows = F.col("count")
+    keys = facts.groupBy(*DAY_KEY).count()
+    pairs = keys.groupBy(*PAIR).agg(
+        F.sum(rows).alias("count"), F.sum(F.when(rows > 1, rows)).alias("repeated")
+    )
     offenders = {
-        "duplicate_keys": checks.repeated_keys(facts, DAY_KEY),
-        "orphan_stores": checks.orphan_keys(facts, dimensions.stores, "store_id"),
-        "orphan_products": checks.orphan_keys(facts, dimensions.products, "product_id"),
+        "duplicate_keys": F.col("repeated"),
+        "orphan_stores": F.when(~F.col("known_store"), rows),
+        "orphan_products": F.when(~F.col("known_product"), rows),
     }
-    return side_by_side(*(checks.affected_rows(keys, name) for name, keys in offenders.items()))
+    totals = (F.zeroifnull(F.sum(count)).alias(name) for name, count in offenders.items())
+    return dimensions.flag(pairs).agg(*totals)
 
 
 def catalog_report(warehouse: Warehouse, tables: Iterable[str] = STAR_TABLES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading and star-building jobs as queries. They write to a new scratch warehouse."""
+"""Loading and star-building jobs as queries. They write to ``output``, if named."""
 
 from __future__ import annotations
 
@@ -6,42 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.periods import HISTORY
 from shelfcast.session import in_parallel
+from shelfcast.sources.delivery import delivered_path
+from shelfcast.sources.schemas import RAW_EVALUATION, RAW_HISTORY
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star import dimensions, jobs
-from shelfcast.star.raw_load import load_raw
+from shelfcast.star.raw_load import compare_columns, load_raw
 from shelfcast.star.tables import PRODUCTS, STORES, load_history
 
 
-def raw_retail_load(spark: SparkSession, folder: str) -> DataFrame:
+def raw_retail_load(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store the history and the evaluation week unchanged and describe the verified copies."""
-    return load_raw(folder, Warehouse.scratch(spark)).reported()
+    return load_raw(folder, Warehouse.at(spark, output)).reported()
 
 
-def dim_store_build(spark: SparkSession, folder: str) -> DataFrame:
+def raw_schema_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the delivered history and evaluation week have the same columns, column by column."""
+    paths = (delivered_path(folder, table) for table in (RAW_HISTORY, RAW_EVALUATION))
+    return compare_columns(spark, *paths)
+
+
+def dim_store_build(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Write the store dimension and list each store with its city and that city's store count."""
     stores = dimensions.store_dimension(load_history(spark, folder))
-    stored = jobs.publish_dimension(STORES, stores, Warehouse.scratch(spark))
+    stored = jobs.publish_dimension(STORES, stores, Warehouse.at(spark, output))
     return dimensions.with_city_size(stored)
 
 
-def dim_product_build(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product_build(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Write the product dimension: each product under the category path it last reported."""
     products = dimensions.product_dimension(load_history(spark, folder))
-    return jobs.publish_dimension(PRODUCTS, products, Warehouse.scratch(spark))
+    return jobs.publish_dimension(PRODUCTS, products, Warehouse.at(spark, output))
 
 
 def fact_daily_build(
-    spark: SparkSession, folder: str, *, trial_rows: int | None = None
+    spark: SparkSession, folder: str, *, trial_rows: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the fact table: one row per store, product and day, with its stockout hours."""
-    return jobs.build_star(folder, Warehouse.scratch(spark), trial_rows).reported()
+    return jobs.build_star(folder, Warehouse.at(spark, output), trial_rows).reported()
 
 
-def warehouse_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_catalog_report(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """List the columns and row counts of the stored star, building it first if there is none."""
     warehouse = Warehouse(spark, folder)
     if not all(map(warehouse.has, jobs.STAR_TABLES)):
-        warehouse = Warehouse.scratch(spark)
+        warehouse = Warehouse.at(spark, output)
         in_parallel(
             spark,
             lambda: load_raw(folder, warehouse, {"train": HISTORY}),

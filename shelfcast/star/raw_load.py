@@ -33,18 +33,21 @@ def load_raw(
 
     ``periods`` names the data sets to load and the days each should cover. Nothing is written if
     a file is missing, and nothing is published until every copy's checksum equals its source's.
+    With ``trial_rows``, only that many go to the trial tables, and the real ones stay as they are.
     """
     spark = warehouse.spark
+    if trial_rows is not None:
+        warehouse = warehouse.for_trials()
     paths = {dataset: delivered_path(source, RAW_DATASETS[dataset]) for dataset in periods}
     files.require_all(spark, list(paths.values()))
 
     def copy(dataset: str) -> tuple[Draft, int]:
         reports = read_delivered(spark, source, RAW_DATASETS[dataset])
-        if trial_rows is not None:
-            reports = earliest_rows(reports, trial_rows)
-        read = Checksum(reports, reports.columns)
+        taken = reports if trial_rows is None else earliest_rows(reports, trial_rows)
+        read = Checksum(taken, reports.columns)
         draft = warehouse.draft(RAW_DATASETS[dataset], read.rows)
-        return draft, read.verify(draft.rows)
+        copied = read.verify(draft.rows)
+        return draft, copied if trial_rows is None else reports.count()
 
     one_sided, *copies = in_parallel(
         spark, partial(one_sided_columns, spark, paths), *(partial(copy, name) for name in periods)
@@ -55,7 +58,7 @@ def load_raw(
         summaries[dataset] = load_summary(draft.rows, source_rows, periods[dataset])
     return Outcome(
         stack_labelled(summaries, "dataset"), reports={"columns that only one file has": one_sided}
-    )
+    ).filed_in(warehouse)
 
 
 def one_sided_columns(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -66,6 +69,25 @@ def one_sided_columns(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     return spark.createDataFrame(extra, "dataset string, column_name string")
 
 
+def compare_columns(spark: SparkSession, train_path: str, eval_path: str) -> DataFrame:
+    """Every column of either file with its place and type in each. Only their footers are read."""
+    files.require_all(spark, [train_path, eval_path])
+    train, later = (
+        {name: (place, kind) for place, (name, kind) in enumerate(delivered.dtypes, 1)}
+        for delivered in map(spark.read.parquet, (train_path, eval_path))
+    )
+    rows = []
+    for name in train | later:
+        presence = "eval_only" if name not in train else "both" if name in later else "train_only"
+        places, kinds = zip(*(columns.get(name, (None, None)) for columns in (train, later)))
+        rows.append((name, presence, *places, *kinds, list(train) == list(later)))
+    return spark.createDataFrame(
+        rows,
+        "column_name string, presence string, train_position int, eval_position int, "
+        "train_type string, eval_type string, columns_match boolean",
+    )
+
+
 def load_summary(stored: DataFrame, source_rows: int, period: Period) -> DataFrame:
     """One row: what a stored raw table covers and whether its hourly lists are well formed."""
     loaded_rows = F.count("*")

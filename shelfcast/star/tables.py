@@ -1,12 +1,13 @@
-"""The star's tables: read from ``folder`` if it has published them, else derived from it."""
+"""The star's tables: read from ``folder`` if it holds current ones, else derived from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.delivery import read_table
-from shelfcast.sources.schemas import RAW_HISTORY
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources import files
+from shelfcast.sources.delivery import read_table, table_path
+from shelfcast.sources.schemas import RAW_EVALUATION, RAW_HISTORY
+from shelfcast.sources.warehouse import Warehouse, visible
 from shelfcast.star import dimensions
 from shelfcast.star.facts import daily_facts
 
@@ -26,17 +27,25 @@ def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).read_or(FACTS, lambda: daily_facts(load_history(spark, folder)))
 
 
+def load_later_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluation week's facts; from a warehouse without that table, all that it has merged."""
+    if Warehouse(spark, folder).has(FACTS):
+        if not files.exists(spark, table_path(spark, folder, RAW_EVALUATION)):
+            return load_facts(spark, folder)
+    return daily_facts(read_table(spark, folder, RAW_EVALUATION))
+
+
 def load_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Each store with its city."""
     return Warehouse(spark, folder).read_or(
-        STORES, lambda: dimensions.store_dimension(load_history(spark, folder))
+        STORES, lambda: visible(dimensions.store_dimension(load_history(spark, folder)))
     )
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each product with its category path."""
     return Warehouse(spark, folder).read_or(
-        PRODUCTS, lambda: dimensions.product_dimension(load_history(spark, folder))
+        PRODUCTS, lambda: visible(dimensions.product_dimension(load_history(spark, folder)))
     )
 
 
@@ -45,4 +54,5 @@ def load_dimensions(spark: SparkSession, folder: str) -> dimensions.Dimensions:
     warehouse = Warehouse(spark, folder)
     if warehouse.has(STORES) and warehouse.has(PRODUCTS):
         return dimensions.Dimensions(warehouse.read(STORES), warehouse.read(PRODUCTS))
-    return dimensions.both_dimensions(load_history(spark, folder))
+    derived = dimensions.both_dimensions(load_history(spark, folder))
+    return dimensions.Dimensions(*map(visible, derived))

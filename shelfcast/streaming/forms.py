@@ -12,7 +12,7 @@ from shelfcast.operations.jobs import merge_checked
 from shelfcast.operations.records import FORM_ORDER, RecordTable
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.session import materialize
-from shelfcast.sources.merge import merge_into
+from shelfcast.sources.merge import merge_days
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.dimensions import Dimensions
 from shelfcast.streaming.feed import Feed
@@ -51,8 +51,8 @@ def keep_inventory_totals(feed: Feed, catalog: Dimensions, warehouse: Warehouse)
 
     def handle(forms: DataFrame) -> None:
         incremental = tallies_are_current()
-        merge = merge_checked(INVENTORY, materialize(INVENTORY.check(forms, catalog)), warehouse)
-        changed = merge.after if incremental else warehouse.read(INVENTORY.name)
+        days = merge_checked(INVENTORY, materialize(INVENTORY.check(forms, catalog)), warehouse)
+        changed = days if incremental else warehouse.read(INVENTORY.name)
         warehouse.replace_days(INVENTORY_SUBTOTALS, inventory.subtotals(changed), F.col("dt"))
         totals = inventory.totals(warehouse.read(INVENTORY_SUBTOTALS))
         version = F.lit(warehouse.version(INVENTORY.name))
@@ -73,8 +73,8 @@ def count_forms_hourly(feed: Feed, catalog: Dimensions, warehouse: Warehouse) ->
         accepted = INVENTORY.accepted(INVENTORY.check(forms, catalog))
         entries = materialize(accepted.select(*FORM_ORDER, "stock_status", "sale_amount"))
         sent_on = utc_date("submitted_at")
-        ledger = merge_into(warehouse, COUNTED_FORMS, entries, DataFrame.distinct, sent_on)
-        hours = inventory.forms_per_hour(ledger.after)
+        ledger = merge_days(warehouse, COUNTED_FORMS, entries, DataFrame.distinct, sent_on)
+        hours = inventory.forms_per_hour(ledger)
         warehouse.replace_days(HOURLY_FORMS, hours, utc_date("window_start"))
 
     arriving = feed.read(warehouse.spark, INVENTORY.forms)
@@ -102,7 +102,7 @@ def count_punctual_forms_hourly(
 
     def handle(changed_hours: DataFrame) -> None:
         hours, day = materialize(changed_hours), utc_date("window_start")
-        merge_into(warehouse, HOURLY_PUNCTUAL_FORMS, hours, fullest, day)
+        merge_days(warehouse, HOURLY_PUNCTUAL_FORMS, hours, fullest, day)
 
     counts = inventory.forms_per_hour(each_once)
     return feed.maintain(warehouse, HOURLY_PUNCTUAL_FORMS, counts, handle)

@@ -1,4 +1,4 @@
-"""Each streaming job as a query: drain the folder's files into a new scratch warehouse."""
+"""Each streaming job as a query: drain the folder's files into ``output``, if named."""
 
 from __future__ import annotations
 
@@ -8,43 +8,53 @@ from shelfcast.operations.inventory import INVENTORY
 from shelfcast.operations.records import BOOKKEEPING
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_dimensions
+from shelfcast.star.tables import FACTS, load_dimensions
 from shelfcast.streaming import forms, reports
 from shelfcast.streaming.feed import Feed
 
 
-def stream_inventory_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_inventory_intake(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """The inventory table after all forms have streamed through validation and merge."""
-    feed, warehouse = _scratch_run(spark, folder)
+    feed, warehouse = _run(folder, Warehouse.at(spark, output))
     records = forms.take_in_forms(feed, load_dimensions(spark, folder), warehouse)
     return records.drop(INVENTORY.id_column, *BOOKKEEPING)
 
 
-def stream_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_inventory_summary(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """The inventory table's running totals after all forms have streamed in."""
-    feed, warehouse = _scratch_run(spark, folder)
+    feed, warehouse = _run(folder, Warehouse.at(spark, output))
     totals = forms.keep_inventory_totals(feed, load_dimensions(spark, folder), warehouse)
     return totals.drop("records_version")
 
 
-def stream_inventory_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_inventory_hourly(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Streamed inventory forms counted by the hour they were sent and their shelf state."""
-    feed, warehouse = _scratch_run(spark, folder)
+    feed, warehouse = _run(folder, Warehouse.at(spark, output))
     return forms.count_forms_hourly(feed, load_dimensions(spark, folder), warehouse)
 
 
-def stream_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The live fact table after the history and the evaluation week have streamed in."""
-    return reports.merge_reports(*_scratch_run(spark, folder)).select(
+def stream_fact_merge(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """The fact table after the history and the evaluation week have streamed in."""
+    feed, warehouse = _run(folder, Warehouse.at(spark, output))
+    reports.merge_reports(feed, warehouse)
+    facts = warehouse.read(FACTS, bookkeeping=True).withColumnRenamed("_record_id", "record_id")
+    return facts.select(
         *DAY_KEY, "record_id", "sale_amount", "discount", "total_stockout_hours", "stockout_flag"
     )
 
 
-def stream_stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
+def stream_stockout_risk(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
     """Each pair's current stockout risk after the history has streamed in."""
-    return reports.track_stockout_risk(*_scratch_run(spark, folder))
+    return reports.track_stockout_risk(*_run(folder, Warehouse.at(spark, output)))
 
 
-def _scratch_run(spark: SparkSession, folder: str) -> tuple[Feed, Warehouse]:
-    warehouse = Warehouse.scratch(spark)
+def _run(folder: str, warehouse: Warehouse) -> tuple[Feed, Warehouse]:
     return Feed(folder, f"{warehouse.root}/restart"), warehouse

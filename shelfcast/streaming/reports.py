@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.risk import with_stockout_risk
 from shelfcast.operators.latest import latest_per_key
-from shelfcast.operators.ranking import first_per_group, top_per_group
+from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.reshape import stack
-from shelfcast.session import in_parallel
-from shelfcast.sources.merge import merge_into
+from shelfcast.session import materialize
+from shelfcast.sources.merge import merge_keys
 from shelfcast.sources.schemas import DAY_KEY, PAIR, RAW_EVALUATION, RAW_HISTORY
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.facts import fact_candidates, rejected_reports
+from shelfcast.star.facts import fact_candidates
+from shelfcast.star.tables import FACTS
+from shelfcast.star.updates import merge_into_star
 from shelfcast.streaming.feed import Feed
 
-LIVE_FACTS = "fact_daily_sales_live"
-REJECTED_LIVE_REPORTS = "quarantine/daily_reports_live"
 RECENT_FACTS = "recent_facts"
 CURRENT_RISK = "current_stockout_risk"
 RISK_CHANGES = "stockout_risk_changes"
@@ -27,50 +27,36 @@ RISK_WINDOW_ROWS = 7
 def merge_reports(
     feed: Feed, warehouse: Warehouse, tables: tuple[str, ...] = (RAW_HISTORY, RAW_EVALUATION)
 ) -> DataFrame:
-    """Merge arriving reports into the live fact table, rewriting only the days they touch.
+    """Merge arriving reports into the facts, stores and products that all other jobs read.
 
-    A report from a later one of ``tables`` beats any from an earlier one; within a table the
-    greater ``record_id`` wins. Both are stored, so a replay can't undo a correction.
+    ``tables`` are the deliveries from number 0 on, so a report from a later one beats any from an
+    earlier one.
     """
-
-    def standing(candidates: DataFrame) -> DataFrame:
-        return first_per_group(candidates, DAY_KEY, [F.desc("precedence"), F.desc("record_id")])
-
-    def handle(reports: DataFrame) -> None:
-        candidates = fact_candidates(reports, "record_id", "precedence")
-        in_parallel(
-            warehouse.spark,
-            lambda: merge_into(warehouse, LIVE_FACTS, candidates, standing, F.col("dt")),
-            lambda: merge_into(
-                warehouse,
-                REJECTED_LIVE_REPORTS,
-                rejected_reports(reports),
-                lambda rejected: rejected.dropDuplicates(["precedence", "record_id"]),
-                F.trunc("dt", "week"),
-            ),
-        )
-
     streams = (
-        feed.read(warehouse.spark, table).withColumn("precedence", F.lit(precedence))
-        for precedence, table in enumerate(tables)
+        feed.read(warehouse.spark, table).withColumn("delivery", F.lit(number))
+        for number, table in enumerate(tables)
+    )
+    return feed.maintain(
+        warehouse, FACTS, stack(streams), lambda reports: merge_into_star(reports, warehouse)
     )
-    return feed.maintain(warehouse, LIVE_FACTS, stack(streams), handle)
 
 
 def track_stockout_risk(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Keep every pair's risk current, and log each change of it with the risk it had before.
 
     A fact can be corrected but never withdrawn, so a day that has dropped out of a pair's latest
-    seven can't return. Those seven facts are all the state there is.
+    seven can't return. Those seven facts are all the state there is, and a batch works on just
+    the pairs that it names.
     """
 
     def handle(reports: DataFrame) -> None:
         candidates = fact_candidates(reports, "record_id").select(
             *DAY_KEY, "record_id", "sale_amount", "stockout_flag"
         )
-        risks = _risks(merge_into(warehouse, RECENT_FACTS, candidates, _latest_facts).after)
+        arrived = materialize(_latest_facts(candidates))
+        risks = _risks(merge_keys(warehouse, RECENT_FACTS, arrived, _latest_facts, PAIR))
         _log_changes(risks, warehouse)
-        warehouse.replace(CURRENT_RISK, risks)
+        warehouse.upsert(CURRENT_RISK, risks, PAIR)
 
     return feed.maintain(warehouse, CURRENT_RISK, feed.read(warehouse.spark, RAW_HISTORY), handle)
 
