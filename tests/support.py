@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from shelfcast.sources.schemas import SCHEMAS
 
@@ -64,6 +67,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of everything that is written as Parquet or checkpointed in the meantime."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicFrame.checkpoint
+
+    def writing(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    def checkpointing(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", writing)
+        patch.setattr(ClassicFrame, "checkpoint", checkpointing)
+        yield plans
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def spelled(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

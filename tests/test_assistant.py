@@ -54,6 +54,21 @@ def test_answer(answered, number):
     assert (answered[number].evidence is not None) == (outcome == "answered")
 
 
+def test_evidence_comes_as_rows_with_their_limitation(spark):
+    replies = ask(spark, recommendations_of(spark), [(1, "Pears", 1200, 61.5)])
+    rows = answers.evidence_rows(replies).where("question_id >= 10").drop("topic", "dt", "figures")
+    forecast, baskets = answers.FORECAST_CAVEAT, answers.BASKET_CAVEAT
+    assert sorted(tuples(rows)) == [
+        (10, 1, 1, 2, forecast),
+        (11, 1, 0, 0, forecast),
+        (11, 2, 0, 0, forecast),
+        (11, 3, 1, 2, forecast),
+        (12, 1, 0, None, forecast),
+        (12, 2, 1, None, forecast),
+        (13, 1, None, 1, baskets),
+    ]
+
+
 def test_without_data_nothing_is_answered(spark):
     unanswered = ask(spark, recommendations_of(spark).limit(0), [])
     assert set(column(unanswered, "answer")) == set(answers.REFUSALS.values())
@@ -69,7 +84,7 @@ def test_every_question_is_answered_from_its_evidence_row(spark, awkward):
     picked = texts.where(
         "outcome NOT IN ('unrelated', 'unsupported') "
         "AND topic IN ('risk', 'reason', 'quantity', 'detail')"
-    ).drop("answer", "evidence")
+    ).drop("answer", "evidence", "limitation")
     statement = f"SELECT {', '.join(picked.columns)} FROM ({catalog.sql('question_evidence')})"
     assert_matches_sql(picked, statement, awkward)
 

@@ -7,16 +7,20 @@ from pathlib import Path
 import pytest
 
 from shelfcast import catalog, cli, commands
+from shelfcast.basket.layout import KEYS
 from shelfcast.forecasting import jobs as forecasting
 from shelfcast.forecasting.model import ForestSettings
-from shelfcast.forecasting.tables import MODEL, TRAINING_SET
+from shelfcast.forecasting.tables import MODEL, PREDICTIONS, TRAINING_SET, load_predictions
 from shelfcast.outcome import Outcome
+from shelfcast.plans.queries import basket_end_to_end, replenishment_end_to_end
+from shelfcast.plans.refresh import load_warehouse
 from shelfcast.plans.replenishment import run_replenishment
-from shelfcast.plans.stages import run_stages
+from shelfcast.plans.stages import Stage, run_stages
 from shelfcast.replenishment import tables
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.tables import FACTS
-from tests.support import assert_matches_sql, assert_same_rows, column, tuples
+from tests.builders import june
+from tests.support import assert_matches_sql, assert_same_rows, by_key, column, tuples
 
 
 def test_stages_resume_and_start_over_when_their_inputs_change(spark, warehouse):
@@ -27,11 +31,12 @@ def test_stages_resume_and_start_over_when_their_inputs_change(spark, warehouse)
             ran.append(name)
             if name == failing:
                 raise InterruptedError
-            return Outcome(warehouse.replace("result", spark.range(1)))
+            return Outcome(warehouse.replace(name, spark.range(1)))
 
-        stages = {name: lambda name=name: stage(name) for name in "abc"}
+        reads = {"a": [], "b": ["a"], "c": ["b"]}
+        stages = {name: Stage(lambda name=name: stage(name), reads[name]) for name in reads}
         try:
-            run_stages(warehouse, "chain", inputs, stages, "result")
+            run_stages(warehouse, "chain", inputs, stages, "c")
         except InterruptedError:
             ran.append("!")
         return "".join(ran)
@@ -41,13 +46,15 @@ def test_stages_resume_and_start_over_when_their_inputs_change(spark, warehouse)
     assert run("monday") == ""
     assert run("tuesday", failing="a") == "a!"
     assert run("monday") == "abc"
+    warehouse.replace("a", spark.range(2))
+    assert run("monday") == "bc"
 
 
 @pytest.fixture(scope="module")
 def built(spark, awkward, tmp_path_factory):
     """A warehouse whose replenishment chain was stopped after training and started again."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    settings = ForestSettings(trees=4, min_leaf_share=0.05)
+    settings = ForestSettings(trees=4, min_leaf_rows=20)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(forecasting, "publish_predictions", lambda *_: 1 / 0)
         run_replenishment(awkward, warehouse, settings=settings)
@@ -100,6 +107,81 @@ def test_queries_over_a_warehouse_follow_its_model(spark, built, name):
     assert_same_rows(tuples(catalog.queries()[name](spark, built.root)), tuples(built.read(name)))
 
 
+def test_summaries_add_up_the_models_recommendations(built):
+    rows = built.read(tables.RECOMMENDATIONS).toPandas()
+    for table, key in ((tables.STORE_SUMMARY, "store_id"), (tables.PRODUCT_SUMMARY, "product_id")):
+        urgent = (rows.replenishment_priority == "HIGH").groupby(rows[key]).sum()
+        predicted = rows.groupby(key).predicted_sales.sum()
+        assert by_key(built.read(table), key, "urgent_reorders") == urgent.to_dict()
+        stored = by_key(built.read(table), key, "predicted_sales")
+        assert stored == pytest.approx(predicted.to_dict(), abs=0.0051)
+
+
+def test_look_ups_for_one_store_or_product_and_for_the_latest_day(spark, built):
+    def ask(name, **options):
+        return catalog.queries()[name](spark, built.root, **options)
+
+    for name, options, condition in (
+        ("latest_risk_counts", {"store_id": 1}, "store_id = 1"),
+        ("latest_risk_counts", {"day": june(1), "latest_only": True}, "true"),
+        ("forecast_trends", {"product_id": 2}, "scope = 'product' AND entity_id = 2"),
+        ("product_store_list", {"product_id": 2}, "product_id = 2"),
+    ):
+        found = tuples(ask(name, **options))
+        assert found
+        assert_same_rows(found, tuples(ask(name).where(condition)))
+    assert ask("product_store_list", product_id=-1).isEmpty()
+
+
+def test_the_basket_chain_counts_only_what_it_stored(spark, awkward, warehouse, tmp_path):
+    rules = basket_end_to_end(spark, awkward, output=warehouse.root)
+    for table in KEYS:
+        warehouse.read(table).write.parquet(str(tmp_path / "stored" / f"{table}.parquet"))
+    statement = f"""
+        WITH ids AS (SELECT product_name, max(product_id) AS id FROM basket_products GROUP BY ALL)
+        SELECT antecedent_product, consequent_product,
+               a.id AS antecedent_product_id, c.id AS consequent_product_id,
+               support, confidence, lift, n_transactions, department AS consequent_department,
+               reorder_rate_pct AS consequent_reorder_rate_pct, dept_reorder_signal
+        FROM ({catalog.sql("market_basket_rules")})
+        JOIN ids AS a ON a.product_name = antecedent_product
+        JOIN ids AS c ON c.product_name = consequent_product
+        LEFT JOIN ({catalog.sql("product_reorder_behavior")}) ON product_id = c.id
+        LEFT JOIN ({catalog.sql("department_signals")}) USING (department)
+    """
+    assert_matches_sql(rules, statement, tmp_path / "stored")
+    assert not rules.isEmpty() and not warehouse.read("quarantine/basket_products").isEmpty()
+    assert_same_rows(
+        tuples(basket_end_to_end(spark, awkward, output=warehouse.root)), tuples(rules)
+    )
+    assert warehouse.version("market_basket_rules") == 1
+
+
+def test_the_end_to_end_query_publishes_where_it_is_told(spark, small, warehouse):
+    published = replenishment_end_to_end(spark, small, output=warehouse.root)
+    assert published.dropna().count() == warehouse.read(tables.RECOMMENDATIONS).count() > 0
+    assert_same_rows(
+        tuples(replenishment_end_to_end(spark, small, output=warehouse.root)), tuples(published)
+    )
+    assert warehouse.version(MODEL) == 1
+
+
+def test_training_scoring_and_refreshing_as_separate_runs(spark, shell, warehouse, awkward):
+    def job(line: str) -> str:
+        return shell(f"{line} --warehouse {warehouse.root}")
+
+    load_warehouse(awkward, warehouse)
+    assert "importance" in job("train --trees 2 --min-gain 0.02 --test-end 2024-06-21")
+    assert "naive_mae" in job("evaluate")
+    assert "Exported demand_predictions" in job("score")
+    assert "inserted_rows" in job(f"refresh --source {awkward}")
+    assert "2024-06-26" in job("next-day --closing-day 2024-06-25")
+    assert not warehouse.is_current(PREDICTIONS)
+    renewed = load_predictions(spark, warehouse.root)
+    assert dict(renewed.dtypes)["predicted_sales"] == "double"
+    assert max(column(renewed, "dt")) == june(21)
+
+
 def test_a_working_day_on_the_command_line(shell, built, awkward, awkward_csv, tmp_path):
     def job(line: str) -> str:
         return shell(f"{line} --warehouse {built.root}")
@@ -111,7 +193,7 @@ def test_a_working_day_on_the_command_line(shell, built, awkward, awkward_csv, t
     assert min(column(built.read("market_basket_rules"), "lift")) >= 1.2
     assert "Riskiest products" in job("insights")
     assert "Exported basket_rules" in job("extracts")
-    assert "New and updated records" in job(f"merge-forms --kind decisions --source {awkward}")
+    assert "new and updated" in job(f"merge-forms --kind decisions --source {awkward}")
     assert "action_status" in job(f"stream --job alerts --source {awkward} --restart {tmp_path}")
     assert "Outcomes" in job(f"answer --source {awkward}")
     assert built.read(commands.ANSWERS).count() == 900
@@ -121,8 +203,10 @@ def test_loads_on_the_command_line(shell, warehouse, awkward, awkward_csv):
     target = f"--warehouse {warehouse.root}"
     assert "loaded_rows" in shell(f"load --source {awkward} {target}")
     shell(f"star --source {warehouse.root} --trial-rows 10 {target}")
-    assert warehouse.read(FACTS).count() == 10
-    shown = shell(f"show --table dim_store --order-by store_id --descending --rows 1 {target}")
+    assert warehouse.for_trials().read(FACTS).count() == 10 and not warehouse.has(FACTS)
+    shown = shell(
+        f"show --table trial/dim_store --order-by store_id --descending --rows 1 {target}"
+    )
     assert "|       3|" in shown
     assert "stored_now" in shell(f"resume-lines --source {awkward_csv} {target}")
 

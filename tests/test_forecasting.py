@@ -12,13 +12,14 @@ from shelfcast import catalog
 from shelfcast.forecasting import jobs, model, predictions, queries, tables
 from shelfcast.forecasting.features import TARGET, feature_table
 from shelfcast.periods import Cutoffs
+from shelfcast.replenishment.queries import next_day_replenishment
 from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
 from shelfcast.star.facts import daily_facts
-from shelfcast.star.tables import load_facts
+from shelfcast.star.tables import load_facts, load_later_facts
 from tests.builders import frame, june, report, table_of
 from tests.support import assert_matches_sql, assert_same_rows, column, tuples
 
-SMALL_FOREST = model.ForestSettings(trees=4, min_leaf_share=0.05)
+SMALL_FOREST = model.ForestSettings(trees=4, min_leaf_rows=20)
 
 
 def series(spark, sales_by_day, **changes):
@@ -82,7 +83,7 @@ def test_training_is_repeatable_and_saving_changes_no_prediction(spark, awkward,
     jobs.publish_split(tables.load_features(spark, awkward), warehouse)
     training, held_out = warehouse.read(tables.TRAINING_SET), warehouse.read(tables.TEST_SET)
     trained = jobs.train_model(training, warehouse, SMALL_FOREST)
-    loaded = jobs.load_model(warehouse)
+    loaded = tables.load_model(warehouse)
     published = jobs.publish_predictions(loaded, held_out, warehouse)
     again = model.train(training.repartition(3), SMALL_FOREST)
     assert_same_rows(tuples(predictions.from_model(again, held_out)), tuples(published.result))
@@ -95,6 +96,30 @@ def test_training_is_repeatable_and_saving_changes_no_prediction(spark, awkward,
         model.train(training.limit(0))
 
 
+def test_a_named_model_is_used_without_training(spark, awkward, warehouse, monkeypatch):
+    with pytest.raises(FileNotFoundError):
+        queries.demand_model_score(spark, awkward, model=warehouse.root)
+    jobs.train_model(tables.load_test_set(spark, awkward), warehouse, SMALL_FOREST)
+    monkeypatch.delattr(model, "train")
+    assert queries.demand_model_score(spark.newSession(), awkward, model=warehouse.root).count() > 0
+
+
+def test_a_few_best_sellers_get_their_own_level(spark):
+    # Made-up sales: 0.2% of the rows sell 30 units, 0.2% sell 12 and the rest up to 3.
+    level = "CASE id % 500 WHEN 0 THEN 30 WHEN 1 THEN 12 ELSE id % 3001 / 1000 END"
+    selling = (
+        f"decimal({level}) + id % 97 / 1000 AS {name}" for name in (*model.SALES_FEATURES, TARGET)
+    )
+    constant = (f"0 AS {name}" for name in model.MODEL_FEATURES[7:])
+    rows = spark.range(150_000).selectExpr(
+        *(f"id AS {name}" for name in DAY_KEY), *selling, *constant
+    )
+    scored = model.predict(model.train(rows, model.ForestSettings(trees=3)), rows)
+    assert column(
+        scored.where("store_id < 2"), "predicted_sales"
+    ) == pytest.approx([30, 12], rel=0.02)
+
+
 class TestFullForest:
     """The forest with its default settings, trained once on the medium tables."""
 
@@ -146,3 +171,24 @@ class TestFullForest:
         assert_matches_sql(week.drop("predicted_sales"), statement, medium)
         gain = "avg(abs(actual_sales - naive_sales) - abs(actual_sales - predicted_sales)) AS gain"
         assert column(week.selectExpr(gain), "gain")[0] > 0
+        days = predictions.continued_features(
+            load_facts(spark, medium), load_later_facts(spark, medium)
+        )
+        averaged = week.join(days, list(DAY_KEY)).withColumn("naive_sales", F.col("rolling_7_mean"))
+        assert column(averaged.selectExpr(gain), "gain")[0] > 0
+
+    def test_the_evening_run_knows_nothing_of_later_days(self, spark, medium, warehouse):
+        def close(day):
+            rows = next_day_replenishment(spark, medium, closing_day=day, output=warehouse.root)
+            return rows.toPandas().set_index(["store_id", "product_id"])
+
+        _, earlier, last = close(june(28)), close(june(28)), close(june(32))
+        week = queries.eval_week_scoring(spark, medium).where(F.col("dt") == june(28))
+        for store, product, sales in tuples(
+            week.select("store_id", "product_id", "predicted_sales")
+        ):
+            assert earlier.predicted_sales[store, product] == sales
+        assert set(last.forecast_date) == {june(33)} and not last.isna().any(axis=None)
+        assert last.predicted_sales.corr(last.rolling_7_mean) > 0.8
+        assert last.predicted_sales.sum() == pytest.approx(last.rolling_7_mean.sum(), rel=0.25)
+        assert warehouse.read("next_day_replenishment").count() == len(earlier) + len(last)

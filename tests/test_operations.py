@@ -93,7 +93,7 @@ def test_a_record_is_new_once_and_a_late_form_only_moves_its_creation(spark, cat
     def upsert(*forms):
         batch = frame(spark, INVENTORY.forms, forms)
         outcome = jobs.upsert_forms(INVENTORY, batch, catalog, warehouse)
-        return outcome.result, by_key(outcome.reports["records in the batch"], "store_id", "is_new")
+        return outcome.result, by_key(*outcome.reports.values(), "store_id", "is_new")
 
     _, is_new = upsert(inventory_form(5, sale_amount="42"), inventory_form(6, store_id=2))
     assert is_new == {0: True, 2: True}
@@ -103,6 +103,57 @@ def test_a_record_is_new_once_and_a_late_form_only_moves_its_creation(spark, cat
     assert tuples(record) == [(42, minutes_past_noon(1), minutes_past_noon(5))]
 
 
+def test_every_record_of_a_large_batch_is_reported_as_new_or_updated(spark, warehouse):
+    for first, last in ((0, 30), (15, 45)):
+        forms = [decision_form(first + store, store_id=store) for store in range(first, last)]
+        batch = frame(spark, DECISIONS.forms, forms)
+        jobs.upsert_forms(DECISIONS, batch, catalog_of(spark, 45), warehouse)
+    stored = warehouse.read("reports/replenishment_decisions_new_and_updated")
+    assert by_key(stored, "store_id", "is_new") == {store: store >= 30 for store in range(15, 45)}
+
+
+def test_receipts_survive_replays_and_none_precedes_its_record(spark, catalog, warehouse):
+    def save(*forms, table=DECISIONS):
+        batch = frame(spark, table.forms, forms)
+        receipts = jobs.save_with_receipts(table, batch, catalog, warehouse).result
+        return sorted(tuples(receipts.select("submission_id", "is_new", "reason", "decision_id")))
+
+    first = (decision_form(1), decision_form(2, approved_qty=None))
+    save(*first)
+    failure = {"decided_by": F.raise_error("disk full").cast("string")}
+    broken = replace(DECISIONS, cleaned=lambda: DECISIONS.cleaned() | failure)
+    with pytest.raises(Exception, match="disk full"):
+        save(decision_form(9), table=broken)
+    assert save(*first, decision_form(3, submitted_at=minutes_past_noon(0))) == [
+        (1, True, None, 1),
+        (2, False, "value_required", None),
+        (3, False, None, 1),
+    ]
+
+
+def test_a_later_batch_changes_a_stored_record_only_with_consent(spark, catalog, warehouse):
+    def merge(*forms):
+        stored = jobs.merge_guarded(frame(spark, INVENTORY.forms, forms), catalog, warehouse).result
+        return tuples(
+            stored.select("update_id", "sale_amount", "standing_submission_id", "created_at")
+        )
+
+    created, earlier = minutes_past_noon(5), inventory_form(1, update_existing=True)
+    assert merge(inventory_form(5)) == [(5, 4, 5, created)]
+    assert merge(inventory_form(6, sale_amount="6"), earlier) == [(5, 4, 5, created)]
+    consenting = inventory_form(7, sale_amount="7", update_existing=True)
+    assert merge(consenting, inventory_form(5)) == [(5, 7, 7, created)]
+    assert by_key(warehouse.read(jobs.BLOCKED_FORMS), "submission_id", "reason") == {6: "duplicate"}
+
+
+def test_one_alert_form_writes_one_row(spark, warehouse):
+    for forms in ([alert_form(n, store_id=n) for n in range(30)], [alert_form(99)]):
+        batch = frame(spark, ALERT_ACTIONS.forms, forms)
+        stored = jobs.upsert_forms(ALERT_ACTIONS, batch, catalog_of(spark, 30), warehouse).result
+    assert stored.count() == 30
+    assert spark.read.parquet(warehouse.location(ALERT_ACTIONS.name)).count() == 1
+
+
 def test_a_failed_merge_leaves_the_table_intact(spark, catalog, warehouse):
     first, second = (frame(spark, DECISIONS.forms, [decision_form(number)]) for number in (1, 2))
     before = tuples(jobs.upsert_forms(DECISIONS, first, catalog, warehouse).result)

@@ -6,29 +6,46 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfcast import catalog
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, recorded_plans
 
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if catalog.has_sql(name)]
 WINDOW_IN_ONE_TASK = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
-# Estimates, model output, free text and stored types; other test modules cover each of them.
+# Estimates, model output, free text, stored types and chains; other test modules cover them.
 OPEN_RESULTS = {
     "approx_entity_counts",
     "approx_product_reach",
     "approx_sales_percentiles",
     "assistant_answer_texts",
+    "assistant_evidence_rows",
+    "basket_end_to_end",
     "demand_model_errors_by_risk",
     "demand_model_evaluate",
     "demand_model_score",
     "demand_model_train",
     "eval_week_scoring",
+    "next_day_replenishment",
+    "raw_schema_comparison",
     "replenishment_end_to_end",
     "warehouse_catalog_report",
+    "warehouse_refresh",
 }
 
 
+def assert_scalable(plan):
+    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan
+    assert not WINDOW_IN_ONE_TASK.search(plan)
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark, small, awkward, empty):
+def plans_behind_writes():
+    with recorded_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, small, awkward, empty, plans_behind_writes):
     """Start all selected cases ahead, a few at a time: tiny jobs mostly wait for each other."""
     folders = {"small": small, "awkward": awkward, "empty": empty}
 
@@ -48,9 +65,12 @@ def test_query_matches_its_sql(runs, name, delivery):
     rows, plan, folder = runs[name, delivery].result()
     assert_matches_sql(rows, catalog.sql(name), folder)
     assert delivery != "awkward" or rows.num_rows > 0
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
-    assert not WINDOW_IN_ONE_TASK.search(plan)
+    assert_scalable(plan)
+
+
+def test_the_plans_that_fed_those_queries_writes_scale_too(plans_behind_writes):
+    for plan in plans_behind_writes:
+        assert_scalable(plan)
 
 
 def test_every_other_query_is_known_to_have_an_open_result():

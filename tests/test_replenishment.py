@@ -101,7 +101,8 @@ def test_product_search(recommendations):
     assert found(keyword="2") == found(department="Fresh Fruits & Berries") == [2]
     assert found(status="Action Required", priority="HIGH", keyword=" ") == [0, 2]
     assert found(keyword="%") == []
-    assert "100%" in by_key(boards.product_advice(board), "product_id", "advice")[0]
+    advice = boards.product_advice(recommendations_of(board.sparkSession))
+    assert "100%" in by_key(advice, "product_id", "advice")[0]
 
 
 def test_outlook_labels_follow_exact_values_on_their_thresholds(spark):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.commands import retention
 from shelfcast.operators.checks import VerificationError, require_unique
 from shelfcast.session import in_parallel, shared_folder
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import MALFORMED, read_csv
-from shelfcast.sources.merge import merge_into
+from shelfcast.sources.merge import merge_days
 from shelfcast.sources.warehouse import Warehouse
 from tests.builders import NOON, june, table_of
 from tests.support import assert_same_rows, by_key, column, tuples
@@ -60,21 +61,67 @@ def test_merge_rewrites_only_the_days_it_touches(spark, warehouse):
     def merge(*rows):
         batch = table_of(spark, "day date, value int", rows)
         greatest = F.max("value").alias("value")
-        return merge_into(
+        return merge_days(
             warehouse, "t", batch, lambda rows: rows.groupBy("day").agg(greatest), F.col("day")
         )
 
     merge((june(1), 1), (june(2), 1), (None, 1))
     untouched = warehouse.read("t", ["2024-06-01"]).inputFiles()
-    before, after = merge((june(2), 5), (june(3), 5), (None, 0))
+    rewritten = merge((june(2), 5), (june(3), 5), (None, 0))
     merge()
-    assert by_key(before, "day", "value") == {june(2): 1, None: 1}
-    assert by_key(after, "day", "value") == {june(2): 5, june(3): 5, None: 1}
+    assert by_key(rewritten, "day", "value") == {june(2): 5, june(3): 5, None: 1}
     stored = warehouse.read("t")
     assert by_key(stored, "day", "value") == {june(1): 1, june(2): 5, june(3): 5, None: 1}
     assert untouched and set(untouched) < set(stored.inputFiles())
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_upserts_append_until_a_rewrite_pays(spark, warehouse, monkeypatch, by_day):
+    monkeypatch.setattr("shelfcast.sources.warehouse.MAX_CHANGE_FOLDERS", 3)
+    day, expected = F.col("id") >= 50 if by_day else None, {}
+
+    def upsert(first, last, value):
+        rows = spark.range(first, last + 1, 1, 1).withColumn("value", F.lit(value))
+        warehouse.upsert("t", rows, ["id"], day=day)
+        expected.update(dict.fromkeys(range(first, last + 1), value))
+        assert by_key(warehouse.read("t"), "id", "value") == expected
+        return {path for path in warehouse.read("t").inputFiles() if "v00000001" in path}
+
+    first_files = upsert(0, 99, "old")
+    assert upsert(1, 2, "a") == upsert(2, 3, "b") == upsert(1, 1, "c") == first_files
+    assert len(warehouse.read("t").inputFiles()) == len(first_files) + 1
+    assert upsert(-20, 5, "d") == first_files
+    assert len(upsert(5, 6, "e")) == by_day
+
+
+def test_a_table_is_derived_again_once_its_source_has_changed(spark, warehouse):
+    warehouse.replace("copy", spark.range(1), sources=["original"])
+    assert warehouse.read_or("copy", lambda: spark.range(9)).count() == 1
+    warehouse.replace("original", spark.range(2))
+    assert warehouse.read_or("copy", lambda: spark.range(9)).count() == 9
+
+
+def test_retention_lists_just_the_folders_that_no_table_needs(spark, warehouse):
+    for _ in range(2):
+        warehouse.replace("reports/t", spark.range(1))
+        warehouse.upsert("u", spark.range(1), ["id"])
+    Path(warehouse.root, "a note").touch()
+    assert tuples(retention(warehouse).result) == [
+        ("reports/t", f"{warehouse.root}/reports/t/v00000001")
+    ]
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_csv_file_is_split_unless_a_text_spans_lines(spark, tmp_path, settings, last, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    path = tmp_path / "t.csv"
+    path.write_text("id,kind\n" + "1,prior\n" * 3000 + f'2,"{last}"\n')
+    rows = read_csv(spark, str(path), StructType.fromDDL("id int, kind string"))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    counts = by_key(rows.groupBy("kind").count(), "kind", "count")
+    assert counts == {"prior": 3000, last.replace('""', '"'): 1}
+
+
 def test_any_text_survives_csv(spark, warehouse):
     dice, letters = Random(2), ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "'", "é", "NULL"]
     texts = [None, "", *letters, "x" * 5000]

@@ -14,7 +14,7 @@ from shelfcast.sources.delivery import read_delivered
 from shelfcast.sources.schemas import RAW_EVALUATION, RAW_HISTORY
 from shelfcast.star import jobs
 from shelfcast.star.facts import FACT_COLUMNS, fact_candidates
-from shelfcast.star.queries import warehouse_catalog_report
+from shelfcast.star.queries import raw_retail_load, raw_schema_comparison, warehouse_catalog_report
 from shelfcast.star.raw_load import load_raw
 from shelfcast.star.tables import FACTS, PRODUCTS, REJECTED_REPORTS, STORES, load_facts
 from tests.builders import catalog_of, deliver, frame, june, report
@@ -38,9 +38,11 @@ def source(tmp_path_factory):
 
 def test_raw_load_stores_every_row_once_however_often_it_runs(spark, source, warehouse):
     periods = {"train": Period(june(19), june(21)), "eval": Period(june(26), june(27))}
-    load_raw(source, warehouse, trial_rows=1)
-    assert column(warehouse.read(RAW_HISTORY), "record_id") == [4]
+    load_raw(source, warehouse)
     summary = load_raw(source, warehouse, periods).result
+    trial = load_raw(source, warehouse, trial_rows=1).result.where("dataset = 'train'")
+    assert tuples(trial.select("source_rows", "loaded_rows")) == [(6, 1)]
+    assert column(warehouse.for_trials().read(RAW_HISTORY), "record_id") == [4]
     assert_same_rows(
         tuples(summary.select("dataset", "source_rows", "loaded_rows", "dates_ok", "status")),
         [("train", 6, 6, True, "FAIL"), ("eval", 1, 1, False, "PASS")],
@@ -59,13 +61,31 @@ def test_raw_load_reports_columns_that_only_one_file_has(spark, tmp_path, wareho
     folder = deliver(tmp_path, {RAW_HISTORY: REPORTS})
     renamed = frame(spark, RAW_EVALUATION, REPORTS).withColumnRenamed("precpt", "rain")
     renamed.write.parquet(f"{folder}/{RAW_EVALUATION}.parquet")
-    (one_sided,) = load_raw(folder, warehouse).reports.values()
+    raw_retail_load(spark, folder, output=warehouse.root)
+    one_sided = warehouse.read("reports/columns_that_only_one_file_has")
     assert_same_rows(tuples(one_sided), [("train", "precpt"), ("eval", "rain")])
+    compared = raw_schema_comparison(spark, folder).where(
+        "presence <> 'both' OR column_name = 'dt'"
+    )
+    assert_same_rows(
+        tuples(compared),
+        [
+            ("dt", "both", 9, 9, "date", "date", False),
+            ("precpt", "train_only", 17, None, "decimal(10,4)", None, False),
+            ("rain", "eval_only", None, 17, None, "decimal(10,4)", False),
+        ],
+    )
+
+
+def test_equal_files_match_and_a_missing_one_stops_the_comparison(spark, source, tmp_path):
+    assert column(raw_schema_comparison(spark, source), "columns_match") == [True] * 20
+    with pytest.raises(FileNotFoundError):
+        raw_schema_comparison(spark, deliver(tmp_path, {RAW_HISTORY: REPORTS}))
 
 
 def test_star_keeps_the_last_complete_report_and_quarantines_the_rest(source, warehouse):
-    assert column(jobs.build_star(source, warehouse, trial_rows=1).result, "dt") == [june(19)]
     jobs.build_star(source, warehouse)
+    assert column(jobs.build_star(source, warehouse, trial_rows=1).result, "dt") == [june(19)]
     assert_same_rows(
         tuples(warehouse.read(FACTS).select("dt", "sale_amount", "total_stockout_hours")),
         [(june(19), 1, 0), (june(20), 2, 3), (june(21), 1, 0)],
@@ -78,7 +98,7 @@ def test_star_keeps_the_last_complete_report_and_quarantines_the_rest(source, wa
 
 
 def test_facts_with_a_repeated_key_are_not_published(source, warehouse, monkeypatch):
-    monkeypatch.setattr(jobs, "daily_facts", fact_candidates)
+    monkeypatch.setattr(jobs, "standing_reports", lambda rows: fact_candidates(rows, "record_id"))
     with pytest.raises(VerificationError, match="duplicate_keys"):
         jobs.build_star(source, warehouse)
     assert not any(map(warehouse.has, (FACTS, STORES, PRODUCTS)))
@@ -103,10 +123,24 @@ def test_clean_reports_pass_the_grain_check_despite_rows_without_a_key(spark):
     assert tuples(grain.grain_report(reports)) == [(2, 1, 1, 0, 0, 0, 0, 1, 1, 1, 1.0, "PASS")]
 
 
-def test_hour_by_hour_pads_the_shorter_list(spark):
-    reports = frame(spark, RAW_HISTORY, [report(1, hours_sale=[0.5], hours_stock_status=[0, 1])])
-    hours = hourly_lists.hour_by_hour(reports).select("hour_of_day", "sales", "stock_status")
-    assert tuples(hours) == [(0, 0.5, 0), (1, None, 1)]
+def test_hour_by_hour_keeps_every_report_and_names_the_faulty_hours(spark):
+    faulty = [
+        report(1, hours_sale=[0.5], hours_stock_status=[0, 1, 2]),
+        report(2, hours_sale=None, hours_stock_status=[]),
+        report(3, hours_stock_status=[0] * 21 + [1] * 4),
+    ]
+    hours = hourly_lists.hour_by_hour(frame(spark, RAW_HISTORY, faulty))
+    rows = sorted(
+        tuples(hours.select("record_id", "hour_of_day", "sales", "stock_status", "finding"))
+    )
+    assert rows[:3] == [
+        (1, 0, 0.5, 0, None),
+        (1, 1, None, 1, "missing_sales"),
+        (1, 2, None, 2, "unknown_status"),
+    ]
+    assert [row[4] for row in rows[3:48]] == ["missing_status"] * 45
+    findings = {hour: finding for _, hour, _, _, finding in rows[48:] if finding}
+    assert findings == {21: "uncounted_stockout", 24: "surplus_entry"}
 
 
 def test_catalog_report_describes_the_stored_tables(spark, source):

@@ -15,7 +15,7 @@ from shelfcast.operations.records import BOOKKEEPING
 from shelfcast.sources.schemas import INVENTORY_FORMS, RAW_EVALUATION, RAW_HISTORY
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.facts import FACT_COLUMNS
-from shelfcast.star.tables import load_dimensions
+from shelfcast.star.tables import FACTS, REJECTED_REPORTS, load_dimensions
 from shelfcast.streaming import forms, reports
 from shelfcast.streaming.feed import Feed
 from tests.awkward import awkward_tables
@@ -167,15 +167,16 @@ def test_fact_merge(rough_ride, feed, warehouse, awkward):
     facts = rough_ride(
         lambda: reports.merge_reports(feed, warehouse),
         [RAW_HISTORY, RAW_EVALUATION],
-        reports.LIVE_FACTS,
+        FACTS,
         True,
     )
-    assert set(FACT_COLUMNS) < set(facts.columns)
+    assert facts.columns == list(FACT_COLUMNS)
+    facts = warehouse.read(FACTS, bookkeeping=True).withColumnRenamed("_record_id", "record_id")
     statement = catalog.sql("stream_fact_merge")
     assert_matches_sql(facts.select(run_sql(statement, awkward).column_names), statement, awkward)
     assert_matches_sql(
-        warehouse.read(reports.REJECTED_LIVE_REPORTS).select("precedence", "record_id"),
-        f"""SELECT DISTINCT (dataset = 'eval')::INT AS precedence, record_id
+        warehouse.read(REJECTED_REPORTS).select("delivery", "record_id"),
+        f"""SELECT DISTINCT (dataset = 'eval')::INT AS delivery, record_id
             FROM ({catalog.sql("raw_datasets")})
             ANTI JOIN ({catalog.sql("complete_reports")}) USING (dataset, record_id)""",
         awkward,
@@ -193,6 +194,15 @@ def test_risk(rough_ride, feed, warehouse, awkward):
     assert warehouse.read(reports.RECENT_FACTS).count() == sum(column(risks, "window_rows"))
 
 
+def test_one_report_writes_only_its_own_pair(spark, feed, warehouse):
+    deliver(Path(feed.source), {RAW_HISTORY: [report(n, store_id=n) for n in range(30)]})
+    reports.track_stockout_risk(feed, warehouse)
+    deliver(Path(feed.source), {RAW_HISTORY: [report(99, sale_amount=5)]})
+    assert reports.track_stockout_risk(feed, warehouse).count() == 30
+    for table in (reports.RECENT_FACTS, reports.CURRENT_RISK):
+        assert spark.read.parquet(warehouse.location(table)).count() == 1
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_each_change_of_risk_is_logged_once(feed, warehouse, crash, after_publishing):
     def track():
