@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the documents that they keep.
+``documents``, ``labels`` and ``benchmark``. All but the last return the documents that they keep,
+with all their columns, whatever those are called and whether or not they are null.
+
+A null text is an empty one: it is not toxic, leaves the second stage as the empty text, and is a
+near copy of every other text without words. Long texts count whole in every stage. Repeated rows
+pass the first two stages alike, and the third keeps one of them. Ties go to the smallest
+``doc_id``, a null one last. Empty tables give an empty result.
 """
 
 from __future__ import annotations
