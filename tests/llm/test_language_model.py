@@ -21,7 +21,7 @@ class PlainModel:
         self.order = order
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         self.words = Counter(ngram[-1] for ngram in counts.elements())
-        self.followers, self.discounts = defaultdict(dict), {}
+        self.followers, self.discounts, self.sums = defaultdict(dict), {}, {}
         for size in range(order, 0, -1):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
@@ -44,8 +44,11 @@ class PlainModel:
         if not followers:
             return shorter
         discount, count = self.discounts[len(ngram)], followers.get(ngram[-1], 0)
-        reserved = sum(discount[min(each, 3)] for each in followers.values())
-        return (count - discount[min(count, 3)] + reserved * shorter) / sum(followers.values())
+        if ngram[:-1] not in self.sums:
+            reserved = sum(discount[min(each, 3)] for each in followers.values())
+            self.sums[ngram[:-1]] = reserved, sum(followers.values())
+        reserved, total = self.sums[ngram[:-1]]
+        return (count - discount[min(count, 3)] + reserved * shorter) / total
 
     def row(self, doc_id, text):
         ngrams, total = Counter(self.ngrams(text)), self.words.total() + (len(self.words) + 1) / 2
