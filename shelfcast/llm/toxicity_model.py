@@ -2,8 +2,8 @@
 
 Each word enters as an embedding of the word, the mean embedding of its characters' bytes, and the
 evidence for both. A bidirectional GRU with attention gives every window a logit. A text's odds are
-a power of the sum of its windows' odds. So one toxic passage is enough however long the rest is,
-doubtful ones add up quickly, and labels of whole texts suffice for training.
+a power of the summed odds of its worst few windows. So one toxic passage is enough however long the
+rest is, length alone never is, and labels of whole texts suffice for training.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.arrays import offsets_of
+from shelfcast.llm.arrays import offsets_of, ranges
 from shelfcast.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
 from shelfcast.llm.word_inputs import (
     EVIDENCE_CHANNELS,
@@ -33,6 +33,7 @@ EMBEDDING = 4
 WORD_BUCKETS = 1 << 14
 STEPS = 240
 
+_POOLED_WINDOWS = 8
 _POWER = 3
 _MISLABELLED = 0.01
 _FOLDS = 8
@@ -40,7 +41,7 @@ _TEXTS_PER_STEP = {0: 15, 1: 5}
 _RATE = 0.03
 _EMBEDDING_RATE = 0.05
 _WINDOWS_AT_ONCE = 512
-_TRAINING_WINDOWS = 48
+_TRAINING_WINDOWS = 24
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,7 @@ class ToxicityModel:
             for start in range(0, len(logits), _WINDOWS_AT_ONCE):
                 some = slice(start, start + _WINDOWS_AT_ONCE)
                 logits[some] = forward(self.weights, _inputs(vectors, indexes[:, some]))[0]
-            text_logits, shares = _pooled(self.weights, logits, counts)
-            starts = offsets_of(counts)[:-1]
-            worst = np.lexsort((-shares, np.repeat(starts, counts)))[starts] - starts
+            text_logits, worst, _ = _pooled(self.weights, logits, counts)
             scores = sigmoid(text_logits) * (words.per_text > 0)
             return scores, np.maximum(0, worst - 1) * (WINDOW_WORDS // 2)
 
@@ -82,7 +81,7 @@ def fit(
     """
     random = np.random.default_rng(seed)
     weights = initial_weights(2 * EMBEDDING + EVIDENCE_CHANNELS, HIDDEN, random)
-    weights["offset"] = np.float32([-3.5 * _POWER])
+    weights["offset"] = np.float32([-2.5 * _POWER])
     optimiser = Adam(weights)
     weights["word"] = np.zeros((WORD_BUCKETS, EMBEDDING), np.float32)
     weights["byte"] = random.normal(0, 0.1, (256, EMBEDDING)).astype(np.float32)
@@ -123,15 +122,16 @@ def _inputs(vectors: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     return vectors.take(indexes, axis=0).transpose(0, 2, 1)
 
 
-def _pooled(
-    weights: Weights, logits: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's logit, and each window's share of its text's odds."""
+def _pooled(weights: Weights, logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's logit and worst window, and each window's share of its text's odds."""
     starts = offsets_of(counts)[:-1]
-    highest = np.maximum.reduceat(logits, starts)
-    odds = np.exp(logits - np.repeat(highest, counts))
+    worst_first = np.lexsort((-logits, np.repeat(starts, counts)))
+    worst = worst_first[starts]
+    odds = np.exp(logits - np.repeat(logits[worst], counts))
+    odds[worst_first[ranges(0, counts) >= _POOLED_WINDOWS]] = 0
     total = np.add.reduceat(odds, starts)
-    return _POWER * (highest + np.log(total)) + weights["offset"], odds / np.repeat(total, counts)
+    text_logits = _POWER * (logits[worst] + np.log(total)) + weights["offset"]
+    return text_logits, worst - starts, odds / np.repeat(total, counts)
 
 
 def _train_step(
@@ -153,7 +153,7 @@ def _train_step(
         inputs.append(_inputs(vectors, chosen[-1]))
     counts = np.array([indexes.shape[1] for indexes in chosen])
     logits, trace = forward(weights, np.concatenate(inputs, axis=2), training=True)
-    text_logits, shares = _pooled(weights, logits, counts)
+    text_logits, _, shares = _pooled(weights, logits, counts)
     scores = sigmoid(text_logits)
     trust = np.where(labels, scores / (scores + _MISLABELLED), 1)
     errors = (trust * (scores - labels) / len(labels)).astype(np.float32)
