@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup
 from shelfcast.session import spool
 
 
@@ -43,4 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moving = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moving.alias("node"), F.col("least").alias("root"))
+    moved = lookup(edges, least, ["node"])
+    return moved.select(moving.alias("node"), F.col("least").alias("root"))

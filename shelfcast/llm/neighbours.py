@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import ranges, run_starts
+from shelfcast.llm.arrays import portions, ranges, run_starts
 from shelfcast.llm.cross_polytope import CrossPolytopeTables
 from shelfcast.session import spool
 
 NEIGHBOURS = 10
 
-_NUMBERS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 19
 _PAIR = "query_id bigint, vec_id bigint, score double"
 
 
@@ -151,11 +151,13 @@ def _nearest(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         ids, query_ids = candidates["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         rows = np.argsort(ids, kind="stable")
         ids, points, asking = ids[rows], _matrix(candidates)[rows], _matrix(queries)
-        step = max(1, _NUMBERS_AT_ONCE // points.size)
+        step = max(1, _PAIRS_AT_ONCE // len(points))
         for start in range(0, len(asking), step):
             some = asking[start : start + step]
             query, place = _shortlist(points, ids, some, query_ids[start : start + step], k)
-            score = np.sqrt(np.square(points[place] - some[query]).sum(axis=1))
+            score = np.empty(len(query))
+            for part in portions(np.full(len(query), points.shape[1]), _PAIRS_AT_ONCE):
+                score[part] = np.linalg.norm(points[place[part]] - some[query[part]], axis=1)
             order = np.lexsort((ids[place], score, query))
             pair = query * len(ids) + np.searchsorted(ids, ids[place])
             order = order[np.sort(np.unique(pair[order], return_index=True)[1])]

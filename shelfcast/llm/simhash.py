@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import scramble
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.documents import KEY_TYPE, keyed_rows, map_blocks, utf8_texts
+from shelfcast.operators.joins import lookup
 from shelfcast.operators.reshape import stack
 from shelfcast.session import spool
 
@@ -70,8 +71,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, one with its smallest ``doc_id``, with all its columns."""
-    keepers = _keepers(documents, shingle_words, max_distance)
-    kept = keepers.where(F.col("doc") == F.col("keeper")).groupBy("doc").count()
+    keepers = spool(_keepers(documents, shingle_words, max_distance).where("doc = keeper"))
+    kept = keepers.groupBy("doc").count()
     rows = keyed_rows(documents).join(spool(kept), "doc")
     repeated = rows.where(F.col("count") > 1).dropDuplicates(["doc"])
     return rows.where(F.col("count") == 1).unionByName(repeated).select("row.*")
@@ -112,7 +113,8 @@ def _keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "fingerprint"))
     keepers = grouped.groupBy("root").agg(F.min("first")["doc"].alias("keeper"))
-    return prints.join(grouped.join(keepers, "root").select("fingerprint", "keeper"), "fingerprint")
+    by_fingerprint = lookup(grouped, keepers, ["root"]).select("fingerprint", "keeper")
+    return lookup(prints, by_fingerprint, ["fingerprint"])
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, limit: int) -> DataFrame:

@@ -68,8 +68,10 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     The other input columns are carried along, except those named like a result.
     """
     carried = records.drop("content", *_DERIVATIVE.names)
+    # The constant keeps the struct from being empty, which Arrow can't carry.
     source = F.struct(*(carried[f"`{name}`"] for name in carried.columns), F.lit(0).alias("record"))
-    rows = records.select(source.alias("source"), F.coalesce("record", F.lit(b"")).alias("text"))
+    raw = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
+    rows = records.select(source.alias("source"), raw.alias("text"))
     schema = StructType([rows.schema["source"], *from_arrow_schema(_DERIVATIVE)])
     derived = rows.mapInArrow(_derive_partition, schema)
     block = F.substring("record", -F.col("content_length") - 4, F.col("content_length"))
