@@ -21,7 +21,9 @@ def audit_baskets(
     baskets: BasketTables, warehouse: Warehouse, expected_rows: Mapping[str, int] | None = None
 ) -> Outcome:
     """Check the basket tables, against ``expected_rows`` where given, and keep the findings."""
-    stored = warehouse.replace(tables.QUALITY, audit.quality_report(baskets, expected_rows))
+    # The findings are a few aggregates, and one file keeps them in their order.
+    findings = audit.quality_report(baskets, expected_rows).coalesce(1)
+    stored = warehouse.replace(tables.QUALITY, findings)
     return Outcome(stored, reports={"basket checks": scoreboard(stored)}).filed_in(warehouse)
 
 

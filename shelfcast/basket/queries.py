@@ -33,9 +33,8 @@ def product_reorder_behavior(
     spark: SparkSession, folder: str, *, output: str | None = None
 ) -> DataFrame:
     """Publish each product's purchases, reorder rate, shoppers, cart position, rank and signal."""
-    return jobs.publish_behaviour(
-        load_baskets(spark, folder), Warehouse.at(spark, output)
-    ).reported()
+    baskets = load_baskets(spark, folder)
+    return jobs.publish_behaviour(baskets, Warehouse.at(spark, output)).reported()
 
 
 def reorder_signal_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def touched_by(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``. A small batch spares them a shuffle."""
+    return table.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's ``key`` is non-null and occurs in ``parent``."""
     known = parent.select(key).dropna().distinct().withColumn(flag, F.lit(True))

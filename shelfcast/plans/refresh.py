@@ -15,9 +15,10 @@ from shelfcast.forecasting.jobs import publish_features
 from shelfcast.forecasting.tables import FEATURES
 from shelfcast.operators.changes import changed_rows
 from shelfcast.operators.checks import require_no_violations
+from shelfcast.operators.joins import touched_by
 from shelfcast.operators.reshape import side_by_side, stack, stack_labelled
 from shelfcast.outcome import Outcome
-from shelfcast.session import in_parallel
+from shelfcast.session import in_parallel, spool
 from shelfcast.sources.schemas import DAY_KEY, PAIR
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.jobs import build_star, key_violations
@@ -57,26 +58,31 @@ def take_in_delivery(reports: DataFrame, warehouse: Warehouse, delivery: int = 1
     reported = merge_into_star(reports.withColumn("delivery", F.lit(delivery)), warehouse)
     facts = warehouse.read(FACTS)
 
-    def update(table: str, derive: Callable[[DataFrame], DataFrame], unit: Sequence[str]) -> None:
+    def update(table: str, derive: Callable, unit: Sequence[str]) -> DataFrame:
         if not was_current[table]:
-            warehouse.replace(table, derive(facts), sources=[FACTS])
-        elif not warehouse.is_current(table):
-            touched = reported.select(*unit).distinct()
-            new, old = (rows.join(touched, list(unit), "semi") for rows in (facts, before[table]))
-            changed = changed_rows(old, derive(new), KEYS[table])
+            renewed = warehouse.replace(table, derive(facts), sources=[FACTS])
+            return changed_rows(before[table], renewed, KEYS[table])
+        old, new = (touched_by(rows, reported, unit) for rows in (before[table], facts))
+        changed = spool(changed_rows(old, derive(new), KEYS[table]))
+        if not warehouse.is_current(table):
             warehouse.upsert(table, changed.drop("inserted"), KEYS[table], sources=[FACTS])
+        return changed
 
-    in_parallel(
+    dimensions = load_dimensions(spark, warehouse.root)
+    trend, features, _ = in_parallel(
         spark,
         lambda: update(DAILY_TREND, performance.by_day, ["dt"]),
         lambda: update(FEATURES, feature_table, PAIR),
-        lambda: require_no_violations(
-            key_violations(facts, load_dimensions(spark, warehouse.root))
-        ),
+        lambda: require_no_violations(key_violations(facts, dimensions)),
     )
-    after = {name: facts if name == FACTS else warehouse.read(name) for name in KEYS}
+    changes = {DAILY_TREND: trend, FEATURES: features}
+    after = {FACTS: facts, STORES: dimensions.stores, PRODUCTS: dimensions.products}
+    for name, rows in after.items():
+        old, new = (touched_by(each, reported, KEYS[name]) for each in (before[name], rows))
+        changes[name] = changed_rows(old, new, KEYS[name])
+    after |= {name: warehouse.read(name) for name in was_current}
     require_no_violations(_unaccounted_days(facts, after[DAILY_TREND], after[FEATURES]))
-    counts = {name: _count_changes(before[name], after[name], key) for name, key in KEYS.items()}
+    counts = {name: _count_changes(before[name], changes[name], after[name]) for name in KEYS}
     return Outcome(warehouse.replace(LAST_REFRESH, stack_labelled(counts, "table_name")))
 
 
@@ -92,10 +98,10 @@ def _unaccounted_days(facts: DataFrame, trend: DataFrame, features: DataFrame) -
     return days.agg(*(F.count_if(F.col(name) != 0).alias(f"days_off_in_{name}") for name in names))
 
 
-def _count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def _count_changes(before: DataFrame, changed: DataFrame, after: DataFrame) -> DataFrame:
     return side_by_side(
         before.agg(F.count("*").alias("rows_before")),
-        changed_rows(before, after, key).agg(
+        changed.agg(
             F.count_if("inserted").alias("inserted_rows"),
             F.count_if(~F.col("inserted")).alias("updated_rows"),
         ),

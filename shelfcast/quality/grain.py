@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.bands import first_match
 from shelfcast.operators.checks import PASS, any_null
+from shelfcast.operators.joins import flag_known
 from shelfcast.operators.reshape import side_by_side, unfold
-from shelfcast.session import materialize
+from shelfcast.session import in_parallel, materialize
 from shelfcast.sources.schemas import DAY_KEY, HIERARCHY, PAIR
 
 # What each entity's id should determine.
@@ -82,27 +83,36 @@ def conflicts(reports: DataFrame) -> DataFrame:
 
 
 def evaluation_fit(history: DataFrame, evaluation: DataFrame) -> DataFrame:
-    """One row: the week's extent, ids that the history lacks, coverage and the order of dates."""
+    """One row: the week's extent, ids that the history lacks, coverage and the order of dates.
 
-    def count_new(key: str, name: str) -> DataFrame:
-        ids, known = (rows.select(key).dropna().distinct() for rows in (evaluation, history))
-        return ids.join(known, key, "left_anti").agg(F.count("*").alias(name))
+    Each table is scanned once and reduced to its pairs; the calendar bounds a pair's set of days.
+    """
+    figures = {"copies": F.count("*"), "days": F.collect_set("dt")}
+    week, past = in_parallel(
+        history.sparkSession,
+        lambda: materialize(_spans(_as_spans(evaluation, HIERARCHY), PAIR, HIERARCHY, **figures)),
+        lambda: materialize(history.groupBy(*PAIR).agg(F.max("dt").alias("dt"))),
+    )
+
+    def count_ids(key: str, name: str) -> DataFrame:
+        ids = flag_known(week.select(key).dropna().distinct(), past, key, "known")
+        unknown = F.count_if(~F.col("known")).alias(f"{name}_not_in_train")
+        return ids.agg(F.count("*").alias(name), unknown)
 
-    days = evaluation.select(*DAY_KEY).dropna().distinct()
+    days = week.select(F.explode("days").alias("dt")).distinct()
+    pairs = week.withColumn("dates", F.size("days").cast("bigint")).where("dates > 0")
+    ids = side_by_side(count_ids("store_id", "stores"), count_ids("product_id", "products"))
     return side_by_side(
-        evaluation.agg(
-            F.count("*").alias("eval_rows"),
+        week.agg(F.zeroifnull(F.sum("copies")).alias("eval_rows")),
+        days.agg(
             F.min("dt").alias("min_date"),
             F.max("dt").alias("max_date"),
-            F.count_distinct("dt").alias("unique_dates"),
-            F.count_distinct("store_id").alias("stores"),
-            F.count_distinct("product_id").alias("products"),
+            F.count("*").alias("unique_dates"),
         ),
-        count_new("store_id", "stores_not_in_train"),
-        count_new("product_id", "products_not_in_train"),
-        _coverage(days.groupBy(*PAIR).agg(F.count("*").alias("dates"))),
-        _count_conflicted(_as_spans(evaluation, HIERARCHY), "product", "inconsistent_products"),
-        history.agg(F.max("dt").alias("train_max_date")),
+        ids.select("stores", "products", "stores_not_in_train", "products_not_in_train"),
+        _coverage(pairs.dropna(subset=PAIR)),
+        _count_conflicted(week, "product", "inconsistent_products"),
+        past.agg(F.max("dt").alias("train_max_date")),
     ).withColumn("eval_after_train", F.col("min_date") > F.col("train_max_date"))
 
 

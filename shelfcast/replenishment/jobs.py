@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators.checks import require_no_violations
 from shelfcast.outcome import Outcome
@@ -26,6 +27,7 @@ def publish_recommendations(
         recommendation_table(predictions, products),
         lambda rows: require_no_violations(violations(rows)),
         tables.RECOMMENDATION_SOURCES,
+        day=F.col("dt"),
     )
     return Outcome(
         stored,

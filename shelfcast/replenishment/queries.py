@@ -37,9 +37,8 @@ def forecast_recommendations(
 ) -> DataFrame:
     """Publish a reorder quantity, priority and explanation per store, product and test day."""
     predictions, products = load_predictions(spark, folder), load_products(spark, folder)
-    return jobs.publish_recommendations(
-        predictions, products, Warehouse.at(spark, output)
-    ).reported()
+    warehouse = Warehouse.at(spark, output)
+    return jobs.publish_recommendations(predictions, products, warehouse).reported()
 
 
 def next_day_replenishment(

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from shelfcast.operators.joins import touched_by
 from shelfcast.sources.warehouse import Warehouse, days_of
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -30,6 +31,5 @@ def merge_keys(
 ) -> DataFrame:
     """Write and return the new rows of each ``key`` in ``batch``; no stored file is rewritten."""
     if warehouse.has(table):
-        touched = batch.select(*key).distinct()
-        batch = batch.unionByName(warehouse.read(table).join(touched, list(key), "left_semi"))
+        batch = batch.unionByName(touched_by(warehouse.read(table), batch, key))
     return warehouse.upsert(table, combine(batch), key)

@@ -151,10 +151,15 @@ class Warehouse:
         return Draft(stored, lambda: self._publish(table, version, listing))
 
     def replace(
-        self, table: str, rows: DataFrame, verify: Verify | None = None, sources: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        verify: Verify | None = None,
+        sources: Sequence[str] = (),
+        day: Column | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content, unless ``verify`` raises, and return them."""
-        draft = self.draft(table, rows, verify, sources)
+        draft = self.draft(table, rows, verify, sources, day)
         draft.publish()
         return draft.rows
 
@@ -185,9 +190,7 @@ class Warehouse:
         compacted. ``day`` must be given if the table is stored by day.
         """
         if not self.has(table):
-            draft = self.draft(table, rows, sources=sources, day=day)
-            draft.publish()
-            return draft.rows
+            return self.replace(table, rows, sources=sources, day=day)
         listing = replace(self._listing(table), sources=self._versions_of(sources), key=key)
         version, _, stored = self._write(table, rows)
         listing = replace(listing, changes=[*listing.changes, version])
@@ -209,11 +212,10 @@ class Warehouse:
 
     def tables(self, within: str = "") -> Iterator[str]:
         """The names of all published tables, reports and exports."""
+        if self.has(within):
+            yield within
         for child in files.children(self.spark, self._path(within)):
-            if _is_version(child):
-                yield from [within] * self.has(within)
-                return
-            if files.is_folder(self.spark, self._path(within, child)):
+            if not _is_version(child) and files.is_folder(self.spark, self._path(within, child)):
                 yield from self.tables(f"{within}/{child}".lstrip("/"))
 
     def superseded(self, table: str) -> list[str]:

@@ -16,7 +16,7 @@ from shelfcast.periods import EVALUATION_WEEK, HISTORY, Period
 from shelfcast.session import in_parallel
 from shelfcast.sources import files
 from shelfcast.sources.delivery import delivered_path, read_delivered
-from shelfcast.sources.schemas import RAW_DATASETS
+from shelfcast.sources.schemas import PAIR, RAW_DATASETS
 from shelfcast.sources.warehouse import Draft, Warehouse
 from shelfcast.star.facts import earliest_rows
 
@@ -90,14 +90,22 @@ def compare_columns(spark: SparkSession, train_path: str, eval_path: str) -> Dat
 
 def load_summary(stored: DataFrame, source_rows: int, period: Period) -> DataFrame:
     """One row: what a stored raw table covers and whether its hourly lists are well formed."""
-    loaded_rows = F.count("*")
-    first, last, dates = F.min("dt"), F.max("dt"), F.count_distinct("dt")
+    tallies = {
+        "loaded": F.count("*"),
+        "full_sales": F.count_if(hourly.covers_day(hourly.SALES)),
+        "full_status": F.count_if(hourly.covers_day(hourly.STATUS)),
+        "invalid_status": F.count_if(hourly.has_unknown_status()),
+    }
+    # Several distinct counts multiply their input, so the reports are first reduced to pairs.
+    pairs = stored.groupBy("city_id", *PAIR).agg(*(tallies[name].alias(name) for name in tallies))
+    reduced = pairs.unionByName(stored.select("dt").distinct(), allowMissingColumns=True)
+    loaded_rows, full_sales, full_status, invalid_status = (
+        F.zeroifnull(F.sum(name)) for name in tallies
+    )
+    first, last, dates = F.min("dt"), F.max("dt"), F.count("dt")
     covers_period = (dates == period.days) & (first == period.first) & (last == period.last)
-    full_sales = F.count_if(hourly.covers_day(hourly.SALES))
-    full_status = F.count_if(hourly.covers_day(hourly.STATUS))
-    invalid_status = F.count_if(hourly.has_unknown_status())
     well_formed = (full_sales == loaded_rows) & (full_status == loaded_rows) & (invalid_status == 0)
-    return stored.agg(
+    return reduced.agg(
         F.lit(source_rows).cast("bigint").alias("source_rows"),
         loaded_rows.alias("loaded_rows"),
         first.alias("min_dt"),

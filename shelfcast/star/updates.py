@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import touched_by
 from shelfcast.operators.ranking import first_per_group
 from shelfcast.session import in_parallel, spool
 from shelfcast.sources.schemas import DAY_KEY, HIERARCHY
@@ -55,8 +56,8 @@ def _keep_newer(
 ) -> None:
     if warehouse.has(table):
         parts, origin = None if day is None else days_of(rows, day), F.struct(*ORIGIN)
-        stored = warehouse.read(table, parts, bookkeeping=True).select(*key, origin.alias("held"))
-        compared = rows.join(stored, list(key), "left")
+        stored = touched_by(warehouse.read(table, parts, bookkeeping=True), rows, key)
+        compared = rows.join(stored.select(*key, origin.alias("held")), list(key), "left")
         rows = spool(compared.where(F.isnull("held") | (origin > F.col("held"))))
         if rows.isEmpty():
             return

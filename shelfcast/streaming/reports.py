@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.risk import with_stockout_risk
+from shelfcast.operators.joins import touched_by
 from shelfcast.operators.latest import latest_per_key
 from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.reshape import stack
@@ -78,7 +79,7 @@ def _risks(recent: DataFrame) -> DataFrame:
 
 def _log_changes(risks: DataFrame, warehouse: Warehouse) -> None:
     """Changes are filed under the version they follow, so a replayed batch can't double them."""
-    published = warehouse.read_or(CURRENT_RISK, lambda: risks.limit(0))
+    published = touched_by(warehouse.read_or(CURRENT_RISK, lambda: risks.limit(0)), risks, PAIR)
     earlier = published.select(*PAIR, F.col("stockout_risk").alias("previous_risk"))
     edition = warehouse.version(CURRENT_RISK) + 1
     changes = risks.join(earlier, list(PAIR), "left").where("NOT stockout_risk <=> previous_risk")
