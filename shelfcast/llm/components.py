@@ -12,9 +12,9 @@ from shelfcast.session import spool
 def component_roots(links: DataFrame) -> DataFrame:
     """Every linked ``node`` but the least of each component, with that least one as its ``root``.
 
-    ``links`` has the columns ``left`` and ``right``. The number of rounds grows with the logarithm
+    ``links`` has the columns ``left`` and ``right``. The number of passes grows with the logarithm
     of a component's size. Neighbours are reduced to their minimum before each shuffle, so a hub's
-    links never have to meet in one task, and every round is stored in the shared folder.
+    links never have to meet in one task, and every pass is stored in the shared folder.
     """
     edges = links.where(F.col("left") != F.col("right")).select(
         F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")

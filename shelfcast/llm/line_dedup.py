@@ -2,7 +2,7 @@
 
 Documents come in numbered batches. A batch anti-joins its line hashes with the runs of all
 earlier batches and adds what is left as a run of its own. Runs are Parquet, bucketed and sorted
-by hash, so these joins are bucket-by-bucket merges and no run is ever shuffled. Whenever a level
+by hash, so these joins are bucket-by-bucket merges that never shuffle a run. Whenever a level
 has ``fanout`` runs they are compacted into one on the next level, which keeps the number of runs
 logarithmic in the number of batches.
 """
@@ -174,7 +174,8 @@ def _hash_lines(min_chars: int, block: pa.RecordBatch) -> dict:
 
 def _repeated_lines(documents: DataFrame, min_chars: int, batches: int) -> DataFrame:
     spark, lines = documents.sparkSession, spool(_line_hashes(documents, min_chars))
-    buckets = 1 + lines.count() // _LINES_PER_BUCKET
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(most_buckets, 1 + lines.count() // _LINES_PER_BUCKET)
     index = LineIndex(Warehouse(spark, scratch_folder(spark)), buckets)
     quantiles = lines.approxQuantile("owner", [part / batches for part in range(batches)], 0.01)
     cuts = sorted({min(int(cut), _LAST_ID) for cut in quantiles[1:]})

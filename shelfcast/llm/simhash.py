@@ -1,6 +1,6 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), linked through pivot distance tables.
 
-A fingerprint's coordinates are its Hamming distances to fixed reference fingerprints, the pivots.
+A fingerprint's coordinates are its Hamming distances to many fixed fingerprints, the pivots.
 By the triangle inequality, two fingerprints are at least as far apart as the greatest difference
 of their coordinates. That discards nearly all pairs of a table; the survivors are verified.
 

@@ -94,7 +94,7 @@ def cut_into_pieces(
     Returns ``doc_id``, the ``piece`` number from 0, its ``start`` in the document, its ``length``
     and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id
     alone, and long texts are tokenized whole. Repeated rows each give their pieces, a null
-    ``doc_id`` is passed on, and an empty table gives no rows. Only the driver reads the file.
+    ``doc_id`` is passed on, and an empty table gives no rows. Executors needn't see the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
