@@ -57,7 +57,7 @@ def test_split_follows_the_given_cutoffs(spark, warehouse):
         ("test", 2, june(4), june(5), 40.0),
     ]
     assert warehouse.read(tables.TRAINING_SET).columns == features.columns
-    assert_same_rows(tuples(outcome.reports["rows per risk"]), [("MEDIUM", 1), ("HIGH", 1)])
+    assert_same_rows(tuples(outcome.reports["rows per risk"]), [("MEDIUM", 1, 2), ("HIGH", 1, 2)])
     with pytest.raises(ValueError):
         Cutoffs(june(3), june(3))
 
