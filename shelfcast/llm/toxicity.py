@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import KEY_TYPE, key, text, text_blocks, without
@@ -49,20 +49,22 @@ def train(
         known.where(F.col("toxic") == label).orderBy(*draw).limit(int(share * sample_rows))
         for label, share in _SHARES.items()
     )
-    size, in_order = F.octet_length("text"), Window.partitionBy("toxic").orderBy(*draw)
-    allowed = F.when(F.col("toxic") == 1, _SHARES[1]).otherwise(_SHARES[0]) * sample_bytes
-    sample = (
+    candidates = spool(
         documents.select("doc_id", _valid_text())
         .join(F.broadcast(drawn), "doc_id")
-        .where(size <= sample_bytes // 16)
+        .where(F.octet_length("text") <= sample_bytes // 16)
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
-        .withColumn("fits", F.sum(size).over(in_order) <= allowed)
-        .where("fits")
-        .toArrow()
-        .sort_by("doc_id")
     )
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    room, chosen = {label: share * sample_bytes for label, share in _SHARES.items()}, []
+    sizes = candidates.select(*draw, "toxic", F.octet_length("text")).collect()
+    for _, doc_id, label, size in sorted(sizes):
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append(doc_id)
+    ids = documents.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
+    sample = sorted(candidates.join(F.broadcast(ids), "doc_id").collect())
+    return fit([row.text for row in sample], [row.toxic for row in sample])
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
