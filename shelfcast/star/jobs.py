@@ -58,8 +58,11 @@ def build_star(source: str, warehouse: Warehouse, trial_rows: int | None = None)
     checks.require_no_violations(key_violations(facts.rows, Dimensions(stores.rows, products.rows)))
     for draft in (stores, products, rejected, facts):
         draft.publish()
-    by_reason = rejected.rows.groupBy("reason").count()
-    return Outcome(facts.rows, {"rejected reports by reason": by_reason}).filed_in(warehouse)
+    findings = {
+        "rejected reports by reason": rejected.rows.groupBy("reason").count(),
+        "earliest facts": earliest_rows(facts.rows, 20),
+    }
+    return Outcome(facts.rows, findings).filed_in(warehouse)
 
 
 def key_violations(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
