@@ -8,7 +8,7 @@ of an item are sure to be found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import offsets_of
-from shelfcast.llm.documents import KEY_TYPE, key, text, text_blocks, utf8_texts, without
+from shelfcast.llm.documents import KEY_TYPE, keep_where, key, text, text_blocks, utf8_texts
 from shelfcast.llm.qgram_filter import PassageIndex, Tolerance, folding_table, normalise
 from shelfcast.operators.reshape import stack
 from shelfcast.session import spool
@@ -64,10 +64,19 @@ def contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = BENCHMARK_BLOCK_CHARS,
 ) -> DataFrame:
     """The documents, with all their columns, that hold no passage of the benchmark."""
-    return without(documents, _overlaps(documents, benchmark, tolerance, BENCHMARK_BLOCK_CHARS))
+    folding = folding_table()
+    for number, items in enumerate(_blocks(benchmark, block_chars)):
+        # Storing what one block leaves keeps a task from holding several blocks at once.
+        remaining = spool(documents) if number else documents
+        is_clean = partial(_cleanness_test, items, tolerance, folding)
+        documents = keep_where(remaining, is_clean, _SCANNED_BYTES)
+    return documents
 
 
 def _overlaps(
@@ -99,6 +108,20 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[_Items]:
     yield items
 
 
+def _cleanness_test(
+    items: _Items, tolerance: Tolerance, folding: np.ndarray
+) -> Callable[[pa.Array], np.ndarray]:
+    index = PassageIndex(normalise([content for _, content in items], folding), tolerance)
+
+    def is_clean(texts: pa.Array) -> np.ndarray:
+        clean = np.ones(len(texts), bool)
+        for rows, *_ in index.occurrences(normalise(texts.to_pylist(), folding)):
+            clean[rows] = False
+        return clean
+
+    return is_clean
+
+
 def _scan(
     items: _Items, tolerance: Tolerance, folding: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

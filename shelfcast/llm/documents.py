@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -42,9 +43,21 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(key(), F.struct("*").alias("row"))
 
 
-def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose key is not among ``keys.doc``."""
-    return keyed_rows(documents).join(keys.select("doc"), "doc", "left_anti").select("row.*")
+def keep_where(
+    documents: DataFrame, make_test: Callable[[], Callable[[pa.Array], np.ndarray]], limit: int
+) -> DataFrame:
+    """The documents whose text passes a test, filtered where they lie, without any shuffle.
+
+    Each task makes the test once and applies it to valid UTF-8 in blocks of ``limit`` bytes.
+    """
+
+    @F.arrow_udf("boolean")
+    def passes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = make_test()
+        for block in text_blocks((pa.record_batch({"text": texts}) for texts in columns), limit):
+            yield pa.array(test(block["text"]))
+
+    return documents.where(passes(F.make_valid_utf8(text())))
 
 
 def fold(folds: int = 5) -> Column:

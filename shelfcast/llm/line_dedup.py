@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import KEY_TYPE, key, map_blocks, text, utf8_texts
 from shelfcast.operators.reshape import stack
-from shelfcast.session import scratch_folder, spool
+from shelfcast.session import releasing_shuffles, scratch_folder, spool
 from shelfcast.sources.warehouse import Warehouse
 
 MIN_CHARS = 10
@@ -180,14 +180,16 @@ def _repeated_lines(documents: DataFrame, min_chars: int, batches: int) -> DataF
     quantiles = lines.approxQuantile("owner", [part / batches for part in range(batches)], 0.01)
     cuts = sorted({min(int(cut), _LAST_ID) for cut in quantiles[1:]})
     repeats, waiting = [], lines
-    for batch, cut in enumerate([*cuts, _LAST_ID]):
-        repeats.append(index.admit(waiting.where(F.col("owner") <= cut), batch))
-        waiting = lines.where(F.col("owner") > cut)
+    with releasing_shuffles(spark):
+        for batch, cut in enumerate([*cuts, _LAST_ID]):
+            repeats.append(index.admit(waiting.where(F.col("owner") <= cut), batch))
+            waiting = lines.where(F.col("owner") > cut)
     return stack(repeats)
 
 
 def _cut_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    dropped = repeats.groupBy("doc").agg(F.collect_set("line").alias("dropped"))
+    with releasing_shuffles(documents.sparkSession):
+        dropped = spool(repeats.groupBy("doc").agg(F.collect_set("line").alias("dropped")))
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = documents.select(key(), others, text().alias("text")).join(dropped, "doc", "left")
     rows = rows.withColumn("lines", F.split("text", "\n"))

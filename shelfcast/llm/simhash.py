@@ -71,11 +71,14 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, one with its smallest ``doc_id``, with all its columns."""
-    keepers = spool(_keepers(documents, shingle_words, max_distance).where("doc = keeper"))
-    kept = keepers.groupBy("doc").count()
-    rows = keyed_rows(documents).join(spool(kept), "doc")
-    repeated = rows.where(F.col("count") > 1).dropDuplicates(["doc"])
-    return rows.where(F.col("count") == 1).unionByName(repeated).select("row.*")
+    verdicts = _keepers(documents, shingle_words, max_distance).groupBy("doc")
+    verdicts = verdicts.agg(F.count("*").alias("copies"), F.expr("any(doc = keeper) AS stays"))
+    exceptions = spool(verdicts.where("copies > 1 OR NOT stays").drop("copies"))
+    rows, repeated_keepers = keyed_rows(documents), exceptions.where("stays")
+    kept = rows.join(exceptions, "doc", "left_anti")
+    if not repeated_keepers.isEmpty():
+        kept = kept.union(rows.join(repeated_keepers, "doc", "left_semi").dropDuplicates(["doc"]))
+    return kept.select("row.*")
 
 
 def close_links(

@@ -126,3 +126,4 @@ def _cut_partition(
                 "ids": binary_array(ids, offsets_of(length) * ID_TYPE.itemsize),
             }
         )
+    pa.default_memory_pool().release_unused()

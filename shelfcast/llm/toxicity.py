@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import KEY_TYPE, key, text, text_blocks, without
+from shelfcast.llm.documents import keep_where, text, text_blocks
 from shelfcast.llm.toxicity_model import ToxicityModel, fit
 from shelfcast.operators.reshape import stack
 from shelfcast.session import spool
@@ -74,15 +74,21 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     and all of it however long. A text without words, null included, scores 0. Rows don't affect
     each other, a null ``doc_id`` is passed on, and an empty table gives no rows.
     """
-    return _scores(documents, model).select("doc.doc_id", "score", "worst_word")
+    texts = documents.select(F.col("doc_id").cast("bigint"), _valid_text())
+    schema = "doc_id bigint, score double, worst_word bigint"
+    return texts.mapInArrow(partial(_score_partition, model), schema)
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    rejected = _scores(documents, model).where(F.col("score") >= threshold)
-    return without(documents, spool(rejected.select("doc")))
+
+    def make_test() -> Callable[[pa.Array], np.ndarray]:
+        scorer = model.scorer()
+        return lambda texts: scorer(texts)[0] < threshold
+
+    return keep_where(documents, make_test, _SCORED_BYTES)
 
 
 def save(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
@@ -107,17 +113,10 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(text()).alias("text")
 
 
-def _scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    schema = f"doc {KEY_TYPE}, score double, worst_word bigint"
-    return documents.select(key(), _valid_text()).mapInArrow(
-        partial(_score_partition, model), schema
-    )
-
-
 def _score_partition(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     scorer = model.scorer()
     for block in text_blocks(batches, _SCORED_BYTES):
-        scores, worst_words = scorer(block["text"])
-        yield pa.record_batch({"doc": block["doc"], "score": scores, "worst_word": worst_words})
+        scores, worst = scorer(block["text"])
+        yield pa.record_batch({"doc_id": block["doc_id"], "score": scores, "worst_word": worst})

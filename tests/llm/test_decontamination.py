@@ -94,11 +94,11 @@ def test_planted_passages_are_found_and_located(spark, planted, block_chars):
     assert rows[4][1][leaks[4][0]["start"] : leaks[4][0]["stop"]] == items[0][1]
 
 
-def test_dropping_keeps_clean_rows_and_all_columns(spark, planted):
+@pytest.mark.parametrize("block_chars", [600, 10**6])
+def test_dropping_keeps_clean_rows_and_all_columns(spark, planted, block_chars):
     given = documents(spark, planted[0])
-    kept = drop_contaminated(
-        given, spark.createDataFrame(planted[1], "item_id bigint, text string")
-    )
+    benchmark = spark.createDataFrame(planted[1], "item_id bigint, text string")
+    kept = drop_contaminated(given, benchmark, block_chars=block_chars)
     assert kept.dtypes == given.dtypes
     assert kept.count() == len(planted[0]) - 6
 
