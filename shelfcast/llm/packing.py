@@ -44,11 +44,11 @@ def pack(
     empty table gives no rows.
     """
     numbered = spool(
-        pieces.select(
+        pieces.drop("sequence_id", "offset", "certified").select(
             F.monotonically_increasing_id().alias("row"),
             F.xxhash64("doc_id", "piece").alias("tie_break"),
             F.col("length").cast("bigint"),
-            F.struct(*pieces.drop("sequence_id", "offset", "certified").columns).alias("piece"),
+            F.struct("*").alias("piece"),
         )
     )
     # To begin with, every piece is a sequence of its own.
