@@ -38,11 +38,14 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.documents import KEY_TYPE, map_blocks, utf8_texts
 from shelfcast.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, suffix_array
+from shelfcast.operators.joins import lookup
+from shelfcast.session import releasing_shuffles, spool
 
 MIN_BYTES = 200
 SHARD_BYTES = 1 << 19
 
 _WINDOWS_PER_EXCERPT = 2048
+_BUCKETS_PER_SHARD = 16
 _HASHED_BYTES = 1 << 17
 _SPAN = f"doc {KEY_TYPE}, start int, stop int"
 # A sorted run of windows with their places or, without windows, places known to be repeats.
@@ -69,8 +72,10 @@ def remove_repeats(
     if not 0 < min_bytes <= shard_bytes <= MAX_SHARD_BYTES // 3:
         raise ValueError(f"Expected 0 < min_bytes <= shard_bytes <= {MAX_SHARD_BYTES // 3}.")
     texts = utf8_texts(documents)
+    with releasing_shuffles(documents.sparkSession):
+        suspects = spool(_suspects(texts, min_bytes, shard_bytes))
     excerpts = map_blocks(
-        texts.join(_suspects(texts, min_bytes, shard_bytes), "doc"),
+        texts.join(suspects, "doc"),
         _cut_excerpts,
         f"anchor bigint, shards int, doc {KEY_TYPE}, start int, text binary",
     )
@@ -107,7 +112,7 @@ def _suspects(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
         .where(F.col("total") > 1)
     )
     return (
-        located.join(recurring, "anchor")
+        lookup(located, recurring.drop("total"), ["anchor"])
         .groupBy("doc")
         .agg(F.collect_set(F.struct("anchor", "shards", "start", "stop")).alias("excerpts"))
     )
@@ -224,9 +229,10 @@ def _sorted_runs(
     place_in_source: np.ndarray,
     min_bytes: int,
 ) -> pa.RecordBatch:
-    """Deal windows, which come in suffix order, to as many buckets as their anchor has shards."""
+    """Deal windows, which come in suffix order, to a few buckets per shard of their anchor."""
     spread = (gram_hashes(data, min_bytes)[windows] >> np.uint64(32)).astype(np.int64)
-    bucket = sources["anchor"].to_numpy() + spread % sources["shards"].to_numpy()
+    shards = sources["shards"].to_numpy().astype(np.int64)
+    bucket = sources["anchor"].to_numpy() + spread % (_BUCKETS_PER_SHARD * shards)
     dealt = np.argsort(bucket, kind="stable")
     bounds = np.append(run_starts(bucket[dealt]), len(dealt))
     strings = np.lib.stride_tricks.sliding_window_view(data, min_bytes)[windows[dealt]]
