@@ -191,7 +191,9 @@ def _cut_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     with releasing_shuffles(documents.sparkSession):
         dropped = spool(repeats.groupBy("doc").agg(F.collect_set("line").alias("dropped")))
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = documents.select(key(), others, text().alias("text")).join(dropped, "doc", "left")
+    rows = documents.select(key(), others, text().alias("text"))
+    # The lists grow with the corpus and are far larger in memory than on disk: never broadcast.
+    rows = rows.join(dropped.hint("merge"), "doc", "left")
     rows = rows.withColumn("lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(staying, lambda line: F.get("lines", line)), "\n")

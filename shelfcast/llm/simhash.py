@@ -75,7 +75,8 @@ def drop_near_duplicates(
     verdicts = verdicts.agg(F.count("*").alias("copies"), F.expr("any(doc = keeper) AS stays"))
     exceptions = spool(verdicts.where("copies > 1 OR NOT stays").drop("copies"))
     rows, repeated_keepers = keyed_rows(documents), exceptions.where("stays")
-    kept = rows.join(exceptions, "doc", "left_anti")
+    # The exceptions grow with the corpus, so they are never broadcast.
+    kept = rows.join(exceptions.hint("merge"), "doc", "left_anti")
     if not repeated_keepers.isEmpty():
         kept = kept.union(rows.join(repeated_keepers, "doc", "left_semi").dropDuplicates(["doc"]))
     return kept.select("row.*")
