@@ -69,8 +69,9 @@ def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return narrowed(keys % np.uint64(shards))
+def shard_of(keys: np.ndarray, shards: int, span: int = 1) -> np.ndarray:
+    """Each key's shard or, with ``span``, the number of its group of that many shards."""
+    return narrowed(keys % np.uint64(shards) // np.uint64(span))
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:

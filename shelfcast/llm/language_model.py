@@ -1,8 +1,8 @@
 """Perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
 The model keeps every n-gram of its training texts; nothing is pruned or quantised. Its tables
-lie in a shared folder and workers map them into memory, so scoring shuffles nothing and the
-driver holds only a few totals.
+lie in a shared folder and workers map them into memory, so scoring shuffles nothing and only a few
+totals are ever collected.
 
     P(w | h) = (count(hw) - D(count(hw)) + reserved(h) * P(w | shorter h)) / total(h)
 
@@ -27,14 +27,14 @@ from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.documents import text_blocks, utf8_texts
 from shelfcast.llm.hash_arrays import HashTable, open_shard, row_hashes
 from shelfcast.llm.ngram_counts import Layout, tokenize, write_counts
-from shelfcast.session import scratch_folder
+from shelfcast.session import releasing_shuffles, scratch_folder
 from shelfcast.sources import files
 
 ORDER = 3
 SHARD_TEXT_BYTES = 6 << 20
+FAN_OUT = 256
 
 _NGRAM_SHARDS_PER_WORD_SHARD = 8
-_SCORED_BYTES = 3 << 20
 _DESCRIPTION = "model.json"
 # Used where the counts of counts are too few to give valid discounts.
 _PLAIN_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -57,23 +57,29 @@ def train(
     folder: str | None = None,
     order: int = ORDER,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count all documents into a model in the new ``folder``, by default a temporary one.
 
     Tokens are the words, with A-Z lower-cased, and one end per text. Null and empty texts add
     just their end, and repeated rows count each time. An empty table gives a model to which every
-    token is the unknown word. ``shard_text_bytes`` sizes the tasks and never changes a score.
+    token is the unknown word.
+
+    ``shard_text_bytes`` and ``fan_out`` never change a score. A worker needs about 40 times the
+    former as memory; raise it for large corpora, as scoring is fastest with few shards.
     """
-    if order < 2:
-        raise ValueError("Kneser-Ney smoothing needs an order of at least 2.")
+    if min(order, fan_out) < 2:
+        raise ValueError("The order and the fan-out must be at least 2.")
     spark, texts = documents.sparkSession, utf8_texts(documents)
     folder = files.qualified(spark, folder or f"{scratch_folder(spark)}/model")
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     shards = 1 + size // shard_text_bytes
-    layout = Layout(folder, order, 1 + shards // _NGRAM_SHARDS_PER_WORD_SHARD, shards)
-    write_counts(texts, layout)
+    word_shards = 1 + shards // _NGRAM_SHARDS_PER_WORD_SHARD
+    layout = Layout(folder, order, word_shards, shards, shard_text_bytes, fan_out)
+    with releasing_shuffles(spark):
+        write_counts(texts, layout)
 
     totals = _counts_of_counts(spark, layout)
     discounts = [_discounts(exactly) for _, _, *exactly in totals]
@@ -138,7 +144,7 @@ def _score_partition(
     vocabulary = HashTable(*layout.place())
     tables = [HashTable(*layout.place(order)) for order in range(1, layout.order + 1)]
     base_total = model.train_tokens + 0.5 * (model.vocabulary_size + 1)
-    for block in text_blocks(batches, _SCORED_BYTES):
+    for block in text_blocks(batches, layout.shard_text_bytes // 2):
         tokens = tokenize(block["text"], layout.order - 1)
         numbers, frequencies = vocabulary.look_up(tokens.hashes)
         predicted, starts = ~tokens.is_padding, offsets_of(tokens.per_text)[:-1]

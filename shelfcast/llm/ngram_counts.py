@@ -3,7 +3,8 @@
 There is one shuffle for the vocabulary and one per order, highest first. Each is by the hash of
 the whole n-gram and comes after summing within the task, so frequent words and contexts make no
 hot partitions. Counts travel as compressed columns, about four bytes per n-gram, where a Spark
-row for each would take several times the corpus's size.
+row for each would take several times the corpus's size. To keep those parcels large, a sender
+addresses at most ``fan_out`` shards; where there are more, the rows get there in several hops.
 
 Every n-gram has five counts. Its own is the number of occurrences at the highest order, and below
 it the number of distinct words seen before it. The other four describe it as a context: the sum of
@@ -12,21 +13,29 @@ its followers' counts, and how many of them have a count of one, of two, and of
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import flat_bytes, offsets_of, run_starts, runs, span_hashes, word_spans
+from shelfcast.llm.arrays import (
+    GOLDEN,
+    flat_bytes,
+    offsets_of,
+    run_starts,
+    runs,
+    span_hashes,
+    word_spans,
+)
 from shelfcast.llm.documents import text_blocks
 from shelfcast.llm.hash_arrays import HashTable, narrowed, row_hashes, shard_of, write_shard
 
-_BLOCK_BYTES = 6 << 20
 _PARCELS = "shard bigint, rows binary"
 _ZSTD_LEVEL = 1
 
@@ -36,18 +45,35 @@ _START, _END = np.uint64(1), np.uint64(2)
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a model's tables are and how many shards they have."""
+    """Where a model's tables are, how many shards they have, and how much text makes one."""
 
     folder: str
     order: int
     word_shards: int
     ngram_shards: int
+    shard_text_bytes: int
+    fan_out: int
 
     def place(self, order: int | None = None) -> tuple[str, int]:
         """The folder and number of shards of one order's counts or, by default, the vocabulary."""
         shards = self.word_shards if order in (None, 1) else self.ngram_shards
         return f"{self.folder}/{f'{order}-grams' if order else 'vocabulary'}", shards
 
+    def spans(self, order: int | None = None) -> list[int]:
+        """For each hop, within how many neighbouring shards it leaves a row; 1 for the last."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.place(order)[1]:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+class _Counts(NamedTuple):
+    """Distinct keys in ascending order, each with its words and the sums of its counts."""
+
+    keys: np.ndarray
+    words: list[np.ndarray]
+    counts: list[np.ndarray]
+
 
 class Tokens(NamedTuple):
     """A block of texts, each as ``padding`` start tokens, its words and an end token."""
@@ -81,96 +107,107 @@ def write_counts(texts: DataFrame, layout: Layout) -> None:
     """Count all of ``texts.text`` into the vocabulary and the tables of every order."""
     texts = texts.select("text")
     words = texts.mapInArrow(partial(_count_words, layout), _PARCELS)
-    _by_shard(words, layout.word_shards, partial(_store_vocabulary, layout)).count()
+    _deliver(words, layout, None, partial(_store_vocabulary, layout)).count()
 
     parcels = texts.mapInArrow(partial(_count_ngrams, layout), _PARCELS)
     for order in range(layout.order, 0, -1):
-        parcels = _by_shard(parcels, layout.place(order)[1], partial(_store_order, layout, order))
+        parcels = _deliver(parcels, layout, order, partial(_store_order, layout, order))
     parcels.count()
 
 
-def _by_shard(parcels: DataFrame, shards: int, store: partial) -> DataFrame:
-    """Call ``store`` with the number and the parcels of every shard, even one that got none."""
+def _deliver(parcels: DataFrame, layout: Layout, order: int | None, store: Callable) -> DataFrame:
+    """Call ``store`` with the number and the summed rows of every shard, even an empty one."""
+
+    def receive(handle: Callable) -> Callable:
+        def receive_shard(group: pa.Table) -> pa.Table:
+            width = order or 1
+            counts = 1 if order in (None, layout.order) else 5
+            columns = _opened(group["rows"].drop_null().to_pylist(), width + counts)
+            rows = _summed(order, columns[:width], columns[width:])
+            return pa.Table.from_batches([handle(group["shard"][0].as_py(), rows)])
 
-    def store_shard(group: pa.Table) -> pa.Table:
-        onward = store(group["shard"][0].as_py(), group["rows"].drop_null().to_pylist())
-        return pa.Table.from_batches([onward])
+        return receive_shard
 
-    every_shard = parcels.sparkSession.range(0, shards, 1, 1).select("id", F.lit(None))
-    return parcels.union(every_shard).groupBy("shard").applyInArrow(store_shard, _PARCELS)
+    numbers = parcels.sparkSession.range(0, layout.place(order)[1], 1, 1)
+    relays = [partial(_parcels, layout, order, span=span) for span in layout.spans(order)[1:]]
+    for handle in [*relays, store]:
+        by_shard = parcels.union(numbers.select("id", F.lit(None))).groupBy("shard")
+        parcels = by_shard.applyInArrow(receive(handle), _PARCELS)
+    return parcels
+
+
+def _blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Blocks of a shard's worth of text, numbered so that senders spread evenly over relays."""
+    blocks = (block["text"] for block in text_blocks(batches, layout.shard_text_bytes))
+    return enumerate(blocks, TaskContext.get().partitionId() * int(GOLDEN))
 
 
 def _count_words(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        tokens = tokenize(block["text"], padding=1)
-        columns = [tokens.hashes, np.bincount(tokens.sequence)]
-        yield _parcels(shard_of(tokens.hashes, layout.word_shards), columns)
+    for sender, texts in _blocks(layout, batches):
+        tokens = tokenize(texts, padding=1)
+        rows = _summed(None, [tokens.hashes], [np.bincount(tokens.sequence)])
+        yield _parcels(layout, None, sender, rows)
 
 
-def _store_vocabulary(layout: Layout, shard: int, parcels: list[bytes]) -> pa.RecordBatch:
+def _store_vocabulary(layout: Layout, shard: int, rows: _Counts) -> pa.RecordBatch:
     """Store each word's number, from 1, and count. Frequent words get the small numbers."""
-    hashes, counts = _opened(parcels, 2)
-    hashes, _, (counts,) = _summed(hashes, [], [counts])
-    ranks = np.empty(len(hashes), np.int64)
-    ranks[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(hashes))
-    folder, shards = layout.place()
-    write_shard(folder, shard, hashes, [1 + ranks * shards + shard, counts], whole_keys=True)
+    (counts,), (folder, shards) = rows.counts, layout.place()
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(counts))
+    write_shard(folder, shard, rows.keys, [1 + ranks * shards + shard, counts], whole_keys=True)
     return _parcel_batch([], [])
 
 
 def _count_ngrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabulary = HashTable(*layout.place())
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        tokens = tokenize(block["text"], layout.order - 1)
+    for sender, texts in _blocks(layout, batches):
+        tokens = tokenize(texts, layout.order - 1)
         numbers = narrowed(vocabulary.look_up(tokens.hashes)[0])[tokens.sequence]
         ends = np.flatnonzero(~tokens.is_padding)
         words = [numbers[ends - back] for back in reversed(range(layout.order))]
-        yield _ngram_parcels(layout, words, [np.ones(len(ends), np.uint8)])
+        rows = _summed(layout.order, words, [np.ones(len(ends), np.uint8)])
+        yield _parcels(layout, layout.order, sender, rows)
 
 
-def _store_order(layout: Layout, order: int, shard: int, parcels: list[bytes]) -> pa.RecordBatch:
+def _store_order(layout: Layout, order: int, shard: int, rows: _Counts) -> pa.RecordBatch:
     """Store one shard's n-grams and pass on what they add to the counts of the order below."""
-    columns = _opened(parcels, order + (1 if order == layout.order else 5))
-    keys, words, counts = _summed(row_hashes(columns[:order]), columns[:order], columns[order:])
-    write_shard(layout.place(order)[0], shard, keys, counts)
+    write_shard(layout.place(order)[0], shard, rows.keys, rows.counts)
     if order == 1:
         return _parcel_batch([], [])
 
-    seen = counts[0] > 0
-    words, own = [column[seen] for column in words], counts[0][seen]
+    seen = rows.counts[0] > 0
+    words, own = [column[seen] for column in rows.words], rows.counts[0][seen]
     nothing = np.zeros(len(own), np.uint8)
     as_continuation = [*words[1:], nothing + 1, nothing, nothing, nothing, nothing]
     as_follower = [*words[:-1], nothing, own, own == 1, own == 2, own >= 3]
     columns = [np.concatenate(pair) for pair in zip(as_continuation, as_follower)]
-    return _ngram_parcels(layout, columns[: order - 1], columns[order - 1 :])
+    shorter = _summed(order - 1, columns[: order - 1], columns[order - 1 :])
+    return _parcels(layout, order - 1, shard, shorter)
 
 
-def _summed(
-    keys: np.ndarray, words: Sequence[np.ndarray], counts: Sequence[np.ndarray]
-) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The distinct keys in ascending order, each with its words and the sums of its counts."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    sums = [narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in counts]
-    examples = order[starts]
-    return keys[examples], [column[examples] for column in words], sums
+def _summed(order: int | None, words: list[np.ndarray], counts: list[np.ndarray]) -> _Counts:
+    """Sum the counts of equal n-grams or, without an order, of equal word hashes."""
+    keys = row_hashes(words) if order else words[0].astype(np.uint64)
+    by_key = np.argsort(keys)
+    starts = run_starts(keys[by_key])
+    sums = [narrowed(np.add.reduceat(column[by_key], starts, dtype=np.uint64)) for column in counts]
+    examples = by_key[starts]
+    return _Counts(keys[examples], [column[examples] for column in words], sums)
 
 
-def _ngram_parcels(
-    layout: Layout, words: Sequence[np.ndarray], counts: Sequence[np.ndarray]
+def _parcels(
+    layout: Layout, order: int | None, sender: int, rows: _Counts, span: int | None = None
 ) -> pa.RecordBatch:
-    keys, words, counts = _summed(row_hashes(words), words, counts)
-    return _parcels(shard_of(keys, layout.place(len(words))[1]), [*words, *counts])
-
-
-def _parcels(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One parcel for each shard that gets rows. They are sorted by the first column."""
-    order = np.argsort(columns[0])
-    order = order[np.argsort(shards[order], kind="stable")]
-    shards, columns = shards[order], [narrowed(column)[order] for column in columns]
-    groups = list(runs(shards))
+    """One parcel for each ``span`` of shards that gets rows, addressed to one shard in it."""
+    shards, span = layout.place(order)[1], span or layout.spans(order)[0]
+    spans = shard_of(rows.keys, shards, span)
+    dealt = np.argsort(rows.words[0])
+    dealt = dealt[np.argsort(spans[dealt], kind="stable")]
+    spans, columns = spans[dealt], [narrowed(column)[dealt] for column in rows.words + rows.counts]
+    groups = list(runs(spans))
+    firsts = [int(spans[group.start]) * span for group in groups]
     packed = [_packed([column[group] for column in columns]) for group in groups]
-    return _parcel_batch([int(shards[group.start]) for group in groups], packed)
+    return _parcel_batch([first + sender % min(span, shards - first) for first in firsts], packed)
 
 
 def _parcel_batch(shards: list[int], parcels: list[bytes]) -> pa.RecordBatch:

@@ -75,7 +75,7 @@ def phrased_texts(count):
 def test_scores_match_the_plain_model(spark, order, shard_text_bytes):
     rows = list(enumerate(phrased_texts(130)))
     training = [*rows[:100], rows[0], (200, None), (None, "\0 É x " + "q" * 30_000)]
-    model = language_model.train(documents(spark, training), None, order, shard_text_bytes)
+    model = language_model.train(documents(spark, training), None, order, shard_text_bytes, 6)
     plain, scored = PlainModel([text for _, text in training], order), [*rows[80:], *odd_rows()]
     assert (model.train_tokens, model.vocabulary_size) == (plain.words.total(), len(plain.words))
     found = tuples(language_model.score(documents(spark, scored), model))
