@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -67,15 +67,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors share and that is removed when the application ends."""
-    return files.temporary_folder(spark, f"{shared_folder(spark)}/shelfcast")
+    return files.temporary_folder(spark, _scratch_root(spark))
 
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, which pays off for large tables read several times."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def spool_through(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply one or more steps in turn, each to the spooled result of the one before.
+
+    A step's input and shuffles are freed once its result is stored. So the disk needed is that of
+    the largest step, however many there are, and a lost executor sets back only the current one.
+    """
+    spark, (*earlier, last) = rows.sparkSession, steps
+    with releasing_shuffles(spark), ExitStack() as held:
+        for step in earlier:
+            result = step(rows)
+            with held.pop_all():
+                folder = held.enter_context(files.passing_folder(spark, _scratch_root(spark)))
+                rows = _stored_in(folder, result)
+        return spool(last(rows))
 
 
 @contextmanager
@@ -95,3 +108,12 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/shelfcast"
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

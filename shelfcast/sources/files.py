@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -83,6 +85,17 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A ``temporary_folder`` that is removed as soon as the block ends."""
+    folder = temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A token that changes whenever a file under the paths does. No content is read."""
     listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
