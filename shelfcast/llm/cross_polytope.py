@@ -27,17 +27,17 @@ class CrossPolytopeTables:
         shape = (tables, len(self._axes), _ROUNDS, self._padded, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
-    def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
+    def probes(self, vectors: np.ndarray, count: int, tables: range | None = None) -> np.ndarray:
         """An array (vector, table, probe) of the ``count`` likeliest buckets, its own first.
 
-        Buckets are numbered across the tables. A vertex is the less likely the further the
-        vector's projection on it falls short of the best one.
+        Buckets are numbered across all tables, even if only some ``tables`` are asked for. A vertex
+        is the less likely the further the vector's projection on it falls short of the best one.
         """
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((self._padded, len(vectors)), np.float32)
         units[: vectors.shape[1]] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
         found = []
-        for table in range(self.tables):
+        for table in tables or range(self.tables):
             costs, buckets = np.zeros((len(vectors), 1)), np.full((len(vectors), 1), table)
             for projections in self._projections(units, table):
                 shortfall = projections.max(axis=1, keepdims=True) - projections

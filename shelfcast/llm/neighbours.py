@@ -1,8 +1,9 @@
 """Approximate nearest neighbours: cross-polytope tables, multiprobe, and exact reranking.
 
 Every vector goes to its bucket in each table and every query to the buckets it probes. They meet
-in one shuffle, where each bucket passes on only its nearest few per query. A crowded bucket is
-split, and its queries visit every part. The number of buckets grows with the table.
+in a shuffle, where each bucket passes on only its nearest few per query. The tables are searched a
+few at a time, so the disk never holds a copy of the vectors for each. The number of buckets grows
+with the data, and one that is crowded with vectors or queries is cut into blocks of bounded size.
 
 How many buckets a query must probe depends on the data. It is fitted on a bounded sample of the
 queries, whose true neighbours are found by brute force; they set that one number and nothing else.
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import portions, ranges, run_starts
 from shelfcast.llm.cross_polytope import CrossPolytopeTables
-from shelfcast.session import spool
+from shelfcast.operators.reshape import stack
+from shelfcast.session import releasing_shuffles, spool
 
 NEIGHBOURS = 10
 
@@ -33,10 +35,12 @@ _PAIR = "query_id bigint, vec_id bigint, score double"
 class SearchSettings:
     """``target_recall`` is what the probes must reach on at most ``sample_queries`` queries.
 
-    Buckets are sized for ``bucket_rows`` on average and split beyond ``max_bucket_rows``.
+    Buckets are sized for ``bucket_rows`` on average. A task holds about ``max_bucket_rows`` vectors
+    and as many queries at most; neither that nor ``tables_per_pass`` changes the result.
     """
 
     tables: int = 8
+    tables_per_pass: int = 2
     bucket_rows: int = 256
     max_bucket_rows: int = 4096
     target_recall: float = 0.97
@@ -60,31 +64,50 @@ def nearest_neighbours(
     component, or has another length than most. Rows that repeat an id count once, at their least
     distance. If either table is empty there are no rows.
     """
-    vectors, queries, dimension, count = _comparable(vectors, queries)
+    spark, (vectors, queries, dimension) = vectors.sparkSession, _comparable(vectors, queries)
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_queries)
     sample = sample.toArrow().combine_chunks()
     if not sample.num_rows:
-        return _ranked(vectors.sparkSession.createDataFrame([], _PAIR), k)
+        return _ranked(spark.createDataFrame([], _PAIR), k)
+    with releasing_shuffles(spark):
+        vectors, queries = spool(contenders(vectors, k)), spool(queries)
+    count = vectors.count()
     tables = CrossPolytopeTables(dimension, settings.tables, count // settings.bucket_rows)
     probes = _probes_needed(tables, sample, _brute_force(vectors, sample, k).toArrow(), settings)
     # A small table leaves most buckets empty, so enough of them are probed to fill the ranks.
     probes = min(tables.buckets, max(probes, 4 * k * tables.buckets // count))
 
-    indexed = spool(_with_buckets(vectors, tables, 1)).withColumn("bucket", F.explode("buckets"))
-    parts = F.ceil(F.count("*") / settings.max_bucket_rows)
-    crowded = spool(indexed.groupBy("bucket").agg(parts.alias("parts")).where("parts > 1"))
-    probing = _with_buckets(queries, tables, probes).withColumn("bucket", F.explode("buckets"))
+    def hashed(numbers: range) -> tuple[DataFrame, DataFrame]:
+        return _by_bucket(vectors, tables, numbers, 1), _by_bucket(queries, tables, numbers, probes)
 
-    def by_part(rows: DataFrame, part: Column) -> GroupedData:
-        rows = rows.drop("buckets").join(crowded, "bucket", "left").fillna({"parts": 1})
-        return rows.withColumn("part", part).groupBy("bucket", "part")
+    every_table, found = range(settings.tables), []
+    with releasing_shuffles(spark):
+        crowded = spool(crowded_buckets(*hashed(every_table), settings.max_bucket_rows))
+        for first in every_table[:: settings.tables_per_pass]:
+            stored, visiting = hashed(every_table[first : first + settings.tables_per_pass])
+            found.append(spool(_search(stored, visiting, crowded, k).drop("rank")))
+    return _ranked(stack(found), k)
+
+
+def contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among any query's ``k`` nearest: all but a vector's surplus copies.
+
+    Ties go to the smaller id and a query passes over only its own, so ``k + 1`` ids stand for all
+    copies. Each task trims its own copies before the shuffle.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
-    def rerank(candidates: pa.Table, asking: pa.Table) -> pa.Table:
-        return _nearest(candidates, asking, k).drop_columns("row")
 
-    stored = by_part(indexed, F.pmod(F.xxhash64("vec_id"), "parts"))
-    visiting = by_part(probing, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return _ranked(stored.cogroup(visiting).applyInArrow(rerank, _PAIR), k)
+def crowded_buckets(stored: DataFrame, visiting: DataFrame, limit: int) -> DataFrame:
+    """Each ``bucket`` with over ``limit`` rows on a side, and how many parts each side needs."""
+    sides = {"vector_parts": stored, "query_parts": visiting}
+    rows = stack(side.select("bucket", F.lit(name).alias("side")) for name, side in sides.items())
+    parts = (
+        F.greatest(F.ceil(F.count_if(F.col("side") == name) / limit), F.lit(1)).alias(name)
+        for name in sides
+    )
+    return rows.groupBy("bucket").agg(*parts).where("vector_parts > 1 OR query_parts > 1")
 
 
 def measure_recall(
@@ -95,7 +118,7 @@ def measure_recall(
     sample: int = 1000,
 ) -> float:
     """The share of true neighbours in ``found``, by brute force for at most ``sample`` queries."""
-    vectors, queries, _, _ = _comparable(vectors, queries)
+    vectors, queries, _ = _comparable(vectors, queries)
     drawn = queries.orderBy(F.hash("vec_id"), "vec_id").limit(sample).toArrow()
     truth = _brute_force(vectors, drawn, k).select("query_id", "vec_id")
     checked = truth.join(found, ["query_id", "vec_id"], "left")
@@ -114,12 +137,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
-    """The usable rows of the vectors' commonest length, that length, and how many have it."""
+def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The usable rows of the vectors' commonest length, and that length."""
     vectors, queries, length = _usable(vectors), _usable(queries), F.size("embedding")
     lengths = vectors.groupBy(length.alias("length")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    return vectors.where(length == dimension), queries.where(length == dimension), dimension, count
+    dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    return vectors.where(length == dimension), queries.where(length == dimension), dimension
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -127,17 +150,40 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.astype(np.float64).reshape(len(rows), -1)
 
 
-def _with_buckets(rows: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
+def _by_bucket(
+    rows: DataFrame, tables: CrossPolytopeTables, numbers: range, probes: int
+) -> DataFrame:
+    """Each row once for each ``bucket`` among its ``probes`` likeliest in the numbered tables."""
+
     def hash_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, 2048 // probes)
         for batch in batches:
             for start in range(0, len(batch), step):
                 some = batch[start : start + step]
-                buckets = tables.probes(_matrix(some), probes).ravel()
-                bounds = np.arange(len(some) + 1) * tables.tables * probes
-                yield some.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets))
+                buckets = tables.probes(_matrix(some), probes, numbers).ravel()
+                bounds = np.arange(len(some) + 1) * len(numbers) * probes
+                yield some.append_column("bucket", pa.ListArray.from_arrays(bounds, buckets))
+
+    hashed = rows.mapInArrow(hash_partition, f"{rows.schema.toDDL()}, bucket array<bigint>")
+    return hashed.withColumn("bucket", F.explode("bucket"))
+
+
+def _search(stored: DataFrame, visiting: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest in the buckets that it visits."""
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+        """A row is in one part of its own side, and meets every part of the other side."""
+        rows = rows.join(crowded, "bucket", "left").fillna(1, ["vector_parts", "query_parts"])
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.groupBy("bucket", "vector_parts", "query_parts")
+
+    def rerank(candidates: pa.Table, asking: pa.Table) -> pa.Table:
+        return _nearest(candidates, asking, k).drop_columns("row")
 
-    return rows.mapInArrow(hash_partition, f"{rows.schema.toDDL()}, buckets array<bigint>")
+    candidates = in_blocks(stored, "vector_parts", "query_parts")
+    asking = in_blocks(visiting, "query_parts", "vector_parts")
+    return _ranked(candidates.cogroup(asking).applyInArrow(rerank, _PAIR), k)
 
 
 def _nearest(candidates: pa.Table, queries: pa.Table, k: int) -> pa.Table:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.cross_polytope import CrossPolytopeTables, hadamard
-from shelfcast.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
+from shelfcast.llm.neighbours import (
+    SearchSettings,
+    contenders,
+    crowded_buckets,
+    measure_recall,
+    nearest_neighbours,
+)
 from tests.support import tuples
 
 
@@ -28,6 +34,7 @@ def test_probes_start_at_home_and_cover_each_table(min_buckets):
     probes = tables.probes(vectors, tables.buckets)
     assert max(16, min_buckets) <= tables.buckets <= max(16, 2 * min_buckets)
     assert np.array_equal(probes[:, :, :1], tables.probes(vectors * 1e200, 1))
+    assert np.array_equal(probes[:, 1:], tables.probes(vectors, tables.buckets, range(1, 3)))
     assert sorted(probes[0].ravel()) == list(range(3 * tables.buckets))
 
 
@@ -58,6 +65,31 @@ def test_recall_and_exact_scores_whatever_the_norms(spark, spread):
     assert [row[2:] for row in found[:10]] == [(vec_id, 0.0) for vec_id in range(3, 33, 3)]
 
 
+def test_blocks_and_passes_never_change_the_result(spark):
+    random = np.random.default_rng(13)
+    points = random.normal(size=(300, 8))
+    points[::3] = points[0] + random.normal(0, 1e-3, (100, 8))
+    vectors = table(spark, list(enumerate(points.tolist())))
+    whole = SearchSettings(tables=3, tables_per_pass=3)
+    split = SearchSettings(tables=3, tables_per_pass=2, max_bucket_rows=40)
+    found = [sorted(tuples(nearest_neighbours(vectors, vectors, 5, how))) for how in (whole, split)]
+    assert found[0] == found[1] and len(found[0]) == 5 * len(points)
+
+
+def test_only_copies_that_no_query_can_find_are_set_aside(spark):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in [3, 3, 3, *range(3, 500)]]
+    kept = contenders(table(spark, [*copies, (900, [1.0, 2.5])]), k=2)
+    assert {row.vec_id for row in kept.collect()} == {3, 4, 5, 900}
+
+
+def test_a_bucket_is_split_for_many_queries_as_for_many_vectors(spark):
+    def side(*buckets):
+        return spark.createDataFrame([(bucket,) for bucket in buckets], "bucket bigint")
+
+    crowded = crowded_buckets(side(1, 1, 1, 2, 3, 3), side(2, 2, 2, 2, 2, 3, 3, 4, 4, 4), limit=2)
+    assert sorted(tuples(crowded)) == [(1, 2, 1), (2, 1, 3), (4, 1, 2)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_listed(spark):
     rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 3.0])]
     unusable = [
