@@ -4,7 +4,8 @@ There is one shuffle for the vocabulary and one per order, highest first. Each i
 the whole n-gram and comes after summing within the task, so frequent words and contexts make no
 hot partitions. Counts travel as compressed columns, about four bytes per n-gram, where a Spark
 row for each would take several times the corpus's size. To keep those parcels large, a sender
-addresses at most ``fan_out`` shards; where there are more, the rows get there in several hops.
+addresses at most ``fan_out`` shards; where there are more, the rows get there in several hops. Each
+hop is stored and the one before it freed, so more hops need no more disk.
 
 Every n-gram has five counts. Its own is the number of occurrences at the highest order, and below
 it the number of distinct words seen before it. The other four describe it as a context: the sum of
@@ -35,6 +36,7 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.documents import text_blocks
 from shelfcast.llm.hash_arrays import HashTable, narrowed, row_hashes, shard_of, write_shard
+from shelfcast.session import spool_through
 
 _PARCELS = "shard bigint, rows binary"
 _ZSTD_LEVEL = 1
@@ -75,6 +77,9 @@ class _Counts(NamedTuple):
     counts: list[np.ndarray]
 
 
+_Handler = Callable[[int, _Counts], pa.RecordBatch]
+
+
 class Tokens(NamedTuple):
     """A block of texts, each as ``padding`` start tokens, its words and an end token."""
 
@@ -107,33 +112,32 @@ def write_counts(texts: DataFrame, layout: Layout) -> None:
     """Count all of ``texts.text`` into the vocabulary and the tables of every order."""
     texts = texts.select("text")
     words = texts.mapInArrow(partial(_count_words, layout), _PARCELS)
-    _deliver(words, layout, None, partial(_store_vocabulary, layout)).count()
+    spool_through(words, _hops(layout, None, partial(_store_vocabulary, layout)))
 
-    parcels = texts.mapInArrow(partial(_count_ngrams, layout), _PARCELS)
+    hops = []
     for order in range(layout.order, 0, -1):
-        parcels = _deliver(parcels, layout, order, partial(_store_order, layout, order))
-    parcels.count()
+        hops += _hops(layout, order, partial(_store_order, layout, order))
+    spool_through(texts.mapInArrow(partial(_count_ngrams, layout), _PARCELS), hops)
 
 
-def _deliver(parcels: DataFrame, layout: Layout, order: int | None, store: Callable) -> DataFrame:
-    """Call ``store`` with the number and the summed rows of every shard, even an empty one."""
+def _hops(layout: Layout, order: int | None, store: _Handler) -> list[Callable]:
+    """The shuffles that take parcels to their shards: any relays, and then ``store``."""
+    relays = [partial(_parcels, layout, order, span=span) for span in layout.spans(order)[1:]]
+    return [partial(_hop, layout, order, handle) for handle in [*relays, store]]
 
-    def receive(handle: Callable) -> Callable:
-        def receive_shard(group: pa.Table) -> pa.Table:
-            width = order or 1
-            counts = 1 if order in (None, layout.order) else 5
-            columns = _opened(group["rows"].drop_null().to_pylist(), width + counts)
-            rows = _summed(order, columns[:width], columns[width:])
-            return pa.Table.from_batches([handle(group["shard"][0].as_py(), rows)])
 
-        return receive_shard
+def _hop(layout: Layout, order: int | None, handle: _Handler, parcels: DataFrame) -> DataFrame:
+    """Call ``handle`` with the number and the summed rows of every shard, even an empty one."""
+    width, counts = order or 1, 1 if order in (None, layout.order) else 5
+
+    def receive(group: pa.Table) -> pa.Table:
+        columns = _opened(group["rows"].drop_null().to_pylist(), width + counts)
+        rows = _summed(order, columns[:width], columns[width:])
+        return pa.Table.from_batches([handle(group["shard"][0].as_py(), rows)])
 
     numbers = parcels.sparkSession.range(0, layout.place(order)[1], 1, 1)
-    relays = [partial(_parcels, layout, order, span=span) for span in layout.spans(order)[1:]]
-    for handle in [*relays, store]:
-        by_shard = parcels.union(numbers.select("id", F.lit(None))).groupBy("shard")
-        parcels = by_shard.applyInArrow(receive(handle), _PARCELS)
-    return parcels
+    by_shard = parcels.union(numbers.select("id", F.lit(None))).groupBy("shard")
+    return by_shard.applyInArrow(receive, _PARCELS)
 
 
 def _blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
