@@ -12,6 +12,8 @@ pass the first two stages alike, and the third keeps one of them. Ties go to the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from shelfcast.llm.line_dedup import without_repeated_lines
 from shelfcast.llm.queries import packing_plan
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.tables import read_table
-from shelfcast.session import spool
+from shelfcast.session import spool_through
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the Parquet that the last wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents; each reads the Parquet that the last wrote.
+
+    That copy of the corpus is removed once the next is stored, so at most two exist at a time.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return spool_through(read_table(spark, sf_dir, "documents"), steps)
