@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import features, model, predictions, risk, split, tables
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.model import ForestSettings
 from shelfcast.operators.checks import Checksum
 from shelfcast.outcome import Outcome
@@ -77,9 +77,7 @@ def train_model(
     )
 
 
-def evaluate_model(
-    forest: RandomForestRegressionModel, held_out: DataFrame, warehouse: Warehouse
-) -> Outcome:
+def evaluate_model(forest: Forest, held_out: DataFrame, warehouse: Warehouse) -> Outcome:
     """Measure a model on the test set, store the figures and export its four metrics."""
     scored = model.predict(forest, held_out)
     figures = warehouse.replace(tables.METRICS, predictions.accuracy(scored))
@@ -91,9 +89,7 @@ def evaluate_model(
     ).filed_in(warehouse)
 
 
-def publish_predictions(
-    forest: RandomForestRegressionModel, held_out: DataFrame, warehouse: Warehouse
-) -> Outcome:
+def publish_predictions(forest: Forest, held_out: DataFrame, warehouse: Warehouse) -> Outcome:
     """Replace the predictions with a model's for the test set and export them."""
     rows = predictions.from_model(forest, held_out)
     stored = warehouse.replace(tables.PREDICTIONS, rows, sources=tables.PREDICTION_SOURCES)
@@ -103,7 +99,7 @@ def publish_predictions(
 
 
 def score_evaluation_week(
-    forest: RandomForestRegressionModel,
+    forest: Forest,
     source: str,
     warehouse: Warehouse,
     history_end: date = HISTORY.last,

@@ -1,16 +1,13 @@
-"""The next-day demand model: a Spark ML random forest over nineteen numeric features."""
+"""The next-day demand model: a random forest over nineteen numeric features."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from math import ceil
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.features import ROLLING_SALES, SALES_LAGS, TARGET
+from shelfcast.forecasting.forest import ForestSettings, grow
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.functions import exact
 from shelfcast.operators.reshape import literal_rows
 from shelfcast.sources.schemas import CONTEXT, DAY_KEY
@@ -26,7 +23,6 @@ MODEL_FEATURES = (
     "month",
 )
 
-_MOST_ROWS_PER_TASK = 1_000_000
 # Sales enter on a scale that is even below about half a unit and rises in steps of 10% above.
 _EVEN_SALES = 0.5
 _SALES_STEP = 0.1
@@ -40,67 +36,33 @@ _CONTEXT_STEPS = {
 }
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The forest's shape.
-
-    A node is split only if that lowers its variance by ``min_gain`` times the variance of all
-    targets. Trees therefore stop early among the many slow sellers, where a split would only fit
-    noise, and go deep among the few fast ones. Noise gains less the more rows a node has, so more
-    data doesn't make the forest outgrow the one process that must hold it.
-    """
-
-    trees: int = 100
-    max_depth: int = 20
-    seed: int = 42
-    min_gain: float = 0.0025
-    min_leaf_rows: int = 100
-    bins: int = 96
-
-
-def train(
-    training: DataFrame, settings: ForestSettings = ForestSettings()
-) -> RandomForestRegressionModel:
+def train(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit the forest to all rows of a stored training set, the same way on any cluster.
 
-    Bootstrap samples are drawn by position within partitions. Their number follows from the rows
-    alone, and hashing by key and sorting fixes the positions. Targets are whole units, so the
+    Bootstrap samples are drawn by the hash of each row's key. Targets are whole units, so the
     order in which tasks add them up can't decide between two equally good splits.
     """
-    units = training.withColumn(TARGET, exact.sales_units(F.col(TARGET)).cast("double"))
-    row_count, variance = units.agg(F.count("*"), F.var_pop(TARGET).cast("float")).first()
+    rows = training.select(
+        F.array(*_inputs()).alias("inputs"),
+        exact.sales_units(F.col(TARGET)).cast("double").alias("target"),
+        F.xxhash64(*DAY_KEY).alias("row_hash"),
+    )
+    row_count, variance = rows.agg(F.count("*"), F.var_pop("target").cast("float")).first()
     if row_count == 0:
         raise ValueError("The training set is empty.")
-    # Every task builds a histogram for every open node, so small sets get few tasks.
-    tasks = ceil(max(row_count**0.5 / 64, row_count / _MOST_ROWS_PER_TASK))
-    # Sorting by sales level sends neighbouring rows down the same branches, which is much faster.
-    arranged = units.repartition(tasks, *DAY_KEY).sortWithinPartitions("rolling_7_mean", *DAY_KEY)
-    forest = RandomForestRegressor(
-        labelCol=TARGET,
-        predictionCol="predicted_units",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-        minInfoGain=settings.min_gain * variance,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        maxMemoryInMB=64,
-        cacheNodeIds=True,
-    )
-    return forest.fit(_with_vector(arranged).select("features", TARGET))
+    return Forest.of(grow(rows, settings, row_count, variance))
 
 
-def predict(model: RandomForestRegressionModel, features: DataFrame) -> DataFrame:
+def predict(model: Forest, features: DataFrame) -> DataFrame:
     """Add ``predicted_sales`` to feature rows."""
-    sales = F.col("predicted_units") / exact.UNITS_PER_SALE
-    scored = model.transform(_with_vector(features)).withColumn("predicted_sales", sales)
-    return scored.drop("features", "predicted_units")
+    units = model.prediction(*_inputs())
+    return features.withColumn("predicted_sales", units / exact.UNITS_PER_SALE)
 
 
-def importances(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+def importances(spark: SparkSession, model: Forest) -> DataFrame:
     """Each feature's share of the forest's reduction of squared error, ranked."""
-    shares = dict(zip(MODEL_FEATURES, model.featureImportances.toArray().tolist()))
+    used = model.importances()
+    shares = {name: used.get(index, 0.0) for index, name in enumerate(MODEL_FEATURES)}
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     return literal_rows(
         spark,
@@ -111,16 +73,14 @@ def importances(spark: SparkSession, model: RandomForestRegressionModel) -> Data
     )
 
 
-def _with_vector(features: DataFrame) -> DataFrame:
-    """Add the model's input vector, with nulls as 0.
+def _inputs() -> list[Column]:
+    """The model's inputs, with nulls as 0.
 
-    Spark's bins hold equally many rows, which would put all best sellers into one. But it keeps
-    every value of a feature that has few, so the features are rounded to steps first.
+    They are rounded to so few steps that each can have its own bin, also among the best sellers.
     """
-    inputs = {f"_{name}": F.zeroifnull(F.col(name).cast("double")) for name in MODEL_FEATURES}
+    inputs = {name: F.zeroifnull(F.col(name).cast("double")) for name in MODEL_FEATURES}
     for name in SALES_FEATURES:
-        inputs[f"_{name}"] = F.rint(F.asinh(inputs[f"_{name}"] / _EVEN_SALES) / _SALES_STEP)
+        inputs[name] = F.rint(F.asinh(inputs[name] / _EVEN_SALES) / _SALES_STEP)
     for name, step in _CONTEXT_STEPS.items():
-        inputs[f"_{name}"] = F.rint(inputs[f"_{name}"] / step)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(features.withColumns(inputs)).drop(*inputs)
+        inputs[name] = F.rint(inputs[name] / step)
+    return list(inputs.values())

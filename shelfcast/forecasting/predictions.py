@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import risk
 from shelfcast.forecasting.features import TARGET, feature_table
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.model import predict
 from shelfcast.periods import HISTORY
 from shelfcast.sources.schemas import DAY_KEY, PAIR
@@ -17,7 +17,7 @@ from shelfcast.sources.schemas import DAY_KEY, PAIR
 MODEL_METRICS = ("mae", "rmse", "r2", "mape")
 
 
-def from_model(model: RandomForestRegressionModel, held_out: DataFrame) -> DataFrame:
+def from_model(model: Forest, held_out: DataFrame) -> DataFrame:
     """The prediction table of the demand model."""
     return _prediction_table(predict(model, held_out))
 
@@ -77,7 +77,7 @@ def continued_features(
     )
 
 
-def for_unseen_days(model: RandomForestRegressionModel, continued: DataFrame) -> DataFrame:
+def for_unseen_days(model: Forest, continued: DataFrame) -> DataFrame:
     """Predictions for the rows of ``continued_features``, beside the naive forecast."""
     return predict(model, continued).select(
         *DAY_KEY,

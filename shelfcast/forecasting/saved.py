@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from functools import cache
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.jobs import train_model
 from shelfcast.forecasting.split import training_rows
 from shelfcast.forecasting.tables import MODEL, load_features, load_model
@@ -28,9 +28,7 @@ def train_and_save(spark: SparkSession, folder: str, location: str | None = None
     return train_model(spool(training_rows(load_features(spark, folder))), warehouse)
 
 
-def saved_model(
-    spark: SparkSession, folder: str, location: str | None = None
-) -> RandomForestRegressionModel:
+def saved_model(spark: SparkSession, folder: str, location: str | None = None) -> Forest:
     """The model at ``location``, which must exist; else the folder's own; else this session's."""
     warehouse = Warehouse(spark, location or folder)
     if not (location or warehouse.has(MODEL)):

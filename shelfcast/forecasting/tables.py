@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import predictions, split
 from shelfcast.forecasting.features import feature_table
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.periods import CUTOFFS, Cutoffs
 from shelfcast.session import spool
 from shelfcast.sources.warehouse import Warehouse
@@ -48,10 +48,9 @@ def load_test_set(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_or(TEST_SET, derive)
 
 
-def load_model(warehouse: Warehouse) -> RandomForestRegressionModel:
+def load_model(warehouse: Warehouse) -> Forest:
     """The model that was saved last in the warehouse."""
-    reader = RandomForestRegressionModel.read().session(warehouse.spark)
-    return reader.load(warehouse.location(MODEL))
+    return Forest.load(warehouse.spark, warehouse.location(MODEL))
 
 
 def load_predictions(spark: SparkSession, folder: str) -> DataFrame:

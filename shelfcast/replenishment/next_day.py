@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.features import feature_table
+from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.model import predict
 from shelfcast.forecasting.risk import RISK_COLUMNS, with_stockout_risk
 from shelfcast.outcome import Outcome
@@ -19,9 +19,7 @@ from shelfcast.sources.warehouse import Warehouse
 NEXT_DAY = "next_day_replenishment"
 
 
-def reorders_after(
-    forest: RandomForestRegressionModel, facts: DataFrame, closing_day: date
-) -> DataFrame:
+def reorders_after(forest: Forest, facts: DataFrame, closing_day: date) -> DataFrame:
     """A recommendation for each fact of the closing day, from nothing dated later."""
     known = feature_table(facts.where(F.col("dt") <= closing_day))
     scored = predict(forest, with_stockout_risk(known.where(F.col("dt") == closing_day)))
@@ -30,7 +28,7 @@ def reorders_after(
 
 
 def publish_next_day(
-    forest: RandomForestRegressionModel, facts: DataFrame, warehouse: Warehouse, closing_day: date
+    forest: Forest, facts: DataFrame, warehouse: Warehouse, closing_day: date
 ) -> Outcome:
     """Store and export one day's recommendations. A rerun replaces them; other days stay."""
     day = str(closing_day + timedelta(days=1))
