@@ -13,7 +13,7 @@ from shelfcast.forecasting.model import ForestSettings
 from shelfcast.operators.checks import Checksum
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
-from shelfcast.session import in_parallel
+from shelfcast.session import in_parallel, spool
 from shelfcast.sources.schemas import DAY_KEY, PAIR
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.tables import FACTS, load_facts, load_later_facts
@@ -79,7 +79,7 @@ def train_model(
 
 def evaluate_model(forest: Forest, held_out: DataFrame, warehouse: Warehouse) -> Outcome:
     """Measure a model on the test set, store the figures and export its four metrics."""
-    scored = model.predict(forest, held_out)
+    scored = spool(model.predict(forest, held_out))
     figures = warehouse.replace(tables.METRICS, predictions.accuracy(scored))
     metrics = figures.unpivot([], list(predictions.MODEL_METRICS), "metric", "value")
     return Outcome(

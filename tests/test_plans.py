@@ -5,6 +5,8 @@ import re
 import pytest
 
 from shelfcast import catalog
+from shelfcast.forecasting import jobs, model
+from shelfcast.forecasting.tables import load_test_set
 from tests.support import physical_plan, recorded_plans
 
 
@@ -40,3 +42,11 @@ def test_the_split_computes_the_features_once(plans_of):
 def test_product_advice_gathers_no_store_list(plans_of):
     plans = plans_of("product_status_advice")
     assert len(plans) > 1 and not any("collect_" in plan for plan in plans)
+
+
+def test_the_evaluation_derives_and_scores_the_test_days_once(spark, awkward, warehouse):
+    held_out = load_test_set(spark, awkward)
+    forest = model.train(held_out, model.ForestSettings(trees=1))
+    with recorded_plans() as plans:
+        jobs.evaluate_model(forest, held_out, warehouse)
+    assert sum("windowspecdefinition" in plan for plan in plans) == 1
