@@ -13,7 +13,7 @@ from shelfcast.forecasting.model import ForestSettings
 from shelfcast.operators.checks import Checksum
 from shelfcast.outcome import Outcome
 from shelfcast.periods import CUTOFFS, HISTORY, Cutoffs
-from shelfcast.session import in_parallel, spool
+from shelfcast.session import in_parallel, small_tasks, spool
 from shelfcast.sources.schemas import DAY_KEY, PAIR
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.tables import FACTS, load_facts, load_later_facts
@@ -27,7 +27,8 @@ def publish_features(facts: DataFrame, warehouse: Warehouse) -> Outcome:
     """
     keys = Checksum(facts.repartitionByRange(*PAIR), DAY_KEY)
     table = features.feature_table(keys.rows).sortWithinPartitions(*DAY_KEY)
-    stored = warehouse.replace(tables.FEATURES, table, keys.verify, sources=[FACTS])
+    with small_tasks(facts):
+        stored = warehouse.replace(tables.FEATURES, table, keys.verify, sources=[FACTS])
     return Outcome(
         stored,
         reports={

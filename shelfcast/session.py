@@ -15,6 +15,12 @@ from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_FILE_BYTES_PER_SHUFFLE_PARTITION = 4 << 20
 
 # Results never depend on these; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
@@ -102,6 +108,32 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES_SETTING, earlier)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """For actions that hash or sort all of ``rows``: more input makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and rows of small numbers take some twenty times as much
+    in memory. Settings that already ask for smaller tasks are kept.
+    """
+    spark, conf = rows.sparkSession, rows.sparkSession.conf
+    earlier = {
+        name: conf.get(name, None) for name in (*_SMALL_TASK_BYTES, _FIRST_PARTITIONS_SETTING)
+    }
+    usual = int(earlier[_FIRST_PARTITIONS_SETTING] or conf.get("spark.sql.shuffle.partitions"))
+    needed = files.total_bytes(spark, rows.inputFiles()) // _FILE_BYTES_PER_SHUFFLE_PARTITION
+    try:
+        conf.set(_FIRST_PARTITIONS_SETTING, max(usual, needed))
+        for name, most in _SMALL_TASK_BYTES.items():
+            conf.set(name, min(most, files.as_bytes(spark, conf.get(name))))
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't leave cores idle."""
     inherit = inheritable_thread_target(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
+def total_bytes(spark: SparkSession, uris: list[str]) -> int:
+    """The size of some files, named as by ``DataFrame.inputFiles``."""
+    resolved = (_resolve(spark, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in resolved)
+
+
+def as_bytes(spark: SparkSession, size: str) -> int:
+    """The bytes in a size as Spark's settings spell it, such as ``64m``."""
+    return _apache(spark, "spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)

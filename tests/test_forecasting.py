@@ -49,6 +49,23 @@ def test_features_are_exported_in_key_order(spark, small, warehouse, many_partit
     assert outcome.reports["filled features"].first().row_count == len(keys)
 
 
+def test_more_input_gives_the_features_more_tasks(spark, awkward, warehouse, monkeypatch):
+    names = ("files.maxPartitionBytes", "adaptive.coalescePartitions.initialPartitionNum")
+
+    def sizes():
+        return [spark.conf.get(f"spark.sql.{name}", None) for name in names]
+
+    def noting(self, table, *arguments, **options):
+        used[table] = sizes()
+        return replace(self, table, *arguments, **options)
+
+    usual, used, replace = sizes(), {}, type(warehouse).replace
+    monkeypatch.setattr(type(warehouse), "replace", noting)
+    monkeypatch.setattr("shelfcast.sources.files.total_bytes", lambda *_: 80 << 20)
+    jobs.publish_features(load_facts(spark, awkward), warehouse)
+    assert used[tables.FEATURES] == [str(8 << 20), "20"] and sizes() == usual
+
+
 def test_split_follows_the_given_cutoffs(spark, warehouse):
     features = feature_table(series(spark, dict.fromkeys(range(1, 8), 2), out_for=1))
     outcome = jobs.publish_split(features, warehouse, Cutoffs(june(3), june(5)))
