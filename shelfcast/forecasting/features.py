@@ -14,6 +14,8 @@ SALES_LAGS = {"lag_1_sales": 1, "lag_3_sales": 3, "lag_7_sales": 7}
 ROLLING_SALES = ("rolling_3_mean", "rolling_7_mean", "rolling_7_std")
 WEATHER_BANDS = ("rain_category", "temperature_category", "humidity_level")
 _SATURDAY = 6
+# No feature looks further back than the longest lag.
+_LOOKBACK_ROWS = max(SALES_LAGS.values())
 
 
 def feature_table(facts: DataFrame) -> DataFrame:
@@ -47,6 +49,22 @@ def feature_table(facts: DataFrame) -> DataFrame:
     )
 
 
+def facts_around(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The facts whose features can depend on ``changes``, and those that they look back on.
+
+    These are a pair's facts from its first changed day on, the one before, which has its target
+    there, and that one's history. The features of that history itself can't change.
+    """
+    first_changes = changes.groupBy(*PAIR).agg(F.min("dt").alias("_since"))
+    reach = F.lead("dt", _LOOKBACK_ROWS + 1).over(Window.partitionBy(*PAIR).orderBy("dt"))
+    return (
+        facts.join(first_changes, list(PAIR))
+        .withColumn("_reach", reach)
+        .where(F.isnull("_reach") | (F.col("_reach") >= F.col("_since")))
+        .select(*facts.columns)
+    )
+
+
 def population(features: DataFrame) -> DataFrame:
     """One row: rows, pairs, dates and how many lags, rolling values and targets are filled."""
     optional = (*SALES_LAGS, *ROLLING_SALES, "lag_1_stockout", TARGET)

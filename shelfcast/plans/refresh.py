@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.analysis import performance
 from shelfcast.analysis.jobs import DAILY_TREND, publish_daily_trend
-from shelfcast.forecasting.features import feature_table
+from shelfcast.forecasting.features import facts_around, feature_table
 from shelfcast.forecasting.jobs import publish_features
 from shelfcast.forecasting.tables import FEATURES
 from shelfcast.operators.changes import changed_rows
@@ -49,61 +49,73 @@ def take_in_delivery(reports: DataFrame, warehouse: Warehouse, delivery: int = 1
     """Merge daily reports into the star, update trend and features, and count what changed.
 
     Deliveries are numbered, the history being 0, and a greater number wins. The trend is redone
-    for the days and the features for the pairs that the reports name. A table that had fallen
-    behind already, as after a stop, is redone whole, so running again always repairs it.
+    for the days of the merged facts, and the features for the rows within their reach. A table that
+    had fallen behind already, as after a stop, is redone whole, so running again always repairs it.
     """
     spark = warehouse.spark
     before = dict(zip(KEYS, in_parallel(spark, *(partial(warehouse.read, name) for name in KEYS))))
     was_current = {name: warehouse.is_current(name) for name in (DAILY_TREND, FEATURES)}
-    reported = merge_into_star(reports.withColumn("delivery", F.lit(delivery)), warehouse)
-    facts = warehouse.read(FACTS)
+    merged = merge_into_star(reports.withColumn("delivery", F.lit(delivery)), warehouse)
+    facts, nearby = warehouse.read(FACTS), spool(facts_around(before[FACTS], merged))
 
-    def update(table: str, derive: Callable, unit: Sequence[str]) -> DataFrame:
+    def update(table: str, derive: Callable, old: DataFrame, new_facts: DataFrame) -> DataFrame:
         if not was_current[table]:
             renewed = warehouse.replace(table, derive(facts), sources=[FACTS])
             return changed_rows(before[table], renewed, KEYS[table])
-        old, new = (touched_by(rows, reported, unit) for rows in (before[table], facts))
-        changed = spool(changed_rows(old, derive(new), KEYS[table]))
+        changed = spool(changed_rows(old, derive(new_facts), KEYS[table]))
         if not warehouse.is_current(table):
             warehouse.upsert(table, changed.drop("inserted"), KEYS[table], sources=[FACTS])
         return changed
 
+    def update_trend() -> DataFrame:
+        old, new = (touched_by(rows, merged, ["dt"]) for rows in (before[DAILY_TREND], facts))
+        return update(DAILY_TREND, performance.by_day, old, new)
+
+    def update_features() -> DataFrame:
+        # A pair's first nearby rows lack their history on both sides alike, so they never differ.
+        new = merged.unionByName(nearby.join(merged, list(DAY_KEY), "left_anti"))
+        return update(FEATURES, feature_table, feature_table(nearby), new)
+
     dimensions = load_dimensions(spark, warehouse.root)
     trend, features, _ = in_parallel(
         spark,
-        lambda: update(DAILY_TREND, performance.by_day, ["dt"]),
-        lambda: update(FEATURES, feature_table, PAIR),
+        update_trend,
+        update_features,
         lambda: require_no_violations(key_violations(facts, dimensions)),
     )
-    changes = {DAILY_TREND: trend, FEATURES: features}
-    after = {FACTS: facts, STORES: dimensions.stores, PRODUCTS: dimensions.products}
-    for name, rows in after.items():
-        old, new = (touched_by(each, reported, KEYS[name]) for each in (before[name], rows))
-        changes[name] = changed_rows(old, new, KEYS[name])
-    after |= {name: warehouse.read(name) for name in was_current}
-    require_no_violations(_unaccounted_days(facts, after[DAILY_TREND], after[FEATURES]))
-    counts = {name: _count_changes(before[name], changes[name], after[name]) for name in KEYS}
+    changes = {FACTS: changed_rows(nearby, merged, DAY_KEY), DAILY_TREND: trend, FEATURES: features}
+    after = {name: warehouse.read(name) for name in KEYS}
+    for name in (STORES, PRODUCTS):
+        changes[name] = changed_rows(before[name], after[name], KEYS[name])
+    days = spool(_facts_per_day(after))
+    require_no_violations(_unaccounted_days(days))
+    sizes = {name: rows.agg(F.count("*")) for name, rows in after.items()}
+    sizes |= {name: days.agg(F.zeroifnull(F.sum(name))) for name in (FACTS, FEATURES)}
+    counts = {name: _count_changes(before[name], changes[name], sizes[name]) for name in KEYS}
     return Outcome(warehouse.replace(LAST_REFRESH, stack_labelled(counts, "table_name")))
 
 
-def _unaccounted_days(facts: DataFrame, trend: DataFrame, features: DataFrame) -> DataFrame:
+def _facts_per_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per day, how many facts the fact table, the trend and the features each account for."""
+    weights = {FACTS: F.lit(1), DAILY_TREND: F.col("observations"), FEATURES: F.lit(1)}
+    counted = stack([tables[name].select("dt", weights[name].alias(name)) for name in weights])
+    return counted.groupBy("dt").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in weights))
+
+
+def _unaccounted_days(days: DataFrame) -> DataFrame:
     """One row: the days on which the trend or the features don't count each fact once."""
-    counted = [
-        facts.select("dt", F.lit(-1).alias("trend"), F.lit(-1).alias("features")),
-        trend.select("dt", F.col("observations").alias("trend")),
-        features.select("dt", F.lit(1).alias("features")),
-    ]
-    names = ("trend", "features")
-    days = stack(counted).groupBy("dt").agg(*(F.sum(name).alias(name) for name in names))
-    return days.agg(*(F.count_if(F.col(name) != 0).alias(f"days_off_in_{name}") for name in names))
+    return days.agg(
+        F.count_if(F.col(DAILY_TREND) != F.col(FACTS)).alias("days_off_in_trend"),
+        F.count_if(F.col(FEATURES) != F.col(FACTS)).alias("days_off_in_features"),
+    )
 
 
-def _count_changes(before: DataFrame, changed: DataFrame, after: DataFrame) -> DataFrame:
+def _count_changes(before: DataFrame, changed: DataFrame, size_after: DataFrame) -> DataFrame:
     return side_by_side(
         before.agg(F.count("*").alias("rows_before")),
         changed.agg(
             F.count_if("inserted").alias("inserted_rows"),
             F.count_if(~F.col("inserted")).alias("updated_rows"),
         ),
-        after.agg(F.count("*").alias("rows_after")),
+        size_after.toDF("rows_after"),
     )

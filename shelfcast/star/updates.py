@@ -24,7 +24,7 @@ from shelfcast.star.tables import FACTS, PRODUCTS, REJECTED_REPORTS, STORES
 
 
 def merge_into_star(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge reports that carry the number of their ``delivery``; return the keys they are about.
+    """Merge reports that carry the number of their ``delivery``; return the facts it wrote.
 
     A later delivery beats an earlier one, and within one the greater ``record_id`` wins. Every
     stored row remembers both, so arrival order and replays don't matter. Only the rows that change
@@ -43,8 +43,8 @@ def merge_into_star(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
         lambda: merge_dimension(PRODUCTS, PRODUCT_COLUMNS),
         lambda: _quarantine(reports, warehouse),
     )
-    _keep_newer(warehouse, FACTS, arrived.select(*FACT_COLUMNS, *ORIGIN), DAY_KEY, F.col("dt"))
-    return arrived.select(*DAY_KEY)
+    facts = arrived.select(*FACT_COLUMNS, *ORIGIN)
+    return _keep_newer(warehouse, FACTS, facts, DAY_KEY, F.col("dt")).select(*FACT_COLUMNS)
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,15 +53,15 @@ def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _keep_newer(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], day: Column | None = None
-) -> None:
+) -> DataFrame:
     if warehouse.has(table):
         parts, origin = None if day is None else days_of(rows, day), F.struct(*ORIGIN)
         stored = touched_by(warehouse.read(table, parts, bookkeeping=True), rows, key)
         compared = rows.join(stored.select(*key, origin.alias("held")), list(key), "left")
         rows = spool(compared.where(F.isnull("held") | (origin > F.col("held"))))
         if rows.isEmpty():
-            return
-    warehouse.upsert(table, rows.drop("held"), key, day=day)
+            return rows
+    return warehouse.upsert(table, rows.drop("held"), key, day=day)
 
 
 def _quarantine(reports: DataFrame, warehouse: Warehouse) -> None:

@@ -89,3 +89,19 @@ def test_streamed_reports_reach_every_reader_and_rewrite_no_day(spark, warehouse
     assert tuples(audit_star(warehouse).reports["checks"]) == [(10, 0, 10)]
     assert files_before < set(facts.inputFiles())
     assert spark.read.parquet(*set(facts.inputFiles()) - files_before).count() == 2
+
+
+def test_a_delivery_recomputes_only_the_features_within_its_reach(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    history = [report(day, dt=june(day), sale_amount=day) for day in range(1, 26) if day != 20]
+    later = [report(100, dt=june(24), sale_amount=3), report(101, dt=june(27), sale_amount=9)]
+    refresh.load_warehouse(deliver(tmp_path / "history", {RAW_HISTORY: history}), warehouse)
+    derive, sizes = refresh.feature_table, []
+    monkeypatch.setattr(
+        refresh, "feature_table", lambda facts: sizes.append(facts.count()) or derive(facts)
+    )
+    refresh.take_in_delivery(frame(spark, RAW_EVALUATION, later), warehouse)
+    assert max(sizes) == 11
+    together = deliver(tmp_path / "together", {RAW_HISTORY: history + later, RAW_EVALUATION: []})
+    assert_matches_sql(warehouse.read(FEATURES), STATEMENTS[FEATURES], together)
