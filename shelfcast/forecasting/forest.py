@@ -4,6 +4,7 @@ Spark ML's trainer caches a weight and a node per row and tree, and visits each
 pass. Here a row is cached as one byte per feature, and its weights follow from its hash. A pass
 counts only the smaller side of each new split; the other side is what remains of the parent. The
 many small branches take no passes: their rows are grouped once, and each group is finished alone.
+Trees mostly agree on their upper splits, so branches with the same path share one copy of its rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcast.forecasting.tree_nodes import Branch, Splitter, drawn_rows
+from shelfcast.forecasting.tree_nodes import Branch, Splitter, draws_of, reaching_rows
 from shelfcast.session import releasing_shuffles, spool
 
 # A node's children are numbered twice its ``node`` and one more. Leaves have no ``feature``.
@@ -33,13 +35,17 @@ _NODE = pa.struct(
         *((name, pa.float64()) for name in ("threshold", "gain")),
     ]
 )
+_BLOCK = "bins binary, targets binary, hashes binary"
 # These bound the memory of a task and the size of a shuffle. The trees don't depend on them.
 _BRANCHES_PER_PASS = 1024
 _FEWEST_ROWS_PER_GROUP = 20_000
 _MOST_ROWS_PER_GROUP = 1_000_000
 _GROUPS_PER_TREE = 128
 _ROWS_PER_SHUFFLE = 200_000_000
-_BLOCKS_AT_ONCE = 16
+_BRANCHES_PER_GROUP = 12
+_ROWS_PER_TASK = 1_000_000
+_DRAWS_PER_TASK = 4_000_000
+_BLOCKS_AT_ONCE = 128
 _GREATEST_DEPTH = 30
 
 
@@ -71,10 +77,10 @@ def grow(rows: DataFrame, settings: ForestSettings, size: int, variance: float)
     ``size`` counts the rows and ``variance`` is that of their targets. If those are whole numbers,
     their sums are exact, and the trees don't depend on how the rows are partitioned or ordered.
     """
-    edges, min_gain = _bin_edges(rows, settings.bins), settings.min_gain * variance
-    splitter = Splitter(edges, settings.max_depth, settings.min_leaf_rows, min_gain)
-    blocks = _binned_blocks(rows, edges).persist()
+    edges, blocks = _binned_blocks(rows, settings.bins, _tasks(rows, size / _ROWS_PER_TASK))
     try:
+        min_gain = settings.min_gain * variance
+        splitter = Splitter(edges, settings.max_depth, settings.min_leaf_rows, min_gain)
         nodes, small = _split_large_branches(blocks, splitter, settings, size)
         upper = pa.Table.from_struct_array(pa.array(nodes, _NODE))
         with releasing_shuffles(rows.sparkSession):
@@ -117,25 +123,54 @@ def _split_large_branches(
     return nodes, small
 
 
-def _in_shuffles(sizes: dict[Branch, float]) -> Iterable[list[Branch]]:
-    """The branches, sorted, in lists that hold a bounded number of rows."""
+def _in_shuffles(sizes: dict[Branch, float]) -> Iterable[dict[Branch, float]]:
+    """The branches and their sizes, sorted, in lots that hold a bounded number of rows."""
     shuffles, rows_before = {}, 0
     for branch in sorted(sizes):
-        shuffles.setdefault(rows_before // _ROWS_PER_SHUFFLE, []).append(branch)
+        shuffles.setdefault(rows_before // _ROWS_PER_SHUFFLE, {})[branch] = sizes[branch]
         rows_before += sizes[branch]
     return shuffles.values()
 
 
-def _bin_edges(rows: DataFrame, bins: int) -> np.ndarray:
+def _tasks(rows: DataFrame, fewest: float) -> int:
+    """A number of tasks that keeps all cores busy to the end."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(ceil(fewest / cores), 1)
+
+
+def _coded_blocks(rows: DataFrame) -> DataFrame:
+    """The rows packed by Arrow batch, each input as its place among its feature's ``values``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
+            encoded = [pa.array(column).dictionary_encode() for column in inputs.T.copy()]
+            codes = np.stack([column.indices.to_numpy() for column in encoded])
+            block = {
+                "values": [column.dictionary.to_numpy() for column in encoded],
+                "counts": list(map(np.bincount, codes)),
+                "codes": codes.astype(np.min_scalar_type(codes.max())).tobytes(),
+                "targets": batch["target"].to_numpy().tobytes(),
+                "hashes": batch["row_hash"].to_numpy().tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([block])
+
+    tallies = "values array<array<double>>, counts array<array<bigint>>"
+    return rows.mapInArrow(pack, f"{tallies}, codes binary, targets binary, hashes binary")
+
+
+def _bin_edges(coded: DataFrame, bins: int) -> np.ndarray:
     """Per feature, the upper edges of its bins, filled up with infinity.
 
     Each of its ``bins`` most frequent values has its own bin, and any other joins the nearest.
     """
-    values = rows.select(F.posexplode("inputs").alias("feature", "value"))
+    tallies = coded.select(F.posexplode(F.arrays_zip("values", "counts")).alias("feature", "tally"))
+    pairs = F.inline(F.arrays_zip("tally.values", "tally.counts")).alias("value", "count")
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), F.xxhash64("value"))
     features = (
-        values.groupBy("feature", "value")
-        .count()
+        tallies.select("feature", pairs)
+        .groupBy("feature", "value")
+        .agg(F.sum("count").alias("count"))
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") <= bins)
         .groupBy("feature")
@@ -148,76 +183,113 @@ def _bin_edges(rows: DataFrame, bins: int) -> np.ndarray:
     return edges
 
 
-def _binned_blocks(rows: DataFrame, edges: np.ndarray) -> DataFrame:
-    """The rows with bins for their inputs, packed by Arrow batch so that a pass reads them fast."""
-    bin_type = np.min_scalar_type(edges.shape[1])
+def _binned_blocks(rows: DataFrame, bins: int, tasks: int) -> tuple[np.ndarray, DataFrame]:
+    """The bins' edges, and cached blocks of the rows with bins for inputs, from one read."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = batch["inputs"].flatten().to_numpy().reshape(-1, len(edges))
-            bins = np.column_stack(list(map(np.searchsorted, edges, inputs.T))).astype(bin_type)
-            arrays = (bins, batch["target"].to_numpy(), batch["row_hash"].to_numpy())
-            yield pa.record_batch(
-                [[array.tobytes()] for array in arrays], names=["bins", "targets", "hashes"]
-            )
+            for place in range(len(batch)):
+                block = batch.slice(place, 1)
+                found = list(map(np.searchsorted, edges, block["values"][0].as_py()))
+                code_type = np.min_scalar_type(max(map(len, found)) - 1)
+                codes = np.frombuffer(block["codes"][0].as_buffer(), code_type)
+                columns = np.stack(list(map(np.take, found, codes.reshape(len(edges), -1))))
+                packed = columns.astype(np.min_scalar_type(edges.shape[1])).tobytes()
+                yield block.select(["targets", "hashes"]).add_column(0, "bins", pa.array([packed]))
+
+    coded = _coded_blocks(rows).repartition(tasks).persist()
+    try:
+        edges = _bin_edges(coded, bins)
+        blocks = coded.drop("counts").mapInArrow(to_bins, _BLOCK).persist()
+        blocks.count()
+        return edges, blocks
+    finally:
+        coded.unpersist()
+
 
-    return rows.mapInArrow(pack, "bins binary, targets binary, hashes binary")
+def _unpacker(edges: np.ndarray) -> Callable:
+    """A task's way from some blocks to all their rows: bins by feature, targets and hashes."""
+    bin_type = np.min_scalar_type(edges.shape[1])
+
+    def unpack(blocks: Iterable[tuple]) -> tuple[np.ndarray, ...]:
+        bins, targets, hashes = (
+            [np.frombuffer(part.as_buffer(), kind) for part in column]
+            for column, kind in zip(zip(*blocks), (bin_type, np.float64, np.uint64))
+        )
+        columns = [part.reshape(len(edges), -1) for part in bins]
+        return np.hstack(columns), np.hstack(targets), np.hstack(hashes)
+
+    return unpack
+
+
+def _by_path(branches: Iterable[Branch], most: int) -> list[list[Branch]]:
+    """The branches in their order, in groups of up to ``most`` that have the same path."""
+    runs = (list(run) for _, run in groupby(branches, lambda branch: branch.path))
+    return [run[start : start + most] for run in runs for start in range(0, len(run), most)]
 
 
-def _reader(branches: Sequence[Branch], edges: np.ndarray) -> Callable:
-    """A task's way from binned blocks to their ``drawn_rows``, a few blocks at a time."""
-    types = (np.min_scalar_type(edges.shape[1]), np.float64, np.uint64)
+def _reader(groups: Sequence[Sequence[Branch]], edges: np.ndarray) -> Callable:
+    """A task's way from binned blocks to each group's ``reaching_rows``, some blocks at a time."""
+    paths, unpack = [group[0].path for group in groups], _unpacker(edges)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         blocks = (block for batch in batches for block in zip(*batch.columns))
         while some := list(islice(blocks, _BLOCKS_AT_ONCE)):
-            joined = (b"".join(part.as_py() for part in column) for column in zip(*some))
-            bins, targets, hashes = map(np.frombuffer, joined, types)
-            yield from drawn_rows(branches, bins.reshape(-1, len(edges)), targets, hashes)
+            yield from reaching_rows(paths, *unpack(some))
 
     return read
 
 
 def _histograms(blocks: DataFrame, splitter: Splitter, branches: Sequence[Branch]) -> np.ndarray:
     """Each branch's histogram, from one pass over all rows."""
-    shape, read = (len(branches), splitter.edges.size + 1), _reader(branches, splitter.edges)
+    groups = _by_path(branches, len(branches))
+    samples = [[branch.sample for branch in group] for group in groups]
+    read = _reader(groups, splitter.edges)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, complex)
-        for place, *drawn in read(batches):
-            sums[place] += splitter.histogram(*drawn)
-        cells = np.flatnonzero(sums)
-        found = sums.take(cells)
-        yield pa.record_batch([cells, found.real, found.imag], names=["cell", "real", "imag"])
-
-    totals = (
-        blocks.mapInArrow(count, "cell bigint, real double, imag double")
-        .groupBy("cell")
-        .agg(F.sum("real"), F.sum("imag"))
-    )
-    cells, real, imag = (column.to_numpy() for column in totals.toArrow().columns)
-    histograms = np.zeros(shape, complex)
-    histograms.put(cells, real + 1j * imag)
-    return histograms
+        for place, *reaching in read(batches):
+            sums = splitter.histograms(samples[place], *reaching)
+            yield pa.record_batch({"place": [place], "sums": [sums.tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for place, sums in zip(batch["place"].to_pylist(), batch["sums"]):
+                totals[place] = totals.get(place, 0) + np.frombuffer(sums.as_buffer(), complex)
+        if totals:
+            packed = [sums.tobytes() for sums in totals.values()]
+            yield pa.record_batch({"place": list(totals), "sums": packed})
+
+    counted = blocks.mapInArrow(count, "place bigint, sums binary")
+    totals = counted.repartition(_tasks(blocks, 1), "place").mapInArrow(add_up, counted.schema)
+    histograms = [np.zeros(len(group) * splitter.cells, complex) for group in groups]
+    for place, sums in totals.collect():
+        histograms[place] = np.frombuffer(sums, complex)
+    return np.concatenate(histograms).reshape(len(branches), -1)
 
 
-def _subtrees(blocks: DataFrame, splitter: Splitter, branches: Sequence[Branch]) -> DataFrame:
+def _subtrees(blocks: DataFrame, splitter: Splitter, sizes: dict[Branch, float]) -> DataFrame:
     """The nodes from some small branches down, from one shuffle of just their rows."""
-    features, width = splitter.edges.shape
-    types = {"bins": np.min_scalar_type(width), "targets": np.float64, "draws": np.uint8}
-    read = _reader(branches, splitter.edges)
+    groups = _by_path(sizes, _BRANCHES_PER_GROUP)
+    read, unpack = _reader(groups, splitter.edges), _unpacker(splitter.edges)
+    names = blocks.columns
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = ((place, *map(np.ndarray.tobytes, drawn)) for place, *drawn in read(batches))
-        while some := list(islice(pieces, 128)):
-            yield pa.record_batch(list(map(list, zip(*some))), names=["place", *types])
+        pieces = ((place, *map(np.ndarray.tobytes, rows)) for place, *rows in read(batches))
+        while some := list(islice(pieces, 8)):
+            yield pa.record_batch(list(map(list, zip(*some))), names=["place", *names])
 
     def finish(pieces: pa.Table) -> pa.Table:
-        joined = (b"".join(pieces[name].to_pylist()) for name in types)
-        bins, *rest = map(np.frombuffer, joined, types.values())
-        branch = branches[pieces["place"][0].as_py()]
-        nodes = list(splitter.subtree(branch, bins.reshape(-1, features), *rest))
-        return pa.Table.from_struct_array(pa.array(nodes, _NODE))
-
-    dealt = blocks.mapInArrow(deal, "place bigint, bins binary, targets binary, draws binary")
-    return dealt.groupBy("place").applyInArrow(finish, from_arrow_type(_NODE))
+        columns, targets, hashes = unpack(zip(*pieces.select(names).columns))
+        subtrees = (
+            splitter.subtree(branch, columns.T, targets, draws_of(branch.sample, hashes))
+            for branch in groups[pieces["place"][0].as_py()]
+        )
+        nodes = [pa.array(list(subtree), _NODE) for subtree in subtrees]
+        return pa.Table.from_struct_array(pa.concat_arrays(nodes))
+
+    # Spark would size these tasks by their bytes, which don't tell how many trees share them.
+    tasks = _tasks(blocks, sum(sizes.values()) / _DRAWS_PER_TASK)
+    dealt = blocks.mapInArrow(deal, f"place bigint, {_BLOCK}")
+    in_turn = dealt.withColumn("place", F.col("place").cast("int")).repartitionById(tasks, "place")
+    return in_turn.groupBy("place").applyInArrow(finish, from_arrow_type(_NODE))

@@ -67,13 +67,13 @@ def train_model(
     training: DataFrame, warehouse: Warehouse, settings: ForestSettings = ForestSettings()
 ) -> Outcome:
     """Train the demand model, save it in the warehouse and export its feature importances."""
-    forest = model.train(training, settings)
-    ranked = model.importances(warehouse.spark, forest)
+    location = warehouse.save(tables.MODEL, model.train(training, settings).save)
+    ranked = model.importances(warehouse.spark, tables.load_model(warehouse))
     return Outcome(
         ranked,
         exports={
             tables.IMPORTANCES: warehouse.export_csv(tables.IMPORTANCES, ranked),
-            tables.MODEL: warehouse.save(tables.MODEL, forest.save),
+            tables.MODEL: location,
         },
     )
 

@@ -1,11 +1,11 @@
-"""One node of a regression tree: the rows it draws, their histogram and its best split."""
+"""Nodes of a regression tree: the rows they draw, their histograms and their best splits."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from math import exp, factorial
+from itertools import repeat
+from math import exp, factorial, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +14,10 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so workers needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# So few rows are counted at once that their cells stay in the processor's cache.
-_ROWS_AT_ONCE = 2048
+# So few rows, nodes and combinations of bins are counted at once that they stay in the cache.
+_ROWS_AT_ONCE = 65_536
+_NODES_AT_ONCE = 128
+_MOST_JOINT_CELLS = 4096
 # How often a bootstrap sample holds a row, by 16 random bits: a Poisson distribution of mean 1.
 _DRAWS = np.searchsorted(
     np.cumsum([exp(-1) / factorial(times) for times in range(12)]), (np.arange(2**16) + 0.5) / 2**16
@@ -38,80 +40,161 @@ class Branch(NamedTuple):
         return self._replace(path=path, node=2 * self.node + above)
 
 
-@dataclass(frozen=True)
 class Splitter:
-    """The upper ``edges`` of each feature's bins, and the limits that a split must keep."""
+    """The upper ``edges`` of each feature's bins, and the limits that a split must keep.
 
-    edges: np.ndarray
-    max_depth: int
-    min_leaf_rows: int
-    min_gain: float
-
-    def histogram(self, bins: np.ndarray, targets: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """Per feature and bin the rows (real part) and their targets' sum (imaginary part).
+    A histogram has a cell for each bin of each feature, with the rows (real part) and their
+    targets' sum (imaginary part). One last cell holds the sum of the targets' squares.
+    """
 
-        One last cell holds the sum of the targets' squares.
+    def __init__(self, edges: np.ndarray, max_depth: int, min_leaf_rows: int, min_gain: float):
+        self.edges, self.max_depth = edges, max_depth
+        self.min_leaf_rows, self.min_gain = min_leaf_rows, min_gain
+        self._widths = (1 + (edges[:, :-1] != np.inf).sum(axis=1)).tolist()
+        self._starts = np.cumsum([0, *self._widths])
+        self._features = np.arange(len(edges)).repeat(self._widths)
+        self._bins = np.concatenate([np.arange(width) for width in self._widths])
+        self.cells = len(self._bins) + 1
+
+    def histograms(
+        self, samples: Sequence[int], columns: np.ndarray, targets: np.ndarray, hashes: np.ndarray
+    ) -> np.ndarray:
+        """The histogram of each bootstrap sample of the same rows, whose bins are in ``columns``.
+
+        Many rows are counted by combinations of bins, so that one addition serves several features.
         """
-        features, width = self.edges.shape
-        sums, first_cells = np.zeros(self.edges.size + 1, complex), np.arange(features) * width
-        for start in range(0, len(bins), _ROWS_AT_ONCE):
+        sums = np.zeros((len(samples), self.cells), complex)
+        for start in range(0, len(targets), _ROWS_AT_ONCE):
             some = slice(start, start + _ROWS_AT_ONCE)
-            totals = draws[some] * targets[some]
-            amounts = (draws[some] + 1j * totals).repeat(features)
-            np.add.at(sums, (bins[some] + first_cells).ravel(), amounts)
-            sums[-1] += (totals * targets[some]).sum()
+            combined = list(self._combined(columns[:, some]))
+            once, squares = 1 + 1j * targets[some], targets[some] ** 2
+            for histogram, sample in zip(sums, samples):
+                times = draws_of(sample, hashes[some]).astype(float)
+                amounts = once * times
+                histogram[-1] += (squares * times).sum()
+                for first, shape, codes in combined:
+                    if len(shape) == 1:
+                        np.add.at(histogram[first:], codes, amounts)
+                        continue
+                    joint = np.zeros(prod(shape), complex)
+                    np.add.at(joint, codes, amounts)
+                    for width in shape:
+                        by_bin = joint.reshape(width, -1)
+                        histogram[first : first + width] += by_bin.sum(axis=1)
+                        first, joint = first + width, by_bin.sum(axis=0)
         return sums
 
     def split(self, branch: Branch, histogram: np.ndarray) -> tuple[tuple, list[Branch]]:
         """A branch's row for the table of nodes, and its children if any, the smaller first."""
-        cells = histogram[:-1].reshape(self.edges.shape)
-        whole = complex(cells[0].sum())
-        node = (branch.tree, branch.node, whole.real, whole.imag, float(histogram[-1].real))
-        leaf = (*node, None, None, None), []
-        if len(branch.path) >= self.max_depth or whole.real < 2 * self.min_leaf_rows:
-            return leaf
-        below = cells.cumsum(axis=1)
-        fewer = np.minimum(below.real, whole.real - below.real)
-        allowed = np.flatnonzero(fewer >= self.min_leaf_rows)
-        if len(allowed):
-            left = below.take(allowed)
-            right = whole - left
-            difference = left.imag / left.real - right.imag / right.real
-            gains = left.real * right.real * (difference / whole.real) ** 2
-            best = gains.argmax()
-            if gains[best] > 0 and gains[best] >= self.min_gain:
-                feature, last_bin = divmod(int(allowed[best]), self.edges.shape[1])
-                sides = (False, True) if left[best].real <= right[best].real else (True, False)
-                chosen = (feature, float(self.edges[feature, last_bin]), float(gains[best]))
-                return (*node, *chosen), [branch.child(feature, last_bin, side) for side in sides]
-        return leaf
-
-    def subtree(self, top: Branch, *rows: np.ndarray) -> Iterator[tuple]:
-        """All nodes from a branch down, given all of its rows as ``histogram`` takes them."""
-        columns = rows[0].T.copy()
-        waiting = [(top, np.arange(columns.shape[1]), self.histogram(*rows))]
+        (node,), split, cells, fewer_above = self._split_all(
+            branch.tree, len(branch.path), np.array([branch.node]), histogram[None]
+        )
+        if not len(split):
+            return node, []
+        step = int(self._features[cells[0]]), int(self._bins[cells[0]])
+        sides = (True, False) if fewer_above[0] else (False, True)
+        return node, [branch.child(*step, side) for side in sides]
+
+    def subtree(
+        self, top: Branch, bins: np.ndarray, targets: np.ndarray, draws: np.ndarray
+    ) -> Iterator[tuple]:
+        """All nodes from a branch down, given all of its rows and how often each is drawn.
+
+        The nodes of a level are split together; a row's ``slot`` is its node's place among them.
+        """
+        columns, size = np.ascontiguousarray(bins.T), len(targets)
+        amounts, squares = draws * (1 + 1j * targets), draws * targets**2
+
+        def count(at: np.ndarray, slots: np.ndarray, nodes: int) -> np.ndarray:
+            sums, firsts = np.zeros(nodes * self.cells, complex), slots * self.cells
+            added = amounts.take(at)
+            for start, column in zip(self._starts.tolist(), columns.take(at, axis=1)):
+                np.add.at(sums[start:], firsts + column, added)
+            sums[self.cells - 1 :: self.cells] = np.bincount(slots, squares.take(at), nodes)
+            return sums.reshape(nodes, -1)
+
+        at = np.flatnonzero(draws > 0)
+        slots = np.zeros_like(at)
+        waiting = [(len(top.path), np.array([top.node]), count(at, slots, 1), at, slots)]
         while waiting:
-            branch, at, whole = waiting.pop()
-            node, children = self.split(branch, whole)
-            yield node
-            if children:
-                smaller, larger = children
-                feature, last_bin, above = smaller.path[-1]
-                follows = (columns[feature].take(at) > last_bin) == above
-                few, many = at.compress(follows), at.compress(~follows)
-                part = self.histogram(*(array.take(few, axis=0) for array in rows))
-                waiting += [(smaller, few, part), (larger, many, whole - part)]
-
-
-def drawn_rows(
-    branches: Sequence[Branch], bins: np.ndarray, targets: np.ndarray, hashes: np.ndarray
+            depth, nodes, wholes, at, slots = waiting.pop()
+            found, split, cells, fewer_above = self._split_all(top.tree, depth, nodes, wholes)
+            yield from found
+            if not len(split):
+                continue
+            if len(split) < len(nodes):
+                places = np.full(len(nodes), -1)
+                places[split] = np.arange(len(split))
+                slots = places.take(slots)
+                at, slots = _selected(slots >= 0, at, slots)
+            deciding = columns.take((self._features[cells] * size).take(slots) + at)
+            last_bins = self._bins[cells].astype(columns.dtype).take(slots)
+            in_smaller = (deciding > last_bins) == fewer_above.take(slots)
+            few = _selected(in_smaller, at, slots)
+            parts = count(*few, len(split))
+            smaller = (2 * nodes[split] + fewer_above, parts)
+            larger = (2 * nodes[split] + ~fewer_above, wholes[split] - parts)
+            if 2 * len(split) <= _NODES_AT_ONCE:
+                both = map(np.concatenate, zip(larger, smaller))
+                waiting.append((depth + 1, *both, at, slots + len(split) * in_smaller))
+            else:
+                many = _selected(~in_smaller, at, slots)
+                waiting += [(depth + 1, *larger, *many), (depth + 1, *smaller, *few)]
+
+    def _split_all(self, tree: int, depth: int, nodes: np.ndarray, histograms: np.ndarray) -> tuple:
+        """Some nodes' rows for the table, and of those that are split: their places among
+        ``nodes``, the last cell of the lower side, and whether the upper side is the smaller.
+        """
+        wholes = histograms[:, : self._widths[0]].sum(axis=1)
+        tried = np.flatnonzero((wholes.real >= 2 * self.min_leaf_rows) & (depth < self.max_depth))
+        left, whole = histograms[tried, :-1], wholes[tried, None]
+        # Each feature's cells add up to the whole, so the running sum starts again at the next.
+        left[:, self._starts[1:-1]] -= whole
+        left.cumsum(axis=1, out=left)
+        below, above = left.real.copy(), whole.real - left.real
+        with np.errstate(divide="ignore", invalid="ignore"):
+            difference = left.imag / below - (whole.imag - left.imag) / above
+            gains = below * above * (difference / whole.real) ** 2
+        gains[np.minimum(below, above) < self.min_leaf_rows] = 0
+        cells, gains = gains.argmax(axis=1), gains.max(axis=1)
+        good = np.flatnonzero((gains > 0) & (gains >= self.min_gain))
+        split, cells = tried[good], cells[good]
+        features, chosen = self._features[cells], np.full((3, len(nodes)), None)
+        chosen[0, split], chosen[2, split] = features, gains[good]
+        chosen[1, split] = self.edges[features, self._bins[cells]]
+        fields = (nodes, wholes.real, wholes.imag, histograms[:, -1].real, *chosen)
+        found = zip(repeat(tree), *(field.tolist() for field in fields))
+        return found, split, cells, above[good, cells] < below[good, cells]
+
+    def _combined(self, columns: np.ndarray) -> Iterator[tuple[int, list[int], np.ndarray]]:
+        """Runs of features: their first cell, their widths and each row's combination of bins."""
+        most, first = min(columns.shape[1] // 4, _MOST_JOINT_CELLS), 0
+        while first < len(columns):
+            codes, end = columns[first].astype(np.intp), first + 1
+            while end < len(columns) and prod(self._widths[first : end + 1]) <= most:
+                codes *= self._widths[end]
+                codes += columns[end]
+                end += 1
+            yield int(self._starts[first]), self._widths[first:end], codes
+            first = end
+
+
+def draws_of(sample: int, hashes: np.ndarray) -> np.ndarray:
+    """How often a bootstrap sample holds each of the rows with these hashes."""
+    bits = hashes * np.uint64(sample)
+    bits >>= np.uint64(48)
+    return _DRAWS.take(bits.view(np.int64))
+
+
+def reaching_rows(
+    paths: Sequence[tuple], columns: np.ndarray, targets: np.ndarray, hashes: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each branch that some rows reach: its place, and the drawn rows' bins, targets and draws.
+    """For each path that some rows follow: its place, and those rows' columns, targets and hashes.
 
-    A branch reuses the steps that it shares with the one before it, so sorted ones are fastest.
+    A path reuses the steps that it shares with the one before it, so sorted ones are fastest.
     """
-    columns, reached, walked = bins.T.copy(), [np.arange(len(bins))], ()
-    for place, (path, _, sample, _) in enumerate(branches):
+    bins, reached, walked = columns.T.copy(), [np.arange(len(targets))], ()
+    for place, path in enumerate(paths):
         while walked[: len(reached) - 1] != path[: len(reached) - 1]:
             reached.pop()
         for feature, last_bin, above in path[len(reached) - 1 :]:
@@ -119,7 +202,9 @@ def drawn_rows(
             reached.append(reached[-1].compress(follows))
         at, walked = reached[-1], path
         if len(at):
-            bits = (hashes.take(at) * np.uint64(sample)) >> np.uint64(48)
-            draws = _DRAWS.take(bits.view(np.int64))
-            at, draws = at.compress(draws > 0), draws.compress(draws > 0)
-            yield place, bins.take(at, axis=0), targets.take(at), draws
+            yield place, bins.take(at, axis=0).T.copy(), targets.take(at), hashes.take(at)
+
+
+def _selected(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    places = np.flatnonzero(wanted)
+    return [array.take(places) for array in arrays]

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import forest
+from shelfcast.forecasting import forest, tree_nodes
 from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.tree_nodes import Branch, Splitter
 from tests.support import tuples
@@ -67,3 +67,56 @@ def test_a_forest_saved_by_spark_ml_keeps_its_predictions(spark, rows, tmp_path)
     expected, found = zip(*saved.transform(rows).select("prediction", ours).collect())
     assert found == expected
     assert loaded.importances() == pytest.approx(dict(enumerate(saved.featureImportances)))
+
+
+def test_training_computes_each_rows_inputs_once(spark, rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    settings = forest.ForestSettings(trees=1, max_depth=1)
+    forest.grow(rows.mapInArrow(counted, rows.schema), settings, 3000, 1.0)
+    assert seen.value == 3000
+
+
+@pytest.mark.parametrize("size", [9, 700, 70_000])
+def test_trees_that_share_rows_each_count_their_own_sample(size):
+    dice, widths, samples = np.random.default_rng(2), (30, 1, 4, 50, 2), (1, 2**63 + 77)
+    edges = np.where(np.arange(50) < np.array(widths)[:, None] - 1, np.arange(50) + 0.5, np.inf)
+    columns = np.stack([dice.integers(0, width, size, np.uint8) for width in widths])
+    targets = dice.integers(-9, 99, size).astype(float)
+    hashes = dice.integers(0, 2**64, size, np.uint64)
+    found = Splitter(edges, 4, 20, 0.1).histograms(samples, columns, targets, hashes)
+    for sample, histogram in zip(samples, found, strict=True):
+        at = np.arange(size).repeat(tree_nodes.draws_of(sample, hashes))
+        cells = [
+            np.bincount(column, None, width) + 1j * np.bincount(column, targets[at], width)
+            for column, width in zip(columns[:, at], widths)
+        ]
+        assert list(histogram) == [*np.concatenate(cells), (targets[at] ** 2).sum()]
+
+
+def test_a_subtree_is_the_same_however_many_nodes_are_split_together(monkeypatch):
+    dice = np.random.default_rng(3)
+    bins, draws = dice.integers(0, 20, (3000, 3)), dice.integers(0, 3, 3000)
+    targets = (9 * bins.sum(axis=1) + dice.integers(0, 9, 3000)).astype(float)
+    splitter = Splitter(np.tile(np.arange(20) + 0.5, (3, 1)), 20, 2, 0.1)
+    together = sorted(splitter.subtree(Branch((), 0, 1), bins, targets, draws))
+    monkeypatch.setattr(tree_nodes, "_NODES_AT_ONCE", 1)
+    assert sorted(splitter.subtree(Branch((), 0, 1), bins, targets, draws)) == together
+    assert len(together) > 1000
+
+
+def test_rare_values_join_the_nearest_frequent_one(spark):
+    rows = spark.range(4000, numPartitions=2).selectExpr(
+        "array(double(if(id % 2 = 0, id % 4 * 2000, id))) AS inputs",
+        "double(inputs[0] > 2000) AS target",
+        "xxhash64(id) AS row_hash",
+    )
+    grown = forest.grow(rows, forest.ForestSettings(trees=1, bins=2), 4000, 0.25)
+    nodes = tuples(grown.selectExpr("node", "threshold", "total / count"))
+    root, *leaves = sorted(nodes)
+    assert root[:2] == (1, 2000) and leaves == [(2, None, 0), (3, None, 1)]
