@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # The application fetches the trees in groups of about this many nodes.
 _NODES_PER_FETCH = 4_000_000
+# Setting aside the rows that have reached a leaf costs more than letting them wait there a while.
+_STEPS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -76,33 +78,40 @@ class Forest:
         shared = self._trees
 
         def mean_of_trees(*columns):
-            values, total = np.stack(columns), np.zeros(len(columns[0]))
-            for feature, number, left, right in shared.value:
-                rows, at = np.arange(len(total)), np.zeros(len(total), np.int32)
+            values, total = np.column_stack(columns), np.zeros(len(columns[0]))
+            for feature, number, children in shared.value:
+                rows, reached = np.arange(len(total)), np.zeros(len(total), np.intp)
                 while len(rows):
-                    is_leaf = feature[at] < 0
-                    total[rows[is_leaf]] += number[at[is_leaf]]
-                    rows, at = rows[~is_leaf], at[~is_leaf]
-                    at = np.where(values[feature[at], rows] <= number[at], left[at], right[at])
+                    at, firsts = reached.take(rows), rows * len(columns)
+                    for _ in range(_STEPS_AT_ONCE):
+                        goes_left = values.take(firsts + feature.take(at)) <= number.take(at)
+                        at = children.take(at + at + goes_left).astype(np.intp)
+                    reached[rows] = at
+                    rows = rows.compress(feature.take(at) >= 0)
+                total += number.take(reached)
             return pd.Series(total / len(shared.value))
 
         return F.pandas_udf(mean_of_trees, "double")(*inputs)
 
     @cached_property
     def _trees(self) -> Broadcast:
-        """Per tree, arrays by node: feature, threshold or a leaf's prediction, both children."""
+        """Per tree, arrays by node: feature, threshold or a leaf's prediction, both children.
+
+        The right child comes first, and a leaf is its own child on either side.
+        """
         flat = self.nodes.select("treeID", "nodeData.*").selectExpr(
             "treeID",
             "id",
             "tinyint(split.featureIndex)",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), prediction)",
-            "leftChild",
-            "rightChild",
+            "if(rightChild < 0, id, rightChild)",
+            "if(leftChild < 0, id, leftChild)",
         )
         groups, trees = flat.count() // _NODES_PER_FETCH + 1, {}
         for group in range(groups):
             fetched = flat.where(F.col("treeID") % groups == group).toArrow().to_pandas()
             for tree, nodes in fetched.groupby("treeID"):
                 ordered = nodes.sort_values("id").drop(columns=["treeID", "id"])
-                trees[tree] = [ordered[name].to_numpy(copy=True) for name in ordered]
+                feature, number, *sides = (ordered[name].to_numpy(copy=True) for name in ordered)
+                trees[tree] = feature, number, np.column_stack(sides)
         return flat.sparkSession.sparkContext.broadcast([trees[tree] for tree in sorted(trees)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import features, jobs, predictions, risk
 from shelfcast.forecasting.model import predict
-from shelfcast.forecasting.saved import saved_model, train_and_save
+from shelfcast.forecasting.saved import model_and_test_set, saved_model, train_and_save
 from shelfcast.forecasting.tables import load_features, load_test_set
 from shelfcast.periods import CUTOFFS, Cutoffs
 from shelfcast.sources.schemas import DAY_KEY
@@ -73,7 +73,7 @@ def demand_model_evaluate(
     spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The saved model's errors on the test days, beside those of two naive forecasts."""
-    forest, held_out = saved_model(spark, folder, model), load_test_set(spark, folder)
+    forest, held_out = model_and_test_set(spark, folder, model)
     return jobs.evaluate_model(forest, held_out, Warehouse.at(spark, output)).reported()
 
 
@@ -81,7 +81,7 @@ def demand_model_errors_by_risk(
     spark: SparkSession, folder: str, *, model: str | None = None
 ) -> DataFrame:
     """The saved model's errors per stockout risk: is it right where a miss costs most?"""
-    scored = predict(saved_model(spark, folder, model), load_test_set(spark, folder))
+    scored = predict(*model_and_test_set(spark, folder, model))
     return predictions.accuracy(scored, "stockout_risk")
 
 
@@ -89,7 +89,7 @@ def demand_model_score(
     spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the saved model's predictions for the test days, with actual sales and the risk."""
-    forest, held_out = saved_model(spark, folder, model), load_test_set(spark, folder)
+    forest, held_out = model_and_test_set(spark, folder, model)
     stored = jobs.publish_predictions(forest, held_out, Warehouse.at(spark, output)).reported()
     return stored.drop("risk_explanation")
 

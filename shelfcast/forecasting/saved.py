@@ -5,18 +5,22 @@ from __future__ import annotations
 import logging
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.forecasting.features import TARGET
 from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.jobs import train_model
+from shelfcast.forecasting.model import MODEL_FEATURES
+from shelfcast.forecasting.risk import RISK_COLUMNS
 from shelfcast.forecasting.split import training_rows
-from shelfcast.forecasting.tables import MODEL, load_features, load_model
+from shelfcast.forecasting.tables import MODEL, load_features, load_model, load_test_set
 from shelfcast.outcome import Outcome
-from shelfcast.session import spool
+from shelfcast.session import small_tasks, spool
 from shelfcast.sources import files
 from shelfcast.sources.delivery import table_path
 from shelfcast.sources.schemas import RAW_HISTORY
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.star.facts import FACT_COLUMNS
 from shelfcast.star.tables import FACTS
 
 log = logging.getLogger(__name__)
@@ -25,18 +29,45 @@ log = logging.getLogger(__name__)
 def train_and_save(spark: SparkSession, folder: str, location: str | None = None) -> Outcome:
     """Train on the folder's training days. Without a ``location``, only this session keeps it."""
     warehouse = Warehouse(spark, location) if location else _kept_for(spark, folder)
-    return train_model(spool(training_rows(load_features(spark, folder))), warehouse)
+    return train_model(training_rows(_stored_features(spark, folder)), warehouse)
 
 
 def saved_model(spark: SparkSession, folder: str, location: str | None = None) -> Forest:
     """The model at ``location``, which must exist; else the folder's own; else this session's."""
-    warehouse = Warehouse(spark, location or folder)
+    return _found_or_trained(spark, folder, location)[0]
+
+
+def model_and_test_set(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> tuple[Forest, DataFrame]:
+    """The saved model and the folder's test set, which shares the features of any training."""
+    forest, features = _found_or_trained(spark, folder, location)
+    return forest, load_test_set(spark, folder, features)
+
+
+def _found_or_trained(
+    spark: SparkSession, folder: str, location: str | None
+) -> tuple[Forest, DataFrame | None]:
+    """The model at ``location``, which must exist; else the folder's own; else this session's.
+
+    If it has to be trained, the features that were stored for that come with it.
+    """
+    warehouse, features = Warehouse(spark, location or folder), None
     if not (location or warehouse.has(MODEL)):
         warehouse = _kept_for(spark, folder)
         if not warehouse.has(MODEL):
             log.warning("No saved model was named and %s has none; training one now.", folder)
-            train_and_save(spark, folder)
-    return load_model(warehouse)
+            features = _stored_features(spark, folder)
+            train_model(training_rows(features), warehouse)
+    return load_model(warehouse), features
+
+
+def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """All of the folder's facts with the features that the model and the stockout risk need."""
+    table = load_features(spark, folder)
+    needed = {*FACT_COLUMNS, *MODEL_FEATURES, *RISK_COLUMNS, TARGET}
+    with small_tasks(table):
+        return spool(table.select(*(name for name in table.columns if name in needed)))
 
 
 def _kept_for(spark: SparkSession, folder: str) -> Warehouse:

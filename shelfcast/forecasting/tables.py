@@ -34,8 +34,11 @@ def load_features(spark: SparkSession, folder: str, stored: bool = False) -> Dat
     return Warehouse(spark, folder).read_or(FEATURES, derive)
 
 
-def load_test_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature rows of the test days, with their stockout risk. A stale set keeps its days."""
+def load_test_set(spark: SparkSession, folder: str, features: DataFrame | None = None) -> DataFrame:
+    """The feature rows of the test days, with their stockout risk. A stale set keeps its days.
+
+    Pass the folder's ``features`` if you have them, so that they aren't derived again.
+    """
     warehouse = Warehouse(spark, folder)
 
     def derive() -> DataFrame:
@@ -43,7 +46,8 @@ def load_test_set(spark: SparkSession, folder: str) -> DataFrame:
         if warehouse.has(TEST_SET):
             days = warehouse.read(TEST_SET).agg(F.date_sub(F.min("dt"), 1), F.max("dt")).first()
             cutoffs = Cutoffs(*days) if all(days) else CUTOFFS
-        return split.held_out_rows(load_features(spark, folder), cutoffs)
+        table = load_features(spark, folder) if features is None else features
+        return split.held_out_rows(table, cutoffs)
 
     return warehouse.read_or(TEST_SET, derive)
 

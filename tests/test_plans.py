@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfcast import catalog
-from shelfcast.forecasting import jobs, model
+from shelfcast.forecasting import jobs, model, saved
 from shelfcast.forecasting.tables import load_test_set
 from tests.support import physical_plan, recorded_plans
 
@@ -20,6 +20,14 @@ def plans_of(spark, awkward):
     return run
 
 
+@pytest.fixture
+def untrained(monkeypatch, warehouse):
+    """The session has no model yet, and trains a small one when asked."""
+    train, one_tree = model.train, model.ForestSettings(trees=1)
+    monkeypatch.setattr(saved, "_kept_for", lambda *_: warehouse)
+    monkeypatch.setattr(model, "train", lambda rows, _: train(rows, one_tree))
+
+
 def test_the_profile_shuffles_no_hourly_list(plans_of):
     (plan,) = plans_of("raw_dataset_profile")
     keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
@@ -50,3 +58,8 @@ def test_the_evaluation_derives_and_scores_the_test_days_once(spark, awkward, wa
     with recorded_plans() as plans:
         jobs.evaluate_model(forest, held_out, warehouse)
     assert sum("windowspecdefinition" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("name", ["demand_model_score", "demand_model_errors_by_risk"])
+def test_training_and_scoring_derive_the_features_once(plans_of, untrained, name):
+    assert sum("stddev_pop" in plan for plan in plans_of(name)) == 1
