@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def feature_table(facts: DataFrame) -> DataFrame:
     )
 
 
+def facts_since(facts: DataFrame, first_day: date) -> DataFrame:
+    """The facts from ``first_day`` on, and those that their features look back on, however old."""
+    # A pair's earlier facts are ranked together, and each later day on its own.
+    later_day = F.when(F.col("dt") >= first_day, F.col("dt"))
+    newest_first = Window.partitionBy(*PAIR, later_day).orderBy(F.desc("dt"))
+    ranked = facts.withColumn("_back", F.rank().over(newest_first))
+    return ranked.where(F.col("_back") <= _LOOKBACK_ROWS).drop("_back")
+
+
 def facts_around(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """The facts whose features can depend on ``changes``, and those that they look back on.
 

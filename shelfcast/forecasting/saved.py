@@ -21,7 +21,7 @@ from shelfcast.sources.delivery import table_path
 from shelfcast.sources.schemas import RAW_HISTORY
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.star.facts import FACT_COLUMNS
-from shelfcast.star.tables import FACTS
+from shelfcast.star.tables import FACTS, load_facts
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,14 @@ def model_and_test_set(
     return forest, load_test_set(spark, folder, features)
 
 
+def model_and_facts(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> tuple[Forest, DataFrame]:
+    """The saved model and the history's facts, which are read back from any training."""
+    forest, features = _found_or_trained(spark, folder, location)
+    return forest, load_facts(spark, folder) if features is None else features.select(*FACT_COLUMNS)
+
+
 def _found_or_trained(
     spark: SparkSession, folder: str, location: str | None
 ) -> tuple[Forest, DataFrame | None]:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.features import feature_table
+from shelfcast.forecasting.features import facts_since, feature_table
 from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.model import predict
 from shelfcast.forecasting.risk import RISK_COLUMNS, with_stockout_risk
@@ -21,7 +21,7 @@ NEXT_DAY = "next_day_replenishment"
 
 def reorders_after(forest: Forest, facts: DataFrame, closing_day: date) -> DataFrame:
     """A recommendation for each fact of the closing day, from nothing dated later."""
-    known = feature_table(facts.where(F.col("dt") <= closing_day))
+    known = feature_table(facts_since(facts.where(F.col("dt") <= closing_day), closing_day))
     scored = predict(forest, with_stockout_risk(known.where(F.col("dt") == closing_day)))
     forecast_date = F.date_add("dt", 1).alias("forecast_date")
     return recommend(scored.select(*PAIR, forecast_date, *RISK_COLUMNS, "predicted_sales"))

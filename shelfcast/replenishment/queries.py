@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.predictions import continued_facts
-from shelfcast.forecasting.saved import saved_model
+from shelfcast.forecasting.saved import model_and_facts
 from shelfcast.forecasting.tables import load_predictions
 from shelfcast.functions.bands import HIGH, MEDIUM
 from shelfcast.operators.checks import as_report
@@ -29,7 +29,7 @@ from shelfcast.replenishment.tables import (
 )
 from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.star.tables import load_facts, load_later_facts, load_products, load_stores
+from shelfcast.star.tables import load_later_facts, load_products, load_stores
 
 
 def forecast_recommendations(
@@ -50,8 +50,9 @@ def next_day_replenishment(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the saved model's reorders for the day after the closing day."""
-    facts = continued_facts(load_facts(spark, folder), load_later_facts(spark, folder))
-    forest = saved_model(spark, folder, model)
+    later = load_later_facts(spark, folder)
+    forest, history = model_and_facts(spark, folder, model)
+    facts = continued_facts(history, later)
     return publish_next_day(forest, facts, Warehouse.at(spark, output), closing_day).reported()
 
 

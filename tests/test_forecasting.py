@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import catalog
 from shelfcast.forecasting import jobs, model, predictions, queries, tables
-from shelfcast.forecasting.features import TARGET, feature_table
+from shelfcast.forecasting.features import TARGET, facts_since, feature_table
 from shelfcast.periods import Cutoffs
 from shelfcast.replenishment.queries import next_day_replenishment
 from shelfcast.sources.schemas import DAY_KEY, RAW_HISTORY
@@ -89,6 +89,16 @@ def test_a_later_week_continues_each_pairs_history(spark):
     )
 
 
+def test_recent_features_need_only_seven_earlier_facts_whatever_the_gaps(spark):
+    days = (*range(1, 11), 14, *range(20, 30))
+    facts = series(spark, {day: day % 7 for day in days}).union(series(spark, {21: 3}, store_id=1))
+    needed, recent = facts_since(facts, june(20)), F.col("dt") >= june(20)
+    assert sorted(column(needed.where(~recent), "dt")) == list(map(june, (*range(5, 11), 14)))
+    assert_same_rows(
+        tuples(feature_table(needed).where(recent)), tuples(feature_table(facts).where(recent))
+    )
+
+
 def test_undefined_metrics_are_null(spark):
     columns = f"{TARGET} double, predicted_sales double, sale_amount double, rolling_7_mean double"
     rows = table_of(spark, columns, [(0.0, 1.0, 2.0, 3.0)] * 2)

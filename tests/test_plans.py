@@ -63,3 +63,8 @@ def test_the_evaluation_derives_and_scores_the_test_days_once(spark, awkward, wa
 @pytest.mark.parametrize("name", ["demand_model_score", "demand_model_errors_by_risk"])
 def test_training_and_scoring_derive_the_features_once(plans_of, untrained, name):
     assert sum("stddev_pop" in plan for plan in plans_of(name)) == 1
+
+
+def test_the_evening_run_derives_the_history_once_and_only_its_last_features(plans_of, untrained):
+    (scoring,) = (plan for plan in plans_of("next_day_replenishment") if "mean_of_trees" in plan)
+    assert len(re.findall("FileScan.*record_id", scoring)) == 1 and "WindowGroupLimit" in scoring
