@@ -104,9 +104,14 @@ def score_evaluation_week(
     source: str,
     warehouse: Warehouse,
     history_end: date = HISTORY.last,
+    history: DataFrame | None = None,
 ) -> Outcome:
-    """Store a model's predictions for the days after the history, which it has never seen."""
-    history, later = (load(warehouse.spark, source) for load in (load_facts, load_later_facts))
+    """Store a model's predictions for the days after the history, which it has never seen.
+
+    Pass the source's facts as ``history`` if you have them, so that they aren't derived again.
+    """
+    history = load_facts(warehouse.spark, source) if history is None else history
+    later = load_later_facts(warehouse.spark, source)
     continued = predictions.continued_features(history, later, history_end)
     stored = warehouse.replace(
         tables.UNSEEN_PREDICTIONS, predictions.for_unseen_days(forest, continued)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import risk
-from shelfcast.forecasting.features import TARGET, feature_table
+from shelfcast.forecasting.features import TARGET, facts_since, feature_table
 from shelfcast.forecasting.forest_format import Forest
 from shelfcast.forecasting.model import predict
 from shelfcast.periods import HISTORY
@@ -71,7 +71,7 @@ def continued_features(
     day = F.col("dt")
     first_day = F.first(day).over(Window.partitionBy(*PAIR).orderBy(day))
     return (
-        feature_table(continued_facts(history, later, history_end))
+        feature_table(facts_since(continued_facts(history, later, history_end), history_end))
         .withColumn("new_pair", first_day > history_end)
         .where((day >= history_end) & F.isnotnull(TARGET))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import features, jobs, predictions, risk
 from shelfcast.forecasting.model import predict
-from shelfcast.forecasting.saved import model_and_test_set, saved_model, train_and_save
+from shelfcast.forecasting.saved import model_and_facts, model_and_test_set, train_and_save
 from shelfcast.forecasting.tables import load_features, load_test_set
 from shelfcast.periods import CUTOFFS, Cutoffs
 from shelfcast.sources.schemas import DAY_KEY
@@ -98,5 +98,6 @@ def eval_week_scoring(
     spark: SparkSession, folder: str, *, model: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the saved model's predictions for the evaluation week, new pairs included."""
-    forest = saved_model(spark, folder, model)
-    return jobs.score_evaluation_week(forest, folder, Warehouse.at(spark, output)).reported()
+    forest, history = model_and_facts(spark, folder, model)
+    warehouse = Warehouse.at(spark, output)
+    return jobs.score_evaluation_week(forest, folder, warehouse, history=history).reported()

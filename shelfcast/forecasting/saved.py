@@ -32,11 +32,6 @@ def train_and_save(spark: SparkSession, folder: str, location: str | None = None
     return train_model(training_rows(_stored_features(spark, folder)), warehouse)
 
 
-def saved_model(spark: SparkSession, folder: str, location: str | None = None) -> Forest:
-    """The model at ``location``, which must exist; else the folder's own; else this session's."""
-    return _found_or_trained(spark, folder, location)[0]
-
-
 def model_and_test_set(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> tuple[Forest, DataFrame]:

@@ -68,3 +68,8 @@ def test_training_and_scoring_derive_the_features_once(plans_of, untrained, name
 def test_the_evening_run_derives_the_history_once_and_only_its_last_features(plans_of, untrained):
     (scoring,) = (plan for plan in plans_of("next_day_replenishment") if "mean_of_trees" in plan)
     assert len(re.findall("FileScan.*record_id", scoring)) == 1 and "WindowGroupLimit" in scoring
+
+
+def test_the_unseen_week_derives_the_history_once_and_only_its_own_features(plans_of, untrained):
+    (scoring,) = (plan for plan in plans_of("eval_week_scoring") if "mean_of_trees" in plan)
+    assert len(re.findall("FileScan.*record_id", scoring)) == 1 and "WindowGroupLimit" in scoring
