@@ -78,9 +78,19 @@ def train_model(
     )
 
 
-def evaluate_model(forest: Forest, held_out: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Measure a model on the test set, store the figures and export its four metrics."""
-    scored = spool(model.predict(forest, held_out))
+def score_test_set(forest: Forest, held_out: DataFrame) -> DataFrame:
+    """The test set with a model's predictions, stored so that several jobs can read them."""
+    return spool(model.predict(forest, held_out))
+
+
+def evaluate_model(
+    forest: Forest, held_out: DataFrame, warehouse: Warehouse, scored: DataFrame | None = None
+) -> Outcome:
+    """Measure a model on the test set, store the figures and export its four metrics.
+
+    Pass their ``score_test_set`` as ``scored`` if you have it.
+    """
+    scored = score_test_set(forest, held_out) if scored is None else scored
     figures = warehouse.replace(tables.METRICS, predictions.accuracy(scored))
     metrics = figures.unpivot([], list(predictions.MODEL_METRICS), "metric", "value")
     return Outcome(
@@ -90,9 +100,17 @@ def evaluate_model(forest: Forest, held_out: DataFrame, warehouse: Warehouse) ->
     ).filed_in(warehouse)
 
 
-def publish_predictions(forest: Forest, held_out: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Replace the predictions with a model's for the test set and export them."""
-    rows = predictions.from_model(forest, held_out)
+def publish_predictions(
+    forest: Forest, held_out: DataFrame, warehouse: Warehouse, scored: DataFrame | None = None
+) -> Outcome:
+    """Replace the predictions with a model's for the test set and export them.
+
+    Pass their ``score_test_set`` as ``scored`` if you have it.
+    """
+    if scored is None:
+        rows = predictions.from_model(forest, held_out)
+    else:
+        rows = predictions.prediction_table(scored)
     stored = warehouse.replace(tables.PREDICTIONS, rows, sources=tables.PREDICTION_SOURCES)
     return Outcome(
         stored, exports={tables.PREDICTIONS: warehouse.export_csv(tables.PREDICTIONS, stored)}

@@ -19,14 +19,14 @@ MODEL_METRICS = ("mae", "rmse", "r2", "mape")
 
 def from_model(model: Forest, held_out: DataFrame) -> DataFrame:
     """The prediction table of the demand model."""
-    return _prediction_table(predict(model, held_out))
+    return prediction_table(predict(model, held_out))
 
 
 def from_moving_average(held_out: DataFrame) -> DataFrame:
     """The prediction table of a forecast that needs no training: the mean of three reports."""
     # Six places are enough to tell the exact halves of such a mean from its thirds.
     forecast = F.col("rolling_3_mean").cast("decimal(14,6)").cast("decimal(12,4)")
-    return _prediction_table(held_out.withColumn("predicted_sales", forecast))
+    return prediction_table(held_out.withColumn("predicted_sales", forecast))
 
 
 def accuracy(scored: DataFrame, *by: str) -> DataFrame:
@@ -88,7 +88,8 @@ def for_unseen_days(model: Forest, continued: DataFrame) -> DataFrame:
     )
 
 
-def _prediction_table(scored: DataFrame) -> DataFrame:
+def prediction_table(scored: DataFrame) -> DataFrame:
+    """The published columns of test rows that have ``predicted_sales``."""
     return scored.select(
         *DAY_KEY,
         F.col(TARGET).alias("actual_sales"),

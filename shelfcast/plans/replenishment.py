@@ -39,6 +39,7 @@ def run_replenishment(
     history = delivered_path(source, RAW_HISTORY)
     files.require_all(warehouse.spark, [history])
     read, saved_model = warehouse.read, cache(partial(load_model, warehouse))
+    scored = cache(lambda: forecasting.score_test_set(saved_model(), read(TEST_SET)))
 
     def split() -> Outcome:
         return forecasting.publish_split(read(FEATURES), warehouse, cutoffs).titled("split")
@@ -48,11 +49,11 @@ def run_replenishment(
         return trained.titled("feature importances")
 
     def evaluate() -> Outcome:
-        measured = forecasting.evaluate_model(saved_model(), read(TEST_SET), warehouse)
+        measured = forecasting.evaluate_model(saved_model(), read(TEST_SET), warehouse, scored())
         return measured.titled("model errors")
 
     def predict() -> Outcome:
-        return forecasting.publish_predictions(saved_model(), read(TEST_SET), warehouse)
+        return forecasting.publish_predictions(saved_model(), read(TEST_SET), warehouse, scored())
 
     def recommend() -> Outcome:
         return publish_recommendations(read(PREDICTIONS), read(PRODUCTS), warehouse)

@@ -73,3 +73,7 @@ def test_the_evening_run_derives_the_history_once_and_only_its_last_features(pla
 def test_the_unseen_week_derives_the_history_once_and_only_its_own_features(plans_of, untrained):
     (scoring,) = (plan for plan in plans_of("eval_week_scoring") if "mean_of_trees" in plan)
     assert len(re.findall("FileScan.*record_id", scoring)) == 1 and "WindowGroupLimit" in scoring
+
+
+def test_the_whole_chain_scores_the_test_days_once(plans_of, untrained):
+    assert sum("mean_of_trees" in plan for plan in plans_of("replenishment_end_to_end")) == 1
